@@ -4,16 +4,21 @@ A plain ``Window.partitionBy(key).orderBy(seq)`` sends every row of a key to a
 single task, so a key holding a third of the input becomes one straggler task.
 These scans split the work in two levels instead:
 
-1. ``repartitionByRange(key, order)`` cuts the input into ranges (segments) of
-   roughly equal size from a sample, so a hot key spans many segments while
-   ordinary keys stay whole.
-2. The scan runs inside each (key, segment) with a window, in parallel.
-3. A small per-(key, segment) summary (one row per segment a key touches)
-   supplies the value carried in from earlier segments of the same key.
-
-The big input is shuffled twice (range, then hash on key and segment); the
-summaries are tiny and usually broadcast by adaptive execution.  Order columns
-must be unique within a key (an arrival number such as ``seq``).
+1. The first order column (an integer such as ``seq``) is cut into equal-width
+   slices over its whole range (``4 x`` the shuffle partitions by default), so
+   a hot key spans many (key, slice) groups while its order is kept: every row
+   of a slice precedes every row of the next one.
+2. The scan runs inside each (key, slice) group with a window, in parallel.
+3. A small per-(key, slice) summary (one row per slice a key touches)
+   supplies the value carried in from earlier slices of the same key.
+
+The slice is a pure function of the row and two exact aggregates (min and max
+of the order column), so every branch of the plan and every retried task
+computes the same slices.  The big input is shuffled once (hash on key and
+slice); the summaries are small and usually broadcast by adaptive execution.
+Order columns must be unique within a key (an arrival number such as ``seq``).
+A burst that packs a large share of one key into a single slice of the order
+range still lands in one group.
 """
 
 from __future__ import annotations
@@ -28,13 +33,14 @@ KEY = "_scan_key"
 
 
 def _segments(df: DataFrame, keys: Sequence[str], order: Sequence[str], segments: int | None) -> DataFrame:
-    n = segments or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    n = segments or 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    first = order[0]
+    bounds = df.select(F.struct(F.min(first).alias("lo"), F.max(first).alias("hi"))).scalar()
+    width = F.greatest((bounds["hi"] - bounds["lo"]).cast("bigint") / F.lit(n), F.lit(1.0))
+    offset = (F.col(first) - bounds["lo"]).cast("bigint")
+    slice_ = F.floor(offset / width).cast("bigint")
     key = F.struct(*[F.col(k) for k in keys]) if keys else F.lit(0)
-    return (
-        df.repartitionByRange(n, *keys, *order)
-        .withColumn(SEGMENT, F.spark_partition_id())
-        .withColumn(KEY, key)
-    )
+    return df.withColumn(SEGMENT, slice_).withColumn(KEY, key)
 
 
 def _order(order: Sequence[str]) -> list[Column]:
