@@ -1,0 +1,70 @@
+"""Mirror tables kept current by upserts, stored as numbered Parquet snapshots.
+
+Each merge writes snapshot ``n`` next to the earlier ones; readers take the
+highest number.  A merge is a pure function of the previous snapshot and the
+batch, so re-running it (a retried micro-batch, a repeated job) writes the
+same rows again and leaves the table unchanged.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from tidemark.operators.versions import latest_per_key
+
+_SNAPSHOT = re.compile(r"/snapshot=(\d+)/")
+
+
+def snapshot_numbers(spark: SparkSession, table_dir: str) -> list[int]:
+    """Snapshot numbers present under ``table_dir`` (from the file listing, no job runs)."""
+    try:
+        files = spark.read.parquet(table_dir).inputFiles()
+    except Exception:
+        return []
+    return sorted({int(m.group(1)) for f in files if (m := _SNAPSHOT.search(f))})
+
+
+def read_mirror(spark: SparkSession, table_dir: str, schema: StructType | str) -> DataFrame:
+    """The latest snapshot, or an empty table of ``schema`` before the first merge."""
+    numbers = snapshot_numbers(spark, table_dir)
+    if not numbers:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{table_dir}/snapshot={numbers[-1]}")
+
+
+def write_snapshot(df: DataFrame, table_dir: str, number: int) -> None:
+    df.write.mode("overwrite").parquet(f"{table_dir}/snapshot={number}")
+
+
+def merge_latest(
+    spark: SparkSession,
+    table_dir: str,
+    updates: DataFrame,
+    key: str | Sequence[str],
+    version: str = "update_time",
+    seq: str = "seq",
+    number: int | None = None,
+) -> int:
+    """Upsert ``updates`` into the mirror, keeping per key the greatest ``version`` (ties: lowest ``seq``).
+
+    Returns the snapshot number written (next after the latest unless given).
+    """
+    current = read_mirror(spark, table_dir, updates.schema)
+    merged = latest_per_key(current.unionByName(updates), key, version, seq)
+    existing = snapshot_numbers(spark, table_dir)
+    target = number if number is not None else (existing[-1] + 1 if existing else 0)
+    write_snapshot(merged, table_dir, target)
+    return target
+
+
+def upsert_changed(spark: SparkSession, table_dir: str, changed: DataFrame, key: str, number: int) -> None:
+    """Replace the rows of the keys in ``changed`` and keep the rest (NULL keys match NULL keys)."""
+    current = read_mirror(spark, table_dir, changed.schema)
+    cond = current[key].eqNullSafe(changed[key])
+    kept = current.join(changed.select(key), cond, "left_anti")
+    write_snapshot(kept.unionByName(changed), table_dir, number)
+

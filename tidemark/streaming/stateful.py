@@ -1,0 +1,221 @@
+"""Stateful stream operators built on ``groupBy(key).applyInPandasWithState``.
+
+Spark rejects ``lag``/``row_number`` windows and outer joins without a
+watermark on streams, so the per-key logic runs in a state function.  Rows of
+a key reach the function in chunks and unsorted; each call gathers the key's
+rows of the micro-batch, sorts them by ``seq`` and processes them in that
+order, starting from the state left by earlier batches.  Results therefore
+equal the batch operators whatever the micro-batch split, provided each key's
+``seq`` rises across batches.  State is never expired.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+ALERT_SCHEMA = "seq BIGINT, id STRING, previous DOUBLE, temperature DOUBLE"
+LATEST_CHANGE_SCHEMA = (
+    "seq BIGINT, is_add BOOLEAN, id BIGINT, data_code STRING, data_name STRING, create_time BIGINT, update_time BIGINT"
+)
+JOIN_CHANGE_SCHEMA = (
+    "seq BIGINT, is_add BOOLEAN, request_seq BIGINT, version_seq BIGINT, data_code STRING, "
+    "data_name STRING, update_time BIGINT"
+)
+
+
+def _gather(pdfs: Iterator[pd.DataFrame], order: str = "seq") -> pd.DataFrame:
+    frames = [p for p in pdfs if len(p)]
+    if not frames:
+        return pd.DataFrame()
+    pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    return pdf.sort_values(order, kind="stable").reset_index(drop=True)
+
+
+def jump_alerts_stream(
+    readings: DataFrame, threshold: float = 10.0, first: str = "global", first_seq: int | None = None
+) -> DataFrame:
+    """Streaming jump alerts per ``id``; state is the key's last temperature.
+
+    ``first="global"``: a key without state compares with 0.0, and only the
+    reading whose ``seq`` equals ``first_seq`` (the job's first reading) is
+    exempt.  ``first="per_key"``: a key's first reading only sets state.
+    """
+    if first not in ("global", "per_key"):
+        raise ValueError(f"first must be 'global' or 'per_key', not {first!r}")
+    if first == "global" and first_seq is None:
+        raise ValueError("first='global' needs first_seq, the seq of the job's first reading")
+    limit = float(threshold)
+    exempt_seq = first_seq
+
+    def step(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        pdf = _gather(pdfs)
+        if pdf.empty:
+            return
+        seqs = pdf["seq"].to_numpy(dtype="int64")
+        temps = pdf["temperature"].to_numpy(dtype="float64")
+        prev = np.empty(len(temps))
+        prev[1:] = temps[:-1]
+        known = np.ones(len(temps), dtype=bool)
+        if state.exists:
+            prev[0] = state.get[0]
+        elif first == "global":
+            prev[0] = 0.0
+        else:
+            prev[0] = np.nan
+            known[0] = False
+        with np.errstate(invalid="ignore"):
+            diff = prev - temps
+            alert = known & ~np.isnan(diff) & (np.abs(diff) > limit)
+        if first == "global":
+            alert &= seqs != exempt_seq
+        state.update((float(temps[-1]),))
+        rid = key[0]
+        if rid is None or rid == "" or not alert.any():
+            return
+        yield pd.DataFrame(
+            {"seq": seqs[alert], "id": rid, "previous": prev[alert], "temperature": temps[alert]}
+        )
+
+    return readings.select("seq", "id", "temperature").groupBy("id").applyInPandasWithState(
+        step, ALERT_SCHEMA, "last DOUBLE", "Append", GroupStateTimeout.NoTimeout
+    )
+
+
+_WINNER = ["seq", "id", "data_name", "create_time", "update_time"]
+
+
+def latest_changelog_stream(versions: DataFrame) -> DataFrame:
+    """Streaming latest-version-per-``data_code`` changelog; state is the current winner.
+
+    Input rows must already exclude versions without a positive update time.
+    """
+
+    def step(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        pdf = _gather(pdfs)
+        if pdf.empty:
+            return
+        code = key[0]
+        u = pdf["update_time"].to_numpy(dtype="int64")
+        if state.exists:
+            held = dict(zip(_WINNER, state.get))
+            best0 = held["update_time"]
+        else:
+            held = None
+            best0 = np.iinfo("int64").min
+        running = np.maximum.accumulate(np.concatenate([[best0], u]))[:-1]
+        wins = u > running
+        if not wins.any():
+            return
+        won = pdf[wins]
+        rows = []
+        previous = held
+        for rec in won[_WINNER].itertuples(index=False):
+            cur = dict(zip(_WINNER, rec))
+            if previous is not None:
+                rows.append({**previous, "seq": cur["seq"], "is_add": False})
+            rows.append({**cur, "is_add": True})
+            previous = cur
+        state.update(tuple(previous[c] for c in _WINNER))
+        out = pd.DataFrame(rows)
+        out["data_code"] = code
+        yield out[["seq", "is_add", "id", "data_code", "data_name", "create_time", "update_time"]]
+
+    return versions.select("seq", "id", "data_code", "data_name", "create_time", "update_time").groupBy(
+        "data_code"
+    ).applyInPandasWithState(
+        step,
+        LATEST_CHANGE_SCHEMA,
+        "seq BIGINT, id BIGINT, data_name STRING, create_time BIGINT, update_time BIGINT",
+        "Append",
+        GroupStateTimeout.NoTimeout,
+    )
+
+
+def left_join_changelog_stream(requests: DataFrame, versions: DataFrame) -> DataFrame:
+    """Streaming changelog of ``requests LEFT JOIN versions`` on ``data_code``.
+
+    ``requests``: ``request_seq, data_code``; ``versions``: ``version_seq,
+    data_code, data_name, update_time`` (NULL codes are dropped: they never
+    match).  Both sides share one seq scale.  State per code holds the
+    requests' seqs and the versions seen, and grows with the input, as an
+    unbounded outer join must.  Each row's changes are emitted in seq order;
+    within a seq, retractions come first.
+    """
+    tagged = requests.select(
+        F.col("request_seq").alias("seq"),
+        "data_code",
+        F.lit(None).cast("string").alias("data_name"),
+        F.lit(None).cast("bigint").alias("update_time"),
+        F.lit(True).alias("is_request"),
+    ).unionByName(
+        versions.where(F.col("data_code").isNotNull()).select(
+            F.col("version_seq").alias("seq"), "data_code", "data_name", "update_time", F.lit(False).alias("is_request")
+        )
+    )
+
+    def step(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        pdf = _gather(pdfs)
+        if pdf.empty:
+            return
+        code = key[0]
+        if state.exists:
+            req, vseq, vname, vtime = (list(x) if x is not None else [] for x in state.get)
+        else:
+            req, vseq, vname, vtime = [], [], [], []
+        cols = {"seq": [], "is_add": [], "request_seq": [], "version_seq": [], "data_name": [], "update_time": []}
+
+        def emit(seq, add, rseq, vs, names, times):
+            n = len(rseq)
+            cols["seq"].extend([seq] * n)
+            cols["is_add"].extend([add] * n)
+            cols["request_seq"].extend(rseq)
+            cols["version_seq"].extend(vs)
+            cols["data_name"].extend(names)
+            cols["update_time"].extend(times)
+
+        for rec in pdf.itertuples(index=False):
+            s = int(rec.seq)
+            if rec.is_request:
+                if vseq:
+                    emit(s, True, [s] * len(vseq), vseq, vname, vtime)
+                else:
+                    emit(s, True, [s], [None], [None], [None])
+                req.append(s)
+            else:
+                if req and not vseq:
+                    emit(s, False, req, [None] * len(req), [None] * len(req), [None] * len(req))
+                name = None if pd.isna(rec.data_name) else rec.data_name
+                utime = None if pd.isna(rec.update_time) else int(rec.update_time)
+                if req:
+                    emit(s, True, req, [s] * len(req), [name] * len(req), [utime] * len(req))
+                vseq.append(s)
+                vname.append(name)
+                vtime.append(utime)
+        state.update((req, vseq, vname, vtime))
+        if cols["seq"]:
+            n = len(cols["seq"])
+            yield pd.DataFrame(
+                {
+                    "seq": pd.array(cols["seq"], dtype="Int64"),
+                    "is_add": pd.array(cols["is_add"], dtype="boolean"),
+                    "request_seq": pd.array(cols["request_seq"], dtype="Int64"),
+                    "version_seq": pd.array(cols["version_seq"], dtype="Int64"),
+                    "data_code": [code] * n,
+                    "data_name": pd.array(cols["data_name"], dtype=object),
+                    "update_time": pd.array(cols["update_time"], dtype="Int64"),
+                }
+            )
+
+    return tagged.groupBy("data_code").applyInPandasWithState(
+        step,
+        JOIN_CHANGE_SCHEMA,
+        "requests ARRAY<BIGINT>, version_seqs ARRAY<BIGINT>, version_names ARRAY<STRING>, version_times ARRAY<BIGINT>",
+        "Append",
+        GroupStateTimeout.NoTimeout,
+    )
