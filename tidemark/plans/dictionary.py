@@ -216,3 +216,35 @@ def latest_changelog_materialize(spark: SparkSession, data_dir: str) -> DataFram
     return changelog.materialize(
         latest_changelog(spark, data_dir), ["id", "data_code", "data_name", "create_time", "update_time"]
     )
+
+
+# Spark SQL over the view ``tb_data_dict``: the latest row per code, without the row id.
+DICT_VIEW_SQL = """
+SELECT t.data_code, t.data_name, t.create_time, t.update_time
+FROM (SELECT *, row_number() OVER (PARTITION BY data_code ORDER BY update_time DESC, seq) AS num
+      FROM tb_data_dict WHERE update_time > 0) t
+WHERE t.num = 1
+"""
+
+
+def dict_view_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register the version log as view ``tb_data_dict`` and the latest row per code as view ``dict``."""
+    dict_versions(spark, data_dir).createOrReplaceTempView("tb_data_dict")
+    spark.sql(DICT_VIEW_SQL).createOrReplaceTempView("dict")
+    return spark.sql("SELECT * FROM dict")
+
+
+def dict_mirror_upsert(spark: SparkSession, data_dir: str, mirror_dir: str | None = None) -> DataFrame:
+    """Merge the landed versions into a mirror table keyed by row id, keeping each id's newest version.
+
+    The mirror is a folder of numbered snapshots (see :mod:`tidemark.operators.mirror`);
+    without ``mirror_dir`` a fresh one under the checkpoint root is used.
+    """
+    from tidemark.operators import mirror
+    from tidemark.session import new_run_dir
+
+    folder = mirror_dir or f"{new_run_dir(spark, 'mirror')}/table"
+    rows = delivered(spark, data_dir).select(*VERSION_COLUMNS)
+    mirror.merge_latest(spark, folder, rows, key="id")
+    table = mirror.read_mirror(spark, folder, rows.schema)
+    return table.select("id", "data_name", "data_code", "freq", "create_time", "update_time")

@@ -77,3 +77,20 @@ def series_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def series_latest_per_code(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest series value of each code, by day."""
     return ops.latest_per_code(ops.parse_series_with_time(topic_table(spark, data_dir)))
+
+
+def series_publish_job(
+    spark: SparkSession, data_dir: str, topic: str | None = None, kafka_options: dict | None = None
+) -> DataFrame:
+    """Publish parsed series rows to a topic as keyless ``code|yyyyMMdd|value`` messages.
+
+    With ``topic`` and ``kafka_options`` (at least ``kafka.bootstrap.servers``)
+    the messages are written with every replica acknowledging and no retries;
+    the messages are returned either way.
+    """
+    messages = series_messages(spark, data_dir)
+    if topic and kafka_options:
+        from tidemark.sources.kafka import publish
+
+        publish(messages, topic, kafka_options)
+    return messages

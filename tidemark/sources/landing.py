@@ -1,0 +1,53 @@
+"""A landing folder of poll batches: ``poll=<k>/cursor=<c>/part-*.parquet``.
+
+A batch is written under ``_staging/`` (ignored by Spark readers) and then
+renamed into place, so the rows of a poll and the cursor that follows it
+become visible together.  The cursor is recovered from the folder names on
+restart.  The commit relies on an atomic directory rename, which HDFS and
+local file systems give and some object stores do not.
+"""
+
+from __future__ import annotations
+
+import re
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+_BATCH = re.compile(r"/poll=(\d+)/cursor=(-?\d+)/?$")
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm.org.apache.hadoop.fs.Path
+
+
+def committed_batches(spark: SparkSession, landing: str) -> list[tuple[int, int]]:
+    """(poll, cursor) of every committed batch, in poll order."""
+    fs, Path = _fs(spark, landing)
+    statuses = fs.globStatus(Path(f"{landing}/poll=*/cursor=*")) or []
+    found = []
+    for st in statuses:
+        m = _BATCH.search(st.getPath().toString())
+        if m:
+            found.append((int(m.group(1)), int(m.group(2))))
+    return sorted(found)
+
+
+def last_batch(spark: SparkSession, landing: str) -> tuple[int, int] | None:
+    batches = committed_batches(spark, landing)
+    return batches[-1] if batches else None
+
+
+def commit_batch(spark: SparkSession, landing: str, rows: DataFrame, poll: int, cursor: int) -> str:
+    """Write ``rows`` as poll ``poll`` with the cursor that follows it; returns the committed folder."""
+    staging = f"{landing}/_staging/{uuid.uuid4().hex}"
+    rows.write.mode("errorifexists").parquet(staging)
+    fs, Path = _fs(spark, landing)
+    parent = f"{landing}/poll={poll:09d}"
+    fs.mkdirs(Path(parent))
+    target = f"{parent}/cursor={cursor}"
+    if not fs.rename(Path(staging), Path(target)):
+        raise RuntimeError(f"could not commit poll {poll}: {target} already exists")
+    return target
