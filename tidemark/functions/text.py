@@ -14,9 +14,12 @@ INTEGER_PATTERN = r"[+-]?[0-9]+"
 NUMBER_PATTERN = r"(?i)[+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:e[+-]?[0-9]+)?|nan|inf|infinity)"
 
 
+WHITE_SPACE = " \t\n\r\f\u000b"
+
+
 def strip_ws(c: Column) -> Column:
-    """Remove surrounding white space (space, tab, line breaks, form feeds)."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    """Remove surrounding white space (space, tab, line breaks, vertical tab, form feed)."""
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def full_match(c: Column, pattern: str) -> Column:
@@ -41,9 +44,9 @@ def to_double(c: Column) -> Column:
     s = strip_ws(c)
     low = F.lower(s)
     return (
-        F.when(low.rlike(r"^[+-]?nan$"), F.lit(float("nan")))
-        .when(low.rlike(r"^\+?inf(inity)?$"), F.lit(float("inf")))
-        .when(low.rlike(r"^-inf(inity)?$"), F.lit(float("-inf")))
+        F.when(low.isin("nan", "+nan", "-nan"), F.lit(float("nan")))
+        .when(low.isin("inf", "+inf", "infinity", "+infinity"), F.lit(float("inf")))
+        .when(low.isin("-inf", "-infinity"), F.lit(float("-inf")))
         .when(full_match(s, NUMBER_PATTERN), s.try_cast("double"))
     )
 

@@ -52,9 +52,8 @@ def strict_cursor_losses(versions: DataFrame) -> DataFrame:
     commit instants (pre-aggregated) and is then joined back.
     """
     instants = versions.groupBy("committed_at").agg(F.max("update_time").alias("_instant_max"))
-    before = running_max_before(instants, [], ["committed_at"], "_instant_max", "_before").select(
-        "committed_at", "_before"
-    )
+    instants = instants.withColumn("_c", F.unix_micros("committed_at"))
+    before = running_max_before(instants, [], ["_c"], "_instant_max", "_before").select("committed_at", "_before")
     joined = versions.join(before, "committed_at", "left")
     no_time = F.col("update_time").isNull() | (F.col("update_time") <= 0)
     behind = F.col("update_time") <= F.col("_before")

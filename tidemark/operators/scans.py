@@ -13,8 +13,8 @@ These scans split the work in two levels instead:
    supplies the value carried in from earlier slices of the same key.
 
 The slice is a pure function of the row and two exact aggregates (min and max
-of the order column), so every branch of the plan and every retried task
-computes the same slices.  The big input is shuffled once (hash on key and
+of the order column, computed once and passed in as literals), so every branch
+of the plan and every retried task computes the same slices.  The big input is shuffled once (hash on key and
 slice); the summaries are small and usually broadcast by adaptive execution.
 Order columns must be unique within a key (an arrival number such as ``seq``).
 A burst that packs a large share of one key into a single slice of the order
@@ -32,13 +32,22 @@ SEGMENT = "_segment"
 KEY = "_scan_key"
 
 
-def _segments(df: DataFrame, keys: Sequence[str], order: Sequence[str], segments: int | None) -> DataFrame:
+def order_bounds(df: DataFrame, column: str) -> tuple[int, int]:
+    """(min, max) of an integer ``column`` over ``df``: one aggregate row reaches the driver."""
+    row = df.agg(F.min(column).alias("lo"), F.max(column).alias("hi")).first()
+    if row is None or row["lo"] is None:
+        return 0, 0
+    return int(row["lo"]), int(row["hi"])
+
+
+def _segments(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], segments: int | None, bounds: tuple[int, int] | None
+) -> DataFrame:
     n = segments or 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     first = order[0]
-    bounds = df.select(F.struct(F.min(first).alias("lo"), F.max(first).alias("hi"))).scalar()
-    width = F.greatest((bounds["hi"] - bounds["lo"]).cast("bigint") / F.lit(n), F.lit(1.0))
-    offset = (F.col(first) - bounds["lo"]).cast("bigint")
-    slice_ = F.floor(offset / width).cast("bigint")
+    lo, hi = bounds if bounds is not None else order_bounds(df, first)
+    width = max((hi - lo) // n + 1, 1)
+    slice_ = F.floor((F.col(first) - F.lit(lo)) / F.lit(width)).cast("bigint")
     key = F.struct(*[F.col(k) for k in keys]) if keys else F.lit(0)
     return df.withColumn(SEGMENT, slice_).withColumn(KEY, key)
 
@@ -47,6 +56,12 @@ def _order(order: Sequence[str]) -> list[Column]:
     return [F.col(c).asc_nulls_first() for c in order]
 
 
+def _whole_row(columns: Sequence[str]) -> Column:
+    # The per-segment summary carries every input column, so both branches read
+    # the same columns below the shuffle and Spark plans one exchange for both.
+    return F.struct(*[F.col(c) for c in columns]).alias("_row")
+
+
 def lag_by_key(
     df: DataFrame,
     keys: Sequence[str],
@@ -54,29 +69,31 @@ def lag_by_key(
     values: Sequence[str],
     prefix: str = "prev_",
     segments: int | None = None,
+    bounds: tuple[int, int] | None = None,
 ) -> DataFrame:
     """Add ``prefix + v`` holding ``v`` of the previous row of the same key in ``order``.
 
     NULL keys form one group (the key is compared as a struct, so NULL equals NULL).
     """
-    seg = _segments(df, keys, order, segments)
+    cols = df.columns
+    seg = _segments(df, keys, order, segments, bounds)
     within = Window.partitionBy(KEY, SEGMENT).orderBy(*_order(order))
-    inner = seg.withColumn("_first_in_segment", F.row_number().over(within) == 1)
-    for v in values:
-        inner = inner.withColumn(prefix + v, F.lag(v).over(within))
-
-    last = seg.groupBy(KEY, SEGMENT).agg(
-        F.max_by(F.struct(*[F.col(v) for v in values]), F.struct(*[F.col(c) for c in order])).alias("_last")
+    inner = seg.select(
+        "*",
+        (F.row_number().over(within) == 1).alias("_first_in_segment"),
+        F.lead(order[0]).over(within).isNull().alias("_last_in_segment"),
+        *[F.lag(v).over(within).alias(prefix + v) for v in values],
     )
-    carry = last.select(
-        KEY, SEGMENT, F.lag("_last").over(Window.partitionBy(KEY).orderBy(SEGMENT)).alias("_carry")
+    lasts = inner.where(F.col("_last_in_segment")).select(KEY, SEGMENT, _whole_row(cols))
+    carry = lasts.select(
+        KEY, SEGMENT, F.lag("_row").over(Window.partitionBy(KEY).orderBy(SEGMENT)).alias("_carry")
     )
     out = inner.join(carry, [KEY, SEGMENT], "left")
     for v in values:
         out = out.withColumn(
             prefix + v, F.when(F.col("_first_in_segment"), F.col("_carry")[v]).otherwise(F.col(prefix + v))
         )
-    return out.drop(KEY, SEGMENT, "_first_in_segment", "_carry")
+    return out.drop(KEY, SEGMENT, "_first_in_segment", "_last_in_segment", "_carry")
 
 
 def running_max_before(
@@ -86,40 +103,56 @@ def running_max_before(
     value: str,
     out: str,
     segments: int | None = None,
+    bounds: tuple[int, int] | None = None,
 ) -> DataFrame:
     """Add ``out``: the greatest ``value`` among earlier rows of the same key (NULL if none)."""
-    seg = _segments(df, keys, order, segments)
-    within = Window.partitionBy(KEY, SEGMENT).orderBy(*_order(order)).rowsBetween(Window.unboundedPreceding, -1)
-    inner = seg.withColumn("_inner_max", F.max(value).over(within))
-    seg_max = seg.groupBy(KEY, SEGMENT).agg(F.max(value).alias("_segment_max"))
+    cols = df.columns
+    seg = _segments(df, keys, order, segments, bounds)
+    within = Window.partitionBy(KEY, SEGMENT).orderBy(*_order(order))
+    earlier_rows = within.rowsBetween(Window.unboundedPreceding, -1)
+    inner = seg.select(
+        "*",
+        F.max(value).over(earlier_rows).alias("_inner_max"),
+        F.max(value).over(Window.partitionBy(KEY, SEGMENT)).alias("_segment_max"),
+        (F.row_number().over(within) == 1).alias("_first_in_segment"),
+    )
+    seg_max = inner.where(F.col("_first_in_segment")).select(KEY, SEGMENT, "_segment_max", _whole_row(cols))
     earlier = Window.partitionBy(KEY).orderBy(SEGMENT).rowsBetween(Window.unboundedPreceding, -1)
-    carry = seg_max.select(KEY, SEGMENT, F.max("_segment_max").over(earlier).alias("_carry"))
+    carry = seg_max.select(KEY, SEGMENT, F.max("_segment_max").over(earlier).alias("_carry"), "_row")
     return (
         inner.join(carry, [KEY, SEGMENT], "left")
         .withColumn(out, F.greatest(F.col("_inner_max"), F.col("_carry")))
-        .drop(KEY, SEGMENT, "_inner_max", "_carry")
+        .drop(KEY, SEGMENT, "_inner_max", "_segment_max", "_first_in_segment", "_carry", "_row")
     )
 
 
-def global_row_number(df: DataFrame, order: Sequence[str], out: str, segments: int | None = None) -> DataFrame:
+def global_row_number(
+    df: DataFrame, order: Sequence[str], out: str, segments: int | None = None, bounds: tuple[int, int] | None = None
+) -> DataFrame:
     """Add ``out``: the 1-based position of each row in ``order`` over the whole frame.
 
-    Each segment numbers its own rows; a per-segment count (one row per
-    segment, so its size is bounded by the segment count and safe to
-    broadcast) gives each segment's offset.
+    Each slice numbers its own rows; a per-slice count (one row per slice, so
+    its size is bounded by the slice count and safe to broadcast) gives each
+    slice's offset.
     """
-    seg = _segments(df, [], order, segments)
+    cols = df.columns
+    seg = _segments(df, [], order, segments, bounds)
     within = Window.partitionBy(SEGMENT).orderBy(*_order(order))
-    inner = seg.withColumn("_local", F.row_number().over(within))
-    counts = seg.groupBy(SEGMENT).agg(F.count(F.lit(1)).alias("_n"))
+    inner = seg.select(
+        "*",
+        F.row_number().over(within).alias("_local"),
+        F.count(F.lit(1)).over(Window.partitionBy(SEGMENT)).alias("_n"),
+    )
+    counts = inner.where(F.col("_local") == 1).select(SEGMENT, "_n", _whole_row(cols))
     offsets = counts.select(
         SEGMENT,
         F.coalesce(
             F.sum("_n").over(Window.orderBy(SEGMENT).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
         ).alias("_offset"),
+        "_row",
     )
     return (
         inner.join(F.broadcast(offsets), SEGMENT, "left")
         .withColumn(out, (F.col("_local") + F.col("_offset")).cast("bigint"))
-        .drop(KEY, SEGMENT, "_local", "_offset")
+        .drop(KEY, SEGMENT, "_local", "_n", "_offset", "_row")
     )

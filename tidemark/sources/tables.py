@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -17,8 +18,21 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Batch read of one input table; column pruning and filters reach the Parquet scan."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """Batch read of one input table; column pruning and filters reach the Parquet scan.
+
+    A table stored as fewer splits than the session has task slots (a single
+    unsplittable file, say) is spread round-robin over the slots and kept
+    (memory and disk): filters above a plain repartition would be pushed back
+    into the one scan task, while the kept copy is parsed in parallel and is
+    shared by every later query of the session on that table.  A large table
+    read as many splits is left as it is, with filters and pruning pushed into
+    its scan.
+    """
+    df = spark.read.parquet(table_path(data_dir, name))
+    slots = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        df = df.repartition(slots).persist(StorageLevel.MEMORY_AND_DISK)
+    return df
 
 
 def table_schema(spark: SparkSession, data_dir: str, name: str) -> StructType:
