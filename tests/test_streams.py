@@ -119,6 +119,36 @@ def test_changelogs_split_into_batches(spark, sf_small, tmp_path, parts):
     assert rows_of_spark(join) == rows_of_spark(lookups.left_join_changelog(spark, sf_small))
 
 
+def test_join_changelog_with_independent_splits_and_restart(spark, sf_small, tmp_path):
+    # Requests in 5 slices, versions in 2 slices cut elsewhere; stop after part of the input.
+    vfolder, rfolder = str(tmp_path / "v"), str(tmp_path / "r")
+    land_parts(sf_small, "dict_versions", vfolder, seq_cuts(sf_small, "dict_versions", 2))
+    land_parts(sf_small, "code_requests", rfolder, seq_cuts(sf_small, "code_requests", 5))
+    vstage, rstage = str(tmp_path / "vs"), str(tmp_path / "rs")
+    os.makedirs(vstage)
+    os.makedirs(rstage)
+    os.link(os.path.join(vfolder, "part-0000.parquet"), os.path.join(vstage, "part-0000.parquet"))
+    for f in sorted(os.listdir(rfolder))[:4]:
+        os.link(os.path.join(rfolder, f), os.path.join(rstage, f))
+    folders = new_run(spark, "join-split")
+
+    def run(end):
+        return streams.run_left_join_changelog(
+            stream_of(spark, sf_small, "code_requests", rstage),
+            stream_of(spark, sf_small, "dict_versions", vstage),
+            folders,
+            end_of_input=end,
+        )
+
+    run(False)
+    for folder, stage in ((vfolder, vstage), (rfolder, rstage)):
+        for f in sorted(os.listdir(folder)):
+            if not os.path.exists(os.path.join(stage, f)):
+                os.link(os.path.join(folder, f), os.path.join(stage, f))
+    join = run(True)
+    assert rows_of_spark(join) == rows_of_spark(lookups.left_join_changelog(spark, sf_small))
+
+
 def test_series_stream_drops_redelivery_in_later_batch(spark, sf_small, tmp_path):
     folder = str(tmp_path / "topic")
     land_parts(sf_small, "series_topic", folder, [], order="offset")

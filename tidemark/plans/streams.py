@@ -224,11 +224,53 @@ def _join_versions(stream: DataFrame) -> DataFrame:
     )
 
 
-def run_left_join_changelog(requests: DataFrame, versions: DataFrame, folders: RunFolders) -> DataFrame:
-    """Request-to-versions left-join changelog over two streams sharing one seq scale."""
-    stream = stateful.left_join_changelog_stream(_requests(requests), _join_versions(versions))
+def _control_folder(spark: SparkSession, folders: RunFolders, name: str) -> str:
+    path = f"{folders.root}/control/{name}"
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hadoop_path)
+    return path
+
+
+def with_end_of_input(stream: DataFrame, folders: RunFolders, name: str) -> DataFrame:
+    """The stream plus the job's control folder for it, where an end-of-input row can be landed."""
+    spark = stream.sparkSession
+    control = spark.readStream.schema(stream.schema).parquet(_control_folder(spark, folders, name))
+    return stream.unionByName(control)
+
+
+def land_end_of_input(spark: SparkSession, folders: RunFolders, name: str, schema, seq_columns=("seq", "update_time")) -> None:
+    """Land the end-of-input row for one input: ``seq`` (and ``update_time``) at the maximum, all else NULL."""
+    row = spark.range(1).select(
+        *[
+            (F.lit(stateful.END_OF_INPUT_SEQ) if f.name in seq_columns else F.lit(None)).cast(f.dataType).alias(f.name)
+            for f in schema.fields
+        ]
+    )
+    row.write.mode("append").parquet(_control_folder(spark, folders, name))
+
+
+def run_left_join_changelog(
+    requests: DataFrame, versions: DataFrame, folders: RunFolders, end_of_input: bool = True
+) -> DataFrame:
+    """Request-to-versions left-join changelog over two streams sharing one seq scale.
+
+    Rows wait until both streams have passed their seq.  With
+    ``end_of_input`` the inputs are complete once drained: an end-of-input row
+    is landed for each and the job runs once more to flush what is waiting.
+    Without it the job can be resumed later with more input.
+    """
+    spark = requests.sparkSession
+    stream = stateful.left_join_changelog_stream(
+        _requests(with_end_of_input(requests, folders, "requests")),
+        _join_versions(with_end_of_input(versions, folders, "versions")),
+    )
     drain(start_append(stream, folders, "join"))
-    return read_output(requests.sparkSession, folders, "join", stateful.JOIN_CHANGE_SCHEMA)
+    if end_of_input:
+        land_end_of_input(spark, folders, "requests", requests.schema)
+        land_end_of_input(spark, folders, "versions", versions.schema)
+        drain(start_append(stream, folders, "join"))
+    return read_output(spark, folders, "join", stateful.JOIN_CHANGE_SCHEMA)
 
 
 def run_latest_lookup(requests: DataFrame, latest: DataFrame, folders: RunFolders) -> DataFrame:
@@ -250,13 +292,8 @@ def run_dict_lookup(versions: DataFrame, requests: DataFrame, folders: RunFolder
     tb_data = random_tag(requests, 100).select(
         "seq", F.lit("tb_data").alias("label"), "id", F.col("line").alias("data_code")
     )
-    join = stateful.left_join_changelog_stream(_requests(requests), _join_versions(versions))
-    drain(
-        start_append(data_dict, folders, "data_dict"),
-        start_append(tb_data, folders, "tb_data"),
-        start_append(join, folders, "join"),
-    )
-    return read_output(requests.sparkSession, folders, "join", stateful.JOIN_CHANGE_SCHEMA)
+    drain(start_append(data_dict, folders, "data_dict"), start_append(tb_data, folders, "tb_data"))
+    return run_left_join_changelog(requests, versions, folders)
 
 
 def left_join_changelog_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -137,37 +137,71 @@ def latest_changelog_stream(versions: DataFrame) -> DataFrame:
     )
 
 
+END_OF_INPUT_SEQ = (1 << 63) - 1
+SEQ_SHIFT = 10
+_SEQ_PER_MS = 1000 << SEQ_SHIFT
+
+
 def left_join_changelog_stream(requests: DataFrame, versions: DataFrame) -> DataFrame:
     """Streaming changelog of ``requests LEFT JOIN versions`` on ``data_code``.
 
     ``requests``: ``request_seq, data_code``; ``versions``: ``version_seq,
-    data_code, data_name, update_time`` (NULL codes are dropped: they never
-    match).  Both sides share one seq scale.  State per code holds the
-    requests' seqs and the versions seen, and grows with the input, as an
-    unbounded outer join must.  Each row's changes are emitted in seq order;
-    within a seq, retractions come first.
+    data_code, data_name, update_time``.  Both share one seq scale, and each
+    stream arrives in seq order, but the two may be split into micro-batches
+    independently.  Each side's event time is its seq, so Spark's global
+    watermark (the minimum over both inputs) says up to which seq both streams
+    are complete; a key's rows wait in state until the watermark passes them
+    and are then processed in seq order, which makes the output independent of
+    the split.  A row whose seq is ``END_OF_INPUT_SEQ`` (with a NULL code) ends
+    an input: it lifts that side's watermark so the remaining rows are flushed.
+    NULL codes never match.  State per code holds the requests' seqs and the
+    versions seen, growing with the input as an unbounded outer join must.
     """
-    tagged = requests.select(
-        F.col("request_seq").alias("seq"),
-        "data_code",
-        F.lit(None).cast("string").alias("data_name"),
-        F.lit(None).cast("bigint").alias("update_time"),
-        F.lit(True).alias("is_request"),
+    def timed(df: DataFrame) -> DataFrame:
+        # Event time is seq / 1024 microseconds: monotone in seq and within the
+        # range pandas timestamps can hold, even for the end-of-input seq.
+        event_time = F.timestamp_micros(F.shiftright(F.col("seq"), SEQ_SHIFT))
+        return df.withColumn("_event_time", event_time).withWatermark("_event_time", "0 seconds")
+
+    tagged = timed(
+        requests.select(
+            F.col("request_seq").alias("seq"),
+            "data_code",
+            F.lit(None).cast("string").alias("data_name"),
+            F.lit(None).cast("bigint").alias("update_time"),
+            F.lit(True).alias("is_request"),
+        )
     ).unionByName(
-        versions.where(F.col("data_code").isNotNull()).select(
-            F.col("version_seq").alias("seq"), "data_code", "data_name", "update_time", F.lit(False).alias("is_request")
+        timed(
+            versions.select(
+                F.col("version_seq").alias("seq"),
+                "data_code",
+                "data_name",
+                "update_time",
+                F.lit(False).alias("is_request"),
+            )
         )
     )
 
     def step(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf = _gather(pdfs)
-        if pdf.empty:
-            return
         code = key[0]
+        arrived = pd.DataFrame() if state.hasTimedOut else _gather(pdfs)
+        if code is None:
+            return
         if state.exists:
-            req, vseq, vname, vtime = (list(x) if x is not None else [] for x in state.get)
+            req, vseq, vname, vtime, pseq, preq, pname, ptime = (list(x) if x is not None else [] for x in state.get)
         else:
-            req, vseq, vname, vtime = [], [], [], []
+            req, vseq, vname, vtime, pseq, preq, pname, ptime = [], [], [], [], [], [], [], []
+        for rec in arrived.itertuples(index=False):
+            pseq.append(int(rec.seq))
+            preq.append(bool(rec.is_request))
+            pname.append(None if pd.isna(rec.data_name) else rec.data_name)
+            ptime.append(None if pd.isna(rec.update_time) else int(rec.update_time))
+        watermark_ms = state.getCurrentWatermarkMs()
+        complete_up_to = watermark_ms * _SEQ_PER_MS
+        order = sorted(range(len(pseq)), key=lambda i: pseq[i])
+        ready = [i for i in order if pseq[i] <= complete_up_to]
+        waiting = [i for i in order if pseq[i] > complete_up_to]
         cols = {"seq": [], "is_add": [], "request_seq": [], "version_seq": [], "data_name": [], "update_time": []}
 
         def emit(seq, add, rseq, vs, names, times):
@@ -179,25 +213,29 @@ def left_join_changelog_stream(requests: DataFrame, versions: DataFrame) -> Data
             cols["data_name"].extend(names)
             cols["update_time"].extend(times)
 
-        for rec in pdf.itertuples(index=False):
-            s = int(rec.seq)
-            if rec.is_request:
+        for i in ready:
+            s = pseq[i]
+            if preq[i]:
                 if vseq:
                     emit(s, True, [s] * len(vseq), vseq, vname, vtime)
                 else:
                     emit(s, True, [s], [None], [None], [None])
                 req.append(s)
             else:
+                name, utime = pname[i], ptime[i]
                 if req and not vseq:
                     emit(s, False, req, [None] * len(req), [None] * len(req), [None] * len(req))
-                name = None if pd.isna(rec.data_name) else rec.data_name
-                utime = None if pd.isna(rec.update_time) else int(rec.update_time)
                 if req:
                     emit(s, True, req, [s] * len(req), [name] * len(req), [utime] * len(req))
                 vseq.append(s)
                 vname.append(name)
                 vtime.append(utime)
-        state.update((req, vseq, vname, vtime))
+        pseq, preq = [pseq[i] for i in waiting], [preq[i] for i in waiting]
+        pname, ptime = [pname[i] for i in waiting], [ptime[i] for i in waiting]
+        state.update((req, vseq, vname, vtime, pseq, preq, pname, ptime))
+        if pseq:
+            ready_at_ms = -(-pseq[0] // _SEQ_PER_MS)
+            state.setTimeoutTimestamp(max(ready_at_ms - 1, watermark_ms + 1))
         if cols["seq"]:
             n = len(cols["seq"])
             yield pd.DataFrame(
@@ -215,7 +253,9 @@ def left_join_changelog_stream(requests: DataFrame, versions: DataFrame) -> Data
     return tagged.groupBy("data_code").applyInPandasWithState(
         step,
         JOIN_CHANGE_SCHEMA,
-        "requests ARRAY<BIGINT>, version_seqs ARRAY<BIGINT>, version_names ARRAY<STRING>, version_times ARRAY<BIGINT>",
+        "requests ARRAY<BIGINT>, version_seqs ARRAY<BIGINT>, version_names ARRAY<STRING>, "
+        "version_times ARRAY<BIGINT>, pending_seqs ARRAY<BIGINT>, pending_is_request ARRAY<BOOLEAN>, "
+        "pending_names ARRAY<STRING>, pending_times ARRAY<BIGINT>",
         "Append",
-        GroupStateTimeout.NoTimeout,
+        GroupStateTimeout.EventTimeTimeout,
     )
