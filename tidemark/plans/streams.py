@@ -251,7 +251,11 @@ def land_end_of_input(spark: SparkSession, folders: RunFolders, name: str, schem
 
 
 def run_left_join_changelog(
-    requests: DataFrame, versions: DataFrame, folders: RunFolders, end_of_input: bool = True
+    requests: DataFrame,
+    versions: DataFrame,
+    folders: RunFolders,
+    end_of_input: bool = True,
+    complete_up_to: int | None = None,
 ) -> DataFrame:
     """Request-to-versions left-join changelog over two streams sharing one seq scale.
 
@@ -259,11 +263,13 @@ def run_left_join_changelog(
     ``end_of_input`` the inputs are complete once drained: an end-of-input row
     is landed for each and the job runs once more to flush what is waiting.
     Without it the job can be resumed later with more input.
+    ``complete_up_to``: see :func:`tidemark.streaming.stateful.left_join_changelog_stream`.
     """
     spark = requests.sparkSession
     stream = stateful.left_join_changelog_stream(
         _requests(with_end_of_input(requests, folders, "requests")),
         _join_versions(with_end_of_input(versions, folders, "versions")),
+        complete_up_to,
     )
     drain(start_append(stream, folders, "join"))
     if end_of_input:
@@ -286,14 +292,28 @@ def run_latest_lookup(requests: DataFrame, latest: DataFrame, folders: RunFolder
     )
 
 
-def run_dict_lookup(versions: DataFrame, requests: DataFrame, folders: RunFolders) -> DataFrame:
+def run_dict_lookup(
+    versions: DataFrame, requests: DataFrame, folders: RunFolders, complete_up_to: int | None = None
+) -> DataFrame:
     """Three outputs from two streams, one checkpoint each: data_dict, tb_data and join."""
     data_dict = stateful.latest_changelog_stream(delivered_versions(versions)).withColumn("label", F.lit("data_dict"))
     tb_data = random_tag(requests, 100).select(
         "seq", F.lit("tb_data").alias("label"), "id", F.col("line").alias("data_code")
     )
     drain(start_append(data_dict, folders, "data_dict"), start_append(tb_data, folders, "tb_data"))
-    return run_left_join_changelog(requests, versions, folders)
+    return run_left_join_changelog(requests, versions, folders, complete_up_to=complete_up_to)
+
+
+def landed_complete_up_to(spark: SparkSession, data_dir: str) -> int:
+    """The seq both lookup inputs are complete up to, from the files landed now (two scalars reach the driver).
+
+    Valid as ``complete_up_to`` when the streams read these files without a
+    per-trigger limit, so the first micro-batch holds all of them.
+    """
+    highs = [
+        read_table(spark, data_dir, name).agg(F.max("seq")).first()[0] for name in (CODE_REQUESTS, DICT_VERSIONS)
+    ]
+    return min(h for h in highs if h is not None) if all(h is not None for h in highs) else -(1 << 63)
 
 
 def left_join_changelog_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -302,6 +322,7 @@ def left_join_changelog_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         stream_table(spark, data_dir, CODE_REQUESTS),
         stream_table(spark, data_dir, DICT_VERSIONS),
         new_run(spark, "left_join_changelog"),
+        complete_up_to=landed_complete_up_to(spark, data_dir),
     )
 
 
@@ -317,6 +338,7 @@ def dict_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
         stream_table(spark, data_dir, DICT_VERSIONS),
         stream_table(spark, data_dir, CODE_REQUESTS),
         new_run(spark, "dict_lookup"),
+        complete_up_to=landed_complete_up_to(spark, data_dir),
     )
 
 

@@ -37,6 +37,31 @@ def _gather(pdfs: Iterator[pd.DataFrame], order: str = "seq") -> pd.DataFrame:
     return pdf.sort_values(order, kind="stable").reset_index(drop=True)
 
 
+def _columns(pdfs: Iterator[pd.DataFrame], names: list[str], order: str = "seq") -> dict | None:
+    """A key's rows of this micro-batch as numpy columns sorted by ``order`` (None if no rows).
+
+    Avoids building pandas frames per key: with many small keys the fixed
+    cost per key dominates.
+    """
+    chunks = [p for p in pdfs if len(p)]
+    if not chunks:
+        return None
+    if len(chunks) == 1:
+        cols = {n: chunks[0][n].to_numpy() for n in names}
+    else:
+        cols = {n: np.concatenate([c[n].to_numpy() for c in chunks]) for n in names}
+    idx = np.argsort(cols[order], kind="stable")
+    return {n: v[idx] for n, v in cols.items()}
+
+
+def _ints_or_none(values) -> list:
+    return [None if v is None or v != v else int(v) for v in values]
+
+
+def _strings_or_none(values) -> list:
+    return [None if v is None or (isinstance(v, float) and v != v) else v for v in values]
+
+
 def jump_alerts_stream(
     readings: DataFrame, threshold: float = 10.0, first: str = "global", first_seq: int | None = None
 ) -> DataFrame:
@@ -54,11 +79,11 @@ def jump_alerts_stream(
     exempt_seq = first_seq
 
     def step(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf = _gather(pdfs)
-        if pdf.empty:
+        cols = _columns(pdfs, ["seq", "temperature"])
+        if cols is None:
             return
-        seqs = pdf["seq"].to_numpy(dtype="int64")
-        temps = pdf["temperature"].to_numpy(dtype="float64")
+        seqs = cols["seq"].astype("int64")
+        temps = cols["temperature"].astype("float64")
         prev = np.empty(len(temps))
         prev[1:] = temps[:-1]
         known = np.ones(len(temps), dtype=bool)
@@ -142,7 +167,7 @@ SEQ_SHIFT = 10
 _SEQ_PER_MS = 1000 << SEQ_SHIFT
 
 
-def left_join_changelog_stream(requests: DataFrame, versions: DataFrame) -> DataFrame:
+def left_join_changelog_stream(requests: DataFrame, versions: DataFrame, complete_up_to: int | None = None) -> DataFrame:
     """Streaming changelog of ``requests LEFT JOIN versions`` on ``data_code``.
 
     ``requests``: ``request_seq, data_code``; ``versions``: ``version_seq,
@@ -156,7 +181,13 @@ def left_join_changelog_stream(requests: DataFrame, versions: DataFrame) -> Data
     an input: it lifts that side's watermark so the remaining rows are flushed.
     NULL codes never match.  State per code holds the requests' seqs and the
     versions seen, growing with the input as an unbounded outer join must.
+
+    ``complete_up_to`` is a seq the caller knows both inputs are complete up to
+    from the first micro-batch on (files that were all landed before the start
+    and are read without a per-trigger limit); rows up to it are processed at
+    once instead of waiting for the watermark.
     """
+    known_complete = complete_up_to if complete_up_to is not None else -(1 << 63)
     def timed(df: DataFrame) -> DataFrame:
         # Event time is seq / 1024 microseconds: monotone in seq and within the
         # range pandas timestamps can hold, even for the end-of-input seq.
@@ -183,72 +214,98 @@ def left_join_changelog_stream(requests: DataFrame, versions: DataFrame) -> Data
         )
     )
 
+    names = ["seq", "is_request", "data_name", "update_time"]
+
     def step(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         code = key[0]
-        arrived = pd.DataFrame() if state.hasTimedOut else _gather(pdfs)
+        arrived = None if state.hasTimedOut else _columns(pdfs, names)
         if code is None:
             return
-        if state.exists:
-            req, vseq, vname, vtime, pseq, preq, pname, ptime = (list(x) if x is not None else [] for x in state.get)
-        else:
-            req, vseq, vname, vtime, pseq, preq, pname, ptime = [], [], [], [], [], [], [], []
-        for rec in arrived.itertuples(index=False):
-            pseq.append(int(rec.seq))
-            preq.append(bool(rec.is_request))
-            pname.append(None if pd.isna(rec.data_name) else rec.data_name)
-            ptime.append(None if pd.isna(rec.update_time) else int(rec.update_time))
+        held = state.get if state.exists else ([], [], [], [], [], [], [], [])
+        req0 = np.asarray(held[0] or [], dtype="int64")
+        vseq0 = np.asarray(held[1] or [], dtype="int64")
+        vname0, vtime0 = list(held[2] or []), list(held[3] or [])
+        pseq = np.asarray(held[4] or [], dtype="int64")
+        preq = np.asarray(held[5] or [], dtype=bool)
+        pname, ptime = list(held[6] or []), list(held[7] or [])
+        if arrived is not None:
+            pseq = np.concatenate([pseq, arrived["seq"].astype("int64")])
+            preq = np.concatenate([preq, arrived["is_request"].astype(bool)])
+            pname = pname + _strings_or_none(arrived["data_name"])
+            ptime = ptime + _ints_or_none(arrived["update_time"])
+            idx = np.argsort(pseq, kind="stable")
+            pseq, preq = pseq[idx], preq[idx]
+            pname, ptime = [pname[i] for i in idx], [ptime[i] for i in idx]
         watermark_ms = state.getCurrentWatermarkMs()
-        complete_up_to = watermark_ms * _SEQ_PER_MS
-        order = sorted(range(len(pseq)), key=lambda i: pseq[i])
-        ready = [i for i in order if pseq[i] <= complete_up_to]
-        waiting = [i for i in order if pseq[i] > complete_up_to]
-        cols = {"seq": [], "is_add": [], "request_seq": [], "version_seq": [], "data_name": [], "update_time": []}
-
-        def emit(seq, add, rseq, vs, names, times):
-            n = len(rseq)
-            cols["seq"].extend([seq] * n)
-            cols["is_add"].extend([add] * n)
-            cols["request_seq"].extend(rseq)
-            cols["version_seq"].extend(vs)
-            cols["data_name"].extend(names)
-            cols["update_time"].extend(times)
-
-        for i in ready:
-            s = pseq[i]
-            if preq[i]:
-                if vseq:
-                    emit(s, True, [s] * len(vseq), vseq, vname, vtime)
-                else:
-                    emit(s, True, [s], [None], [None], [None])
-                req.append(s)
-            else:
-                name, utime = pname[i], ptime[i]
-                if req and not vseq:
-                    emit(s, False, req, [None] * len(req), [None] * len(req), [None] * len(req))
-                if req:
-                    emit(s, True, req, [s] * len(req), [name] * len(req), [utime] * len(req))
-                vseq.append(s)
-                vname.append(name)
-                vtime.append(utime)
-        pseq, preq = [pseq[i] for i in waiting], [preq[i] for i in waiting]
-        pname, ptime = [pname[i] for i in waiting], [ptime[i] for i in waiting]
-        state.update((req, vseq, vname, vtime, pseq, preq, pname, ptime))
-        if pseq:
-            ready_at_ms = -(-pseq[0] // _SEQ_PER_MS)
-            state.setTimeoutTimestamp(max(ready_at_ms - 1, watermark_ms + 1))
-        if cols["seq"]:
-            n = len(cols["seq"])
-            yield pd.DataFrame(
-                {
-                    "seq": pd.array(cols["seq"], dtype="Int64"),
-                    "is_add": pd.array(cols["is_add"], dtype="boolean"),
-                    "request_seq": pd.array(cols["request_seq"], dtype="Int64"),
-                    "version_seq": pd.array(cols["version_seq"], dtype="Int64"),
-                    "data_code": [code] * n,
-                    "data_name": pd.array(cols["data_name"], dtype=object),
-                    "update_time": pd.array(cols["update_time"], dtype="Int64"),
-                }
+        limit = max(watermark_ms * _SEQ_PER_MS, known_complete)
+        n_ready = int(np.searchsorted(pseq, limit, side="right"))
+        rseq, rreq = pseq[:n_ready], preq[:n_ready]
+
+        # Every ready row comes after every row processed before, so the
+        # changes follow from the stored and new sets: no row-by-row replay.
+        req1 = rseq[rreq]
+        vidx = np.flatnonzero(~rreq)
+        vseq1 = rseq[vidx]
+        vname1 = [pname[i] for i in vidx]
+        vtime1 = [ptime[i] for i in vidx]
+        pieces = []
+
+        def pairs(rs, vs, vnames, vtimes, at):
+            if len(rs) == 0 or len(vs) == 0:
+                return
+            r = np.repeat(rs, len(vs))
+            v = np.tile(vs, len(rs))
+            pieces.append(
+                (at(r, v), np.ones(len(r), dtype=bool), r, v,
+                 np.tile(np.asarray(vnames, dtype=object), len(rs)),
+                 np.tile(np.asarray(vtimes, dtype=object), len(rs)))
+            )
+
+        pairs(req1, vseq0, vname0, vtime0, lambda r, v: r)
+        pairs(req0, vseq1, vname1, vtime1, lambda r, v: v)
+        pairs(req1, vseq1, vname1, vtime1, np.maximum)
+        if len(vseq0) == 0:
+            first_v = int(vseq1[0]) if len(vseq1) else None
+            padded = req1 if first_v is None else req1[req1 < first_v]
+            if len(padded):
+                none = np.full(len(padded), None, dtype=object)
+                pieces.append((padded, np.ones(len(padded), dtype=bool), padded, none, none, none))
+            if first_v is not None:
+                retracted = np.concatenate([req0, padded])
+                if len(retracted):
+                    none = np.full(len(retracted), None, dtype=object)
+                    at = np.full(len(retracted), first_v, dtype="int64")
+                    pieces.append((at, np.zeros(len(retracted), dtype=bool), retracted, none, none, none))
+
+        state.update(
+            (
+                np.concatenate([req0, req1]).tolist(),
+                np.concatenate([vseq0, vseq1]).tolist(),
+                vname0 + vname1,
+                vtime0 + vtime1,
+                pseq[n_ready:].tolist(),
+                preq[n_ready:].tolist(),
+                pname[n_ready:],
+                ptime[n_ready:],
             )
+        )
+        if n_ready < len(pseq):
+            ready_at_ms = -(-int(pseq[n_ready]) // _SEQ_PER_MS)
+            state.setTimeoutTimestamp(max(ready_at_ms - 1, watermark_ms + 1))
+        if not pieces:
+            return
+        seq, add, rq, vs, vn, vt = (np.concatenate(parts) for parts in zip(*pieces))
+        yield pd.DataFrame(
+            {
+                "seq": pd.array(seq.astype("int64"), dtype="Int64"),
+                "is_add": pd.array(add, dtype="boolean"),
+                "request_seq": pd.array(rq.astype("int64"), dtype="Int64"),
+                "version_seq": pd.array(list(vs), dtype="Int64"),
+                "data_code": [code] * len(seq),
+                "data_name": vn,
+                "update_time": pd.array(list(vt), dtype="Int64"),
+            }
+        )
 
     return tagged.groupBy("data_code").applyInPandasWithState(
         step,
