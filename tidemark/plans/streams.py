@@ -90,9 +90,10 @@ def run_jump_alerts(
 ) -> DataFrame:
     """Alerts over a stream of sensor lines, appended once; per-id state lives in the checkpoint."""
     parsed = with_reading_fields(lines.select("seq", "line"))
-    readings = parsed.where(F.col("_ok")).select(*READING_COLUMNS)
     queries = [
-        start_append(stateful.jump_alerts_stream(readings, threshold, first, first_seq), folders, "alerts")
+        start_append(
+            stateful.jump_alerts_stream(parsed, threshold, first, first_seq, valid="_ok"), folders, "alerts"
+        )
     ]
     if quarantine:
         queries.append(start_append(parsed.where(~F.col("_ok")).select("seq", "line"), folders, "rejects"))

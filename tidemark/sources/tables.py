@@ -45,12 +45,19 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_tr
     The stream watches ``data_dir`` but only picks up ``<name>.parquet`` (or the
     files of a folder of that name), so new files landed for that table arrive
     as new micro-batches.  The schema is fixed up front, as streaming requires.
+    When the table is landed as fewer files than the session has task slots,
+    micro-batches are spread round-robin so per-row work after the read runs
+    in parallel (keep filters after that work, not before it).
     """
-    schema = table_schema(spark, data_dir, name)
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    batch = spark.read.parquet(table_path(data_dir, name))
+    reader = spark.readStream.schema(batch.schema).option("pathGlobFilter", f"{name}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(data_dir)
+    stream = reader.parquet(data_dir)
+    slots = spark.sparkContext.defaultParallelism
+    if len(batch.inputFiles()) < slots:
+        stream = stream.repartition(slots)
+    return stream
 
 
 def stream_folder(spark: SparkSession, folder: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:

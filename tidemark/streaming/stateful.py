@@ -29,14 +29,6 @@ JOIN_CHANGE_SCHEMA = (
 )
 
 
-def _gather(pdfs: Iterator[pd.DataFrame], order: str = "seq") -> pd.DataFrame:
-    frames = [p for p in pdfs if len(p)]
-    if not frames:
-        return pd.DataFrame()
-    pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-    return pdf.sort_values(order, kind="stable").reset_index(drop=True)
-
-
 def _columns(pdfs: Iterator[pd.DataFrame], names: list[str], order: str = "seq") -> dict | None:
     """A key's rows of this micro-batch as numpy columns sorted by ``order`` (None if no rows).
 
@@ -54,6 +46,13 @@ def _columns(pdfs: Iterator[pd.DataFrame], names: list[str], order: str = "seq")
     return {n: v[idx] for n, v in cols.items()}
 
 
+def _plain(value):
+    """A numpy scalar as the matching Python value (for state updates); None and NaN as None."""
+    if value is None or (isinstance(value, float) and value != value):
+        return None
+    return value.item() if hasattr(value, "item") else value
+
+
 def _ints_or_none(values) -> list:
     return [None if v is None or v != v else int(v) for v in values]
 
@@ -63,13 +62,20 @@ def _strings_or_none(values) -> list:
 
 
 def jump_alerts_stream(
-    readings: DataFrame, threshold: float = 10.0, first: str = "global", first_seq: int | None = None
+    readings: DataFrame,
+    threshold: float = 10.0,
+    first: str = "global",
+    first_seq: int | None = None,
+    valid: str | None = None,
 ) -> DataFrame:
     """Streaming jump alerts per ``id``; state is the key's last temperature.
 
     ``first="global"``: a key without state compares with 0.0, and only the
     reading whose ``seq`` equals ``first_seq`` (the job's first reading) is
     exempt.  ``first="per_key"``: a key's first reading only sets state.
+    ``valid`` names a boolean column; rows where it is false are skipped and
+    change nothing (parsing can then run after a spread of the input instead
+    of being filtered before it).
     """
     if first not in ("global", "per_key"):
         raise ValueError(f"first must be 'global' or 'per_key', not {first!r}")
@@ -79,11 +85,14 @@ def jump_alerts_stream(
     exempt_seq = first_seq
 
     def step(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        cols = _columns(pdfs, ["seq", "temperature"])
+        cols = _columns(pdfs, ["seq", "temperature", "_valid"])
         if cols is None:
             return
-        seqs = cols["seq"].astype("int64")
-        temps = cols["temperature"].astype("float64")
+        keep = cols["_valid"].astype(bool)
+        if not keep.any():
+            return
+        seqs = cols["seq"][keep].astype("int64")
+        temps = cols["temperature"][keep].astype("float64")
         prev = np.empty(len(temps))
         prev[1:] = temps[:-1]
         known = np.ones(len(temps), dtype=bool)
@@ -107,7 +116,8 @@ def jump_alerts_stream(
             {"seq": seqs[alert], "id": rid, "previous": prev[alert], "temperature": temps[alert]}
         )
 
-    return readings.select("seq", "id", "temperature").groupBy("id").applyInPandasWithState(
+    flag = F.coalesce(F.col(valid), F.lit(False)) if valid else F.lit(True)
+    return readings.select("seq", "id", "temperature", flag.alias("_valid")).groupBy("id").applyInPandasWithState(
         step, ALERT_SCHEMA, "last DOUBLE", "Append", GroupStateTimeout.NoTimeout
     )
 
@@ -122,34 +132,41 @@ def latest_changelog_stream(versions: DataFrame) -> DataFrame:
     """
 
     def step(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf = _gather(pdfs)
-        if pdf.empty:
+        cols = _columns(pdfs, _WINNER)
+        if cols is None:
             return
         code = key[0]
-        u = pdf["update_time"].to_numpy(dtype="int64")
-        if state.exists:
-            held = dict(zip(_WINNER, state.get))
-            best0 = held["update_time"]
-        else:
-            held = None
-            best0 = np.iinfo("int64").min
+        u = cols["update_time"].astype("int64")
+        held = state.get if state.exists else None
+        best0 = held[4] if held is not None else np.iinfo("int64").min
         running = np.maximum.accumulate(np.concatenate([[best0], u]))[:-1]
-        wins = u > running
-        if not wins.any():
+        wins = np.flatnonzero(u > running)
+        if len(wins) == 0:
             return
-        won = pdf[wins]
-        rows = []
-        previous = held
-        for rec in won[_WINNER].itertuples(index=False):
-            cur = dict(zip(_WINNER, rec))
-            if previous is not None:
-                rows.append({**previous, "seq": cur["seq"], "is_add": False})
-            rows.append({**cur, "is_add": True})
-            previous = cur
-        state.update(tuple(previous[c] for c in _WINNER))
-        out = pd.DataFrame(rows)
-        out["data_code"] = code
-        yield out[["seq", "is_add", "id", "data_code", "data_name", "create_time", "update_time"]]
+        # Winners in seq order; each retracts the one before it (the held
+        # winner for the first) and adds itself, both at its own seq.
+        won = {c: cols[c][wins] for c in _WINNER}
+        seq = won["seq"].astype("int64")
+        prev = {c: list(won[c][:-1]) for c in _WINNER}
+        if held is not None:
+            prev = {c: [held[i]] + prev[c] for i, c in enumerate(_WINNER)}
+            retract_at = seq
+        else:
+            retract_at = seq[1:]
+        n_add, n_ret = len(seq), len(retract_at)
+        names = _strings_or_none(list(prev["data_name"]) + list(won["data_name"]))
+        state.update(tuple(_plain(won[c][-1]) for c in _WINNER))
+        yield pd.DataFrame(
+            {
+                "seq": np.concatenate([retract_at, seq]).astype("int64"),
+                "is_add": np.concatenate([np.zeros(n_ret, dtype=bool), np.ones(n_add, dtype=bool)]),
+                "id": np.asarray(list(prev["id"]) + list(won["id"]), dtype="int64"),
+                "data_code": [code] * (n_ret + n_add),
+                "data_name": names,
+                "create_time": np.asarray(list(prev["create_time"]) + list(won["create_time"]), dtype="int64"),
+                "update_time": np.asarray(list(prev["update_time"]) + list(won["update_time"]), dtype="int64"),
+            }
+        )
 
     return versions.select("seq", "id", "data_code", "data_name", "create_time", "update_time").groupBy(
         "data_code"
