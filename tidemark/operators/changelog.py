@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.scans import lag_by_key, running_max_before
+from tidemark.operators.scans import lag_by_key, order_bounds, running_max_before
 
 
 def latest_changelog(
@@ -29,16 +29,23 @@ def latest_changelog(
     winner and adds itself, both at the winner's ``seq``.
     """
     cols = list(columns)
-    best = running_max_before(versions.select(seq, *dict.fromkeys([key, version, *cols])), [key], [seq], version, "_best")
+    rows = versions.select(seq, *dict.fromkeys([key, version, *cols]))
+    bounds = order_bounds(rows, seq)  # winners are a subset, so one range serves both scans
+    best = running_max_before(rows, [key], [seq], version, "_best", bounds=bounds)
     winners = best.where(F.col("_best").isNull() | (F.col(version) > F.col("_best"))).drop("_best")
-    with_prev = lag_by_key(winners, [key], [seq], [seq, *[c for c in cols if c != key]], prefix="_old_")
-    adds = with_prev.select(F.col(seq), F.lit(True).alias("is_add"), *[F.col(c) for c in cols])
-    retracts = with_prev.where(F.col("_old_" + seq).isNotNull()).select(
-        F.col(seq),
+    with_prev = lag_by_key(
+        winners, [key], [seq], [seq, *[c for c in cols if c != key]], prefix="_old_", bounds=bounds
+    )
+    # Each win yields its retraction (if there was a winner before) and its
+    # addition from the same row, so the scan above runs once.
+    retract = F.struct(
+        F.col(seq).alias(seq),
         F.lit(False).alias("is_add"),
         *[(F.col(key) if c == key else F.col("_old_" + c)).alias(c) for c in cols],
     )
-    return adds.unionByName(retracts)
+    add = F.struct(F.col(seq).alias(seq), F.lit(True).alias("is_add"), *[F.col(c).alias(c) for c in cols])
+    changes = F.when(F.col("_old_" + seq).isNotNull(), F.array(retract, add)).otherwise(F.array(add))
+    return with_prev.select(F.inline(changes))
 
 
 def left_join_changelog(
@@ -70,23 +77,22 @@ def left_join_changelog(
         F.col("_first").isNull() | (F.col("_first") > F.col("request_seq"))
     )
     nulls = [F.lit(None).cast(versions.schema[c].dataType).alias(c) for c in cols]
-    pad_add = padded.select(
-        F.col("request_seq").alias("seq"),
-        F.lit(True).alias("is_add"),
-        "request_seq",
-        F.lit(None).cast("bigint").alias("version_seq"),
-        key,
-        *nulls,
-    )
-    pad_retract = padded.where(F.col("_first").isNotNull()).select(
-        F.col("_first").alias("seq"),
-        F.lit(False).alias("is_add"),
-        "request_seq",
-        F.lit(None).cast("bigint").alias("version_seq"),
-        key,
-        *nulls,
-    )
-    return pairs.unionByName(pad_add).unionByName(pad_retract).select(*out_cols)
+
+    def padded_row(at: str, is_add: bool):
+        return F.struct(
+            F.col(at).alias("seq"),
+            F.lit(is_add).alias("is_add"),
+            F.col("request_seq").alias("request_seq"),
+            F.lit(None).cast("bigint").alias("version_seq"),
+            F.col(key).alias(key),
+            *nulls,
+        )
+
+    # The padded addition and its later retraction come from one row.
+    pad = F.when(
+        F.col("_first").isNotNull(), F.array(padded_row("request_seq", True), padded_row("_first", False))
+    ).otherwise(F.array(padded_row("request_seq", True)))
+    return pairs.select(*out_cols).unionByName(padded.select(F.inline(pad)))
 
 
 def materialize(changelog: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -67,8 +67,8 @@ def strict_cursor_losses(versions: DataFrame) -> DataFrame:
     )
 
 
-def poll_schedule(versions: DataFrame, interval_seconds: int = 10) -> tuple[int, int]:
-    """(first poll time in epoch micros, index of the last poll).
+def poll_schedule(versions: DataFrame, interval_seconds: int = 10) -> tuple[int, int, int]:
+    """(first poll time in epoch micros, index of the last poll, last commit in epoch micros).
 
     Polls run at ``T0 + interval * k`` from the earliest commit until a poll
     time passes the last commit.  One aggregate row reaches the driver.
@@ -77,10 +77,10 @@ def poll_schedule(versions: DataFrame, interval_seconds: int = 10) -> tuple[int,
         F.unix_micros(F.min("committed_at")).alias("lo"), F.unix_micros(F.max("committed_at")).alias("hi")
     ).first()
     step = interval_seconds * MICROS_PER_SECOND
-    return int(row["lo"]), (int(row["hi"]) - int(row["lo"])) // step + 1
+    return int(row["lo"]), (int(row["hi"]) - int(row["lo"])) // step + 1, int(row["hi"])
 
 
-def _first_visible(versions: DataFrame, t0: int, step: int) -> DataFrame:
+def _first_visible(versions: DataFrame, t0: int, step: int, t_last: int) -> DataFrame:
     """Versions held by the table at the first poll after their commit, with that poll as ``poll``.
 
     At an instant the table holds, per id, its version with the greatest
@@ -94,8 +94,8 @@ def _first_visible(versions: DataFrame, t0: int, step: int) -> DataFrame:
         .withColumn("_c", F.unix_micros("committed_at"))
         .withColumn("_neg_c", -F.col("_c"))
     )
-    with_next = lag_by_key(held, ["id"], ["_neg_c"], ["_c"], prefix="_next")
-    poll = F.ceil((F.col("_c") - F.lit(t0)) / F.lit(step)).cast("bigint")
+    with_next = lag_by_key(held, ["id"], ["_neg_c"], ["_c"], prefix="_next", bounds=(-t_last, -t0))
+    poll = F.expr(f"(_c - {t0} + {step - 1}) div {step}")
     return (
         with_next.withColumn("poll", poll)
         .where(F.col("_next_c").isNull() | (F.col("_next_c") > F.lit(t0) + F.col("poll") * F.lit(step)))
@@ -103,10 +103,10 @@ def _first_visible(versions: DataFrame, t0: int, step: int) -> DataFrame:
     )
 
 
-def _cursor_before(visible: DataFrame) -> DataFrame:
+def _cursor_before(visible: DataFrame, last: int) -> DataFrame:
     """Per poll with visible rows: the cursor left by all earlier polls (``_cursor_before``)."""
     per_poll = visible.groupBy("poll").agg(F.max("update_time").alias("_poll_max"))
-    prior = running_max_before(per_poll, [], ["poll"], "_poll_max", "_prior")
+    prior = running_max_before(per_poll, [], ["poll"], "_poll_max", "_prior", bounds=(0, last))
     return prior.select("poll", "_poll_max", F.greatest(F.col("_prior"), F.lit(0)).alias("_cursor_before"))
 
 
@@ -118,10 +118,10 @@ def poll_deliveries(versions: DataFrame, interval_seconds: int = 10, overlap_sec
     commit carrying an already-passed time is still caught.  The cursor itself
     is the same either way: rows at or below it never raise it.
     """
-    t0, _ = poll_schedule(versions, interval_seconds)
+    t0, last, t_last = poll_schedule(versions, interval_seconds)
     step = interval_seconds * MICROS_PER_SECOND
-    visible = _first_visible(versions, t0, step)
-    cursors = _cursor_before(visible)
+    visible = _first_visible(versions, t0, step, t_last)
+    cursors = _cursor_before(visible, last)
     read = visible.join(cursors, "poll").where(
         F.col("update_time") > F.col("_cursor_before") - F.lit(overlap_seconds)
     )
@@ -136,10 +136,10 @@ def poll_deliveries(versions: DataFrame, interval_seconds: int = 10, overlap_sec
 
 def poll_trace(spark: SparkSession, versions: DataFrame, interval_seconds: int = 10) -> DataFrame:
     """One row per poll: ``poll, polled_at, rows_read, cursor`` (the cursor after that poll)."""
-    t0, last = poll_schedule(versions, interval_seconds)
+    t0, last, t_last = poll_schedule(versions, interval_seconds)
     step = interval_seconds * MICROS_PER_SECOND
-    visible = _first_visible(versions, t0, step)
-    cursors = _cursor_before(visible)
+    visible = _first_visible(versions, t0, step, t_last)
+    cursors = _cursor_before(visible, last)
     read_counts = (
         visible.join(cursors, "poll")
         .where(F.col("update_time") > F.col("_cursor_before"))
@@ -147,7 +147,7 @@ def poll_trace(spark: SparkSession, versions: DataFrame, interval_seconds: int =
         .agg(F.count(F.lit(1)).alias("rows_read"), F.max("update_time").alias("_read_max"))
     )
     polls = spark.range(0, last + 1).withColumnRenamed("id", "poll").join(read_counts, "poll", "left")
-    after = running_max_before(polls, [], ["poll"], "_read_max", "_earlier")
+    after = running_max_before(polls, [], ["poll"], "_read_max", "_earlier", bounds=(0, last))
     return after.select(
         "poll",
         F.timestamp_micros(F.lit(t0) + F.col("poll") * F.lit(step)).alias("polled_at"),
