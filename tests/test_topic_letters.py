@@ -46,6 +46,7 @@ def test_topic_records_keep_copies_and_decode(spark, sf_mid):
 
 
 def test_series_rules(spark):
+    # Made-up messages, some deliberately malformed.
     values = [
         "code_7|20260101|12", "code_7|20260230|1", "code_7|2026-01-01|1", "code_7|20260101|4.5e3",
         "code_7|20260101| -5 ", "|20260101|5", "code_7|20260101|", "code_7,20260101,5", None,
@@ -79,7 +80,9 @@ def test_letter_round_trip_keeps_quotes_and_spaces(spark, tmp_path):
     df = spark.createDataFrame(rows, letters.LETTER_SCHEMA)
     target = str(tmp_path / "out")
     write_delimited(df, target)
-    write_delimited(df.limit(1), target)
+    with pytest.raises(Exception):
+        write_delimited(df, target)
+    write_delimited(df.limit(1), target, mode="overwrite")
     assert sorted(read_delimited(spark, target, letters.LETTER_SCHEMA).collect()) == sorted(df.limit(1).collect())
-    write_delimited(df, target)
+    write_delimited(df, target, mode="overwrite")
     assert sorted(map(tuple, read_delimited(spark, target, letters.LETTER_SCHEMA).collect())) == sorted(rows)

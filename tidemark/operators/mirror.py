@@ -1,14 +1,17 @@
 """Mirror tables kept current by upserts, stored as numbered Parquet snapshots.
 
-Each merge writes snapshot ``n`` next to the earlier ones; readers take the
-highest number.  A merge is a pure function of the previous snapshot and the
-batch, so re-running it (a retried micro-batch, a repeated job) writes the
-same rows again and leaves the table unchanged.
+Each merge writes a new snapshot folder ``v<number>-<unique>`` beside the
+earlier ones and never touches them; readers take the highest number whose
+folder holds Spark's ``_SUCCESS`` marker, so a half-written snapshot is never
+read.  A merge is a pure function of the previous snapshot and the batch, so
+re-running it (a retried micro-batch, a repeated job) writes the same rows
+again and leaves the table unchanged.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,28 +19,45 @@ from pyspark.sql.types import StructType
 
 from tidemark.operators.versions import latest_per_key
 
-_SNAPSHOT = re.compile(r"/snapshot=(\d+)/")
+_SNAPSHOT = re.compile(r"/v(\d{9})-[0-9a-f]+$")
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm.org.apache.hadoop.fs.Path
+
+
+def committed_snapshots(spark: SparkSession, table_dir: str) -> list[tuple[int, str]]:
+    """(number, folder) of every complete snapshot, lowest number first."""
+    fs, Path = _fs(spark, table_dir)
+    statuses = fs.globStatus(Path(f"{table_dir}/v*-*")) or []
+    found = []
+    for st in statuses:
+        folder = st.getPath().toString()
+        m = _SNAPSHOT.search(folder)
+        if m and fs.exists(Path(f"{folder}/_SUCCESS")):
+            found.append((int(m.group(1)), folder))
+    return sorted(found)
 
 
 def snapshot_numbers(spark: SparkSession, table_dir: str) -> list[int]:
-    """Snapshot numbers present under ``table_dir`` (from the file listing, no job runs)."""
-    try:
-        files = spark.read.parquet(table_dir).inputFiles()
-    except Exception:
-        return []
-    return sorted({int(m.group(1)) for f in files if (m := _SNAPSHOT.search(f))})
+    return [n for n, _ in committed_snapshots(spark, table_dir)]
 
 
 def read_mirror(spark: SparkSession, table_dir: str, schema: StructType | str) -> DataFrame:
-    """The latest snapshot, or an empty table of ``schema`` before the first merge."""
-    numbers = snapshot_numbers(spark, table_dir)
-    if not numbers:
+    """The latest complete snapshot, or an empty table of ``schema`` before the first merge."""
+    snapshots = committed_snapshots(spark, table_dir)
+    if not snapshots:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{table_dir}/snapshot={numbers[-1]}")
+    return spark.read.schema(schema).parquet(snapshots[-1][1])
 
 
-def write_snapshot(df: DataFrame, table_dir: str, number: int) -> None:
-    df.write.mode("overwrite").parquet(f"{table_dir}/snapshot={number}")
+def write_snapshot(df: DataFrame, table_dir: str, number: int) -> str:
+    """Write ``df`` as a new snapshot folder numbered ``number``; returns the folder."""
+    folder = f"{table_dir}/v{number:09d}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(folder)
+    return folder
 
 
 def merge_latest(
@@ -53,18 +73,25 @@ def merge_latest(
 
     Returns the snapshot number written (next after the latest unless given).
     """
+    existing = snapshot_numbers(spark, table_dir)
     current = read_mirror(spark, table_dir, updates.schema)
     merged = latest_per_key(current.unionByName(updates), key, version, seq)
-    existing = snapshot_numbers(spark, table_dir)
     target = number if number is not None else (existing[-1] + 1 if existing else 0)
     write_snapshot(merged, table_dir, target)
     return target
 
 
 def upsert_changed(spark: SparkSession, table_dir: str, changed: DataFrame, key: str, number: int) -> None:
-    """Replace the rows of the keys in ``changed`` and keep the rest (NULL keys match NULL keys)."""
-    current = read_mirror(spark, table_dir, changed.schema)
+    """Replace the rows of the keys in ``changed`` and keep the rest (NULL keys match NULL keys).
+
+    Reads the latest snapshot below ``number``, so a retried batch builds the
+    same snapshot again from the same base.
+    """
+    base = [folder for n, folder in committed_snapshots(spark, table_dir) if n < number]
+    if base:
+        current = spark.read.schema(changed.schema).parquet(base[-1])
+    else:
+        current = spark.createDataFrame([], changed.schema)
     cond = current[key].eqNullSafe(changed[key])
     kept = current.join(changed.select(key), cond, "left_anti")
     write_snapshot(kept.unionByName(changed), table_dir, number)
-

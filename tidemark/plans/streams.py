@@ -76,7 +76,7 @@ def _remember_first_seq(spark: SparkSession, folders: RunFolders, compute) -> in
         return spark.read.schema("first_seq BIGINT").json(path).first()["first_seq"]
     except Exception:
         value = compute()
-        spark.createDataFrame([(value,)], "first_seq BIGINT").coalesce(1).write.mode("overwrite").json(path)
+        spark.createDataFrame([(value,)], "first_seq BIGINT").coalesce(1).write.mode("errorifexists").json(path)
         return value
 
 
