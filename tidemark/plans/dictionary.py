@@ -119,7 +119,7 @@ FROM winners w JOIN winners p ON p.seq = w.prev_seq
 """
 
 LATEST_CHANGELOG_MATERIALIZE_SQL = """
-SELECT id, data_code, data_name, create_time, update_time, 1 AS copies FROM dict_versions WHERE update_time > 0
+SELECT id, data_code, data_name, create_time, update_time, CAST(1 AS BIGINT) AS copies FROM dict_versions WHERE update_time > 0
 QUALIFY row_number() OVER (PARTITION BY data_code ORDER BY update_time DESC, seq) = 1
 """
 
