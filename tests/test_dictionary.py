@@ -28,6 +28,7 @@ CASES = [
     (lk.changelog_materialize, lk.CHANGELOG_MATERIALIZE_SQL),
     (lk.latest_lookup_join, lk.LATEST_LOOKUP_JOIN_SQL),
     (lk.unmatched_requests, lk.UNMATCHED_REQUESTS_SQL),
+    (d.shared_codes, d.SHARED_CODES_SQL),
 ]
 
 

@@ -248,3 +248,27 @@ def dict_mirror_upsert(spark: SparkSession, data_dir: str, mirror_dir: str | Non
     mirror.merge_latest(spark, folder, rows, key="id")
     table = mirror.read_mirror(spark, folder, rows.schema)
     return table.select("id", "data_name", "data_code", "freq", "create_time", "update_time")
+
+
+SHARED_CODES_SQL = """
+SELECT data_code, count(DISTINCT id) AS ids, count(*) AS versions, min(id) AS first_id, max(id) AS last_id
+FROM dict_versions WHERE update_time > 0 AND data_code IS NOT NULL
+GROUP BY data_code HAVING count(DISTINCT id) > 1
+"""
+
+
+def shared_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dictionary codes carried by more than one row id, with how many ids and versions.
+
+    A lookup joins on the code, so every such code multiplies the join output;
+    this report shows which codes do and by how much.  An aggregation, merged
+    map-side before the shuffle.
+    """
+    rows = delivered(spark, data_dir).where(F.col("data_code").isNotNull())
+    counted = rows.groupBy("data_code").agg(
+        F.count_distinct("id").cast("bigint").alias("ids"),
+        F.count(F.lit(1)).cast("bigint").alias("versions"),
+        F.min("id").alias("first_id"),
+        F.max("id").alias("last_id"),
+    )
+    return counted.where(F.col("ids") > 1)
