@@ -27,30 +27,12 @@ def full_match(c: Column, pattern: str) -> Column:
     return c.rlike(f"^(?:{pattern})$")
 
 
-def to_long(c: Column) -> Column:
-    """Whole number within BIGINT after stripping white space, else NULL."""
-    s = strip_ws(c)
-    return F.when(full_match(s, INTEGER_PATTERN), s.try_cast("bigint"))
-
-
 def to_int(c: Column) -> Column:
     """Whole number within INT after stripping white space, else NULL."""
     s = strip_ws(c)
     return F.when(full_match(s, INTEGER_PATTERN), s.try_cast("int"))
 
 
-def to_double(c: Column) -> Column:
-    """A decimal, exponent or special (NaN/Inf) number after stripping white space, else NULL."""
-    s = strip_ws(c)
-    low = F.lower(s)
-    return (
-        F.when(low.isin("nan", "+nan", "-nan"), F.lit(float("nan")))
-        .when(low.isin("inf", "+inf", "infinity", "+infinity"), F.lit(float("inf")))
-        .when(low.isin("-inf", "-infinity"), F.lit(float("-inf")))
-        .when(full_match(s, NUMBER_PATTERN), s.try_cast("double"))
-    )
-
-
 def split_literal(c: Column, sep: str) -> Column:
     """Split at every occurrence of ``sep`` taken literally, keeping empty trailing fields."""
     return F.split(c, re.escape(sep), -1)

@@ -55,7 +55,3 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path or path.startswith("file://"):
         os.makedirs(path.replace("file://", ""), exist_ok=True)
     return path
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))

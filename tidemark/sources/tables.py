@@ -35,10 +35,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return df
 
 
-def table_schema(spark: SparkSession, data_dir: str, name: str) -> StructType:
-    return read_table(spark, data_dir, name).schema
-
-
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read one table as a file stream.
 
