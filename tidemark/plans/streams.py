@@ -379,12 +379,29 @@ def run_series_parse(records: DataFrame, folders: RunFolders) -> tuple[DataFrame
     return series, rejects
 
 
-def topic_dump_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_source(
+    spark: SparkSession, data_dir: str, topic: str | None = None, kafka_options: dict | None = None
+) -> DataFrame:
+    """Topic records as a stream: subscribed from the earliest offset when ``topic`` and
+    ``kafka_options`` are given, else replayed from the landed ``series_topic`` table
+    (same columns as Spark's Kafka source)."""
+    if topic and kafka_options:
+        from tidemark.sources.kafka import read_topic_stream
+
+        return read_topic_stream(spark, topic, kafka_options)
+    return stream_table(spark, data_dir, SERIES_TOPIC)
+
+
+def topic_dump_job(
+    spark: SparkSession, data_dir: str, topic: str | None = None, kafka_options: dict | None = None
+) -> DataFrame:
     """Consume the topic records from the earliest offset and record each one as delivered."""
-    return run_topic_dump(stream_table(spark, data_dir, SERIES_TOPIC), new_run(spark, "topic_dump"))
+    return run_topic_dump(topic_source(spark, data_dir, topic, kafka_options), new_run(spark, "topic_dump"))
 
 
-def series_parse_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_parse_stream(
+    spark: SparkSession, data_dir: str, topic: str | None = None, kafka_options: dict | None = None
+) -> DataFrame:
     """Series rows parsed from the topic stream, re-deliveries dropped, bad messages quarantined."""
-    series, _ = run_series_parse(stream_table(spark, data_dir, SERIES_TOPIC), new_run(spark, "series_parse"))
+    series, _ = run_series_parse(topic_source(spark, data_dir, topic, kafka_options), new_run(spark, "series_parse"))
     return series
