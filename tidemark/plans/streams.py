@@ -76,6 +76,8 @@ def _remember_first_seq(spark: SparkSession, folders: RunFolders, compute) -> in
         return spark.read.schema("first_seq BIGINT").json(path).first()["first_seq"]
     except Exception:
         value = compute()
+        if value is None:
+            raise ValueError("no well-formed reading has landed yet: start the job once one has, or pass first_seq")
         spark.createDataFrame([(value,)], "first_seq BIGINT").coalesce(1).write.mode("errorifexists").json(path)
         return value
 
