@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import rows_of_spark
 from tidemark.plans import dictionary, lookups, sensors, streams, topic
-from tidemark.sources.tables import stream_folder, table_path
+from tidemark.sources.tables import stream_folder, stream_table, table_path
 from tidemark.streaming.runner import new_run
 
 
@@ -158,3 +158,15 @@ def test_series_stream_drops_redelivery_in_later_batch(spark, sf_small, tmp_path
     series, rejects = streams.run_series_parse(stream_of(spark, sf_small, "series_topic", folder), new_run(spark, "s"))
     assert rows_of_spark(series) == rows_of_spark(topic.series_parse(spark, sf_small))
     assert rows_of_spark(rejects) == rows_of_spark(topic.series_rejects(spark, sf_small))
+
+
+def test_alert_job_quarantine_holds_every_malformed_line(spark, sf_small):
+    from tidemark.streaming.runner import read_output
+
+    folders = new_run(spark, "alert-job-test")
+    lines = stream_table(spark, sf_small, "sensor_lines")
+    first_seq = streams.first_reading_seq(spark.read.parquet(table_path(sf_small, "sensor_lines")))
+    alerts = streams.run_jump_alerts(lines, folders, "global", first_seq, quarantine=True)
+    assert rows_of_spark(alerts) == rows_of_spark(sensors.jump_alerts(spark, sf_small))
+    rejects = read_output(spark, folders, "rejects", "seq BIGINT, line STRING")
+    assert rows_of_spark(rejects) == rows_of_spark(sensors.reading_rejects(spark, sf_small))

@@ -98,7 +98,12 @@ def run_jump_alerts(
         )
     ]
     if quarantine:
-        queries.append(start_append(parsed.where(~F.col("_ok")).select("seq", "line"), folders, "rejects"))
+        # A per-task column is non-deterministic, so Catalyst keeps the parse
+        # filter above the spread of the input instead of moving it into the
+        # read (a single task when the source is one file).
+        pinned = with_reading_fields(lines.select("seq", "line").withColumn("_task", F.spark_partition_id()))
+        rejects = pinned.where(~F.col("_ok") & (F.col("_task") >= 0)).select("seq", "line")
+        queries.append(start_append(rejects, folders, "rejects"))
     drain(*queries)
     return read_output(lines.sparkSession, folders, "alerts", stateful.ALERT_SCHEMA)
 
