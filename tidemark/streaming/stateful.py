@@ -6,7 +6,11 @@ a key reach the function in chunks and unsorted; each call gathers the key's
 rows of the micro-batch, sorts them by ``seq`` and processes them in that
 order, starting from the state left by earlier batches.  Results therefore
 equal the batch operators whatever the micro-batch split, provided each key's
-``seq`` rises across batches.  State is never expired.
+``seq`` rises across batches; the two-input join also holds rows back until
+both inputs have passed them, so the two streams may be split independently.
+State is never expired.  The functions work on numpy columns and emit a key's
+changes in bulk, because the fixed cost per key and micro-batch (Arrow to
+pandas and back) dominates when keys are many and small.
 """
 
 from __future__ import annotations
