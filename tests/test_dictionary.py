@@ -37,3 +37,28 @@ CASES = [
 def test_matches_duckdb(spark, request, which, query, sql):
     data_dir = request.getfixturevalue(which)
     assert_same_rows(query(spark, data_dir), sql, data_dir)
+
+
+def test_high_water_mark_unchanged_by_empty_read(spark, sf_small):
+    top = d.dict_versions(spark, sf_small).agg({"update_time": "max"}).first()[0]
+    row = d.high_water_mark(spark, sf_small, after=top).first()
+    assert (row.cursor, row.rows_read) == (top, 0)
+    row = d.high_water_mark(spark, sf_small, after=top - 1).first()
+    assert row.cursor == top and row.rows_read >= 1
+
+
+def test_keyset_pages_chain_without_gaps(spark, sf_small):
+    rows = sorted((r.id, r.seq) for r in d.dict_versions(spark, sf_small).select("id", "seq").collect())
+    paged = {r.seq: r.page for r in d.keyset_scan_all(spark, sf_small).collect()}
+    for rank, (_, seq) in enumerate(rows, start=1):
+        assert paged[seq] == (rank - 1) // 10 + 1
+    first = d.keyset_page(spark, sf_small, after=rows[0][0]).collect()
+    assert [r.pos for r in first] == list(range(1, len(first) + 1))
+    assert all(r.id > rows[0][0] for r in first)
+
+
+def test_topic_positions_are_contiguous(spark, sf_mid):
+    from tidemark.plans import topic
+
+    for r in topic.topic_positions(spark, sf_mid).collect():
+        assert r.records == r.last_offset - r.first_offset + 1
