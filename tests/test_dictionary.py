@@ -62,3 +62,25 @@ def test_topic_positions_are_contiguous(spark, sf_mid):
 
     for r in topic.topic_positions(spark, sf_mid).collect():
         assert r.records == r.last_offset - r.first_offset + 1
+
+
+def _running_counts_never_negative(rows, identity):
+    counts = {}
+    for r in sorted(rows, key=lambda r: (r.seq, r.is_add)):
+        k = tuple(getattr(r, c) for c in identity)
+        counts[k] = counts.get(k, 0) + (1 if r.is_add else -1)
+        assert counts[k] >= 0, f"row {k} retracted before it was added"
+    return {k: n for k, n in counts.items() if n}
+
+
+@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
+def test_changelogs_never_go_negative_and_net_to_tables(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    cols = ["id", "data_code", "data_name", "create_time", "update_time"]
+    netted = _running_counts_never_negative(d.latest_changelog(spark, data_dir).collect(), cols)
+    latest = {tuple(r) for r in d.latest_per_key(spark, data_dir).select(*cols).collect()}
+    assert set(netted) == latest and set(netted.values()) == {1}
+    join_cols = ["request_seq", "version_seq", "data_code", "data_name", "update_time"]
+    netted = _running_counts_never_negative(lk.left_join_changelog(spark, data_dir).collect(), join_cols)
+    joined = {tuple(r): 1 for r in lk.left_join_versions(spark, data_dir).select(*join_cols).collect()}
+    assert netted == joined
