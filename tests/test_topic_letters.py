@@ -86,3 +86,18 @@ def test_letter_round_trip_keeps_quotes_and_spaces(spark, tmp_path):
     assert sorted(read_delimited(spark, target, letters.LETTER_SCHEMA).collect()) == sorted(df.limit(1).collect())
     write_delimited(df, target, mode="overwrite")
     assert sorted(map(tuple, read_delimited(spark, target, letters.LETTER_SCHEMA).collect())) == sorted(rows)
+
+
+def test_letter_rules(spark):
+    from tidemark.operators import letters as letter_ops
+
+    # Made-up file lines covering each rule.
+    lines = [
+        "a,5", "letter,value", "b,1000\r", '"c,d",7', "e, 12 ", "f,", ",3", "g,1,2", "", "   ", "h,x",
+        "é,9", '"q""x",4', "i,2147483648",
+    ]
+    df = spark.createDataFrame([("f.csv", i + 1, s) for i, s in enumerate(lines)], "file_name STRING, line_no INT, line STRING")
+    good = {r.line_no: (r.letter, r.value) for r in letter_ops.parse_letters(df).collect()}
+    bad = {r.line_no: r.line for r in letter_ops.letter_rejects(df).collect()}
+    assert good == {1: ("a", 5), 3: ("b", 1000), 4: ("c,d", 7), 5: ("e", 12), 12: ("é", 9), 13: ('q"x', 4)}
+    assert bad == {2: "letter,value", 6: "f,", 7: ",3", 8: "g,1,2", 11: "h,x", 14: "i,2147483648"}
