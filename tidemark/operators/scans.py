@@ -28,6 +28,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.session import stored
+
 SEGMENT = "_segment"
 KEY = "_scan_key"
 
@@ -126,33 +128,24 @@ def running_max_before(
     )
 
 
-def global_row_number(
-    df: DataFrame, order: Sequence[str], out: str, segments: int | None = None, bounds: tuple[int, int] | None = None
-) -> DataFrame:
+def global_row_number(df: DataFrame, order: Sequence[str], out: str) -> DataFrame:
     """Add ``out``: the 1-based position of each row in ``order`` over the whole frame.
 
-    Each slice numbers its own rows; a per-slice count (one row per slice, so
-    its size is bounded by the slice count and safe to broadcast) gives each
-    slice's offset.
+    Rows are dealt to partitions by ranges that hold about as many rows each,
+    however the order columns are spread, and stored with their place inside
+    the partition.  A count per partition then gives each partition's offset.
     """
-    cols = df.columns
-    seg = _segments(df, [], order, segments, bounds)
-    within = Window.partitionBy(SEGMENT).orderBy(*_order(order))
-    inner = seg.select(
-        "*",
-        F.row_number().over(within).alias("_local"),
-        F.count(F.lit(1)).over(Window.partitionBy(SEGMENT)).alias("_n"),
-    )
-    counts = inner.where(F.col("_local") == 1).select(SEGMENT, "_n", _whole_row(cols))
-    offsets = counts.select(
-        SEGMENT,
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy(SEGMENT).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_offset"),
-        "_row",
-    )
+    ranges = df.repartitionByRange(*_order(order)).sortWithinPartitions(*_order(order))
+    # The id holds the partition's number above bit 33 and the row's place below it.
+    placed = stored(ranges.withColumn(SEGMENT, F.monotonically_increasing_id()), "ranges")
+    part = F.shiftright(SEGMENT, 33)
+    counts = placed.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    place = F.col(SEGMENT).bitwiseAND(F.lit((1 << 33) - 1)) + F.col("_offset") + 1
     return (
-        inner.join(F.broadcast(offsets), SEGMENT, "left")
-        .withColumn(out, (F.col("_local") + F.col("_offset")).cast("bigint"))
-        .drop(KEY, SEGMENT, "_local", "_n", "_offset", "_row")
+        placed.withColumn("_part", part)
+        .join(F.broadcast(offsets), "_part")
+        .withColumn(out, place.cast("bigint"))
+        .drop(SEGMENT, "_part", "_offset")
     )

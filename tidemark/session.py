@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC for timestamps, adaptive execution for
 # runtime re-planning (partition coalescing and skew-join splitting).
@@ -35,14 +35,17 @@ def build_session(master: str | None = None, app_name: str = "tidemark", conf: d
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting names storage every executor can reach.  Only when
-    it is unset (a local session, as in tests) a fresh local folder is made and
-    registered as the session's checkpoint folder.
+    On a cluster this setting must name storage every executor can reach.  When
+    it is unset, a local session gets a fresh local folder; any other session is
+    refused, because its executors would write to their own disks.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
+        master = spark.sparkContext.master
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="tidemark-")
         spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
@@ -55,3 +58,14 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path or path.startswith("file://"):
         os.makedirs(path.replace("file://", ""), exist_ok=True)
     return path
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh folder under the checkpoint root and read it back.
+
+    Cuts the lineage of a result that is read more than once; the files survive
+    the loss of any executor.
+    """
+    path = f"{new_run_dir(df.sparkSession, name)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -18,42 +17,32 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Batch read of one input table; column pruning and filters reach the Parquet scan.
-
-    A table stored as fewer splits than the session has task slots (a single
-    unsplittable file, say) is spread round-robin over the slots and kept
-    (memory and disk): filters above a plain repartition would be pushed back
-    into the one scan task, while the kept copy is parsed in parallel and is
-    shared by every later query of the session on that table.  A large table
-    read as many splits is left as it is, with filters and pruning pushed into
-    its scan.
-    """
-    df = spark.read.parquet(table_path(data_dir, name))
-    slots = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        df = df.repartition(slots).persist(StorageLevel.MEMORY_AND_DISK)
-    return df
+    """Batch read of one input table; column pruning and filters reach the Parquet scan."""
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read one table as a file stream.
+    """Read one table as a file stream, whether it is stored as a folder of files or as one file.
 
-    The stream watches ``data_dir`` but only picks up ``<name>.parquet`` (or the
-    files of a folder of that name), so new files landed for that table arrive
-    as new micro-batches.  The schema is fixed up front, as streaming requires.
-    When the table is landed as fewer files than the session has task slots,
-    micro-batches are spread round-robin so per-row work after the read runs
-    in parallel (keep filters after that work, not before it).
+    A folder is watched itself, so files landed in it arrive as new
+    micro-batches.  For a single file, its parent is watched for that name.
+    The schema is fixed up front, as streaming requires.
     """
-    batch = spark.read.parquet(table_path(data_dir, name))
-    reader = spark.readStream.schema(batch.schema).option("pathGlobFilter", f"{name}.parquet")
+    path = table_path(data_dir, name)
+    schema = spark.read.parquet(path).schema
+    if is_folder(spark, path):
+        return stream_folder(spark, path, schema, max_files_per_trigger)
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = reader.parquet(data_dir)
-    slots = spark.sparkContext.defaultParallelism
-    if len(batch.inputFiles()) < slots:
-        stream = stream.repartition(slots)
-    return stream
+    return reader.parquet(data_dir)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, on whatever file system Spark reads it from."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.getFileStatus(target).isDirectory()
 
 
 def stream_folder(spark: SparkSession, folder: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
