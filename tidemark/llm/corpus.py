@@ -1,11 +1,10 @@
-"""Helpers shared by the corpus operators: reading tables and storing small intermediate results."""
+"""Helpers shared by the corpus operators."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.session import new_run_dir
 from tidemark.sources.tables import table_path
 
 # The six white-space characters that separate words everywhere in this package.
@@ -16,17 +15,6 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") ->
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and read it back.
-
-    Used for results that are small next to the texts and are read more than
-    once.  The files survive the loss of any executor.
-    """
-    path = f"{new_run_dir(df.sparkSession, name)}/rows"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def id_remainder(doc_id: str, modulus: int):
     """CRC-32 of the id written as text, modulo ``modulus``: a split that is the same in every run."""
     return F.crc32(F.col(doc_id).cast("string")) % modulus
