@@ -31,8 +31,10 @@ SPLIT_PATTERN = (
 )
 NEVER = 1 << 60
 # Encoded words and tested token pairs kept per Python worker; a full store is emptied and refills.
-WORDS_KEPT = 600_000
-PAIRS_KEPT = 1_000_000
+WORDS_KEPT = 250_000
+PAIRS_KEPT = 400_000
+# Texts converted before their results go back to Spark.
+ROWS_AT_ONCE = 256
 
 
 def byte_symbols() -> dict[str, int]:
@@ -79,14 +81,12 @@ class BytePairCodec:
         self.special = {t["content"]: t["id"] for t in content.get("added_tokens", [])}
         self.token_bytes.update({i: t.encode() for t, i in self.special.items()})
         self.merge_rank: dict[tuple[int, int], int] = {}
-        parts: dict[int, tuple[int, int, int]] = {}
+        self.parts: dict[int, tuple[int, int, int]] = {}
         for rank, merge in enumerate(content["model"]["merges"]):
             left, right = merge if isinstance(merge, list) else merge.split(" ")
             pair = (vocab[left], vocab[right])
             self.merge_rank[pair] = rank
-            parts.setdefault(vocab[left + right], (*pair, rank))
-        self.right_edge = {t: self._edge(t, parts, 1) for t in vocab.values()}
-        self.left_edge = {t: self._edge(t, parts, 0) for t in vocab.values()}
+            self.parts.setdefault(vocab[left + right], (*pair, rank))
         self.endings = ahocorasick.Automaton()
         for token in vocab.values():
             text = self.token_bytes[token].decode("latin-1")
@@ -99,16 +99,15 @@ class BytePairCodec:
         self.packed_words: dict[str, bytes] = {}
         self.packed_runs: dict[str, bytes] = {}
 
-    @staticmethod
-    def _edge(token: int, parts: dict, side: int) -> list[tuple[int, int]]:
+    def _edge(self, token: int, side: int) -> list[tuple[int, int]]:
         """The pieces that touch one edge while ``token`` is being merged, each with the merge that absorbs it."""
         edge, absorbed = [], NEVER
         while True:
             edge.append((token, absorbed))
-            if token not in parts:
+            if token not in self.parts:
                 return edge[::-1]
-            absorbed = parts[token][2]
-            token = parts[token][side]
+            absorbed = self.parts[token][2]
+            token = self.parts[token][side]
 
     def can_follow(self, left: int, right: int) -> bool:
         """Whether merging the bytes of both tokens together leaves exactly these two tokens.
@@ -117,7 +116,7 @@ class BytePairCodec:
         pieces touching it merges before one of the two is absorbed by its own
         token; of equal ranks, the leftmost merge comes first.
         """
-        a, b = self.right_edge[left], self.left_edge[right]
+        a, b = self._edge(left, 1), self._edge(right, 0)
         i = j = 0
         stable = True
         while True:
@@ -214,7 +213,7 @@ def _map_column(df: DataFrame, source: str, target: str, kind, convert) -> DataF
     schema = StructType([f for f in df.schema.fields if f.name != target] + [StructField(target, kind)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(at, ROWS_AT_ONCE) for b in batches for at in range(0, b.num_rows, ROWS_AT_ONCE)):
             values = pa.array([convert(v.as_py()) for v in batch.column(source)], pa.large_binary() if kind == BinaryType() else pa.large_string())
             kept = [n for n in batch.schema.names if n != target]
             yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in kept), values], names=[*kept, target])
