@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.corpus import read_corpus
+from tidemark.session import stored
 
 # Bytes of text one trie may hold before it hands its heaviest subtree on.
 TRIE_BYTES = 64 << 20
@@ -166,11 +167,9 @@ def copy_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", kee
     )
     dealt = _through_tries(rows, keep).repartition(F.length("text"), F.col("text_sha256"))
     best = F.max if keep == "largest" else F.min
-    return (
-        _through_tries(dealt, keep)
-        .groupBy("text_sha256")
-        .agg(best("keep_id").alias("keep_id"), F.sum("copies").alias("group_size"))
-    )
+    groups = _through_tries(dealt, keep).groupBy("text_sha256").agg(best("keep_id").alias("keep_id"), F.sum("copies").alias("group_size"))
+    # Stored apart, so that a join with the documents can split the rows of a large group.
+    return stored(groups, "copies")
 
 
 def copy_report(docs: DataFrame) -> DataFrame:
