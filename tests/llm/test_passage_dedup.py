@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import re
 
-from tidemark.llm.passage_dedup import LEAST_WORDS, repeated_passages, without_passages
+from tidemark.llm.passage_dedup import LEAST_WORDS, LONGEST_UNIT_WORDS, repeated_passages, without_passages
 
 
 def sentence(rng: random.Random) -> str:
@@ -37,7 +37,7 @@ def expected(rows) -> set:
             if match and first.setdefault(words, (doc_id, match.start())) != (doc_id, match.start()):
                 run.append((match.start(), match.end(), len(words), first[words][0]))
                 continue
-            if sum(r[2] for r in run) >= LEAST_WORDS:
+            if sum(r[2] for r in run) >= LEAST_WORDS and max(r[2] for r in run) >= LONGEST_UNIT_WORDS:
                 found.add((doc_id, run[0][0], run[-1][1], sum(r[2] for r in run), min(r[3] for r in run)))
             run = []
     return found
@@ -67,5 +67,9 @@ def test_passages_are_cut_out(make_docs):
     assert without_passages(docs, passages).columns == docs.columns
 
 
+def test_short_sentences_stay(make_docs):
+    assert repeated_passages(make_docs([(i, "Yes. No. " * 40) for i in range(3)])).count() == 0
+
+
 def test_empty_table(make_docs):
     assert repeated_passages(make_docs([])).count() == 0

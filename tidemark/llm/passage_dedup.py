@@ -24,6 +24,8 @@ from tidemark.session import stored
 
 UNIT = re.compile(r"[^\n.!?]+[.!?]*")
 LEAST_WORDS = 20
+# One-word sentences repeat by chance; a passage needs a unit of at least this many words.
+LONGEST_UNIT_WORDS = 5
 UNITS_AT_ONCE = 50_000
 DIGEST = ["digest_a", "digest_b"]
 UNITS = "doc_id long, unit int, start int, end int, words int, digest_a long, digest_b long"
@@ -83,9 +85,9 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     return (
         later.withColumn("passage", passage)
         .groupBy("doc_id", "passage")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("words"), F.min("first_doc_id").alias("first_doc_id"))
-        .where(F.col("words") >= least_words)
-        .drop("passage")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("words"), F.max("words").alias("longest"), F.min("first_doc_id").alias("first_doc_id"))
+        .where((F.col("words") >= least_words) & (F.col("longest") >= LONGEST_UNIT_WORDS))
+        .select("doc_id", "start", "end", "words", "first_doc_id")
     )
 
 
