@@ -13,6 +13,7 @@ listing the pairs inside a group of copies.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -34,17 +35,41 @@ MOST_COMMON = 1 << 20
 SHINGLES_AT_ONCE = 1 << 20
 
 
+@lru_cache(maxsize=1)
+def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of an odd number and of its inverse, both modulo 2^64."""
+    base = int(ODD_A)
+    factors = np.full((2, length), [[base], [pow(base, -1, 1 << 64)]], dtype=np.uint64)
+    factors[:, 0] = 1
+    up, down = np.multiply.accumulate(factors, axis=1)
+    return up, down
+
+
+def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct values and where each starts among all of them in order."""
+    values = np.sort(values)
+    starts = np.flatnonzero(np.append(True, values[1:] != values[:-1])[: len(values)])
+    return values[starts], starts
+
+
 def shingle_set(text: str | None) -> np.ndarray:
-    """Sorted distinct hashes of the word shingles; a shorter text is one shingle, one without words none."""
-    words = (text or "").encode().lower().split()
-    if len(words) < SHINGLE_WORDS:
-        return np.array([xxhash.xxh3_64_intdigest(b" ".join(words))] if words else [], dtype=np.uint64)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), dtype=np.uint64, count=len(words))
-    n = len(words) - SHINGLE_WORDS + 1
-    joined = np.zeros(n, dtype=np.uint64)
-    for i in range(SHINGLE_WORDS):
-        joined = joined * ODD_A + hashes[i : i + n]
-    return np.unique(mixed(joined))
+    """Sorted distinct hashes of the word shingles; a shorter text is one shingle, one without words none.
+
+    A running polynomial sum over the bytes gives the hash of any stretch of
+    them, so all shingles of a text are hashed at once.
+    """
+    words = b" ".join((text or "").encode().lower().split())
+    if not words:
+        return np.zeros(0, dtype=np.uint64)
+    codes = np.frombuffer(words, dtype=np.uint8)
+    up, down = _powers(1 << max(16, len(codes).bit_length()))
+    sums = np.zeros(len(codes) + 1, dtype=np.uint64)
+    np.cumsum((codes + np.uint64(1)) * up[: len(codes)], out=sums[1:])
+    gaps = np.flatnonzero(codes == 32)
+    starts, ends = np.append(0, gaps + 1), np.append(gaps, len(codes))
+    n = max(1, len(starts) - SHINGLE_WORDS + 1)
+    starts, ends = starts[:n], ends[-n:]
+    return distinct(mixed((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64)))[0]
 
 
 def set_key(shingles: np.ndarray) -> int:
@@ -63,7 +88,9 @@ def set_overview(docs: DataFrame) -> DataFrame:
         ids, names, sizes, waiting = [], [], [], []
 
         def packed() -> Iterator[pa.RecordBatch]:
-            shingles, seen = np.unique(np.concatenate(waiting), return_counts=True) if waiting else (np.zeros(0, np.uint64),) * 2
+            every = np.concatenate([*waiting, np.zeros(0, dtype=np.uint64)])
+            shingles, starts = distinct(every)
+            seen = np.diff(np.append(starts, len(every)))
             common = seen >= max(4, COMMON_SHARE * len(ids))
             shingles, seen = shingles[common].view(np.int64), seen[common].astype(np.int64)
             none, no = [None] * len(ids), [None] * len(shingles)
@@ -200,30 +227,44 @@ def shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return docs.join(wanted, "doc_id", "left_semi").select("text").mapInArrow(run, "node long, shingles binary").dropDuplicates(["node"])
 
 
-def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs ``a, b`` whose sets are similar, by full comparison."""
+def confirmed(pairs: DataFrame, index: DataFrame, docs: DataFrame) -> DataFrame:
+    """The pairs ``a, b`` whose sets are similar, by full comparison.
+
+    Only the texts of documents in a pair are read again.
+    """
 
     @F.pandas_udf("boolean")
-    def similar(left, right):
+    def similar(left: pd.Series, right: pd.Series) -> pd.Series:
         def judge(a: bytes, b: bytes) -> bool:
-            a, b = np.frombuffer(a, dtype=np.uint64), np.frombuffer(b, dtype=np.uint64)
-            both = len(np.intersect1d(a, b, assume_unique=True))
-            return both * OF >= (len(a) + len(b) - both) * SHARED
+            either = np.sort(np.concatenate([np.frombuffer(a, dtype=np.uint64), np.frombuffer(b, dtype=np.uint64)]))
+            both = int((either[1:] == either[:-1]).sum())
+            return both * OF >= (len(either) - both) * SHARED
 
         return pd.Series([judge(a, b) for a, b in zip(left, right, strict=True)], dtype=bool)
 
+    pairs = stored(pairs, "pairs")
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    wanted = stored(index.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id")).select("doc_id"), "wanted")
+    sets = stored(shingle_sets(docs, wanted), "sets")
     first = sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a"))
     second = sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b"))
     return pairs.join(first, "a").join(second, "b").where(similar("of_a", "of_b")).select("a", "b")
 
 
 def leader_pairs(index: DataFrame) -> DataFrame:
-    """For each set the one it shares most shingles with, among each shingle's first holder."""
+    """For each set the one it shares most shingles with, among each shingle's first holder.
+
+    Pairs that share too few of their first shingles to be similar are left out.
+    """
     leaders = stored(index.groupBy("shingle").agg(F.min(F.struct("doc_id", "node", "size")).alias("leader")), "leaders")
     met = index.join(leaders, "shingle").where((F.col("node") != F.col("leader.node")) & _similar_size(F.col("size"), F.col("leader.size")))
     counted = met.groupBy("node", "leader").agg(F.count(F.lit(1)).alias("n"))
     best = counted.groupBy("node").agg(F.max(F.struct("n", F.col("leader.node").alias("leader"))).alias("best"))
-    return best.select(F.col("node").alias("a"), F.col("best.leader").alias("b"))
+    pairs = best.select("node", F.col("best.leader").alias("b"))
+    led = index.join(pairs, "node").select("shingle", F.col("node").alias("a"), "b", F.col("size").alias("size_a"))
+    of_leaders = index.select("shingle", F.col("node").alias("b"), F.col("size").alias("size_b"))
+    shared = led.join(of_leaders, ["shingle", "b"]).groupBy("a", "b", "size_a", "size_b").agg(F.count(F.lit(1)).alias("n"))
+    return shared.where(F.col("n") >= least_shared(F.col("size_a"), F.col("size_b"))).select("a", "b")
 
 
 def pairs_across_groups(index: DataFrame, groups: DataFrame) -> DataFrame:
@@ -276,11 +317,10 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     common = overview.where("shingle is not null").groupBy("shingle").agg(F.sum("seen").alias("seen")).orderBy(F.desc("seen"), "shingle").limit(MOST_COMMON)
     rarest_first = common.toPandas()["shingle"].to_numpy(dtype=np.int64)[::-1].view(np.uint64)
     index = stored(leading_shingles(texts, rarest_first), "index")
-    sets = stored(shingle_sets(texts, index.select("doc_id").distinct()), "sets")
 
-    links = stored(confirmed(leader_pairs(index), sets), "links")
+    links = stored(confirmed(leader_pairs(index), index, texts), "links")
     groups = connected_components(links).withColumnRenamed("component", "group")
-    more = confirmed(pairs_across_groups(index, groups), sets)
+    more = confirmed(pairs_across_groups(index, groups), index, texts)
     components = stored(connected_components(links.unionByName(more)), "components")
 
     members = overview.where("node is not null").select("doc_id", "node", F.col("size").alias("n_shingles"))
