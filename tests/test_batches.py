@@ -1,0 +1,90 @@
+"""Micro-batch tables: commits are exclusive, updates touch few buckets, pieces are merged without loss."""
+
+from __future__ import annotations
+
+import pytest
+from pyspark.sql import functions as F
+
+from tests.conftest import assert_same_rows, rows_of_spark
+from tidemark.plans import dictionary, lookups
+from tidemark.session import new_run_dir
+from tidemark.sources.commits import AlreadyCommitted
+from tidemark.streaming import batches, steps
+from tidemark.streaming.batches import BatchTables
+
+
+@pytest.fixture
+def folder(spark):
+    return f"{new_run_dir(spark, 'tables-test')}/tables"
+
+
+def test_second_commit_of_a_number_fails(spark, folder):
+    first, second = BatchTables(spark, folder), BatchTables(spark, folder)
+    first.append("t", spark.range(3))
+    second.append("t", spark.range(5))
+    first.commit()
+    with pytest.raises(AlreadyCommitted):
+        second.commit()
+    assert BatchTables(spark, folder).appended("t", "id LONG").count() == 3
+
+
+def test_pieces_are_merged(spark, folder, monkeypatch):
+    monkeypatch.setattr(batches, "MERGED", 3)
+    tables = BatchTables(spark, folder)
+    for i in range(10):
+        tables.append("t", spark.range(i, i + 1))
+        tables.commit()
+    assert len(tables.state["appended"]["t"]) < 4
+    assert sorted(r.id for r in BatchTables(spark, folder).appended("t", "id LONG").collect()) == list(range(10))
+
+
+def test_update_of_one_key_writes_one_bucket(spark, folder):
+    tables = BatchTables(spark, folder)
+    rows = spark.range(500).select(F.col("id").alias("seq"), "id", *(F.lit(None).cast("string").alias(c) for c in ("data_name", "data_code", "freq")),
+                                   F.lit(1).cast("long").alias("create_time"), F.lit(5).cast("long").alias("update_time"))
+    steps.mirror_step(rows, tables)
+    tables.commit()
+    before = dict(tables.state["keyed"]["mirror"])
+    steps.mirror_step(rows.where("id = 7").withColumn("update_time", F.lit(9).cast("long")), tables)
+    tables.commit()
+    after = tables.state["keyed"]["mirror"]
+    assert sum(before[b] != after[b] for b in before) == 1
+    mirror = tables.keyed("mirror", steps.MIRROR)
+    assert mirror.count() == 500 and mirror.where("update_time = 9").first().id == 7
+
+
+@pytest.mark.parametrize("parts", [1, 3])
+def test_mirror_in_batches_matches_newest_per_id(spark, sf_small, folder, parts):
+    rows = dictionary.dict_versions(spark, sf_small)
+    cuts = rows.approxQuantile("seq", [i / parts for i in range(1, parts)], 0.0) if parts > 1 else []
+    tables = BatchTables(spark, folder)
+    for low, high in zip([-1, *cuts], [*cuts, 1 << 62], strict=True):
+        steps.mirror_step(rows.where((F.col("seq") > low) & (F.col("seq") <= high)), tables)
+        tables.commit()
+    steps.mirror_step(rows, tables)
+    tables.commit()
+    mirror = tables.keyed("mirror", steps.MIRROR)
+    assert_same_rows(mirror.select("id", "data_name", "data_code", "freq", "create_time", "update_time"), dictionary.DICT_MIRROR_UPSERT_SQL, sf_small)
+
+
+def test_tagged_requests_are_appended(spark, sf_small, folder):
+    once = lookups.tagged_requests(spark, sf_small, folder).count()
+    assert lookups.tagged_requests(spark, sf_small, folder).count() == 2 * once > 0
+
+
+def test_new_files_show_in_the_same_session(spark, tmp_path):
+    path = f"{tmp_path}/code_requests.parquet"
+    spark.createDataFrame([(1, "a")], "seq LONG, line STRING").write.parquet(path)
+    assert lookups.requests(spark, str(tmp_path)).count() == 1
+    spark.createDataFrame([(2, "b")], "seq LONG, line STRING").write.mode("append").parquet(path)
+    assert lookups.requests(spark, str(tmp_path)).count() == 2
+    plan = lookups.requests(spark, str(tmp_path)).where("request_seq = 2")._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(seq,2)" in plan
+
+
+def test_positions_hold_with_one_very_old_row(spark):
+    from tidemark.operators.scans import global_row_number
+
+    rows = spark.range(2000).select(F.when(F.col("id") == 0, 1).otherwise(F.col("id") + 10**9).alias("at"), "id")
+    numbered = {r.at: r.n for r in global_row_number(rows, ["at", "id"], "n").collect()}
+    assert [numbered[at] for at in sorted(numbered)] == list(range(1, 2001))

@@ -24,12 +24,12 @@ def frame(spark, rows):
 
 
 @settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(rows=rows_strategy, segments=st.integers(min_value=1, max_value=5))
-def test_lag_and_running_max_match_brute_force(spark, rows, segments):
+@given(rows=rows_strategy)
+def test_lag_and_running_max_match_brute_force(spark, rows):
     df = frame(spark, rows)
-    lagged = {r.seq: r.prev_v for r in lag_by_key(df, ["k"], ["seq"], ["v"], segments=segments).collect()}
-    maxed = {r.seq: r.m for r in running_max_before(df, ["k"], ["seq"], "v", "m", segments=segments).collect()}
-    numbered = {r.seq: r.n for r in global_row_number(df, ["seq"], "n", segments=segments).collect()}
+    lagged = {r.seq: r.prev_v for r in lag_by_key(df, ["k"], ["seq"], ["v"]).collect()}
+    maxed = {r.seq: r.m for r in running_max_before(df, ["k"], ["seq"], "v", "m").collect()}
+    numbered = {r.seq: r.n for r in global_row_number(df, ["seq"], "n").collect()}
     last, best = {}, {}
     for pos, (seq, key, value) in enumerate(sorted(rows), start=1):
         assert lagged[seq] == last.get(key)

@@ -10,9 +10,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.conftest import rows_of_spark
+from tests.conftest import rows_of_duckdb, rows_of_spark
+from tidemark.operators import changelog
+from tidemark.operators.readings import jump_alerts, parse_readings
+from tidemark.operators.scans import _segments
 from tidemark.plans import dictionary, lookups, sensors, streams, topic
 from tidemark.sources.tables import stream_folder, stream_table, table_path
+from tidemark.streaming import steps
+from tidemark.streaming.batches import BatchTables
 from tidemark.streaming.runner import new_run
 
 
@@ -44,6 +49,33 @@ def stream_of(spark, data_dir, name, folder):
     return stream_folder(spark, folder, schema, max_files_per_trigger=1)
 
 
+# Where each table's files are cut, as shares of its rows: both lookup inputs apart from each other.
+CUTS = {"sensor_lines": (0.3, 0.6), "dict_versions": (0.2, 0.7), "code_requests": (0.5, 0.8), "series_topic": (0.4, 0.5)}
+
+
+@pytest.fixture
+def folder_tables(sf_small, tmp_path):
+    """A folder of tables, each a folder of files whose last one is landed later by calling the second value."""
+    waiting = []
+    for name, shares in CUTS.items():
+        order = "offset" if name == "series_topic" else "seq"
+        values = sorted(pq.read_table(table_path(sf_small, name), columns=[order]).column(order).to_pylist())
+        staged, table = str(tmp_path / "staged" / name), str(tmp_path / "tables" / f"{name}.parquet")
+        land_parts(sf_small, name, staged, [values[int(len(values) * s)] for s in shares], order=order)
+        os.makedirs(table)
+        *first, last = sorted(os.listdir(staged))
+        for f in first:
+            os.link(os.path.join(staged, f), os.path.join(table, f))
+        waiting.append((os.path.join(staged, last), os.path.join(table, last)))
+
+    def land(name: str = "") -> None:
+        for paths in [w for w in waiting if name in w[1]]:
+            os.link(*paths)
+            waiting.remove(paths)
+
+    return str(tmp_path / "tables"), land
+
+
 @pytest.mark.parametrize(
     "job, batch",
     [
@@ -59,11 +91,23 @@ def stream_of(spark, data_dir, name, folder):
         (streams.dict_lookup_job, lookups.left_join_changelog),
         (streams.topic_dump_job, topic.topic_records),
         (streams.series_parse_stream, topic.series_parse),
+        (streams.sensor_hourly_job, sensors.SENSOR_HOURS_SQL),
+        (streams.series_daily_job, topic.SERIES_DAYS_SQL),
+        (streams.dict_history_job, dictionary.DICT_HISTORY_SQL),
+        (streams.asof_lookup_job, lookups.LOOKUP_AT_REQUEST_SQL),
     ],
-    ids=lambda f: f.__name__,
+    ids=lambda f: getattr(f, "__name__", "sql"),
 )
-def test_stream_equals_batch(spark, sf_small, job, batch):
-    assert rows_of_spark(job(spark, sf_small)) == rows_of_spark(batch(spark, sf_small))
+def test_any_split_of_a_folder_table(spark, sf_small, folder_tables, job, batch):
+    """Tables stored as folders and landed in two parts, one file per micro-batch, with a restart in between."""
+    want = rows_of_duckdb(batch, sf_small) if isinstance(batch, str) else rows_of_spark(batch(spark, sf_small))
+    folders = new_run(spark, "split-test")
+    data_dir, land_rest = folder_tables
+    if job is streams.latest_lookup_join_stream:
+        land_rest("dict_versions")  # this job reads the versions once, at its first start
+    job(spark, data_dir, folders, files_per_batch=1)
+    land_rest()
+    assert rows_of_spark(job(spark, data_dir, folders, files_per_batch=1)) == want
 
 
 def test_dict_latest_job_nets_to_view(spark, sf_small):
@@ -119,34 +163,49 @@ def test_changelogs_split_into_batches(spark, sf_small, tmp_path, parts):
     assert rows_of_spark(join) == rows_of_spark(lookups.left_join_changelog(spark, sf_small))
 
 
-def test_join_changelog_with_independent_splits_and_restart(spark, sf_small, tmp_path):
-    # Requests in 5 slices, versions in 2 slices cut elsewhere; stop after part of the input.
-    vfolder, rfolder = str(tmp_path / "v"), str(tmp_path / "r")
-    land_parts(sf_small, "dict_versions", vfolder, seq_cuts(sf_small, "dict_versions", 2))
-    land_parts(sf_small, "code_requests", rfolder, seq_cuts(sf_small, "code_requests", 5))
-    vstage, rstage = str(tmp_path / "vs"), str(tmp_path / "rs")
-    os.makedirs(vstage)
-    os.makedirs(rstage)
-    os.link(os.path.join(vfolder, "part-0000.parquet"), os.path.join(vstage, "part-0000.parquet"))
-    for f in sorted(os.listdir(rfolder))[:4]:
-        os.link(os.path.join(rfolder, f), os.path.join(rstage, f))
-    folders = new_run(spark, "join-split")
-
-    def run(end):
-        return streams.run_left_join_changelog(
-            stream_of(spark, sf_small, "code_requests", rstage),
-            stream_of(spark, sf_small, "dict_versions", vstage),
-            folders,
-            end_of_input=end,
+def test_join_changelog_of_low_seqs(spark):
+    """Requests landed before and after the versions that answer them, with seqs from 1 on."""
+    requests = [(1, "a"), (3, "b"), (5, "a"), (8, "c"), (9, None), (12, "d")]
+    versions = [(2, 7, "a", 10), (4, 8, "b", 0), (6, 8, "b", 11), (7, 9, "a", 12), (10, 9, "c", 5)]
+    req = spark.createDataFrame([(s, c) for s, c in requests], "seq LONG, line STRING")
+    ver = spark.createDataFrame(versions, "seq LONG, id LONG, data_code STRING, update_time LONG").withColumn("data_name", F.lit("n"))
+    want = rows_of_spark(
+        changelog.left_join_changelog(
+            req.select(F.col("seq").alias("request_seq"), F.col("line").alias("data_code")),
+            ver.where("update_time > 0").select(F.col("seq").alias("version_seq"), "data_code", "data_name", "update_time"),
         )
-
-    run(False)
-    for folder, stage in ((vfolder, vstage), (rfolder, rstage)):
-        for f in sorted(os.listdir(folder)):
-            if not os.path.exists(os.path.join(stage, f)):
-                os.link(os.path.join(folder, f), os.path.join(stage, f))
-    join = run(True)
-    assert rows_of_spark(join) == rows_of_spark(lookups.left_join_changelog(spark, sf_small))
+    )
+    for split in ([(0, 20, "r"), (0, 20, "v")], [(0, 20, "v"), (0, 20, "r")], [(0, 6, "r"), (0, 3, "v"), (6, 20, "r"), (3, 20, "v")]):
+        tables = BatchTables(spark, new_run(spark, "low").tables("join"))
+        for low, high, side in split:
+            part = F.col("seq").between(low, high - 1)
+            batch = steps.both_inputs(req.where(part & F.lit(side == "r")), ver.where(part & F.lit(side == "v")))
+            steps.join_changelog_step(batch, tables)
+            tables.commit()
+        assert rows_of_spark(steps.join_changelog(tables)) == want, split
+
+
+def test_lookup_job_fills_all_outputs(spark, sf_small):
+    folders = new_run(spark, "lookup-test")
+    streams.dict_lookup_job(spark, sf_small, folders)
+    changes = BatchTables(spark, folders.tables("data_dict")).appended("changes", steps.LATEST_CHANGE)
+    assert rows_of_spark(changes) == rows_of_spark(dictionary.latest_changelog(spark, sf_small))
+    tagged = spark.read.parquet(folders.output("tb_data"))
+    lines = spark.read.parquet(table_path(sf_small, "code_requests"))
+    assert rows_of_spark(tagged.select("seq", "data_code")) == rows_of_spark(lines.select("seq", "line"))
+    assert tagged.where("label != 'tb_data' or id not between 0 and 99").count() == 0
+
+
+def test_hot_sensor_is_cut(spark):
+    """A sensor with most of the lines is scanned in slices and still alerts as one."""
+    temperatures = [(i, f"hot,{i},{(i * 37) % 23}") for i in range(4000)] + [(10_000 + i, f"s{i},1,5") for i in range(300)]
+    lines = spark.createDataFrame(temperatures, "seq LONG, line STRING")
+    readings = parse_readings(lines)
+    _, cut = _segments(readings, ["id"], ["seq"])
+    assert cut
+    got = {r.seq for r in jump_alerts(readings, 10.0, "per_key").collect()}
+    values = [(i * 37) % 23 for i in range(4000)]
+    assert got == {i for i in range(1, 4000) if abs(values[i] - values[i - 1]) > 10}
 
 
 def test_series_stream_drops_redelivery_in_later_batch(spark, sf_small, tmp_path):
@@ -161,12 +220,10 @@ def test_series_stream_drops_redelivery_in_later_batch(spark, sf_small, tmp_path
 
 
 def test_alert_job_quarantine_holds_every_malformed_line(spark, sf_small):
-    from tidemark.streaming.runner import read_output
-
     folders = new_run(spark, "alert-job-test")
     lines = stream_table(spark, sf_small, "sensor_lines")
     first_seq = streams.first_reading_seq(spark.read.parquet(table_path(sf_small, "sensor_lines")))
     alerts = streams.run_jump_alerts(lines, folders, "global", first_seq, quarantine=True)
     assert rows_of_spark(alerts) == rows_of_spark(sensors.jump_alerts(spark, sf_small))
-    rejects = read_output(spark, folders, "rejects", "seq BIGINT, line STRING")
+    rejects = streams.rejected_lines(spark, folders)
     assert rows_of_spark(rejects) == rows_of_spark(sensors.reading_rejects(spark, sf_small))

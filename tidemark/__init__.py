@@ -3,9 +3,8 @@
 The library turns raw sensor lines, database row versions, lookup requests,
 message-topic records and delimited files into typed tables, alerts, latest-row
 views, left-join results and add/retract changelogs.  Every operator is a
-function from DataFrames to a DataFrame, and the stateful ones come in a batch
-form (windows, aggregates, joins) and a Structured Streaming form
-(``applyInPandasWithState``) that return the same rows.
+function from DataFrames to a DataFrame; streaming jobs run the same operators
+on every micro-batch and return the same rows.
 """
 
 __all__ = ["session"]

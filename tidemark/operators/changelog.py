@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.scans import lag_by_key, order_bounds, running_max_before
+from tidemark.operators.scans import lag_by_key, running_max_before
 
 
 def latest_changelog(
@@ -30,12 +30,9 @@ def latest_changelog(
     """
     cols = list(columns)
     rows = versions.select(seq, *dict.fromkeys([key, version, *cols]))
-    bounds = order_bounds(rows, seq)  # winners are a subset, so one range serves both scans
-    best = running_max_before(rows, [key], [seq], version, "_best", bounds=bounds)
+    best = running_max_before(rows, [key], [seq], version, "_best")
     winners = best.where(F.col("_best").isNull() | (F.col(version) > F.col("_best"))).drop("_best")
-    with_prev = lag_by_key(
-        winners, [key], [seq], [seq, *[c for c in cols if c != key]], prefix="_old_", bounds=bounds
-    )
+    with_prev = lag_by_key(winners, [key], [seq], [seq, *[c for c in cols if c != key]], prefix="_old_")
     # Each win yields its retraction (if there was a winner before) and its
     # addition from the same row, so the scan above runs once.
     retract = F.struct(
@@ -48,51 +45,48 @@ def latest_changelog(
     return with_prev.select(F.inline(changes))
 
 
-def left_join_changelog(
-    requests: DataFrame,
-    versions: DataFrame,
-    key: str = "data_code",
-    columns: Sequence[str] = ("data_name", "update_time"),
-) -> DataFrame:
+def matched_pairs(requests: DataFrame, versions: DataFrame, key: str = "data_code", columns: Sequence[str] = ("data_name", "update_time")) -> DataFrame:
+    """The addition of every matching (request, version) pair, at the later of their two seqs."""
+    return requests.join(versions, key, "inner").select(
+        F.greatest("request_seq", "version_seq").alias("seq"), F.lit(True).alias("is_add"), "request_seq", "version_seq", key, *columns
+    )
+
+
+def _padded_row(at: str, is_add: bool, key: str, nulls: Sequence[Column]) -> Column:
+    row = {"seq": F.col(at), "is_add": F.lit(is_add), "request_seq": F.col("request_seq"), "version_seq": F.lit(None).cast("bigint"), key: F.col(key)}
+    return F.struct(*(value.alias(name) for name, value in row.items()), *nulls)
+
+
+def _nulls(versions: DataFrame, columns: Sequence[str]) -> list[Column]:
+    return [F.lit(None).cast(versions.schema[c].dataType).alias(c) for c in columns]
+
+
+def padded_requests(requests: DataFrame, versions: DataFrame, key: str = "data_code", columns: Sequence[str] = ("data_name", "update_time")) -> DataFrame:
+    """NULL-padded rows of requests whose key has no earlier version, and their retractions.
+
+    A padded row is added at the request's seq and retracted at the seq of the
+    key's first version, if there is one.
+    """
+    first = versions.where(F.col(key).isNotNull()).groupBy(key).agg(F.min("version_seq").alias("_first"))
+    padded = requests.join(first, key, "left").where(F.col("_first").isNull() | (F.col("_first") > F.col("request_seq")))
+    add = _padded_row("request_seq", True, key, _nulls(versions, columns))
+    retract = _padded_row("_first", False, key, _nulls(versions, columns))
+    return padded.select(F.inline(F.when(F.col("_first").isNotNull(), F.array(add, retract)).otherwise(F.array(add))))
+
+
+def withdrawn_requests(requests: DataFrame, versions: DataFrame, key: str = "data_code", columns: Sequence[str] = ("data_name", "update_time")) -> DataFrame:
+    """Retractions of already padded ``requests`` whose key gets its first version among ``versions``."""
+    first = versions.where(F.col(key).isNotNull()).groupBy(key).agg(F.min("version_seq").alias("_first"))
+    return requests.join(first, key).select(F.inline(F.array(_padded_row("_first", False, key, _nulls(versions, columns)))))
+
+
+def left_join_changelog(requests: DataFrame, versions: DataFrame, key: str = "data_code", columns: Sequence[str] = ("data_name", "update_time")) -> DataFrame:
     """Changelog of ``requests LEFT JOIN versions`` when both arrive interleaved by ``seq``.
 
     ``requests`` has ``request_seq`` and ``key``; ``versions`` has
-    ``version_seq``, ``key`` and ``columns``.  Each matching pair is added at the
-    later of its two seqs.  A request whose key has no earlier version is added
-    NULL-padded at its own seq, and that padded row is retracted at the seq of
-    the key's first version, if one comes.
+    ``version_seq``, ``key`` and ``columns``.
     """
-    cols = list(columns)
-    out_cols = ["seq", "is_add", "request_seq", "version_seq", key, *cols]
-    pairs = requests.join(versions, key, "inner").select(
-        F.greatest("request_seq", "version_seq").alias("seq"),
-        F.lit(True).alias("is_add"),
-        "request_seq",
-        "version_seq",
-        key,
-        *cols,
-    )
-    first = versions.where(F.col(key).isNotNull()).groupBy(key).agg(F.min("version_seq").alias("_first"))
-    padded = requests.join(first, key, "left").where(
-        F.col("_first").isNull() | (F.col("_first") > F.col("request_seq"))
-    )
-    nulls = [F.lit(None).cast(versions.schema[c].dataType).alias(c) for c in cols]
-
-    def padded_row(at: str, is_add: bool):
-        return F.struct(
-            F.col(at).alias("seq"),
-            F.lit(is_add).alias("is_add"),
-            F.col("request_seq").alias("request_seq"),
-            F.lit(None).cast("bigint").alias("version_seq"),
-            F.col(key).alias(key),
-            *nulls,
-        )
-
-    # The padded addition and its later retraction come from one row.
-    pad = F.when(
-        F.col("_first").isNotNull(), F.array(padded_row("request_seq", True), padded_row("_first", False))
-    ).otherwise(F.array(padded_row("request_seq", True)))
-    return pairs.select(*out_cols).unionByName(padded.select(F.inline(pad)))
+    return matched_pairs(requests, versions, key, columns).unionByName(padded_requests(requests, versions, key, columns))
 
 
 def materialize(changelog: DataFrame, columns: Sequence[str]) -> DataFrame:

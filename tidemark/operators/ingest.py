@@ -94,7 +94,7 @@ def _first_visible(versions: DataFrame, t0: int, step: int, t_last: int) -> Data
         .withColumn("_c", F.unix_micros("committed_at"))
         .withColumn("_neg_c", -F.col("_c"))
     )
-    with_next = lag_by_key(held, ["id"], ["_neg_c"], ["_c"], prefix="_next", bounds=(-t_last, -t0))
+    with_next = lag_by_key(held, ["id"], ["_neg_c"], ["_c"], prefix="_next")
     poll = F.expr(f"(_c - {t0} + {step - 1}) div {step}")
     return (
         with_next.withColumn("poll", poll)
@@ -106,7 +106,7 @@ def _first_visible(versions: DataFrame, t0: int, step: int, t_last: int) -> Data
 def _cursor_before(visible: DataFrame, last: int) -> DataFrame:
     """Per poll with visible rows: the cursor left by all earlier polls (``_cursor_before``)."""
     per_poll = visible.groupBy("poll").agg(F.max("update_time").alias("_poll_max"))
-    prior = running_max_before(per_poll, [], ["poll"], "_poll_max", "_prior", bounds=(0, last))
+    prior = running_max_before(per_poll, [], ["poll"], "_poll_max", "_prior")
     return prior.select("poll", "_poll_max", F.greatest(F.col("_prior"), F.lit(0)).alias("_cursor_before"))
 
 
@@ -114,9 +114,10 @@ def poll_deliveries(versions: DataFrame, interval_seconds: int = 10, overlap_sec
     """Rows each poll delivers: ``poll, id, data_code, data_name, freq, create_time, update_time``.
 
     With ``overlap_seconds > 0`` each poll re-reads that many seconds behind
-    the cursor and drops (id, update_time) pairs already delivered, so a late
-    commit carrying an already-passed time is still caught.  The cursor itself
-    is the same either way: rows at or below it never raise it.
+    the cursor and drops rows already delivered, so a late commit carrying an
+    already-passed time is still caught.  The cursor itself is the same either
+    way: rows at or below it never raise it.  Times of 0 or less are never
+    delivered.
     """
     t0, last, t_last = poll_schedule(versions, interval_seconds)
     step = interval_seconds * MICROS_PER_SECOND
@@ -127,10 +128,8 @@ def poll_deliveries(versions: DataFrame, interval_seconds: int = 10, overlap_sec
     )
     cols = ["poll", "id", "data_code", "data_name", "freq", "create_time", "update_time"]
     if overlap_seconds > 0:
-        from pyspark.sql import Window
-
-        first = Window.partitionBy("id", "update_time").orderBy("poll")
-        read = read.withColumn("_n", F.row_number().over(first)).where(F.col("_n") == 1)
+        content = [c for c in cols if c != "poll"]
+        read = read.where(F.col("update_time") > 0).groupBy(*content).agg(F.min("poll").alias("poll"))
     return read.select(*cols)
 
 
@@ -147,7 +146,7 @@ def poll_trace(spark: SparkSession, versions: DataFrame, interval_seconds: int =
         .agg(F.count(F.lit(1)).alias("rows_read"), F.max("update_time").alias("_read_max"))
     )
     polls = spark.range(0, last + 1).withColumnRenamed("id", "poll").join(read_counts, "poll", "left")
-    after = running_max_before(polls, [], ["poll"], "_read_max", "_earlier", bounds=(0, last))
+    after = running_max_before(polls, [], ["poll"], "_read_max", "_earlier")
     return after.select(
         "poll",
         F.timestamp_micros(F.lit(t0) + F.col("poll") * F.lit(step)).alias("polled_at"),

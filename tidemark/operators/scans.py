@@ -1,24 +1,15 @@
 """Ordered scans per key that stay balanced when one key holds a large share of rows.
 
 A plain ``Window.partitionBy(key).orderBy(seq)`` sends every row of a key to a
-single task, so a key holding a third of the input becomes one straggler task.
-These scans split the work in two levels instead:
+single task.  That is the right plan for all keys but the hot ones, those that
+alone hold more than one task's share of the rows.  There can be at most as
+many of them as there are tasks, so they are looked up first:
 
-1. The first order column (an integer such as ``seq``) is cut into equal-width
-   slices over its whole range (``4 x`` the shuffle partitions by default), so
-   a hot key spans many (key, slice) groups while its order is kept: every row
-   of a slice precedes every row of the next one.
+1. A hot key's rows are cut into slices of about equal size, at quantiles of
+   the first order column.  All other keys stay whole.
 2. The scan runs inside each (key, slice) group with a window, in parallel.
-3. A small per-(key, slice) summary (one row per slice a key touches)
-   supplies the value carried in from earlier slices of the same key.
-
-The slice is a pure function of the row and two exact aggregates (min and max
-of the order column, computed once and passed in as literals), so every branch
-of the plan and every retried task computes the same slices.  The big input is shuffled once (hash on key and
-slice); the summaries are small and usually broadcast by adaptive execution.
-Order columns must be unique within a key (an arrival number such as ``seq``).
-A burst that packs a large share of one key into a single slice of the order
-range still lands in one group.
+3. One summary row per slice of a hot key supplies the value carried in from
+   the key's earlier slices.  Their number is bounded by that of the tasks.
 """
 
 from __future__ import annotations
@@ -42,90 +33,70 @@ def order_bounds(df: DataFrame, column: str) -> tuple[int, int]:
     return int(row["lo"]), int(row["hi"])
 
 
-def _segments(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], segments: int | None, bounds: tuple[int, int] | None
-) -> DataFrame:
-    n = segments or 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    first = order[0]
-    lo, hi = bounds if bounds is not None else order_bounds(df, first)
-    width = max((hi - lo) // n + 1, 1)
-    slice_ = F.floor((F.col(first) - F.lit(lo)) / F.lit(width)).cast("bigint")
-    key = F.struct(*[F.col(k) for k in keys]) if keys else F.lit(0)
-    return df.withColumn(SEGMENT, slice_).withColumn(KEY, key)
+def place_among(value: Column, bounds: Column, longest: int) -> Column:
+    """How many entries of the sorted array ``bounds`` (of at most ``longest``) are not above ``value``."""
+    widths = F.array(*(F.lit(1 << i) for i in reversed(range(longest.bit_length()))))
 
+    def step(at: Column, width: Column) -> Column:
+        ahead = at + width
+        fits = F.when(ahead <= F.size(bounds), F.element_at(bounds, F.least(ahead, F.size(bounds))) <= value)
+        return F.when(fits, ahead).otherwise(at)
 
-def _order(order: Sequence[str]) -> list[Column]:
-    return [F.col(c).asc_nulls_first() for c in order]
+    return F.aggregate(widths, F.lit(0), step)
 
 
-def _whole_row(columns: Sequence[str]) -> Column:
-    # The per-segment summary carries every input column, so both branches read
-    # the same columns below the shuffle and Spark plans one exchange for both.
-    return F.struct(*[F.col(c) for c in columns]).alias("_row")
+def _segments(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, bool]:
+    """``df`` with its key and slice (0 for keys that stay whole), and whether any key is cut."""
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    keyed = df.withColumn(KEY, F.struct(*keys) if keys else F.struct(F.lit(0)))
+    counts = keyed.groupBy(KEY).agg(F.count(F.lit(1)).alias("_n"))
+    hot = counts.where(F.col("_n") * tasks > max(df.count(), 4 * tasks)).select(KEY)
+    n_hot = hot.count()
+    if not n_hot:
+        return keyed.withColumn(SEGMENT, F.lit(0)), False
+    slices = max(2, 2 * tasks // n_hot)
+    first = F.col(order[0])
+    cuts = F.percentile_approx(first, [i / slices for i in range(1, slices)], 10 * slices)
+    bounds = stored(keyed.join(F.broadcast(hot), KEY, "left_semi").groupBy(KEY).agg(F.array_distinct(cuts).alias("_cuts")), "slices")
+    place = F.when(F.col("_cuts").isNull() | first.isNull(), 0).otherwise(place_among(first, F.col("_cuts"), slices) + 1)
+    return keyed.join(F.broadcast(bounds), KEY, "left").withColumn(SEGMENT, place).drop("_cuts"), True
 
 
-def lag_by_key(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    values: Sequence[str],
-    prefix: str = "prev_",
-    segments: int | None = None,
-    bounds: tuple[int, int] | None = None,
-) -> DataFrame:
+def _order(order: Sequence[str]) -> list[Column]:
+    return [F.col(c).asc_nulls_first() for c in order]
+
+
+def lag_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str], prefix: str = "prev_") -> DataFrame:
     """Add ``prefix + v`` holding ``v`` of the previous row of the same key in ``order``.
 
     NULL keys form one group (the key is compared as a struct, so NULL equals NULL).
     """
-    cols = df.columns
-    seg = _segments(df, keys, order, segments, bounds)
+    seg, cut = _segments(df, keys, order)
     within = Window.partitionBy(KEY, SEGMENT).orderBy(*_order(order))
-    inner = seg.select(
-        "*",
-        (F.row_number().over(within) == 1).alias("_first_in_segment"),
-        F.lead(order[0]).over(within).isNull().alias("_last_in_segment"),
-        *[F.lag(v).over(within).alias(prefix + v) for v in values],
-    )
-    lasts = inner.where(F.col("_last_in_segment")).select(KEY, SEGMENT, _whole_row(cols))
-    carry = lasts.select(
-        KEY, SEGMENT, F.lag("_row").over(Window.partitionBy(KEY).orderBy(SEGMENT)).alias("_carry")
-    )
-    out = inner.join(carry, [KEY, SEGMENT], "left")
+    inner = seg.select("*", F.row_number().over(within).alias("_place"), *[F.lag(v).over(within).alias(prefix + v) for v in values])
+    if not cut:
+        return inner.drop(KEY, SEGMENT, "_place")
+    last = F.max_by(F.struct(*values), F.struct(*order)).alias("_last")
+    lasts = seg.where(F.col(SEGMENT) > 0).groupBy(KEY, SEGMENT).agg(last)
+    carry = lasts.select(KEY, SEGMENT, F.lag("_last").over(Window.partitionBy(KEY).orderBy(SEGMENT)).alias("_carry"))
+    out = inner.join(F.broadcast(carry), [KEY, SEGMENT], "left")
     for v in values:
-        out = out.withColumn(
-            prefix + v, F.when(F.col("_first_in_segment"), F.col("_carry")[v]).otherwise(F.col(prefix + v))
-        )
-    return out.drop(KEY, SEGMENT, "_first_in_segment", "_last_in_segment", "_carry")
-
-
-def running_max_before(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    value: str,
-    out: str,
-    segments: int | None = None,
-    bounds: tuple[int, int] | None = None,
-) -> DataFrame:
+        out = out.withColumn(prefix + v, F.when(F.col("_place") == 1, F.col("_carry")[v]).otherwise(F.col(prefix + v)))
+    return out.drop(KEY, SEGMENT, "_place", "_carry")
+
+
+def running_max_before(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, out: str) -> DataFrame:
     """Add ``out``: the greatest ``value`` among earlier rows of the same key (NULL if none)."""
-    cols = df.columns
-    seg = _segments(df, keys, order, segments, bounds)
-    within = Window.partitionBy(KEY, SEGMENT).orderBy(*_order(order))
-    earlier_rows = within.rowsBetween(Window.unboundedPreceding, -1)
-    inner = seg.select(
-        "*",
-        F.max(value).over(earlier_rows).alias("_inner_max"),
-        F.max(value).over(Window.partitionBy(KEY, SEGMENT)).alias("_segment_max"),
-        (F.row_number().over(within) == 1).alias("_first_in_segment"),
-    )
-    seg_max = inner.where(F.col("_first_in_segment")).select(KEY, SEGMENT, "_segment_max", _whole_row(cols))
+    seg, cut = _segments(df, keys, order)
+    earlier_rows = Window.partitionBy(KEY, SEGMENT).orderBy(*_order(order)).rowsBetween(Window.unboundedPreceding, -1)
+    inner = seg.withColumn(out, F.max(value).over(earlier_rows))
+    if not cut:
+        return inner.drop(KEY, SEGMENT)
+    greatest = seg.where(F.col(SEGMENT) > 0).groupBy(KEY, SEGMENT).agg(F.max(value).alias("_greatest"))
     earlier = Window.partitionBy(KEY).orderBy(SEGMENT).rowsBetween(Window.unboundedPreceding, -1)
-    carry = seg_max.select(KEY, SEGMENT, F.max("_segment_max").over(earlier).alias("_carry"), "_row")
-    return (
-        inner.join(carry, [KEY, SEGMENT], "left")
-        .withColumn(out, F.greatest(F.col("_inner_max"), F.col("_carry")))
-        .drop(KEY, SEGMENT, "_inner_max", "_segment_max", "_first_in_segment", "_carry", "_row")
-    )
+    carry = greatest.select(KEY, SEGMENT, F.max("_greatest").over(earlier).alias("_carry"))
+    joined = inner.join(F.broadcast(carry), [KEY, SEGMENT], "left")
+    return joined.withColumn(out, F.greatest(F.col(out), F.col("_carry"))).drop(KEY, SEGMENT, "_carry")
 
 
 def global_row_number(df: DataFrame, order: Sequence[str], out: str) -> DataFrame:

@@ -84,3 +84,11 @@ def topic_positions(records: DataFrame) -> DataFrame:
         F.max("offset").alias("last_offset"),
         F.count_distinct("offset").cast("bigint").alias("records"),
     )
+
+
+def every_day(days: DataFrame) -> DataFrame:
+    """``code, day, value, messages`` for every day from a code's first to its last; 0 messages on days without one."""
+    spans = days.groupBy("code").agg(F.min("day").alias("first"), F.max("day").alias("last"))
+    calendar = spans.select("code", F.explode(F.sequence("first", "last")).alias("day"))
+    filled = calendar.join(days, ["code", "day"], "left")
+    return filled.select("code", "day", "value", F.coalesce("messages", F.lit(0)).cast("bigint").alias("messages"))

@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import changelog, ingest, versions
+from tidemark.session import new_run_dir
 from tidemark.sources.tables import DICT_VERSIONS, read_table
+from tidemark.streaming import steps
+from tidemark.streaming.batches import BatchTables
 
 VERSION_COLUMNS = versions.VERSION_COLUMNS
 POLL_INTERVAL_SECONDS = 10
@@ -128,6 +131,15 @@ SELECT seq, is_add, data_code, data_name, create_time, update_time FROM ({LATEST
 """
 
 
+DICT_HISTORY_SQL = """
+WITH kept AS (SELECT * FROM dict_versions
+              QUALIFY row_number() OVER (PARTITION BY id, committed_at ORDER BY seq DESC) = 1)
+SELECT id, committed_at AS valid_from, lead(committed_at) OVER (PARTITION BY id ORDER BY committed_at) AS valid_to,
+       data_name, data_code, freq, create_time, update_time
+FROM kept
+"""
+
+
 def dict_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, DICT_VERSIONS)
 
@@ -218,12 +230,16 @@ def latest_changelog_materialize(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
-# Spark SQL over the view ``tb_data_dict``: the latest row per code, without the row id.
+# Spark SQL over the view ``tb_data_dict``: per code, the content of its newest version (the first landed of equals).
 DICT_VIEW_SQL = """
-SELECT t.data_code, t.data_name, t.create_time, t.update_time
-FROM (SELECT *, row_number() OVER (PARTITION BY data_code ORDER BY update_time DESC, seq) AS num
-      FROM tb_data_dict WHERE update_time > 0) t
-WHERE t.num = 1
+SELECT data_code, newest.data_name, newest.create_time, newest.update_time
+FROM (
+  SELECT data_code,
+         max_by(struct(data_name, create_time, update_time), struct(update_time, -seq)) AS newest
+  FROM tb_data_dict
+  WHERE update_time > 0
+  GROUP BY data_code
+)
 """
 
 
@@ -237,17 +253,13 @@ def dict_view_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 def dict_mirror_upsert(spark: SparkSession, data_dir: str, mirror_dir: str | None = None) -> DataFrame:
     """Merge the landed versions into a mirror table keyed by row id, keeping each id's newest version.
 
-    The mirror is a folder of numbered snapshots (see :mod:`tidemark.operators.mirror`);
-    without ``mirror_dir`` a fresh one under the checkpoint root is used.
+    Only the buckets that hold merged ids are written again.  Without
+    ``mirror_dir`` a fresh mirror under the checkpoint root is used.
     """
-    from tidemark.operators import mirror
-    from tidemark.session import new_run_dir
-
-    folder = mirror_dir or f"{new_run_dir(spark, 'mirror')}/table"
-    rows = delivered(spark, data_dir).select(*VERSION_COLUMNS)
-    mirror.merge_latest(spark, folder, rows, key="id")
-    table = mirror.read_mirror(spark, folder, rows.schema)
-    return table.select("id", "data_name", "data_code", "freq", "create_time", "update_time")
+    mirror = BatchTables(spark, mirror_dir or f"{new_run_dir(spark, 'mirror')}/tables")
+    steps.mirror_step(dict_versions(spark, data_dir), mirror)
+    mirror.commit()
+    return mirror.keyed("mirror", steps.MIRROR).select("id", "data_name", "data_code", "freq", "create_time", "update_time")
 
 
 SHARED_CODES_SQL = """

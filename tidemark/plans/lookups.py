@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.tags import random_tag
 from tidemark.operators import changelog, versions
+from tidemark.session import new_run_dir
 from tidemark.sources.tables import CODE_REQUESTS, DICT_VERSIONS, read_table
+from tidemark.streaming.batches import BatchTables
 
 _REQ = "SELECT seq AS request_seq, line AS data_code FROM code_requests"
 _VER = "SELECT seq AS version_seq, data_code, data_name, update_time FROM dict_versions WHERE update_time > 0"
@@ -43,6 +45,13 @@ SELECT r.request_seq, r.data_code, l.id, l.data_name, l.update_time
 FROM ({_REQ}) r LEFT JOIN l ON r.data_code = l.data_code
 """
 
+LOOKUP_AT_REQUEST_SQL = f"""
+SELECT r.request_seq, r.data_code, v.seq AS version_seq, v.id, v.data_name, v.update_time
+FROM ({_REQ}) r LEFT JOIN (SELECT * FROM dict_versions WHERE update_time > 0) v
+  ON v.data_code = r.data_code AND v.seq < r.request_seq
+QUALIFY row_number() OVER (PARTITION BY r.request_seq ORDER BY v.update_time DESC NULLS LAST, v.seq) = 1
+"""
+
 UNMATCHED_REQUESTS_SQL = f"""
 SELECT seq, line FROM code_requests r WHERE NOT EXISTS (SELECT 1 FROM ({_VER}) v WHERE v.data_code = r.line)
 """
@@ -97,9 +106,17 @@ def unmatched_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return reqs.join(codes, "line", "left_anti").select("seq", "line")
 
 
-def tagged_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw request lines labelled ``tb_data`` with a random, non-unique tag in [0, 100)."""
-    reqs = read_table(spark, data_dir, CODE_REQUESTS)
-    return random_tag(reqs, 100).select(
-        "seq", F.lit("tb_data").alias("label"), "id", F.col("line").alias("data_code")
-    )
+TAGGED_REQUEST = "seq BIGINT, label STRING, id INT, data_code STRING"
+
+
+def tagged_requests(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Append the raw request lines, each with a random tag in [0, 100), to the output ``tb_data`` and read it back.
+
+    ``folder`` holds the output; another run with the same one adds to it.
+    Without it a fresh folder under the checkpoint root is used.
+    """
+    output = BatchTables(spark, folder or f"{new_run_dir(spark, 'tagged')}/tables")
+    tagged = random_tag(read_table(spark, data_dir, CODE_REQUESTS), 100)
+    output.append("tb_data", tagged.select("seq", F.lit("tb_data").alias("label"), "id", F.col("line").alias("data_code")))
+    output.commit()
+    return output.appended("tb_data", TAGGED_REQUEST)

@@ -1,11 +1,14 @@
-"""Streaming jobs over landed input files, each drained with an available-now trigger.
-
-Every job takes streaming DataFrames and a :class:`RunFolders` (outputs and
-checkpoints).  Running a job again with the same folders resumes from its
-checkpoints: files already processed are skipped, state carries over, and the
-file sinks' commit logs keep every output row exactly once.  The
-``(spark, data_dir)`` functions read the input tables as file streams and run
-the job in a fresh folder under the session's checkpoint root.
+"""Streaming jobs over landed input files.
+
+Every job takes streaming DataFrames and a :class:`RunFolders` (outputs, tables
+and checkpoints).  Running a job again with the same folders resumes where it
+stopped: input already processed is skipped, state carries over, and no output
+row is lost or repeated.
+
+The ``(spark, data_dir)`` functions read the input tables as file streams.  By
+default they run in a fresh folder under the session's checkpoint root, process
+what has landed and stop.  Pass ``folders`` to resume, and ``every`` (such as
+``"10 seconds"``) to keep running until the query is stopped.
 """
 
 from __future__ import annotations
@@ -16,8 +19,8 @@ from pyspark.sql import functions as F
 from tidemark.functions.readings import READING_COLUMNS, with_reading_fields
 from tidemark.functions.tags import random_tag
 from tidemark.operators import changelog as changelog_ops
-from tidemark.operators import mirror
 from tidemark.operators import topic as topic_ops
+from tidemark.operators.readings import HOURLY_SUMS
 from tidemark.operators.versions import delivered_versions
 from tidemark.operators.versions import latest_per_key as latest_per_key_batch
 from tidemark.sources.tables import (
@@ -28,58 +31,48 @@ from tidemark.sources.tables import (
     read_table,
     stream_table,
 )
-from tidemark.streaming import stateful
+from tidemark.streaming import steps
+from tidemark.streaming.batches import BatchTables, run_batches
 from tidemark.streaming.runner import RunFolders, drain, new_run, read_output, start_append
 
 THRESHOLD = 10.0
 READING_SCHEMA = "seq BIGINT, id STRING, timestamp BIGINT, temperature DOUBLE"
 LATEST_COLUMNS = ["id", "data_code", "data_name", "create_time", "update_time"]
+LATEST_SCHEMA = "id BIGINT, data_code STRING, data_name STRING, create_time BIGINT, update_time BIGINT"
+ENRICHED_SCHEMA = "request_seq BIGINT, data_code STRING, id BIGINT, data_name STRING, update_time BIGINT"
+# Input files taken into one micro-batch, so that a backlog is worked off in parts.
+FILES_PER_BATCH = 1000
 
 
-# ---------------------------------------------------------------- sensor lines
+def _input(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
+    return stream_table(spark, data_dir, name, files_per_batch)
 
 
-def run_line_stream(lines: DataFrame, folders: RunFolders) -> DataFrame:
-    """Land every line with its arrival number, byte for byte."""
-    drain(start_append(lines.select("seq", "line"), folders, "lines"))
-    return read_output(lines.sparkSession, folders, "lines", "seq BIGINT, line STRING")
+def _run(stream: DataFrame, folders: RunFolders, name: str, step: steps.Step, every: str | None) -> BatchTables:
+    return run_batches(stream, folders.tables(name), folders.checkpoint(name), step, every)
 
 
-def _tagged_readings(lines: DataFrame) -> DataFrame:
-    parsed = with_reading_fields(lines.select("seq", "line"))
-    return parsed.select(
-        *READING_COLUMNS, "line", F.when(F.col("_ok"), F.lit("reading")).otherwise(F.lit("reject")).alias("kind")
-    )
+# ---------------------------------------------------------------- sensor lines
+
+
+def run_line_stream(lines: DataFrame, folders: RunFolders, every: str | None = None) -> DataFrame:
+    """Land every line with its arrival number, byte for byte."""
+    drain(start_append(lines.select("seq", "line"), folders, "lines", every=every))
+    return read_output(lines.sparkSession, folders, "lines", steps.LINE)
 
 
-def run_parse_readings(lines: DataFrame, folders: RunFolders) -> tuple[DataFrame, DataFrame]:
+def run_parse_readings(lines: DataFrame, folders: RunFolders, every: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Parse a line stream: readings and a quarantine of malformed lines, one sink split by kind."""
-    drain(start_append(_tagged_readings(lines), folders, "parsed", partition_by=["kind"]))
-    spark = lines.sparkSession
-    parsed = read_output(spark, folders, "parsed", f"{READING_SCHEMA}, line STRING, kind STRING")
-    readings = parsed.where(F.col("kind") == "reading").select(*READING_COLUMNS)
-    rejects = parsed.where(F.col("kind") == "reject").select("seq", "line")
-    return readings, rejects
+    parsed = with_reading_fields(lines.select("seq", "line"))
+    kind = F.when(F.col("_ok"), F.lit("reading")).otherwise(F.lit("reject")).alias("kind")
+    drain(start_append(parsed.select(*READING_COLUMNS, "line", kind), folders, "parsed", partition_by=["kind"], every=every))
+    out = read_output(lines.sparkSession, folders, "parsed", f"{READING_SCHEMA}, line STRING, kind STRING")
+    return out.where("kind = 'reading'").select(*READING_COLUMNS), out.where("kind = 'reject'").select("seq", "line")
 
 
 def first_reading_seq(lines: DataFrame) -> int | None:
     """The seq of the first well-formed reading among ``lines`` (a batch frame); one value reaches the driver."""
-    parsed = with_reading_fields(lines.select("seq", "line")).where(F.col("_ok"))
-    row = parsed.agg(F.min("seq").alias("first")).first()
-    return None if row is None or row["first"] is None else int(row["first"])
-
-
-def _remember_first_seq(spark: SparkSession, folders: RunFolders, compute) -> int | None:
-    """The job's first reading, fixed on the first run and reused on restarts."""
-    path = f"{folders.root}/first_seq"
-    try:
-        return spark.read.schema("first_seq BIGINT").json(path).first()["first_seq"]
-    except Exception:
-        value = compute()
-        if value is None:
-            raise ValueError("no well-formed reading has landed yet: start the job once one has, or pass first_seq")
-        spark.createDataFrame([(value,)], "first_seq BIGINT").coalesce(1).write.mode("errorifexists").json(path)
-        return value
+    return with_reading_fields(lines.select("seq", "line")).where("_ok").agg(F.min("seq")).first()[0]
 
 
 def run_jump_alerts(
@@ -89,306 +82,215 @@ def run_jump_alerts(
     first_seq: int | None = None,
     threshold: float = THRESHOLD,
     quarantine: bool = False,
+    every: str | None = None,
 ) -> DataFrame:
-    """Alerts over a stream of sensor lines, appended once; per-id state lives in the checkpoint."""
-    parsed = with_reading_fields(lines.select("seq", "line"))
-    queries = [
-        start_append(
-            stateful.jump_alerts_stream(parsed, threshold, first, first_seq, valid="_ok"), folders, "alerts"
-        )
-    ]
-    if quarantine:
-        # A per-task column is non-deterministic, so Catalyst keeps the parse
-        # filter above the spread of the input instead of moving it into the
-        # read (a single task when the source is one file).
-        pinned = with_reading_fields(lines.select("seq", "line").withColumn("_task", F.spark_partition_id()))
-        rejects = pinned.where(~F.col("_ok") & (F.col("_task") >= 0)).select("seq", "line")
-        queries.append(start_append(rejects, folders, "rejects"))
-    drain(*queries)
-    return read_output(lines.sparkSession, folders, "alerts", stateful.ALERT_SCHEMA)
-
-
-def line_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts over a stream of sensor lines, appended once.
+
+    With ``first="global"``, ``first_seq`` names the job's first reading; it is
+    kept with the tables, so a resumed job need not pass it again.
+    """
+    tables = BatchTables(lines.sparkSession, folders.tables("alerts"))
+    first_seq = tables.notes.get("first_seq", first_seq)
+    if first == "global" and first_seq is None:
+        raise ValueError("no well-formed reading has landed yet: start the job once one has, or pass first_seq")
+    alerts = steps.alert_step(threshold, first, first_seq, quarantine)
+
+    def step(batch: DataFrame, tables: BatchTables) -> None:
+        alerts(batch, tables)
+        tables.note(first_seq=first_seq)
+
+    return _run(lines, folders, "alerts", step, every).appended("alerts", steps.ALERT)
+
+
+def rejected_lines(spark: SparkSession, folders: RunFolders, job: str = "alerts") -> DataFrame:
+    """The quarantine of malformed lines that a sensor job has filled."""
+    return BatchTables(spark, folders.tables(job)).appended("rejects", steps.LINE)
+
+
+def run_sensor_hours(lines: DataFrame, folders: RunFolders, every: str | None = None) -> DataFrame:
+    """Readings per sensor and hour of measurement, kept current as lines arrive."""
+    hours = _run(lines, folders, "hours", steps.hourly_step, every).keyed("hours", HOURLY_SUMS)
+    return hours.select(
+        "id", "hour", "readings", F.col("least").alias("min_temperature"), F.col("greatest").alias("max_temperature"),
+        (F.col("total") / F.when(F.col("finite") > 0, F.col("finite"))).alias("mean_temperature"),
+    )
+
+
+def line_stream(spark: SparkSession, data_dir: str, folders: RunFolders | None = None, every: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Sensor lines read as a file stream and landed with their arrival numbers."""
-    return run_line_stream(stream_table(spark, data_dir, SENSOR_LINES), new_run(spark, "line_stream"))
+    return run_line_stream(_input(spark, data_dir, SENSOR_LINES, files_per_batch), folders or new_run(spark, "line_stream"), every)
 
 
-def parse_readings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_readings_stream(spark: SparkSession, data_dir: str, folders: RunFolders | None = None, every: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Readings parsed from the sensor line stream (malformed lines go to the quarantine output)."""
-    readings, _ = run_parse_readings(stream_table(spark, data_dir, SENSOR_LINES), new_run(spark, "parse_readings"))
-    return readings
+    return run_parse_readings(_input(spark, data_dir, SENSOR_LINES, files_per_batch), folders or new_run(spark, "parse_readings"), every)[0]
 
 
-def _sensor_alerts_job(spark: SparkSession, data_dir: str, first: str, quarantine: bool, name: str) -> DataFrame:
-    folders = new_run(spark, name)
+def _sensor_alerts(spark: SparkSession, data_dir: str, first: str, quarantine: bool, folders: RunFolders, every: str | None, files_per_batch: int) -> DataFrame:
     first_seq = None
-    if first == "global":
-        first_seq = _remember_first_seq(
-            spark, folders, lambda: first_reading_seq(read_table(spark, data_dir, SENSOR_LINES))
-        )
-    lines = stream_table(spark, data_dir, SENSOR_LINES)
-    return run_jump_alerts(lines, folders, first, first_seq, THRESHOLD, quarantine)
+    if first == "global" and "first_seq" not in BatchTables(spark, folders.tables("alerts")).notes:
+        first_seq = first_reading_seq(read_table(spark, data_dir, SENSOR_LINES))
+    return run_jump_alerts(_input(spark, data_dir, SENSOR_LINES, files_per_batch), folders, first, first_seq, THRESHOLD, quarantine, every)
 
 
-def jump_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def jump_alerts_stream(spark: SparkSession, data_dir: str, folders: RunFolders | None = None, every: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Jump alerts (job-wide first exemption) computed continuously over the sensor line stream."""
-    return _sensor_alerts_job(spark, data_dir, "global", False, "jump_alerts_stream")
+    return _sensor_alerts(spark, data_dir, "global", False, folders or new_run(spark, "jump_alerts"), every, files_per_batch)
 
 
-def jump_alerts_per_key_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def jump_alerts_per_key_stream(spark: SparkSession, data_dir: str, folders: RunFolders | None = None, every: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Per-sensor jump alerts computed continuously over the sensor line stream."""
-    return _sensor_alerts_job(spark, data_dir, "per_key", False, "jump_alerts_per_key_stream")
+    return _sensor_alerts(spark, data_dir, "per_key", False, folders or new_run(spark, "jump_alerts_per_key"), every, files_per_batch)
 
 
-def jump_alert_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whole alert job: line stream, parse with quarantine, append alerts, checkpointed state."""
-    return _sensor_alerts_job(spark, data_dir, "global", True, "jump_alert_job")
+def jump_alert_job(spark: SparkSession, data_dir: str, folders: RunFolders | None = None, every: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Whole alert job: line stream, parse with quarantine, append alerts, resume after a stop."""
+    return _sensor_alerts(spark, data_dir, "global", True, folders or new_run(spark, "jump_alert_job"), every, files_per_batch)
 
 
-# ---------------------------------------------------------- dictionary streams
-
+def sensor_hourly_job(spark: SparkSession, data_dir: str, folders: RunFolders | None = None, every: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Hourly minimum, maximum and mean temperature of every sensor, however late its readings arrive."""
+    return run_sensor_hours(_input(spark, data_dir, SENSOR_LINES, files_per_batch), folders or new_run(spark, "sensor_hours"), every)
 
-def run_latest_changelog(versions: DataFrame, folders: RunFolders, name: str = "data_dict") -> DataFrame:
-    """Latest-version-per-code changelog over a version stream."""
-    stream = stateful.latest_changelog_stream(delivered_versions(versions))
-    drain(start_append(stream, folders, name))
-    return read_output(versions.sparkSession, folders, name, stateful.LATEST_CHANGE_SCHEMA)
 
+# ---------------------------------------------------------- dictionary streams
 
-def run_latest_upsert(versions: DataFrame, folders: RunFolders) -> DataFrame:
-    """Keep ``out/latest`` holding the latest version per code by upserts, no retractions.
 
-    A streaming aggregation keeps each code's best (update_time, -seq) in the
-    state store; in update mode each micro-batch emits only the codes that
-    changed, and ``foreachBatch`` upserts those into the mirror snapshot
-    numbered by the batch id (a retried batch rewrites the same snapshot).
-    """
-    spark = versions.sparkSession
-    best = (
-        delivered_versions(versions)
-        .groupBy("data_code")
-        .agg(
-            F.max_by(
-                F.struct(*[c for c in LATEST_COLUMNS if c != "data_code"]),
-                F.struct(F.col("update_time"), (-F.col("seq")).alias("neg_seq")),
-            ).alias("w")
-        )
-        .select("w.id", "data_code", "w.data_name", "w.create_time", "w.update_time")
-    )
-    table = folders.output("latest")
+def run_latest_changelog(versions: DataFrame, folders: RunFolders, name: str = "data_dict", every: str | None = None) -> DataFrame:
+    """Latest-version-per-code changelog over a version stream."""
+    return _run(versions, folders, name, steps.latest_changelog_step, every).appended("changes", steps.LATEST_CHANGE)
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        mirror.upsert_changed(batch.sparkSession, table, batch, "data_code", batch_id)
 
-    query = (
-        best.writeStream.outputMode("update")
-        .option("checkpointLocation", folders.checkpoint("latest"))
-        .foreachBatch(upsert)
-        .trigger(availableNow=True)
-        .start()
-    )
-    drain(query)
-    return mirror.read_mirror(
-        spark, table, "id BIGINT, data_code STRING, data_name STRING, create_time BIGINT, update_time BIGINT"
-    )
+def run_latest_upsert(versions: DataFrame, folders: RunFolders, every: str | None = None) -> DataFrame:
+    """A table of the latest version per code, kept by upserts without retractions."""
+    return _run(versions, folders, "latest", steps.latest_upsert_step, every).keyed("winners", steps.WINNER).select(*LATEST_COLUMNS)
 
 
-def run_dict_latest(versions: DataFrame, folders: RunFolders) -> DataFrame:
+def run_dict_latest(versions: DataFrame, folders: RunFolders, every: str | None = None) -> DataFrame:
     """The latest-row job: views ``tb_data_dict`` (version stream) and ``dict`` (netted latest rows)."""
-    spark = versions.sparkSession
     versions.createOrReplaceTempView("tb_data_dict")
-    delivered = spark.sql("SELECT * FROM tb_data_dict WHERE update_time > 0")
-    changes = run_latest_changelog(delivered, folders, "data_dict")
+    changes = run_latest_changelog(versions.sparkSession.table("tb_data_dict"), folders, "data_dict", every)
     netted = changelog_ops.materialize(changes, LATEST_COLUMNS)
     netted.select("data_code", "data_name", "create_time", "update_time").createOrReplaceTempView("dict")
     return changes.select("seq", "is_add", "data_code", "data_name", "create_time", "update_time")
 
 
-def latest_changelog_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_dict_history(versions: DataFrame, folders: RunFolders, every: str | None = None) -> DataFrame:
+    """What every dictionary row held from when to when."""
+    return _run(versions, folders, "history", steps.history_step, every).keyed("periods", steps.PERIOD).drop("seq")
+
+
+def latest_changelog_stream(spark: SparkSession, data_dir: str, folders: RunFolders | None = None, every: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Continuous latest-version-per-code changelog over the version log read as a stream."""
-    return run_latest_changelog(stream_table(spark, data_dir, DICT_VERSIONS), new_run(spark, "latest_changelog"))
+    return run_latest_changelog(_input(spark, data_dir, DICT_VERSIONS, files_per_batch), folders or new_run(spark, "latest_changelog"), every=every)
 
 
-def latest_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_upsert_stream(spark: SparkSession, data_dir: str, folders: RunFolders | None = None, every: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """A table of the latest version per code maintained by upserts from the version stream."""
-    return run_latest_upsert(stream_table(spark, data_dir, DICT_VERSIONS), new_run(spark, "latest_upsert"))
+    return run_latest_upsert(_input(spark, data_dir, DICT_VERSIONS, files_per_batch), folders or new_run(spark, "latest_upsert"), every)
 
 
-def dict_latest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def dict_latest_job(spark: SparkSession, data_dir: str, folders: RunFolders | None = None, every: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Whole latest-row job: version stream to a retracting changelog of the ``dict`` view."""
-    return run_dict_latest(stream_table(spark, data_dir, DICT_VERSIONS), new_run(spark, "dict_latest"))
+    return run_dict_latest(_input(spark, data_dir, DICT_VERSIONS, files_per_batch), folders or new_run(spark, "dict_latest"), every)
 
 
-# ------------------------------------------------------------- lookup streams
-
-
-def _requests(stream: DataFrame) -> DataFrame:
-    return stream.select(F.col("seq").alias("request_seq"), F.col("line").alias("data_code"))
-
-
-def _join_versions(stream: DataFrame) -> DataFrame:
-    return delivered_versions(stream).select(
-        F.col("seq").alias("version_seq"), "data_code", "data_name", "update_time"
-    )
-
-
-def _control_folder(spark: SparkSession, folders: RunFolders, name: str) -> str:
-    path = f"{folders.root}/control/{name}"
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hadoop_path)
-    return path
-
+def dict_history_job(spark: SparkSession, data_dir: str, folders: RunFolders | None = None, every: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """A history of the dictionary: one period per row id and commit, corrected when a commit arrives late."""
+    return run_dict_history(_input(spark, data_dir, DICT_VERSIONS, files_per_batch), folders or new_run(spark, "dict_history"), every)
 
-def with_end_of_input(stream: DataFrame, folders: RunFolders, name: str) -> DataFrame:
-    """The stream plus the job's control folder for it, where an end-of-input row can be landed."""
-    spark = stream.sparkSession
-    control = spark.readStream.schema(stream.schema).parquet(_control_folder(spark, folders, name))
-    return stream.unionByName(control)
 
-
-def land_end_of_input(spark: SparkSession, folders: RunFolders, name: str, schema, seq_columns=("seq", "update_time")) -> None:
-    """Land the end-of-input row for one input: ``seq`` (and ``update_time``) at the maximum, all else NULL."""
-    row = spark.range(1).select(
-        *[
-            (F.lit(stateful.END_OF_INPUT_SEQ) if f.name in seq_columns else F.lit(None)).cast(f.dataType).alias(f.name)
-            for f in schema.fields
-        ]
-    )
-    row.write.mode("append").parquet(_control_folder(spark, folders, name))
+# ------------------------------------------------------------- lookup streams
 
 
-def run_left_join_changelog(
-    requests: DataFrame,
-    versions: DataFrame,
-    folders: RunFolders,
-    end_of_input: bool = True,
-    complete_up_to: int | None = None,
-) -> DataFrame:
+def run_left_join_changelog(requests: DataFrame, versions: DataFrame, folders: RunFolders, every: str | None = None) -> DataFrame:
     """Request-to-versions left-join changelog over two streams sharing one seq scale.
 
-    Rows wait until both streams have passed their seq.  With
-    ``end_of_input`` the inputs are complete once drained: an end-of-input row
-    is landed for each and the job runs once more to flush what is waiting.
-    Without it the job can be resumed later with more input.
-    ``complete_up_to``: see :func:`tidemark.streaming.stateful.left_join_changelog_stream`.
+    Requests that the versions have not passed yet are returned as if no more
+    versions came, but stay undecided in the tables, so a later run with more
+    input gives the right changes.
     """
-    spark = requests.sparkSession
-    stream = stateful.left_join_changelog_stream(
-        _requests(with_end_of_input(requests, folders, "requests")),
-        _join_versions(with_end_of_input(versions, folders, "versions")),
-        complete_up_to,
-    )
-    drain(start_append(stream, folders, "join"))
-    if end_of_input:
-        land_end_of_input(spark, folders, "requests", requests.schema)
-        land_end_of_input(spark, folders, "versions", versions.schema)
-        drain(start_append(stream, folders, "join"))
-    return read_output(spark, folders, "join", stateful.JOIN_CHANGE_SCHEMA)
-
-
-def run_latest_lookup(requests: DataFrame, latest: DataFrame, folders: RunFolders) -> DataFrame:
-    """Enrich a request stream from a fixed snapshot of the latest versions (stream-static left join)."""
-    enriched = _requests(requests).join(latest.select("id", "data_code", "data_name", "update_time"), "data_code", "left")
-    out = enriched.select("request_seq", "data_code", "id", "data_name", "update_time")
-    drain(start_append(out, folders, "enriched"))
-    return read_output(
-        requests.sparkSession,
-        folders,
-        "enriched",
-        "request_seq BIGINT, data_code STRING, id BIGINT, data_name STRING, update_time BIGINT",
-    )
+    return steps.join_changelog(_run(steps.both_inputs(requests, versions), folders, "join", steps.join_changelog_step, every))
 
 
-def run_dict_lookup(
-    versions: DataFrame, requests: DataFrame, folders: RunFolders, complete_up_to: int | None = None
-) -> DataFrame:
-    """Three outputs from two streams, one checkpoint each: data_dict, tb_data and join."""
-    data_dict = stateful.latest_changelog_stream(delivered_versions(versions)).withColumn("label", F.lit("data_dict"))
-    tb_data = random_tag(requests, 100).select(
-        "seq", F.lit("tb_data").alias("label"), "id", F.col("line").alias("data_code")
-    )
-    drain(start_append(data_dict, folders, "data_dict"), start_append(tb_data, folders, "tb_data"))
-    return run_left_join_changelog(requests, versions, folders, complete_up_to=complete_up_to)
+def run_lookup_at_request(requests: DataFrame, versions: DataFrame, folders: RunFolders, every: str | None = None) -> DataFrame:
+    """Each request with the version that was its code's latest when it arrived."""
+    return steps.lookups_at_request(_run(steps.both_inputs(requests, versions), folders, "asof", steps.lookup_at_request_step, every))
 
 
-def landed_complete_up_to(spark: SparkSession, data_dir: str) -> int:
-    """The seq both lookup inputs are complete up to, from the files landed now (two scalars reach the driver).
+def run_latest_lookup(requests: DataFrame, latest: DataFrame, folders: RunFolders, every: str | None = None) -> DataFrame:
+    """Enrich a request stream from a fixed table of the latest versions (stream-static left join).
 
-    Valid as ``complete_up_to`` when the streams read these files without a
-    per-trigger limit, so the first micro-batch holds all of them.
+    The table is written to the job's folder at its first start and read from
+    there ever after.
     """
-    highs = [
-        read_table(spark, data_dir, name).agg(F.max("seq")).first()[0] for name in (CODE_REQUESTS, DICT_VERSIONS)
-    ]
-    return min(h for h in highs if h is not None) if all(h is not None for h in highs) else -(1 << 63)
+    spark = requests.sparkSession
+    snapshot = BatchTables(spark, folders.tables("snapshot"))
+    if snapshot.number < 0:
+        snapshot.append("latest", latest.select("id", "data_code", "data_name", "update_time"))
+        snapshot.commit()
+    fixed = snapshot.appended("latest", "id BIGINT, data_code STRING, data_name STRING, update_time BIGINT")
+    lines = requests.select(F.col("seq").alias("request_seq"), F.col("line").alias("data_code"))
+    out = lines.join(fixed, "data_code", "left").select("request_seq", "data_code", "id", "data_name", "update_time")
+    drain(start_append(out, folders, "enriched", every=every))
+    return read_output(spark, folders, "enriched", ENRICHED_SCHEMA)
+
+
+def run_dict_lookup(versions: DataFrame, requests: DataFrame, folders: RunFolders, every: str | None = None) -> DataFrame:
+    """Three outputs from two streams, one checkpoint each: data_dict, tb_data and join."""
+    tagged = random_tag(requests, 100).select("seq", F.lit("tb_data").alias("label"), "id", F.col("line").alias("data_code"))
+    tb_data = start_append(tagged, folders, "tb_data", every=every)
+    run_latest_changelog(versions, folders, "data_dict", every)
+    joined = run_left_join_changelog(requests, versions, folders, every)
+    drain(tb_data)
+    return joined
 
 
-def left_join_changelog_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def left_join_changelog_stream(spark: SparkSession, data_dir: str, folders: RunFolders | None = None, every: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Continuous left-join changelog of the request stream against the version stream."""
-    return run_left_join_changelog(
-        stream_table(spark, data_dir, CODE_REQUESTS),
-        stream_table(spark, data_dir, DICT_VERSIONS),
-        new_run(spark, "left_join_changelog"),
-        complete_up_to=landed_complete_up_to(spark, data_dir),
-    )
+    requests, versions = (_input(spark, data_dir, name, files_per_batch) for name in (CODE_REQUESTS, DICT_VERSIONS))
+    return run_left_join_changelog(requests, versions, folders or new_run(spark, "left_join_changelog"), every)
 
 
-def latest_lookup_join_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_lookup_join_stream(spark: SparkSession, data_dir: str, folders: RunFolders | None = None, every: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Requests streamed against a snapshot of the latest version per code, one row per request."""
     latest = latest_per_key_batch(delivered_versions(read_table(spark, data_dir, DICT_VERSIONS)))
-    return run_latest_lookup(stream_table(spark, data_dir, CODE_REQUESTS), latest, new_run(spark, "latest_lookup"))
+    return run_latest_lookup(_input(spark, data_dir, CODE_REQUESTS, files_per_batch), latest, folders or new_run(spark, "latest_lookup"), every)
 
 
-def dict_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def asof_lookup_job(spark: SparkSession, data_dir: str, folders: RunFolders | None = None, every: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Lookup requests enriched with what the dictionary said when they arrived."""
+    requests, versions = (_input(spark, data_dir, name, files_per_batch) for name in (CODE_REQUESTS, DICT_VERSIONS))
+    return run_lookup_at_request(requests, versions, folders or new_run(spark, "asof_lookup"), every)
+
+
+def dict_lookup_job(spark: SparkSession, data_dir: str, folders: RunFolders | None = None, every: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Whole lookup job: latest changelog, tagged requests and the join changelog from two streams."""
-    return run_dict_lookup(
-        stream_table(spark, data_dir, DICT_VERSIONS),
-        stream_table(spark, data_dir, CODE_REQUESTS),
-        new_run(spark, "dict_lookup"),
-        complete_up_to=landed_complete_up_to(spark, data_dir),
-    )
+    versions, requests = (_input(spark, data_dir, name, files_per_batch) for name in (DICT_VERSIONS, CODE_REQUESTS))
+    return run_dict_lookup(versions, requests, folders or new_run(spark, "dict_lookup"), every)
 
 
 # -------------------------------------------------------------- topic streams
 
 
-def run_topic_dump(records: DataFrame, folders: RunFolders) -> DataFrame:
+def run_topic_dump(records: DataFrame, folders: RunFolders, every: str | None = None) -> DataFrame:
     """Record every message as delivered (offset, key, value decoded); offsets live in the checkpoint."""
-    drain(start_append(topic_ops.decode_records(records), folders, "records"))
-    return read_output(
-        records.sparkSession,
-        folders,
-        "records",
-        "partition INT, offset BIGINT, timestamp TIMESTAMP, key STRING, value STRING",
-    )
+    drain(start_append(topic_ops.decode_records(records), folders, "records", every=every))
+    return read_output(records.sparkSession, folders, "records", "partition INT, offset BIGINT, timestamp TIMESTAMP, key STRING, value STRING")
 
 
-def run_series_parse(records: DataFrame, folders: RunFolders) -> tuple[DataFrame, DataFrame]:
-    """Parse a topic stream into series rows and a quarantine; re-deliveries are dropped by (partition, offset)."""
-    from tidemark.functions.series import series_fields
+def run_series_parse(records: DataFrame, folders: RunFolders, every: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Parse a topic stream into series rows and a quarantine; re-deliveries are dropped by position."""
+    tables = _run(records, folders, "series", steps.series_step, every)
+    return tables.appended("series", steps.SERIES), tables.appended("rejects", steps.REJECTED_RECORD)
 
-    decoded = topic_ops.decode_records(records.dropDuplicates(["partition", "offset"]))
-    valid, code, day, number = series_fields(F.col("value"))
-    tagged = decoded.select(
-        "partition", "offset", "value", code.alias("code"), day.alias("day"), number.alias("number"),
-        F.when(valid, F.lit("series")).otherwise(F.lit("reject")).alias("kind"),
-    )
-    drain(start_append(tagged, folders, "series", partition_by=["kind"]))
-    out = read_output(
-        records.sparkSession, folders, "series",
-        "partition INT, offset BIGINT, value STRING, code STRING, day DATE, number INT, kind STRING",
-    )
-    series = out.where(F.col("kind") == "series").select(
-        "partition", "offset", "code", "day", F.col("number").alias("value")
-    )
-    rejects = out.where(F.col("kind") == "reject").select("partition", "offset", "value")
-    return series, rejects
 
+def run_series_days(records: DataFrame, folders: RunFolders, every: str | None = None) -> DataFrame:
+    """The latest value and number of messages of every series and day, days without messages included."""
+    return topic_ops.every_day(_run(records, folders, "days", steps.daily_step, every).keyed("days", steps.DAY))
 
-def topic_source(
-    spark: SparkSession, data_dir: str, topic: str | None = None, kafka_options: dict | None = None
-) -> DataFrame:
+
+def topic_source(spark: SparkSession, data_dir: str, topic: str | None = None, kafka_options: dict | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Topic records as a stream: subscribed from the earliest offset when ``topic`` and
     ``kafka_options`` are given, else replayed from the landed ``series_topic`` table
     (same columns as Spark's Kafka source)."""
@@ -396,19 +298,19 @@ def topic_source(
         from tidemark.sources.kafka import read_topic_stream
 
         return read_topic_stream(spark, topic, kafka_options)
-    return stream_table(spark, data_dir, SERIES_TOPIC)
+    return _input(spark, data_dir, SERIES_TOPIC, files_per_batch)
 
 
-def topic_dump_job(
-    spark: SparkSession, data_dir: str, topic: str | None = None, kafka_options: dict | None = None
-) -> DataFrame:
+def topic_dump_job(spark: SparkSession, data_dir: str, folders: RunFolders | None = None, every: str | None = None, **source) -> DataFrame:
     """Consume the topic records from the earliest offset and record each one as delivered."""
-    return run_topic_dump(topic_source(spark, data_dir, topic, kafka_options), new_run(spark, "topic_dump"))
+    return run_topic_dump(topic_source(spark, data_dir, **source), folders or new_run(spark, "topic_dump"), every)
 
 
-def series_parse_stream(
-    spark: SparkSession, data_dir: str, topic: str | None = None, kafka_options: dict | None = None
-) -> DataFrame:
+def series_parse_stream(spark: SparkSession, data_dir: str, folders: RunFolders | None = None, every: str | None = None, **source) -> DataFrame:
     """Series rows parsed from the topic stream, re-deliveries dropped, bad messages quarantined."""
-    series, _ = run_series_parse(topic_source(spark, data_dir, topic, kafka_options), new_run(spark, "series_parse"))
-    return series
+    return run_series_parse(topic_source(spark, data_dir, **source), folders or new_run(spark, "series_parse"), every)[0]
+
+
+def series_daily_job(spark: SparkSession, data_dir: str, folders: RunFolders | None = None, every: str | None = None, **source) -> DataFrame:
+    """One daily table of all series, later messages correcting earlier ones."""
+    return run_series_days(topic_source(spark, data_dir, **source), folders or new_run(spark, "series_days"), every)

@@ -39,6 +39,15 @@ SELECT code, day, value, partition, "offset" FROM s JOIN t USING (partition, "of
 QUALIFY row_number() OVER (PARTITION BY code ORDER BY day DESC, ts DESC, partition DESC, "offset" DESC) = 1
 """
 
+SERIES_DAYS_SQL = f"""
+WITH s AS ({SERIES_PARSE_SQL}),
+t AS (SELECT partition, "offset", any_value("timestamp") AS ts FROM series_topic GROUP BY ALL),
+days AS (SELECT code, day, arg_max(value, row(ts, partition, "offset")) AS value, count(*) AS messages
+         FROM s JOIN t USING (partition, "offset") GROUP BY code, day),
+calendar AS (SELECT code, CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM days GROUP BY code)
+SELECT code, day, value, coalesce(messages, 0) AS messages FROM calendar LEFT JOIN days USING (code, day)
+"""
+
 TOPIC_POSITIONS_SQL = """
 SELECT partition, min("offset") AS first_offset, max("offset") AS last_offset, count(DISTINCT "offset") AS records
 FROM series_topic GROUP BY partition

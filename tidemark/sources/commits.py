@@ -1,0 +1,78 @@
+"""A log of numbered commits on shared storage, each a small JSON file that appears whole or not at all.
+
+The number alone is the unit of commit: a second commit of the same number
+fails, whatever it holds.  Entries lie in groups of a thousand, so finding the
+last one lists two short folders however long the log is.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+
+from pyspark.sql import SparkSession
+
+GROUP = 1000
+
+
+class AlreadyCommitted(Exception):
+    """Another commit of the same number exists."""
+
+
+class CommitLog:
+    def __init__(self, spark: SparkSession, folder: str):
+        self.jvm = spark.sparkContext._jvm
+        self.gateway = spark.sparkContext._gateway
+        self.conf = spark.sparkContext._jsc.hadoopConfiguration()
+        self.folder = folder.rstrip("/")
+
+    def _path(self, name: str):
+        return self.jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{name}" if name else self.folder)
+
+    def _files(self):
+        return self._path("").getFileSystem(self.conf)
+
+    def _name(self, number: int) -> str:
+        return f"{number // GROUP:09d}/{number:012d}"
+
+    def _numbers(self, name: str) -> list[int]:
+        path = self._path(name)
+        if not self._files().exists(path):
+            return []
+        names = (status.getPath().getName() for status in self._files().listStatus(path))
+        return sorted(int(n) for n in names if n.isdigit())
+
+    def append(self, number: int, entry: dict) -> None:
+        """Commit ``entry`` under ``number``; raises :class:`AlreadyCommitted` if that number is taken."""
+        staged, target = self._path(f"staged-{uuid.uuid4().hex}"), self._path(self._name(number))
+        files = self._files()
+        files.mkdirs(target.getParent())
+        out = files.create(staged, False)
+        out.write(bytearray(json.dumps(entry).encode()))
+        out.close()
+        context = self.jvm.org.apache.hadoop.fs.FileContext.getFileContext(staged.toUri(), self.conf)
+        no_overwrite = self.gateway.new_array(getattr(self.jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
+        try:
+            context.rename(files.makeQualified(staged), files.makeQualified(target), no_overwrite)
+        except Exception as error:
+            files.delete(staged, False)
+            if files.exists(target):
+                raise AlreadyCommitted(f"{self.folder}: {number}") from error
+            raise
+
+    def get(self, number: int) -> dict | None:
+        path = self._path(self._name(number))
+        if not self._files().exists(path):
+            return None
+        stream = self._files().open(path)
+        try:
+            return json.loads(self.jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+
+    def last(self) -> tuple[int, dict] | None:
+        """The highest committed number and its entry."""
+        for group in reversed(self._numbers("")):
+            if numbers := self._numbers(f"{group:09d}"):
+                return numbers[-1], self.get(numbers[-1])
+        return None

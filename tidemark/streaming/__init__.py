@@ -1 +1 @@
-"""Structured Streaming forms of the stateful operators and the runner that drives them."""
+"""Streaming jobs built from batch operators, and the tables that carry their state between micro-batches."""

@@ -1,0 +1,134 @@
+"""Tables that a stream keeps current with ordinary batch operators, one commit per micro-batch.
+
+Each micro-batch reads the tables left by the one before it, computes its
+changes with joins, windows and aggregates that Spark can split, writes new
+files and makes them all visible with one entry in a commit log.  A batch that
+is retried after its commit does nothing; one that failed before it left
+nothing visible.  So outputs, state and position never disagree, and running
+a job again in the same folder goes on where it stopped.
+
+There are two kinds of tables.  Appended ones only grow; now and then small
+pieces are merged.  Keyed ones are split into buckets by key, and an update
+rewrites only the buckets that hold its keys.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tidemark.sources.commits import CommitLog
+
+BUCKETS = 32
+BUCKET = "in_bucket"
+# Appended pieces of one size that are merged into one of the next.
+MERGED = 16
+
+
+class BatchTables:
+    """The tables of one job in ``folder``; ``buckets`` is fixed by the first commit."""
+
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = BUCKETS):
+        self.spark = spark
+        self.folder = folder.rstrip("/")
+        self.log = CommitLog(spark, f"{self.folder}/log")
+        last = self.log.last()
+        self.number, self.state = last or (-1, {"buckets": buckets, "appended": {}, "keyed": {}, "notes": {}})
+        self.changes: dict = {"appended": {}, "keyed": {}, "notes": {}}
+
+    @property
+    def notes(self) -> dict:
+        """Small values that earlier commits left, such as positions."""
+        return self.state["notes"]
+
+    def _read(self, folders: list[str], schema: StructType | str) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*(f"{self.folder}/{f}" for f in folders))
+
+    def appended(self, name: str, schema: StructType | str) -> DataFrame:
+        """All committed rows of an appended table."""
+        return self._read([piece for _, piece in self.state["appended"].get(name, [])], schema)
+
+    def _bucket(self, key: Sequence[str]) -> Column:
+        return F.pmod(F.xxhash64(*key), F.lit(self.state["buckets"])).cast("int")
+
+    def keyed(self, name: str, schema: StructType | str) -> DataFrame:
+        """All committed rows of a keyed table."""
+        return self._read(list(self.state["keyed"].get(name, {}).values()), schema)
+
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add ``rows`` to an appended table with the next commit."""
+        piece = f"appended/{name}/{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self.folder}/{piece}")
+        pieces = [*self.state["appended"].get(name, []), [0, piece]]
+        while len(pieces) >= MERGED and len({size for size, _ in pieces[-MERGED:]}) == 1:
+            size, merged = pieces[-1][0] + 1, f"appended/{name}/{uuid.uuid4().hex}"
+            self._read([p for _, p in pieces[-MERGED:]], rows.schema).write.parquet(f"{self.folder}/{merged}")
+            pieces[-MERGED:] = [[size, merged]]
+        self.changes["appended"][name] = pieces
+
+    def near(self, name: str, schema: StructType | str, key: Sequence[str], updates: DataFrame) -> DataFrame:
+        """The committed rows of every bucket that holds a key in ``updates``."""
+        places = self.state["keyed"].get(name, {})
+        if not places:
+            return self._read([], schema)
+        touched = (str(r[0]) for r in updates.select(self._bucket(key)).distinct().collect())
+        return self._read([places[b] for b in touched if b in places], schema)
+
+    def replace(self, name: str, key: Sequence[str], rows: DataFrame) -> None:
+        """With the next commit, ``rows`` take the place of all rows in the buckets they fall into."""
+        piece = f"keyed/{name}/{uuid.uuid4().hex}"
+        dealt = rows.withColumn(BUCKET, self._bucket(key))
+        dealt.repartition(BUCKET).write.partitionBy(BUCKET).parquet(f"{self.folder}/{piece}")
+        files = self.log._files()
+        written = files.listStatus(self.log.jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{piece}"))
+        names = [status.getPath().getName() for status in written]
+        places = {n.partition("=")[2]: f"{piece}/{n}" for n in names if n.startswith(f"{BUCKET}=")}
+        self.changes["keyed"][name] = {**self.state["keyed"].get(name, {}), **places}
+
+    def note(self, **values) -> None:
+        self.changes["notes"].update(values)
+
+    def commit(self, number: int | None = None) -> int:
+        """Make all changes since the last commit visible at once."""
+        number = self.number + 1 if number is None else number
+        state = {k: {**self.state[k], **self.changes[k]} for k in self.changes} | {"buckets": self.state["buckets"]}
+        self.log.append(number, state)
+        self.number, self.state = number, state
+        self.changes = {"appended": {}, "keyed": {}, "notes": {}}
+        return number
+
+
+def run_batches(
+    stream: DataFrame,
+    folder: str,
+    checkpoint: str,
+    step: Callable[[DataFrame, BatchTables], None],
+    every: str | None = None,
+) -> BatchTables:
+    """Apply ``step(batch, tables)`` to every micro-batch and commit what it changed.
+
+    Without ``every`` the query processes what has landed and stops; with it
+    (such as ``"10 seconds"``) it runs until it is stopped.
+    """
+
+    def process(batch: DataFrame, number: int) -> None:
+        tables = BatchTables(batch.sparkSession, folder)
+        if tables.number >= number:
+            return
+        batch = batch.persist()
+        try:
+            step(batch, tables)
+            tables.commit(number)
+        finally:
+            batch.unpersist()
+
+    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    query = (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+    query.awaitTermination()
+    return BatchTables(stream.sparkSession, folder)

@@ -19,6 +19,9 @@ class RunFolders:
     def output(self, name: str) -> str:
         return f"{self.root}/out/{name}"
 
+    def tables(self, name: str) -> str:
+        return f"{self.root}/tables/{name}"
+
     def checkpoint(self, name: str) -> str:
         return f"{self.root}/checkpoint/{name}"
 
@@ -32,13 +35,12 @@ def start_append(
     folders: RunFolders,
     name: str,
     partition_by: list[str] | None = None,
-    available_now: bool = True,
-    processing_time: str | None = None,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Append a stream to ``out/<name>`` (Parquet file sink, exactly once) with ``checkpoint/<name>``.
 
-    With ``available_now`` the query processes what has landed and stops;
-    otherwise it keeps running on a ``processing_time`` trigger.
+    Without ``every`` the query processes what has landed and stops; with it
+    (such as ``"10 seconds"``) it runs until it is stopped.
     """
     writer = (
         stream.writeStream.format("parquet")
@@ -49,11 +51,7 @@ def start_append(
     )
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    elif processing_time:
-        writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
 def drain(*queries: StreamingQuery) -> None:

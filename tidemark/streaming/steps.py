@@ -1,0 +1,204 @@
+"""What each streaming job does with one micro-batch.
+
+A step reads the tables left by earlier micro-batches, runs the batch operators
+on the new rows and writes the changes; see :mod:`tidemark.streaming.batches`.
+Inputs arrive in ``seq`` order, so every earlier row of a key is already known.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tidemark.operators import changelog, topic
+from tidemark.operators.readings import HOURLY_SUMS, added_up, hourly_sums, jump_alerts, parse_readings, reading_rejects
+from tidemark.operators.versions import delivered_versions, latest_per_key, validity_periods, version_at_request
+from tidemark.streaming.batches import BatchTables
+
+Step = Callable[[DataFrame, BatchTables], None]
+
+LINE = "seq BIGINT, line STRING"
+ALERT = "seq BIGINT, id STRING, previous DOUBLE, temperature DOUBLE"
+READING = "seq BIGINT, id STRING, temperature DOUBLE"
+WINNER = "seq BIGINT, id BIGINT, data_code STRING, data_name STRING, create_time BIGINT, update_time BIGINT"
+WINNER_COLUMNS = ["seq", "id", "data_code", "data_name", "create_time", "update_time"]
+MIRROR = "seq BIGINT, id BIGINT, data_name STRING, data_code STRING, freq STRING, create_time BIGINT, update_time BIGINT"
+MIRROR_COLUMNS = ["seq", "id", "data_name", "data_code", "freq", "create_time", "update_time"]
+LATEST_CHANGE = "seq BIGINT, is_add BOOLEAN, id BIGINT, data_code STRING, data_name STRING, create_time BIGINT, update_time BIGINT"
+REQUEST = "request_seq BIGINT, data_code STRING"
+VERSION = "version_seq BIGINT, id BIGINT, data_code STRING, data_name STRING, update_time BIGINT"
+JOIN_CHANGE = "seq BIGINT, is_add BOOLEAN, request_seq BIGINT, version_seq BIGINT, data_code STRING, data_name STRING, update_time BIGINT"
+FOUND = "request_seq BIGINT, data_code STRING, version_seq BIGINT, id BIGINT, data_name STRING, update_time BIGINT"
+PERIOD = (
+    "id BIGINT, valid_from TIMESTAMP, valid_to TIMESTAMP, seq BIGINT, data_name STRING, data_code STRING, freq STRING, "
+    "create_time BIGINT, update_time BIGINT"
+)
+DAY = "code STRING, day DATE, value INT, latest STRUCT<timestamp: TIMESTAMP, partition: INT, offset: BIGINT>, messages BIGINT"
+SERIES = "partition INT, offset BIGINT, code STRING, day DATE, value INT"
+REJECTED_RECORD = "partition INT, offset BIGINT, value STRING"
+
+
+def alert_step(threshold: float, first: str, first_seq: int | None, quarantine: bool) -> Step:
+    """Alerts of the new readings, each compared with its sensor's last one."""
+
+    def step(lines: DataFrame, tables: BatchTables) -> None:
+        readings = parse_readings(lines).select("seq", "id", "temperature")
+        last = tables.near("last", READING, ["id"], readings)
+        tables.append("alerts", jump_alerts(readings, threshold, first, last, first_seq))
+        newest = last.unionByName(readings).groupBy("id").agg(F.max(F.struct("seq", "temperature")).alias("r"))
+        tables.replace("last", ["id"], newest.select("r.seq", "id", "r.temperature"))
+        if quarantine:
+            tables.append("rejects", reading_rejects(lines))
+
+    return step
+
+
+def hourly_step(lines: DataFrame, tables: BatchTables) -> None:
+    """Add the new readings to their sensor's hours."""
+    sums = hourly_sums(parse_readings(lines).where(F.length("id") > 0))
+    known = tables.near("hours", HOURLY_SUMS, ["id", "hour"], sums)
+    tables.replace("hours", ["id", "hour"], added_up(known.unionByName(sums)))
+    tables.append("rejects", reading_rejects(lines))
+
+
+def latest_changelog_step(versions: DataFrame, tables: BatchTables) -> None:
+    """Changes to the latest version per code, retractions before additions."""
+    new = delivered_versions(versions).select(*WINNER_COLUMNS)
+    winners = tables.near("winners", WINNER, ["data_code"], new)
+    both = winners.unionByName(new)
+    changes = changelog.latest_changelog(both).join(winners.select("seq"), "seq", "left_anti")
+    tables.append("changes", changes.sortWithinPartitions("seq", "is_add"))
+    tables.replace("winners", ["data_code"], latest_per_key(both))
+
+
+def latest_upsert_step(versions: DataFrame, tables: BatchTables) -> None:
+    """The latest version per code."""
+    new = delivered_versions(versions).select(*WINNER_COLUMNS)
+    tables.replace("winners", ["data_code"], latest_per_key(tables.near("winners", WINNER, ["data_code"], new).unionByName(new)))
+
+
+def mirror_step(versions: DataFrame, tables: BatchTables) -> None:
+    """The newest version per row id; merging the same versions again changes nothing."""
+    new = delivered_versions(versions).select(*MIRROR_COLUMNS)
+    tables.replace("mirror", ["id"], latest_per_key(tables.near("mirror", MIRROR, ["id"], new).unionByName(new), "id"))
+
+
+def history_step(versions: DataFrame, tables: BatchTables) -> None:
+    """The periods of the rows that got new versions."""
+    new = versions.select("id", "committed_at", "seq", "data_name", "data_code", "freq", "create_time", "update_time")
+    known = tables.near("periods", PERIOD, ["id"], new).withColumnRenamed("valid_from", "committed_at").drop("valid_to")
+    tables.replace("periods", ["id"], validity_periods(new.unionByName(known)))
+
+
+def unread_records(records: DataFrame, tables: BatchTables) -> DataFrame:
+    """Records behind their partition's position, and note the new positions.
+
+    Offsets rise within a partition, so a record at or before the position was
+    read before.  There is one position per partition.
+    """
+    positions = tables.notes.get("positions", {})
+    if positions:
+        known = F.create_map(*(F.lit(v) for partition, at in positions.items() for v in (int(partition), at)))
+        records = records.where(F.col("offset") > F.coalesce(known[F.col("partition")].cast("bigint"), F.lit(-1)))
+    reached = {str(r[0]): r[1] for r in records.groupBy("partition").agg(F.max("offset")).collect()}
+    tables.note(positions=positions | reached)
+    return records
+
+
+def series_step(records: DataFrame, tables: BatchTables) -> None:
+    """Series rows of the new messages, and a quarantine of the bad ones."""
+    fresh = unread_records(records, tables)
+    tables.append("series", topic.parse_series(fresh))
+    tables.append("rejects", topic.series_rejects(fresh))
+
+
+def daily_step(records: DataFrame, tables: BatchTables) -> None:
+    """Add new messages to their series' days; the latest one gives the value."""
+    fresh = unread_records(records, tables)
+    latest = F.struct("timestamp", "partition", "offset").alias("latest")
+    rows = topic.parse_series_with_time(fresh).select("code", "day", "value", latest, F.lit(1).cast("bigint").alias("messages"))
+    both = tables.near("days", DAY, ["code", "day"], rows).unionByName(rows)
+    days = both.groupBy("code", "day").agg(F.max_by("value", "latest").alias("value"), F.max("latest").alias("latest"), F.sum("messages").alias("messages"))
+    tables.replace("days", ["code", "day"], days)
+    tables.append("rejects", topic.series_rejects(fresh))
+
+
+# ------------------------------------------------- requests against versions
+
+
+def both_inputs(requests: DataFrame, versions: DataFrame) -> DataFrame:
+    """Request lines and versions as one stream of rows, told apart by ``kind``."""
+    lines = requests.select(F.lit("request").alias("kind"), "seq", F.col("line").alias("data_code"))
+    rows = versions.select(F.lit("version").alias("kind"), "seq", "data_code", "id", "data_name", "update_time")
+    return rows.unionByName(lines, allowMissingColumns=True)
+
+
+class Arrivals:
+    """New and earlier requests and versions, and how far the versions have come.
+
+    The two inputs may run ahead of each other.  What a request finds is only
+    certain once the versions have passed its seq; it is then ``decided``, in
+    exactly one micro-batch.
+    """
+
+    def __init__(self, batch: DataFrame, tables: BatchTables):
+        self.before = tables.notes.get("passed", -(1 << 63))
+        versions = batch.where("kind = 'version'")
+        reached = versions.agg(F.max("seq")).first()[0]
+        self.passed = self.before if reached is None else max(self.before, reached)
+        self.requests = batch.where("kind = 'request'").select(F.col("seq").alias("request_seq"), "data_code")
+        self.versions = delivered_versions(versions).select(F.col("seq").alias("version_seq"), "id", "data_code", "data_name", "update_time")
+        self.old_requests = tables.appended("requests", REQUEST)
+        self.old_versions = tables.appended("versions", VERSION)
+        self.all_versions = self.old_versions.unionByName(self.versions)
+        newly_passed = (F.col("request_seq") > self.before) & (F.col("request_seq") <= self.passed)
+        self.decided = self.requests.where(F.col("request_seq") <= self.passed).unionByName(self.old_requests.where(newly_passed))
+
+    def keep(self, tables: BatchTables) -> None:
+        tables.append("requests", self.requests)
+        tables.append("versions", self.versions)
+        tables.note(passed=self.passed)
+
+
+def waiting_requests(tables: BatchTables) -> DataFrame:
+    """Requests that the versions have not passed yet."""
+    return tables.appended("requests", REQUEST).where(F.col("request_seq") > tables.notes.get("passed", -(1 << 63)))
+
+
+def join_changelog_step(batch: DataFrame, tables: BatchTables) -> None:
+    """Changes of the left join of requests to versions.
+
+    Pairs are certain at once.  A NULL-padded row is added when its request is
+    decided, and retracted when its code gets a first version.
+    """
+    now = Arrivals(batch, tables)
+    first_versions = now.versions.join(now.old_versions.select("data_code"), "data_code", "left_anti")
+    changes = (
+        changelog.matched_pairs(now.requests, now.all_versions)
+        .unionByName(changelog.matched_pairs(now.old_requests, now.versions))
+        .unionByName(changelog.padded_requests(now.decided, now.all_versions))
+        .unionByName(changelog.withdrawn_requests(now.old_requests.where(F.col("request_seq") <= now.before), first_versions))
+    )
+    tables.append("join", changes.sortWithinPartitions("seq", "is_add"))
+    now.keep(tables)
+
+
+def join_changelog(tables: BatchTables) -> DataFrame:
+    """The committed changes, and what the waiting requests add if no more versions come."""
+    waiting = changelog.padded_requests(waiting_requests(tables), tables.appended("versions", VERSION))
+    return tables.appended("join", JOIN_CHANGE).unionByName(waiting)
+
+
+def lookup_at_request_step(batch: DataFrame, tables: BatchTables) -> None:
+    """The version that was latest when each decided request arrived."""
+    now = Arrivals(batch, tables)
+    tables.append("found", version_at_request(now.decided, now.all_versions))
+    now.keep(tables)
+
+
+def lookups_at_request(tables: BatchTables) -> DataFrame:
+    """The committed lookups, and those of the waiting requests if no more versions come."""
+    waiting = version_at_request(waiting_requests(tables), tables.appended("versions", VERSION))
+    return tables.appended("found", FOUND).unionByName(waiting)
