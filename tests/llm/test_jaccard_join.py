@@ -58,6 +58,7 @@ def near_copies(rng: random.Random, vocabulary: list[str]) -> list[str | None]:
 @pytest.mark.parametrize("share", [1 / 500, 1])
 def test_components_match_all_pairs(make_docs, monkeypatch, seed, share):
     monkeypatch.setattr(jaccard_join, "COMMON_SHARE", share)
+    monkeypatch.setattr(jaccard_join, "BLOCK", 5)
     rng = random.Random(seed)
     texts = near_copies(rng, ["".join(rng.choices("abcdef", k=5)) for _ in range(400)])
     rng.shuffle(texts)

@@ -1,13 +1,16 @@
 """Near duplicates by exact Jaccard similarity of word shingles, with a token-group matrix.
 
-Two sets as similar as wanted share at least one of their first shingles in any
+Two sets as similar as wanted share a number of their first shingles in any
 fixed order, so only those are indexed; shingles that very many documents hold
-come last in the order.  Similar documents are first put into groups by a
-comparison with one leader each.  The matrix then holds, for each shingle, the
-groups in which it occurs.  It bounds how much a document can share with any
-member of another group, and only groups that may hold a similar document are
-opened and compared one by one.  The result is every link's component, without
-listing the pairs inside a group of copies.
+come last in the order.  Every set follows the leader it shares most of them
+with, which partitions similar documents into groups.
+
+Inside a group, sets that its largest component does not hold yet are compared
+with all members, block by block.  Between groups, a matrix holds for each
+shingle the groups in which it occurs.  It bounds how much a document can share
+with any member of another group, and only groups that may hold a similar
+document are opened.  The result is every link's component, without listing the
+pairs inside a group of copies.
 """
 
 from __future__ import annotations
@@ -33,6 +36,8 @@ SHARED, OF = 3, 4
 COMMON_SHARE = 1 / 500
 MOST_COMMON = 1 << 20
 SHINGLES_AT_ONCE = 1 << 20
+# Sets compared with as many others in one step.
+BLOCK = 400
 
 
 @lru_cache(maxsize=1)
@@ -227,11 +232,15 @@ def shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return docs.join(wanted, "doc_id", "left_semi").select("text").mapInArrow(run, "node long, shingles binary").dropDuplicates(["node"])
 
 
-def confirmed(pairs: DataFrame, index: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs ``a, b`` whose sets are similar, by full comparison.
+def sets_of(pairs: DataFrame, index: DataFrame, docs: DataFrame) -> DataFrame:
+    """The stored shingle sets of all nodes in ``pairs``; only their texts are read again."""
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    wanted = stored(index.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id")).select("doc_id"), "wanted")
+    return stored(shingle_sets(docs, wanted), "sets")
 
-    Only the texts of documents in a pair are read again.
-    """
+
+def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs ``a, b`` whose sets are similar, by full comparison."""
 
     @F.pandas_udf("boolean")
     def similar(left: pd.Series, right: pd.Series) -> pd.Series:
@@ -242,15 +251,62 @@ def confirmed(pairs: DataFrame, index: DataFrame, docs: DataFrame) -> DataFrame:
 
         return pd.Series([judge(a, b) for a, b in zip(left, right, strict=True)], dtype=bool)
 
-    pairs = stored(pairs, "pairs")
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    wanted = stored(index.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id")).select("doc_id"), "wanted")
-    sets = stored(shingle_sets(docs, wanted), "sets")
     first = sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a"))
     second = sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b"))
     return pairs.join(first, "a").join(second, "b").where(similar("of_a", "of_b")).select("a", "b")
 
 
+def links_inside_groups(groups: DataFrame, components: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links between components of the same group.
+
+    Sets outside the group's largest component are compared with every member.
+    Both sides are cut into blocks of about ``BLOCK`` sets, and one task
+    compares one block with another.  For each set, one link per component
+    found is enough.
+    """
+    members = groups.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    sizes = members.groupBy("group", "component").agg(F.count(F.lit(1)).alias("n"))
+    largest = sizes.groupBy("group").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.sum("n").alias("n"), F.max("n").alias("inside"))
+    open_groups = stored(largest.where("n > inside").withColumn("out_blocks", F.ceil((F.col("n") - F.col("inside")) / BLOCK)).withColumn("blocks", F.ceil(F.col("n") / BLOCK)), "open")
+    placed = stored(members.join(open_groups, "group"), "placed")
+
+    def packed(rows: DataFrame, blocks: str, number: str, content: str) -> DataFrame:
+        dealt = rows.join(sets, "node").withColumn(number, F.pmod(F.xxhash64("node"), F.col(blocks)))
+        return dealt.groupBy("group", number).agg(F.collect_list(F.struct("node", "component", "shingles")).alias(content))
+
+    work = open_groups.select("group", F.explode(F.sequence(F.lit(0).cast("long"), F.col("out_blocks") - 1)).alias("out_block"), "blocks")
+    work = work.select("group", "out_block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"))
+    outside = packed(placed.where("component != largest"), "out_blocks", "out_block", "outside")
+    every = packed(placed, "blocks", "block", "every")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for outside, every in zip(*batch.columns, strict=True):
+                every = every.as_py()
+                sets = [np.frombuffer(m["shingles"], dtype=np.uint64) for m in every]
+                sizes = np.array([len(s) for s in sets])
+                shingles, owners = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+                order = np.argsort(shingles, kind="stable")
+                shingles, owners = shingles[order], owners[order]
+                components = np.array([m["component"] for m in every], dtype=np.int64)
+                nodes = np.array([m["node"] for m in every], dtype=np.int64)
+                left, right = [], []
+                for one in outside.as_py():
+                    own = np.frombuffer(one["shingles"], dtype=np.uint64)
+                    start, stop = np.searchsorted(shingles, own, "left"), np.searchsorted(shingles, own, "right")
+                    held = np.repeat(start - np.append(0, np.cumsum(stop - start)[:-1]), stop - start) + np.arange((stop - start).sum())
+                    both = np.bincount(owners[held], minlength=len(sets))
+                    similar = (both * OF >= (sizes + len(own) - both) * SHARED) & (components != one["component"])
+                    found = np.flatnonzero(similar)
+                    found = found[np.unique(components[found], return_index=True)[1]]
+                    left.extend([one["node"]] * len(found))
+                    right.extend(nodes[found].tolist())
+                yield _batch({"a": (left, pa.int64()), "b": (right, pa.int64())})
+
+    blocks = work.join(outside, ["group", "out_block"]).join(every, ["group", "block"])
+    return blocks.select("outside", "every").mapInArrow(compare, "a long, b long")
+
+
 def leader_pairs(index: DataFrame) -> DataFrame:
     """For each set the one it shares most shingles with, among each shingle's first holder.
 
@@ -271,37 +327,44 @@ def pairs_across_groups(index: DataFrame, groups: DataFrame) -> DataFrame:
     """Pairs of sets in different groups that may be similar by the shingles they share.
 
     ``groups`` names the group of every set that has one; any other set is a
-    group of its own.  A set's common shingles count as shared without a look;
-    they are matched only if they alone could reach the bound.
+    group of its own.  Common shingles are matched only for sets whose common
+    shingles alone could reach the bound; for others they count as shared.
     """
-    rows = index.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
+    sized = groups.join(index.select("node", "size").distinct(), "node")
+    ranges = sized.groupBy("group").agg(F.min("size").alias("low"), F.max("size").alias("high"))
+    rows = index.join(groups.join(ranges, "group"), "node", "left")
+    rows = rows.select("shingle", "node", "size", "n_common", "is_common", F.coalesce("group", "node").alias("group"), F.coalesce("low", "size").alias("low"), F.coalesce("high", "size").alias("high"))
     rows = stored(rows, "grouped")
-    several = rows.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("shingle")
+    several = rows.groupBy("shingle").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least < most").select("shingle")
     rows = stored(rows.join(several, "shingle", "left_semi"), "several")
 
-    matrix = rows.groupBy("shingle", F.col("group").alias("other")).agg(F.min("size").alias("low"), F.max("size").alias("high"))
+    matrix = rows.select("shingle", F.col("group").alias("other"), F.col("low").alias("from"), F.col("high").alias("to")).distinct()
     n = F.col("size")
-    low = F.greatest(F.col("low"), F.floor(n * SHARED / OF))
-    high = F.least(F.col("high"), F.ceil(n * OF / SHARED))
-    bound = F.least(least_shared(n, low), least_shared(n, high))
-    met = rows.join(matrix, "shingle").where((F.col("group") != F.col("other")) & (low <= high) & (~F.col("is_common") | (F.col("n_common") >= bound)))
-    own = F.sum(F.when(F.col("is_common"), 0).otherwise(1))
-    opened = (
-        met.groupBy("node", "other", "size", "n_common")
-        .agg(own.alias("shared"), F.min("low").alias("low"), F.max("high").alias("high"))
-        .where(F.col("shared") + F.col("n_common") >= bound)
-        .select("node", "other")
+    least, most = F.greatest(F.col("from"), F.ceil(n * SHARED / OF - 1e-9)), F.least(F.col("to"), F.floor(n * OF / SHARED + 1e-9))
+    bound = F.least(least_shared(n, least), least_shared(n, most))
+    by_common = F.col("n_common") >= bound
+    met = rows.join(matrix, "shingle").where((F.col("group") != F.col("other")) & (least <= most) & (~F.col("is_common") | by_common))
+    opened = stored(
+        met.groupBy("node", "group", "other", "size", "n_common", "from", "to")
+        .agg(F.count(F.lit(1)).alias("shared"))
+        .where(F.col("shared") + F.when(by_common, 0).otherwise(F.col("n_common")) >= bound)
+        .select("node", "group", "other"),
+        "opened",
     )
+    # A set without a group is named like its group, so both are known already.
+    alone = opened.join(groups.select(F.col("group").alias("other")).distinct(), "other", "left_anti").select(F.col("node").alias("a"), F.col("other").alias("b"))
     members = rows.select("shingle", F.col("group").alias("other"), F.col("node").alias("b"), F.col("size").alias("size_b"))
-    return (
-        rows.join(opened, "node")
+    inside = (
+        rows.join(opened.join(groups.select(F.col("group").alias("other")).distinct(), "other", "left_semi").select("node", "other"), "node")
         .join(members, ["shingle", "other"])
-        .where((F.col("node") < F.col("b")) & _similar_size(n, F.col("size_b")))
-        .groupBy(F.col("node").alias("a"), "b", "size", "size_b", "n_common")
-        .agg(own.alias("shared"))
-        .where(F.col("shared") + F.col("n_common") >= least_shared(n, F.col("size_b")))
+        .where(_similar_size(n, F.col("size_b")))
+        .groupBy(F.col("node").alias("a"), "b", "size", "size_b")
+        .agg(F.count(F.lit(1)).alias("shared"))
+        .where(F.col("shared") >= least_shared(n, F.col("size_b")))
         .select("a", "b")
     )
+    both = alone.unionByName(inside)
+    return both.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -318,10 +381,14 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     rarest_first = common.toPandas()["shingle"].to_numpy(dtype=np.int64)[::-1].view(np.uint64)
     index = stored(leading_shingles(texts, rarest_first), "index")
 
-    links = stored(confirmed(leader_pairs(index), index, texts), "links")
-    groups = connected_components(links).withColumnRenamed("component", "group")
-    more = confirmed(pairs_across_groups(index, groups), index, texts)
-    components = stored(connected_components(links.unionByName(more)), "components")
+    candidates = stored(leader_pairs(index), "pairs")
+    sets = sets_of(candidates, index, texts)
+    links = stored(confirmed(candidates, sets), "links")
+    groups = stored(connected_components(candidates).withColumnRenamed("component", "group"), "groups")
+    inside = links_inside_groups(groups, connected_components(links), sets)
+    across = stored(pairs_across_groups(index, groups), "pairs")
+    between = confirmed(across, sets_of(across, index, texts))
+    components = stored(connected_components(links.unionByName(inside).unionByName(between)), "components")
 
     members = overview.where("node is not null").select("doc_id", "node", F.col("size").alias("n_shingles"))
     alone = members.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
