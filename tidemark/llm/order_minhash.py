@@ -17,11 +17,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.corpus import ODD_A, ODD_B, mixed, read_corpus
+from tidemark.operators.scans import place_among
 
 COMPONENTS_LOG2 = 6
 KMER_BYTES = 8
 # Numbered k-mers expected in each component before the two smallest are taken.
 KEPT = 12
+RANGES_PER_TASK = 6
 
 
 def numbered_kmers(data: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -83,28 +85,21 @@ def fingerprint_documents(docs: DataFrame, text: str = "text", name: str = "fing
 
 
 def _block(value: Column, firsts: list[int]) -> Column:
-    """1-based place of the last entry of ``firsts`` that is not above ``value``, by halving."""
-    bounds = F.array(*(F.lit(v).cast("long") for v in firsts))
-    steps = [1 << i for i in reversed(range(len(firsts).bit_length()))]
-
-    def step(at: Column, width: Column) -> Column:
-        ahead = at + width
-        fits = F.when(ahead <= len(firsts), F.element_at(bounds, F.least(ahead, F.lit(len(firsts)))) <= value)
-        return F.when(fits, ahead).otherwise(at)
-
-    return F.greatest(F.aggregate(F.array(*map(F.lit, steps)), F.lit(0), step), F.lit(1))
+    """1-based place of the last entry of ``firsts`` that is not above ``value``; 1 for a null."""
+    return F.greatest(place_among(value, F.array(*(F.lit(v).cast("long") for v in firsts)), len(firsts)), F.lit(1))
 
 
 def neighbour_blocks(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     """Deal documents to tasks by ranges of ids, each followed by the first document of the next range.
 
     Two passes over the ids alone find ranges of about equal size and their
-    first ids, of which there is one per task.  The texts are shuffled once.
+    first ids, a few per task, so that tasks even out.  The texts are shuffled once.
     """
     spark = docs.sparkSession
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranges_wanted = RANGES_PER_TASK * n
     key = F.col(doc_id)
-    cuts = docs.agg(F.percentile_approx(key, [i / n for i in range(n)], 10 * n)).first()[0] or []
+    cuts = docs.agg(F.percentile_approx(key, [i / ranges_wanted for i in range(ranges_wanted)], 10 * ranges_wanted)).first()[0] or []
     ranges = docs.where(key.isNotNull()).groupBy(_block(key, sorted(set(cuts)) or [0])).agg(F.min(key).alias("first"))
     firsts = sorted(r["first"] for r in ranges.collect()) or [0]
     block = _block(key, firsts)
