@@ -42,7 +42,9 @@ def test_base_score_and_gain(make_docs, monkeypatch, share):
         assert (r.n_tokens, r.train_tokens) == (len(tokens), total)
         assert r.n_known == sum(train[w] > 0 for w in tokens)
         assert r.held_out == (crc32(str(r.doc_id).encode()) % 7 == 2)
-        assert math.isclose(r.base_score, sum(math.log10((train[w] + 1) / (total + types + 1)) for w in tokens), rel_tol=1e-9)
+        assert math.isclose(
+            r.base_score, sum(math.log10((train[w] + 1) / (total + types + 1)) for w in tokens), rel_tol=1e-9
+        )
         if r.held_out and r.doc_id < 300:
             held_gain.append(r.score - r.base_score)
     assert sum(held_gain) > 0

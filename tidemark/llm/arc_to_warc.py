@@ -50,7 +50,9 @@ def parse_arc(records: DataFrame) -> DataFrame:
     fields = F.split("line", " ")
 
     def field(name: str) -> Column:
-        places = F.create_map(*(F.lit(v) for version, names in HEADER_FIELDS.items() for v in (version, names.index(name) + 1)))
+        places = F.create_map(
+            *(F.lit(v) for version, names in HEADER_FIELDS.items() for v in (version, names.index(name) + 1))
+        )
         return F.try_element_at(fields, places[F.col("version").cast("int")])
 
     length = F.coalesce(field("length").try_cast("int"), F.lit(0))
@@ -172,7 +174,9 @@ def read_warc(spark: SparkSession, path: str, with_payload: bool = True) -> Data
                     rows.append(row(headers, block))
                     size += len(block)
                     if size > 8 << 20 or len(rows) >= 5000:
-                        yield pa.RecordBatch.from_pylist([dict(zip(schema.names, r, strict=True)) for r in rows], schema)
+                        yield pa.RecordBatch.from_pylist(
+                            [dict(zip(schema.names, r, strict=True)) for r in rows], schema
+                        )
                         rows, size = [], 0
                 yield pa.RecordBatch.from_pylist([dict(zip(schema.names, r, strict=True)) for r in rows], schema)
 
@@ -207,7 +211,9 @@ def read_arc(spark: SparkSession, path: str) -> DataFrame:
                 data = content.as_py()
                 data = gzip.decompress(data) if data[:2] == b"\x1f\x8b" else data
                 for offset, version, record in split_arc(data):
-                    yield pa.RecordBatch.from_pydict({"file": [name.as_py()], "at": [offset], "version": [version], "record": [record]})
+                    yield pa.RecordBatch.from_pydict(
+                        {"file": [name.as_py()], "at": [offset], "version": [version], "record": [record]}
+                    )
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.arc*").load(path).select("path", "content")
     return files.mapInArrow(run, "file string, at long, version long, record binary").select(

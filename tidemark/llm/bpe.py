@@ -214,7 +214,10 @@ def _map_column(df: DataFrame, source: str, target: str, kind, convert) -> DataF
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.slice(at, ROWS_AT_ONCE) for b in batches for at in range(0, b.num_rows, ROWS_AT_ONCE)):
-            values = pa.array([convert(v.as_py()) for v in batch.column(source)], pa.large_binary() if kind == BinaryType() else pa.large_string())
+            values = pa.array(
+                [convert(v.as_py()) for v in batch.column(source)],
+                pa.large_binary() if kind == BinaryType() else pa.large_string(),
+            )
             kept = [n for n in batch.schema.names if n != target]
             yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in kept), values], names=[*kept, target])
 

@@ -75,7 +75,9 @@ class ClassModel:
         """The clustered unit of each token: its own, that of its ending, or the end's."""
         units = np.where(places >= 0, places, UNITS)
         others = np.flatnonzero((places < 0) | (places >= OWN_UNITS))
-        units[others] = np.fromiter((OWN_UNITS + crc32(tokens[i][-3:]) % ENDING_UNITS for i in others), dtype=np.int64, count=len(others))
+        units[others] = np.fromiter(
+            (OWN_UNITS + crc32(tokens[i][-3:]) % ENDING_UNITS for i in others), dtype=np.int64, count=len(others)
+        )
         units[-1] = UNITS - 1
         return units
 
@@ -94,7 +96,9 @@ def word_counts(docs: DataFrame, text: str) -> DataFrame:
         yield packed(seen)
 
     def packed(seen: Counter) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(seen.keys(), pa.binary()), pa.array(seen.values(), pa.int64())], names=["word", "n"])
+        return pa.RecordBatch.from_arrays(
+            [pa.array(seen.keys(), pa.binary()), pa.array(seen.values(), pa.int64())], names=["word", "n"]
+        )
 
     return docs.select(text).mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
@@ -119,7 +123,9 @@ def unit_pairs(docs: DataFrame, text: str, model: ClassModel) -> np.ndarray:
         yield from packed({unit: row for unit, row in enumerate(pairs.reshape(UNITS, UNITS)) if row.any()})
 
     def packed(rows: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
-        yield pa.RecordBatch.from_pydict({"unit": pa.array(rows.keys(), pa.int64()), "row": pa.array([r.tobytes() for r in rows.values()], pa.binary())})
+        yield pa.RecordBatch.from_pydict(
+            {"unit": pa.array(rows.keys(), pa.int64()), "row": pa.array([r.tobytes() for r in rows.values()], pa.binary())},
+        )
 
     def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows: dict[int, np.ndarray] = {}
@@ -184,7 +190,9 @@ def fit_class_model(docs: DataFrame, text: str = "text") -> tuple[ClassModel, Da
     total, types = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("word")).first()
     frequent = counts.where(F.col("n") >= total * FREQUENT_SHARE).where(F.octet_length("word") <= 100).toPandas()
     frequent = frequent.sort_values(["n", "word"], ascending=[False, True])
-    model = ClassModel([bytes(w) for w in frequent["word"]], frequent["n"].to_numpy(dtype=np.int64), int(total), int(types))
+    model = ClassModel(
+        [bytes(w) for w in frequent["word"]], frequent["n"].to_numpy(dtype=np.int64), int(total), int(types)
+    )
     if not total:
         return model, counts
     pairs = unit_pairs(docs, text, model)
@@ -243,14 +251,18 @@ def _parts(docs: DataFrame, model: ClassModel) -> DataFrame:
                 for word, times in Counter([tokens[i] for i in np.flatnonzero(places < 0)]).items():
                     add(doc_id, text_key, word, times, 0, 0, 0, 0.0, 0.0)
                 if len(out[0]) > 50_000:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(out, kinds, strict=True)], names=names)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(c, k) for c, k in zip(out, kinds, strict=True)], names=names
+                    )
                     out = tuple([] for _ in names)
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(out, kinds, strict=True)], names=names)
 
     return docs.mapInArrow(run, PARTS)
 
 
-def score_texts(docs: DataFrame, model: ClassModel, counts: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def score_texts(
+    docs: DataFrame, model: ClassModel, counts: DataFrame, doc_id: str = "doc_id", text: str = "text"
+) -> DataFrame:
     """Per document: ``n_tokens``, ``n_known``, ``base_score`` (add-one unigrams), ``score`` and ``perplexity``.
 
     Scores are log10 probabilities of the whole text with its end.  A null text

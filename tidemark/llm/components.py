@@ -33,7 +33,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     which leaves a star around each component's least node after a number of
     rounds that grows with the logarithm of its size.
     """
-    links = stored(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
+    links = stored(
+        links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(),
+        "links",
+    )
     seen = None
     while True:
         links = stored(_to_least(_to_least(links, upward=True), upward=False), "links")

@@ -132,7 +132,9 @@ def _through_tries(rows: DataFrame, keep: str) -> DataFrame:
                 yield as_batch(columns)
 
         def as_batch(columns) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=names)
+            return pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=names
+            )
 
         trie, names, types = CopyTrie(_best(keep)), schema.names, None
         for batch in batches:
@@ -177,7 +179,13 @@ def copy_report(docs: DataFrame) -> DataFrame:
     return (
         docs.select("doc_id", _digest("text").alias("text_sha256"))
         .join(copy_groups(docs), "text_sha256", "left")
-        .select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
+        .select(
+            "doc_id",
+            "keep_id",
+            "group_size",
+            F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
+            "text_sha256",
+        )
     )
 
 

@@ -157,7 +157,9 @@ def leading_shingles(docs: DataFrame, common: np.ndarray) -> DataFrame:
             order = np.argsort(part, kind="stable")
             numbers, starts = np.unique(part[order], return_index=True)
             blocks = [b.tobytes() for b in np.split(rows[order], starts[1:])] if len(rows) else []
-            return _batch({"part": ((numbers // np.uint64(2)).astype(np.int64), pa.int64()), "is_common": (numbers % np.uint64(2) == 1, pa.bool_()), "block": (blocks, pa.binary())})
+            return _batch(
+                {"part": ((numbers // np.uint64(2)).astype(np.int64), pa.int64()), "is_common": (numbers % np.uint64(2) == 1, pa.bool_()), "block": (blocks, pa.binary())},
+            )
 
         for batch in batches:
             for doc_id, text in zip(*batch.columns, strict=True):
@@ -227,7 +229,9 @@ def shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 sets = [shingle_set(t.as_py()) for t in batch.column(0).slice(at, 500)]
-                yield _batch({"node": ([set_key(s) for s in sets], pa.int64()), "shingles": ([s.tobytes() for s in sets], pa.binary())})
+                yield _batch(
+                    {"node": ([set_key(s) for s in sets], pa.int64()), "shingles": ([s.tobytes() for s in sets], pa.binary())},
+                )
 
     return docs.join(wanted, "doc_id", "left_semi").select("text").mapInArrow(run, "node long, shingles binary").dropDuplicates(["node"])
 
@@ -235,7 +239,10 @@ def shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 def sets_of(pairs: DataFrame, index: DataFrame, docs: DataFrame) -> DataFrame:
     """The stored shingle sets of all nodes in ``pairs``; only their texts are read again."""
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    wanted = stored(index.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id")).select("doc_id"), "wanted")
+    wanted = stored(
+        index.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id")).select("doc_id"),
+        "wanted",
+    )
     return stored(shingle_sets(docs, wanted), "sets")
 
 
@@ -267,15 +274,22 @@ def links_inside_groups(groups: DataFrame, components: DataFrame, sets: DataFram
     members = groups.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     sizes = members.groupBy("group", "component").agg(F.count(F.lit(1)).alias("n"))
     largest = sizes.groupBy("group").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.sum("n").alias("n"), F.max("n").alias("inside"))
-    open_groups = stored(largest.where("n > inside").withColumn("out_blocks", F.ceil((F.col("n") - F.col("inside")) / BLOCK)).withColumn("blocks", F.ceil(F.col("n") / BLOCK)), "open")
+    open_groups = stored(
+        largest.where("n > inside").withColumn("out_blocks", F.ceil((F.col("n") - F.col("inside")) / BLOCK)).withColumn("blocks", F.ceil(F.col("n") / BLOCK)),
+        "open",
+    )
     placed = stored(members.join(open_groups, "group"), "placed")
 
     def packed(rows: DataFrame, blocks: str, number: str, content: str) -> DataFrame:
         dealt = rows.join(sets, "node").withColumn(number, F.pmod(F.xxhash64("node"), F.col(blocks)))
         return dealt.groupBy("group", number).agg(F.collect_list(F.struct("node", "component", "shingles")).alias(content))
 
-    work = open_groups.select("group", F.explode(F.sequence(F.lit(0).cast("long"), F.col("out_blocks") - 1)).alias("out_block"), "blocks")
-    work = work.select("group", "out_block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"))
+    work = open_groups.select(
+        "group", F.explode(F.sequence(F.lit(0).cast("long"), F.col("out_blocks") - 1)).alias("out_block"), "blocks"
+    )
+    work = work.select(
+        "group", "out_block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block")
+    )
     outside = packed(placed.where("component != largest"), "out_blocks", "out_block", "outside")
     every = packed(placed, "blocks", "block", "every")
 
@@ -333,7 +347,16 @@ def pairs_across_groups(index: DataFrame, groups: DataFrame) -> DataFrame:
     sized = groups.join(index.select("node", "size").distinct(), "node")
     ranges = sized.groupBy("group").agg(F.min("size").alias("low"), F.max("size").alias("high"))
     rows = index.join(groups.join(ranges, "group"), "node", "left")
-    rows = rows.select("shingle", "node", "size", "n_common", "is_common", F.coalesce("group", "node").alias("group"), F.coalesce("low", "size").alias("low"), F.coalesce("high", "size").alias("high"))
+    rows = rows.select(
+        "shingle",
+        "node",
+        "size",
+        "n_common",
+        "is_common",
+        F.coalesce("group", "node").alias("group"),
+        F.coalesce("low", "size").alias("low"),
+        F.coalesce("high", "size").alias("high"),
+    )
     rows = stored(rows, "grouped")
     several = rows.groupBy("shingle").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least < most").select("shingle")
     rows = stored(rows.join(several, "shingle", "left_semi"), "several")
@@ -353,9 +376,14 @@ def pairs_across_groups(index: DataFrame, groups: DataFrame) -> DataFrame:
     )
     # A set without a group is named like its group, so both are known already.
     alone = opened.join(groups.select(F.col("group").alias("other")).distinct(), "other", "left_anti").select(F.col("node").alias("a"), F.col("other").alias("b"))
-    members = rows.select("shingle", F.col("group").alias("other"), F.col("node").alias("b"), F.col("size").alias("size_b"))
+    members = rows.select(
+        "shingle", F.col("group").alias("other"), F.col("node").alias("b"), F.col("size").alias("size_b")
+    )
     inside = (
-        rows.join(opened.join(groups.select(F.col("group").alias("other")).distinct(), "other", "left_semi").select("node", "other"), "node")
+        rows.join(
+            opened.join(groups.select(F.col("group").alias("other")).distinct(), "other", "left_semi").select("node", "other"),
+            "node",
+        )
         .join(members, ["shingle", "other"])
         .where(_similar_size(n, F.col("size_b")))
         .groupBy(F.col("node").alias("a"), "b", "size", "size_b")

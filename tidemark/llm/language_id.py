@@ -121,13 +121,21 @@ def labelled_sample(docs: DataFrame, doc_id: str, text: str, lang: str, per_lang
     return picked.toPandas().sort_values(["key", "text"]).sample(frac=1.0, random_state=7)
 
 
-def fit_language_model(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang", per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
+def fit_language_model(
+    docs: DataFrame,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    lang: str = "lang",
+    per_language: int = SAMPLE_PER_LANGUAGE,
+) -> LanguageModel:
     """Fit on labelled documents; rows without a language or text are left out."""
     labelled = docs.where(F.col(lang).isNotNull() & F.col(text).rlike(LETTER))
     frequency, total = document_frequencies(labelled, text)
     sample = labelled_sample(labelled, doc_id, text, lang, per_language)
     languages = sorted(sample["lang"].unique())
-    model = LanguageModel(languages, np.log((1 + total) / (1 + frequency)) + 1, np.zeros((FEATURES, max(1, len(languages)))))
+    model = LanguageModel(
+        languages, np.log((1 + total) / (1 + frequency)) + 1, np.zeros((FEATURES, max(1, len(languages))))
+    )
     place = {name: i for i, name in enumerate(languages)}
     examples = [(*model.features(t), place[name]) for t, name in zip(sample["text"], sample["lang"], strict=True)]
     if examples:

@@ -37,7 +37,12 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: i
     choices = F.array(*(F.lit(float(w)) for w in weights))
     turn = ((F.col("place") - 1) % len(weights) + 1).cast("int")
     shares = stored(
-        ranked.select("source", "source_size", F.element_at(choices, turn).alias("weight"), (F.col("source_size") * float(most)).alias("limit")),
+        ranked.select(
+            "source",
+            "source_size",
+            F.element_at(choices, turn).alias("weight"),
+            (F.col("source_size") * float(most)).alias("limit"),
+        ),
         "shares",
     )
     level, target = 0.0, F.least("limit", F.lit(0.0))
@@ -64,7 +69,14 @@ def _copies(seed, rate):
     return (F.floor(rate) + F.when(draw < rate - F.floor(rate), 1).otherwise(0)).cast("long")
 
 
-def mixing_plan(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source", weights: tuple[int, ...] = WEIGHTS, most: int = MOST_REPEATS) -> tuple[DataFrame, DataFrame]:
+def mixing_plan(
+    docs: DataFrame,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    source: str = "source",
+    weights: tuple[int, ...] = WEIGHTS,
+    most: int = MOST_REPEATS,
+) -> tuple[DataFrame, DataFrame]:
     """The stored size of every document, and the rate and seed of every source.
 
     Every document's draw depends on its id and its source's seed only, so
@@ -72,7 +84,10 @@ def mixing_plan(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sou
     large documents can carry a small source's total away from its target;
     of ``SEEDS`` seeds, each source uses the one that comes closest.
     """
-    sizes = stored(docs.select(F.col(doc_id).alias("doc_key"), F.col(source).alias("source"), word_count(text).alias("size")), "sizes")
+    sizes = stored(
+        docs.select(F.col(doc_id).alias("doc_key"), F.col(source).alias("source"), word_count(text).alias("size")),
+        "sizes",
+    )
     rates = source_targets(sizes, weights, most).withColumn(
         "rate", F.when(F.col("source_size") > 0, F.least(F.col("target") / F.col("source_size"), F.lit(float(most)))).otherwise(0.0)
     )
@@ -80,8 +95,13 @@ def mixing_plan(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sou
     misses = drawn.groupBy("source", "source_size", "target", "rate").agg(
         *(F.sum(_copies(F.lit(seed), F.col("rate")) * F.col("size")).alias(f"taken{seed}") for seed in range(SEEDS))
     )
-    ranked = F.array_min(F.array(*(F.struct(F.abs(F.col(f"taken{seed}") - F.col("target")).alias("miss"), F.lit(seed).alias("seed")) for seed in range(SEEDS))))
-    return sizes, stored(misses.select(F.col("source").alias("of_source"), "source_size", "target", "rate", ranked["seed"].alias("seed")), "rates")
+    ranked = F.array_min(
+        F.array(*(F.struct(F.abs(F.col(f"taken{seed}") - F.col("target")).alias("miss"), F.lit(seed).alias("seed")) for seed in range(SEEDS))),
+    )
+    return sizes, stored(
+        misses.select(F.col("source").alias("of_source"), "source_size", "target", "rate", ranked["seed"].alias("seed")),
+        "rates",
+    )
 
 
 def mixing_report(docs: DataFrame) -> DataFrame:
@@ -93,7 +113,14 @@ def mixing_report(docs: DataFrame) -> DataFrame:
     )
 
 
-def mix_sources(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source", weights: tuple[int, ...] = WEIGHTS, most: int = MOST_REPEATS) -> DataFrame:
+def mix_sources(
+    docs: DataFrame,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    source: str = "source",
+    weights: tuple[int, ...] = WEIGHTS,
+    most: int = MOST_REPEATS,
+) -> DataFrame:
     """The mixed corpus: every document as many times as the mix takes it, with all its columns.
 
     A null or empty text has no words; its document is emitted at its source's

@@ -146,7 +146,9 @@ def compare_with_edits(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
             columns = zip(*out, strict=True)
             kinds = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.float64(), pa.float64()]
             names = [part.split()[0] for part in REPORT.split(", ")]
-            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=names)
+            return pa.RecordBatch.from_arrays(
+                [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=names
+            )
 
         for batch in batches:
             for block, ahead, key, value in zip(*batch.columns, strict=True):

@@ -42,7 +42,10 @@ def text_units(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
             columns = np.array(rows, dtype=np.int64).reshape(-1, 5).T
             halves = np.frombuffer(b"".join(digests), dtype=np.int64).reshape(-1, 2).T
             small = [pa.array(c, pa.int32()) for c in columns[1:]]
-            return pa.RecordBatch.from_arrays([pa.array(columns[0]), *small, *map(pa.array, halves)], names=[u.split()[0] for u in UNITS.split(", ")])
+            return pa.RecordBatch.from_arrays(
+                [pa.array(columns[0]), *small, *map(pa.array, halves)],
+                names=[u.split()[0] for u in UNITS.split(", ")],
+            )
 
         for batch in batches:
             for key, value in zip(*batch.columns, strict=True):
@@ -63,7 +66,9 @@ def text_units(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     return texts.select(F.col(doc_id).cast("long"), text).mapInArrow(run, UNITS)
 
 
-def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", least_words: int = LEAST_WORDS) -> DataFrame:
+def repeated_passages(
+    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", least_words: int = LEAST_WORDS
+) -> DataFrame:
     """Passages to remove: ``doc_id, start, end, words, first_doc_id``.
 
     Occurrences rank by ``doc_id``, then by position; ``first_doc_id`` is the
@@ -85,7 +90,13 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     return (
         later.withColumn("passage", passage)
         .groupBy("doc_id", "passage")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("words"), F.max("words").alias("longest"), F.min("first_doc_id").alias("first_doc_id"))
+        .agg(
+            F.min("start").alias("start"),
+            F.max("end").alias("end"),
+            F.sum("words").alias("words"),
+            F.max("words").alias("longest"),
+            F.min("first_doc_id").alias("first_doc_id"),
+        )
         .where((F.col("words") >= least_words) & (F.col("longest") >= LONGEST_UNIT_WORDS))
         .select("doc_id", "start", "end", "words", "first_doc_id")
     )
@@ -94,14 +105,21 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
 def without_passages(docs: DataFrame, passages: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents with the given passages cut out of their texts; all columns and rows are kept."""
     spans = passages.groupBy(F.col("doc_id").alias("cut_id")).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("cuts"))
-    keyed = docs.select(F.col(doc_id).cast("long").alias("cut_id"), F.col(text).alias("whole"), F.struct("*").alias("row"))
+    keyed = docs.select(
+        F.col(doc_id).cast("long").alias("cut_id"), F.col(text).alias("whole"), F.struct("*").alias("row")
+    )
     begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("kept"))
 
     def cut(done, span):
         kept = F.substring("whole", done["at"] + 1, span["start"] - done["at"])
         return F.struct(span["end"].alias("at"), F.concat(done["kept"], kept).alias("kept"))
 
-    rest = F.aggregate("cuts", begin, cut, lambda done: F.concat(done["kept"], F.substring("whole", done["at"] + 1, F.length("whole"))))
+    rest = F.aggregate(
+        "cuts",
+        begin,
+        cut,
+        lambda done: F.concat(done["kept"], F.substring("whole", done["at"] + 1, F.length("whole"))),
+    )
     joined = keyed.join(spans, "cut_id", "left").withColumn("rest", F.when(F.col("cuts").isNull(), F.col("whole")).otherwise(rest))
     return joined.select(*(F.col("rest").alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.columns))
 

@@ -55,9 +55,14 @@ def _located(df: DataFrame, text: str, name: str, pattern: str, group: int) -> D
     gaps = F.transform(F.split(text, pattern, -1), lambda gap: F.length(gap))
     df = df.withColumn(
         f"{name}_steps",
-        F.when(found, F.arrays_zip(F.col(f"{name}_hits").alias("hit"), values.alias("value"), F.slice(gaps, 1, F.size(f"{name}_hits")).alias("gap"))),
+        F.when(
+            found,
+            F.arrays_zip(F.col(f"{name}_hits").alias("hit"), values.alias("value"), F.slice(gaps, 1, F.size(f"{name}_hits")).alias("gap")),
+        ),
+    )
+    start = F.struct(
+        F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,value:string>>").alias("found")
     )
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,value:string>>").alias("found"))
 
     def step(seen: Column, match: Column) -> Column:
         begin = seen["at"] + match["gap"]
@@ -75,7 +80,10 @@ def _long_enough(finds: str, least: int) -> Column:
 
 def _spans(finds: Column, rank: int, kind: str) -> Column:
     """Finds as structs that sort by start, then by the order of kinds."""
-    return F.transform(finds, lambda s: F.struct(s["start"].alias("start"), F.lit(rank).alias("rank"), s["end"].alias("end"), F.lit(kind).alias("kind")))
+    return F.transform(
+        finds,
+        lambda s: F.struct(s["start"].alias("start"), F.lit(rank).alias("rank"), s["end"].alias("end"), F.lit(kind).alias("kind")),
+    )
 
 
 def _of_kind(kind: str) -> Column:
@@ -130,7 +138,9 @@ def _tested(value: Column) -> Column:
     return tests
 
 
-def scan_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", false_share: float = FALSE_SHARE) -> DataFrame:
+def scan_secrets(
+    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", false_share: float = FALSE_SHARE
+) -> DataFrame:
     """Per document: its id and ``found``, the secrets' kind, start and end in order of position.
 
     Positions are code points, the end is exclusive.  Kinds are those of
@@ -143,8 +153,13 @@ def scan_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", fa
     scanned = _located(scanned, "text", "random", CANDIDATE, 0)
     known = F.concat(*(_spans(_long_enough(name, least), rank, name) for rank, (name, _, _, least) in enumerate(KINDS)))
     scanned = scanned.select("doc_id", known.alias("known"), "random")
-    apart = F.filter("random", lambda s: ~F.exists("known", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])))
-    tested = F.transform(apart, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), _tested(s["value"]).alias("tests")))
+    apart = F.filter(
+        "random", lambda s: ~F.exists("known", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))
+    )
+    tested = F.transform(
+        apart,
+        lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), _tested(s["value"]).alias("tests")),
+    )
     results = stored(
         scanned.select("doc_id", "known", F.filter(tested, lambda s: s["tests"]["strength"].isNotNull()).alias("tested")), "secrets"
     )
@@ -181,7 +196,10 @@ def strength_limits(candidates: DataFrame, false_share: float) -> DataFrame:
 
 
 def _joined(spans: Column) -> Column:
-    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+    return F.array_join(
+        F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))),
+        ",",
+    )
 
 
 def secret_report(docs: DataFrame) -> DataFrame:
