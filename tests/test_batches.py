@@ -64,7 +64,11 @@ def test_mirror_in_batches_matches_newest_per_id(spark, sf_small, folder, parts)
     steps.mirror_step(rows, tables)
     tables.commit()
     mirror = tables.keyed("mirror", steps.MIRROR)
-    assert_same_rows(mirror.select("id", "data_name", "data_code", "freq", "create_time", "update_time"), dictionary.DICT_MIRROR_UPSERT_SQL, sf_small)
+    assert_same_rows(
+        mirror.select("id", "data_name", "data_code", "freq", "create_time", "update_time"),
+        dictionary.DICT_MIRROR_UPSERT_SQL,
+        sf_small,
+    )
 
 
 def test_tagged_requests_are_appended(spark, sf_small, folder):

@@ -62,7 +62,9 @@ def test_series_rules(spark):
 def test_messages_parse_back(spark, sf_mid):
     msgs = topic.series_messages(spark, sf_mid)
     valid, code, day, number = series_fields(F.col("value"))
-    back = msgs.select("partition", "offset", code.alias("code"), day.alias("day"), number.alias("value"), valid.alias("ok"))
+    back = msgs.select(
+        "partition", "offset", code.alias("code"), day.alias("day"), number.alias("value"), valid.alias("ok")
+    )
     assert back.where(~F.col("ok")).count() == 0
     assert rows_of_spark(back.drop("ok")) == rows_of_spark(topic.series_parse(spark, sf_mid))
 
@@ -96,7 +98,9 @@ def test_letter_rules(spark):
         "a,5", "letter,value", "b,1000\r", '"c,d",7', "e, 12 ", "f,", ",3", "g,1,2", "", "   ", "h,x",
         "é,9", '"q""x",4', "i,2147483648",
     ]
-    df = spark.createDataFrame([("f.csv", i + 1, s) for i, s in enumerate(lines)], "file_name STRING, line_no INT, line STRING")
+    df = spark.createDataFrame(
+        [("f.csv", i + 1, s) for i, s in enumerate(lines)], "file_name STRING, line_no INT, line STRING"
+    )
     good = {r.line_no: (r.letter, r.value) for r in letter_ops.parse_letters(df).collect()}
     bad = {r.line_no: r.line for r in letter_ops.letter_rejects(df).collect()}
     assert good == {1: ("a", 5), 3: ("b", 1000), 4: ("c,d", 7), 5: ("e", 12), 12: ("é", 9), 13: ('q"x', 4)}

@@ -45,7 +45,12 @@ def latest_changelog(
     return with_prev.select(F.inline(changes))
 
 
-def matched_pairs(requests: DataFrame, versions: DataFrame, key: str = "data_code", columns: Sequence[str] = ("data_name", "update_time")) -> DataFrame:
+def matched_pairs(
+    requests: DataFrame,
+    versions: DataFrame,
+    key: str = "data_code",
+    columns: Sequence[str] = ("data_name", "update_time"),
+) -> DataFrame:
     """The addition of every matching (request, version) pair, at the later of their two seqs."""
     return requests.join(versions, key, "inner").select(
         F.greatest("request_seq", "version_seq").alias("seq"), F.lit(True).alias("is_add"), "request_seq", "version_seq", key, *columns
@@ -61,7 +66,12 @@ def _nulls(versions: DataFrame, columns: Sequence[str]) -> list[Column]:
     return [F.lit(None).cast(versions.schema[c].dataType).alias(c) for c in columns]
 
 
-def padded_requests(requests: DataFrame, versions: DataFrame, key: str = "data_code", columns: Sequence[str] = ("data_name", "update_time")) -> DataFrame:
+def padded_requests(
+    requests: DataFrame,
+    versions: DataFrame,
+    key: str = "data_code",
+    columns: Sequence[str] = ("data_name", "update_time"),
+) -> DataFrame:
     """NULL-padded rows of requests whose key has no earlier version, and their retractions.
 
     A padded row is added at the request's seq and retracted at the seq of the
@@ -74,13 +84,23 @@ def padded_requests(requests: DataFrame, versions: DataFrame, key: str = "data_c
     return padded.select(F.inline(F.when(F.col("_first").isNotNull(), F.array(add, retract)).otherwise(F.array(add))))
 
 
-def withdrawn_requests(requests: DataFrame, versions: DataFrame, key: str = "data_code", columns: Sequence[str] = ("data_name", "update_time")) -> DataFrame:
+def withdrawn_requests(
+    requests: DataFrame,
+    versions: DataFrame,
+    key: str = "data_code",
+    columns: Sequence[str] = ("data_name", "update_time"),
+) -> DataFrame:
     """Retractions of already padded ``requests`` whose key gets its first version among ``versions``."""
     first = versions.where(F.col(key).isNotNull()).groupBy(key).agg(F.min("version_seq").alias("_first"))
     return requests.join(first, key).select(F.inline(F.array(_padded_row("_first", False, key, _nulls(versions, columns)))))
 
 
-def left_join_changelog(requests: DataFrame, versions: DataFrame, key: str = "data_code", columns: Sequence[str] = ("data_name", "update_time")) -> DataFrame:
+def left_join_changelog(
+    requests: DataFrame,
+    versions: DataFrame,
+    key: str = "data_code",
+    columns: Sequence[str] = ("data_name", "update_time"),
+) -> DataFrame:
     """Changelog of ``requests LEFT JOIN versions`` when both arrive interleaved by ``seq``.
 
     ``requests`` has ``request_seq`` and ``key``; ``versions`` has

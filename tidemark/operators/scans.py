@@ -57,7 +57,10 @@ def _segments(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple
     slices = max(2, 2 * tasks // n_hot)
     first = F.col(order[0])
     cuts = F.percentile_approx(first, [i / slices for i in range(1, slices)], 10 * slices)
-    bounds = stored(keyed.join(F.broadcast(hot), KEY, "left_semi").groupBy(KEY).agg(F.array_distinct(cuts).alias("_cuts")), "slices")
+    bounds = stored(
+        keyed.join(F.broadcast(hot), KEY, "left_semi").groupBy(KEY).agg(F.array_distinct(cuts).alias("_cuts")),
+        "slices",
+    )
     place = F.when(F.col("_cuts").isNull() | first.isNull(), 0).otherwise(place_among(first, F.col("_cuts"), slices) + 1)
     return keyed.join(F.broadcast(bounds), KEY, "left").withColumn(SEGMENT, place).drop("_cuts"), True
 
@@ -66,14 +69,18 @@ def _order(order: Sequence[str]) -> list[Column]:
     return [F.col(c).asc_nulls_first() for c in order]
 
 
-def lag_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str], prefix: str = "prev_") -> DataFrame:
+def lag_by_key(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str], prefix: str = "prev_"
+) -> DataFrame:
     """Add ``prefix + v`` holding ``v`` of the previous row of the same key in ``order``.
 
     NULL keys form one group (the key is compared as a struct, so NULL equals NULL).
     """
     seg, cut = _segments(df, keys, order)
     within = Window.partitionBy(KEY, SEGMENT).orderBy(*_order(order))
-    inner = seg.select("*", F.row_number().over(within).alias("_place"), *[F.lag(v).over(within).alias(prefix + v) for v in values])
+    inner = seg.select(
+        "*", F.row_number().over(within).alias("_place"), *[F.lag(v).over(within).alias(prefix + v) for v in values]
+    )
     if not cut:
         return inner.drop(KEY, SEGMENT, "_place")
     last = F.max_by(F.struct(*values), F.struct(*order)).alias("_last")

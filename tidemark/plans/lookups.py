@@ -117,6 +117,8 @@ def tagged_requests(spark: SparkSession, data_dir: str, folder: str | None = Non
     """
     output = BatchTables(spark, folder or f"{new_run_dir(spark, 'tagged')}/tables")
     tagged = random_tag(read_table(spark, data_dir, CODE_REQUESTS), 100)
-    output.append("tb_data", tagged.select("seq", F.lit("tb_data").alias("label"), "id", F.col("line").alias("data_code")))
+    output.append(
+        "tb_data", tagged.select("seq", F.lit("tb_data").alias("label"), "id", F.col("line").alias("data_code"))
+    )
     output.commit()
     return output.appended("tb_data", TAGGED_REQUEST)

@@ -65,7 +65,9 @@ def run_parse_readings(lines: DataFrame, folders: RunFolders, every: str | None
     """Parse a line stream: readings and a quarantine of malformed lines, one sink split by kind."""
     parsed = with_reading_fields(lines.select("seq", "line"))
     kind = F.when(F.col("_ok"), F.lit("reading")).otherwise(F.lit("reject")).alias("kind")
-    drain(start_append(parsed.select(*READING_COLUMNS, "line", kind), folders, "parsed", partition_by=["kind"], every=every))
+    drain(
+        start_append(parsed.select(*READING_COLUMNS, "line", kind), folders, "parsed", partition_by=["kind"], every=every),
+    )
     out = read_output(lines.sparkSession, folders, "parsed", f"{READING_SCHEMA}, line STRING, kind STRING")
     return out.where("kind = 'reading'").select(*READING_COLUMNS), out.where("kind = 'reject'").select("seq", "line")
 
@@ -116,47 +118,111 @@ def run_sensor_hours(lines: DataFrame, folders: RunFolders, every: str | None =
     )
 
 
-def line_stream(spark: SparkSession, data_dir: str, folders: RunFolders | None = None, every: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def line_stream(
+    spark: SparkSession,
+    data_dir: str,
+    folders: RunFolders | None = None,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
     """Sensor lines read as a file stream and landed with their arrival numbers."""
-    return run_line_stream(_input(spark, data_dir, SENSOR_LINES, files_per_batch), folders or new_run(spark, "line_stream"), every)
+    return run_line_stream(
+        _input(spark, data_dir, SENSOR_LINES, files_per_batch), folders or new_run(spark, "line_stream"), every
+    )
 
 
-def parse_readings_stream(spark: SparkSession, data_dir: str, folders: RunFolders | None = None, every: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def parse_readings_stream(
+    spark: SparkSession,
+    data_dir: str,
+    folders: RunFolders | None = None,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
     """Readings parsed from the sensor line stream (malformed lines go to the quarantine output)."""
     return run_parse_readings(_input(spark, data_dir, SENSOR_LINES, files_per_batch), folders or new_run(spark, "parse_readings"), every)[0]
 
 
-def _sensor_alerts(spark: SparkSession, data_dir: str, first: str, quarantine: bool, folders: RunFolders, every: str | None, files_per_batch: int) -> DataFrame:
+def _sensor_alerts(
+    spark: SparkSession,
+    data_dir: str,
+    first: str,
+    quarantine: bool,
+    folders: RunFolders,
+    every: str | None,
+    files_per_batch: int,
+) -> DataFrame:
     first_seq = None
     if first == "global" and "first_seq" not in BatchTables(spark, folders.tables("alerts")).notes:
         first_seq = first_reading_seq(read_table(spark, data_dir, SENSOR_LINES))
-    return run_jump_alerts(_input(spark, data_dir, SENSOR_LINES, files_per_batch), folders, first, first_seq, THRESHOLD, quarantine, every)
+    return run_jump_alerts(
+        _input(spark, data_dir, SENSOR_LINES, files_per_batch),
+        folders,
+        first,
+        first_seq,
+        THRESHOLD,
+        quarantine,
+        every,
+    )
 
 
-def jump_alerts_stream(spark: SparkSession, data_dir: str, folders: RunFolders | None = None, every: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def jump_alerts_stream(
+    spark: SparkSession,
+    data_dir: str,
+    folders: RunFolders | None = None,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
     """Jump alerts (job-wide first exemption) computed continuously over the sensor line stream."""
-    return _sensor_alerts(spark, data_dir, "global", False, folders or new_run(spark, "jump_alerts"), every, files_per_batch)
+    return _sensor_alerts(
+        spark, data_dir, "global", False, folders or new_run(spark, "jump_alerts"), every, files_per_batch
+    )
 
 
-def jump_alerts_per_key_stream(spark: SparkSession, data_dir: str, folders: RunFolders | None = None, every: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def jump_alerts_per_key_stream(
+    spark: SparkSession,
+    data_dir: str,
+    folders: RunFolders | None = None,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
     """Per-sensor jump alerts computed continuously over the sensor line stream."""
-    return _sensor_alerts(spark, data_dir, "per_key", False, folders or new_run(spark, "jump_alerts_per_key"), every, files_per_batch)
+    return _sensor_alerts(
+        spark, data_dir, "per_key", False, folders or new_run(spark, "jump_alerts_per_key"), every, files_per_batch
+    )
 
 
-def jump_alert_job(spark: SparkSession, data_dir: str, folders: RunFolders | None = None, every: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def jump_alert_job(
+    spark: SparkSession,
+    data_dir: str,
+    folders: RunFolders | None = None,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
     """Whole alert job: line stream, parse with quarantine, append alerts, resume after a stop."""
-    return _sensor_alerts(spark, data_dir, "global", True, folders or new_run(spark, "jump_alert_job"), every, files_per_batch)
+    return _sensor_alerts(
+        spark, data_dir, "global", True, folders or new_run(spark, "jump_alert_job"), every, files_per_batch
+    )
 
 
-def sensor_hourly_job(spark: SparkSession, data_dir: str, folders: RunFolders | None = None, every: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def sensor_hourly_job(
+    spark: SparkSession,
+    data_dir: str,
+    folders: RunFolders | None = None,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
     """Hourly minimum, maximum and mean temperature of every sensor, however late its readings arrive."""
-    return run_sensor_hours(_input(spark, data_dir, SENSOR_LINES, files_per_batch), folders or new_run(spark, "sensor_hours"), every)
+    return run_sensor_hours(
+        _input(spark, data_dir, SENSOR_LINES, files_per_batch), folders or new_run(spark, "sensor_hours"), every
+    )
 
 
 # ---------------------------------------------------------- dictionary streams
 
 
-def run_latest_changelog(versions: DataFrame, folders: RunFolders, name: str = "data_dict", every: str | None = None) -> DataFrame:
+def run_latest_changelog(
+    versions: DataFrame, folders: RunFolders, name: str = "data_dict", every: str | None = None
+) -> DataFrame:
     """Latest-version-per-code changelog over a version stream."""
     return _run(versions, folders, name, steps.latest_changelog_step, every).appended("changes", steps.LATEST_CHANGE)
 
@@ -180,45 +246,89 @@ def run_dict_history(versions: DataFrame, folders: RunFolders, every: str | None
     return _run(versions, folders, "history", steps.history_step, every).keyed("periods", steps.PERIOD).drop("seq")
 
 
-def latest_changelog_stream(spark: SparkSession, data_dir: str, folders: RunFolders | None = None, every: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def latest_changelog_stream(
+    spark: SparkSession,
+    data_dir: str,
+    folders: RunFolders | None = None,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
     """Continuous latest-version-per-code changelog over the version log read as a stream."""
-    return run_latest_changelog(_input(spark, data_dir, DICT_VERSIONS, files_per_batch), folders or new_run(spark, "latest_changelog"), every=every)
+    return run_latest_changelog(
+        _input(spark, data_dir, DICT_VERSIONS, files_per_batch),
+        folders or new_run(spark, "latest_changelog"),
+        every=every,
+    )
 
 
-def latest_upsert_stream(spark: SparkSession, data_dir: str, folders: RunFolders | None = None, every: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def latest_upsert_stream(
+    spark: SparkSession,
+    data_dir: str,
+    folders: RunFolders | None = None,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
     """A table of the latest version per code maintained by upserts from the version stream."""
-    return run_latest_upsert(_input(spark, data_dir, DICT_VERSIONS, files_per_batch), folders or new_run(spark, "latest_upsert"), every)
+    return run_latest_upsert(
+        _input(spark, data_dir, DICT_VERSIONS, files_per_batch), folders or new_run(spark, "latest_upsert"), every
+    )
 
 
-def dict_latest_job(spark: SparkSession, data_dir: str, folders: RunFolders | None = None, every: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def dict_latest_job(
+    spark: SparkSession,
+    data_dir: str,
+    folders: RunFolders | None = None,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
     """Whole latest-row job: version stream to a retracting changelog of the ``dict`` view."""
-    return run_dict_latest(_input(spark, data_dir, DICT_VERSIONS, files_per_batch), folders or new_run(spark, "dict_latest"), every)
+    return run_dict_latest(
+        _input(spark, data_dir, DICT_VERSIONS, files_per_batch), folders or new_run(spark, "dict_latest"), every
+    )
 
 
-def dict_history_job(spark: SparkSession, data_dir: str, folders: RunFolders | None = None, every: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def dict_history_job(
+    spark: SparkSession,
+    data_dir: str,
+    folders: RunFolders | None = None,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
     """A history of the dictionary: one period per row id and commit, corrected when a commit arrives late."""
-    return run_dict_history(_input(spark, data_dir, DICT_VERSIONS, files_per_batch), folders or new_run(spark, "dict_history"), every)
+    return run_dict_history(
+        _input(spark, data_dir, DICT_VERSIONS, files_per_batch), folders or new_run(spark, "dict_history"), every
+    )
 
 
 # ------------------------------------------------------------- lookup streams
 
 
-def run_left_join_changelog(requests: DataFrame, versions: DataFrame, folders: RunFolders, every: str | None = None) -> DataFrame:
+def run_left_join_changelog(
+    requests: DataFrame, versions: DataFrame, folders: RunFolders, every: str | None = None
+) -> DataFrame:
     """Request-to-versions left-join changelog over two streams sharing one seq scale.
 
     Requests that the versions have not passed yet are returned as if no more
     versions came, but stay undecided in the tables, so a later run with more
     input gives the right changes.
     """
-    return steps.join_changelog(_run(steps.both_inputs(requests, versions), folders, "join", steps.join_changelog_step, every))
+    return steps.join_changelog(
+        _run(steps.both_inputs(requests, versions), folders, "join", steps.join_changelog_step, every)
+    )
 
 
-def run_lookup_at_request(requests: DataFrame, versions: DataFrame, folders: RunFolders, every: str | None = None) -> DataFrame:
+def run_lookup_at_request(
+    requests: DataFrame, versions: DataFrame, folders: RunFolders, every: str | None = None
+) -> DataFrame:
     """Each request with the version that was its code's latest when it arrived."""
-    return steps.lookups_at_request(_run(steps.both_inputs(requests, versions), folders, "asof", steps.lookup_at_request_step, every))
+    return steps.lookups_at_request(
+        _run(steps.both_inputs(requests, versions), folders, "asof", steps.lookup_at_request_step, every)
+    )
 
 
-def run_latest_lookup(requests: DataFrame, latest: DataFrame, folders: RunFolders, every: str | None = None) -> DataFrame:
+def run_latest_lookup(
+    requests: DataFrame, latest: DataFrame, folders: RunFolders, every: str | None = None
+) -> DataFrame:
     """Enrich a request stream from a fixed table of the latest versions (stream-static left join).
 
     The table is written to the job's folder at its first start and read from
@@ -236,7 +346,9 @@ def run_latest_lookup(requests: DataFrame, latest: DataFrame, folders: RunFolder
     return read_output(spark, folders, "enriched", ENRICHED_SCHEMA)
 
 
-def run_dict_lookup(versions: DataFrame, requests: DataFrame, folders: RunFolders, every: str | None = None) -> DataFrame:
+def run_dict_lookup(
+    versions: DataFrame, requests: DataFrame, folders: RunFolders, every: str | None = None
+) -> DataFrame:
     """Three outputs from two streams, one checkpoint each: data_dict, tb_data and join."""
     tagged = random_tag(requests, 100).select("seq", F.lit("tb_data").alias("label"), "id", F.col("line").alias("data_code"))
     tb_data = start_append(tagged, folders, "tb_data", every=every)
@@ -246,25 +358,54 @@ def run_dict_lookup(versions: DataFrame, requests: DataFrame, folders: RunFolder
     return joined
 
 
-def left_join_changelog_stream(spark: SparkSession, data_dir: str, folders: RunFolders | None = None, every: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def left_join_changelog_stream(
+    spark: SparkSession,
+    data_dir: str,
+    folders: RunFolders | None = None,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
     """Continuous left-join changelog of the request stream against the version stream."""
     requests, versions = (_input(spark, data_dir, name, files_per_batch) for name in (CODE_REQUESTS, DICT_VERSIONS))
     return run_left_join_changelog(requests, versions, folders or new_run(spark, "left_join_changelog"), every)
 
 
-def latest_lookup_join_stream(spark: SparkSession, data_dir: str, folders: RunFolders | None = None, every: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def latest_lookup_join_stream(
+    spark: SparkSession,
+    data_dir: str,
+    folders: RunFolders | None = None,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
     """Requests streamed against a snapshot of the latest version per code, one row per request."""
     latest = latest_per_key_batch(delivered_versions(read_table(spark, data_dir, DICT_VERSIONS)))
-    return run_latest_lookup(_input(spark, data_dir, CODE_REQUESTS, files_per_batch), latest, folders or new_run(spark, "latest_lookup"), every)
+    return run_latest_lookup(
+        _input(spark, data_dir, CODE_REQUESTS, files_per_batch),
+        latest,
+        folders or new_run(spark, "latest_lookup"),
+        every,
+    )
 
 
-def asof_lookup_job(spark: SparkSession, data_dir: str, folders: RunFolders | None = None, every: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def asof_lookup_job(
+    spark: SparkSession,
+    data_dir: str,
+    folders: RunFolders | None = None,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
     """Lookup requests enriched with what the dictionary said when they arrived."""
     requests, versions = (_input(spark, data_dir, name, files_per_batch) for name in (CODE_REQUESTS, DICT_VERSIONS))
     return run_lookup_at_request(requests, versions, folders or new_run(spark, "asof_lookup"), every)
 
 
-def dict_lookup_job(spark: SparkSession, data_dir: str, folders: RunFolders | None = None, every: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def dict_lookup_job(
+    spark: SparkSession,
+    data_dir: str,
+    folders: RunFolders | None = None,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
     """Whole lookup job: latest changelog, tagged requests and the join changelog from two streams."""
     versions, requests = (_input(spark, data_dir, name, files_per_batch) for name in (DICT_VERSIONS, CODE_REQUESTS))
     return run_dict_lookup(versions, requests, folders or new_run(spark, "dict_lookup"), every)
@@ -276,7 +417,12 @@ def dict_lookup_job(spark: SparkSession, data_dir: str, folders: RunFolders | No
 def run_topic_dump(records: DataFrame, folders: RunFolders, every: str | None = None) -> DataFrame:
     """Record every message as delivered (offset, key, value decoded); offsets live in the checkpoint."""
     drain(start_append(topic_ops.decode_records(records), folders, "records", every=every))
-    return read_output(records.sparkSession, folders, "records", "partition INT, offset BIGINT, timestamp TIMESTAMP, key STRING, value STRING")
+    return read_output(
+        records.sparkSession,
+        folders,
+        "records",
+        "partition INT, offset BIGINT, timestamp TIMESTAMP, key STRING, value STRING",
+    )
 
 
 def run_series_parse(records: DataFrame, folders: RunFolders, every: str | None = None) -> tuple[DataFrame, DataFrame]:
@@ -290,7 +436,13 @@ def run_series_days(records: DataFrame, folders: RunFolders, every: str | None =
     return topic_ops.every_day(_run(records, folders, "days", steps.daily_step, every).keyed("days", steps.DAY))
 
 
-def topic_source(spark: SparkSession, data_dir: str, topic: str | None = None, kafka_options: dict | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def topic_source(
+    spark: SparkSession,
+    data_dir: str,
+    topic: str | None = None,
+    kafka_options: dict | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
     """Topic records as a stream: subscribed from the earliest offset when ``topic`` and
     ``kafka_options`` are given, else replayed from the landed ``series_topic`` table
     (same columns as Spark's Kafka source)."""
@@ -301,16 +453,22 @@ def topic_source(spark: SparkSession, data_dir: str, topic: str | None = None, k
     return _input(spark, data_dir, SERIES_TOPIC, files_per_batch)
 
 
-def topic_dump_job(spark: SparkSession, data_dir: str, folders: RunFolders | None = None, every: str | None = None, **source) -> DataFrame:
+def topic_dump_job(
+    spark: SparkSession, data_dir: str, folders: RunFolders | None = None, every: str | None = None, **source
+) -> DataFrame:
     """Consume the topic records from the earliest offset and record each one as delivered."""
     return run_topic_dump(topic_source(spark, data_dir, **source), folders or new_run(spark, "topic_dump"), every)
 
 
-def series_parse_stream(spark: SparkSession, data_dir: str, folders: RunFolders | None = None, every: str | None = None, **source) -> DataFrame:
+def series_parse_stream(
+    spark: SparkSession, data_dir: str, folders: RunFolders | None = None, every: str | None = None, **source
+) -> DataFrame:
     """Series rows parsed from the topic stream, re-deliveries dropped, bad messages quarantined."""
     return run_series_parse(topic_source(spark, data_dir, **source), folders or new_run(spark, "series_parse"), every)[0]
 
 
-def series_daily_job(spark: SparkSession, data_dir: str, folders: RunFolders | None = None, every: str | None = None, **source) -> DataFrame:
+def series_daily_job(
+    spark: SparkSession, data_dir: str, folders: RunFolders | None = None, every: str | None = None, **source
+) -> DataFrame:
     """One daily table of all series, later messages correcting earlier ones."""
     return run_series_days(topic_source(spark, data_dir, **source), folders or new_run(spark, "series_days"), every)

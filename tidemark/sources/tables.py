@@ -45,7 +45,9 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return files.getFileStatus(target).isDirectory()
 
 
-def stream_folder(spark: SparkSession, folder: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_folder(
+    spark: SparkSession, folder: str, schema: StructType, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Read every Parquet file landed in ``folder`` as a stream, oldest file first."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:

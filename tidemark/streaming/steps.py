@@ -76,7 +76,9 @@ def latest_changelog_step(versions: DataFrame, tables: BatchTables) -> None:
 def latest_upsert_step(versions: DataFrame, tables: BatchTables) -> None:
     """The latest version per code."""
     new = delivered_versions(versions).select(*WINNER_COLUMNS)
-    tables.replace("winners", ["data_code"], latest_per_key(tables.near("winners", WINNER, ["data_code"], new).unionByName(new)))
+    tables.replace(
+        "winners", ["data_code"], latest_per_key(tables.near("winners", WINNER, ["data_code"], new).unionByName(new))
+    )
 
 
 def mirror_step(versions: DataFrame, tables: BatchTables) -> None:
@@ -179,7 +181,9 @@ def join_changelog_step(batch: DataFrame, tables: BatchTables) -> None:
         changelog.matched_pairs(now.requests, now.all_versions)
         .unionByName(changelog.matched_pairs(now.old_requests, now.versions))
         .unionByName(changelog.padded_requests(now.decided, now.all_versions))
-        .unionByName(changelog.withdrawn_requests(now.old_requests.where(F.col("request_seq") <= now.before), first_versions))
+        .unionByName(
+            changelog.withdrawn_requests(now.old_requests.where(F.col("request_seq") <= now.before), first_versions)
+        )
     )
     tables.append("join", changes.sortWithinPartitions("seq", "is_add"))
     now.keep(tables)
