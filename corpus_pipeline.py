@@ -42,7 +42,9 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, in place of its text."""
     encoded = encode_texts(docs.select("doc_id", "lang", "source", "text"), default_tokenizer())
-    return encoded.select("doc_id", "lang", "source", (F.length("token_ids") / 4).cast("long").alias("n_tokens"), "token_ids")
+    return encoded.select(
+        "doc_id", "lang", "source", (F.length("token_ids") / 4).cast("long").alias("n_tokens"), "token_ids"
+    )
 
 
 STAGES = [
