@@ -263,35 +263,26 @@ def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(first, "a").join(second, "b").where(similar("of_a", "of_b")).select("a", "b")
 
 
-def links_inside_groups(groups: DataFrame, components: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links between components of the same group.
+def links_to_members(outside: DataFrame, members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links from ``outside`` sets to members of other components in the group they are to be compared with.
 
-    Sets outside the group's largest component are compared with every member.
-    Both sides are cut into blocks of about ``BLOCK`` sets, and one task
-    compares one block with another.  For each set, one link per component
-    found is enough.
+    Both have ``group, node, component``.  Each side of a group is cut into
+    blocks of about ``BLOCK`` sets, and one task compares one block with
+    another.  For each set, one link per component found is enough.
     """
-    members = groups.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    sizes = members.groupBy("group", "component").agg(F.count(F.lit(1)).alias("n"))
-    largest = sizes.groupBy("group").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.sum("n").alias("n"), F.max("n").alias("inside"))
-    open_groups = stored(
-        largest.where("n > inside").withColumn("out_blocks", F.ceil((F.col("n") - F.col("inside")) / BLOCK)).withColumn("blocks", F.ceil(F.col("n") / BLOCK)),
-        "open",
-    )
-    placed = stored(members.join(open_groups, "group"), "placed")
+    n_out = outside.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("out_blocks"))
+    n_in = members.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
+    sizes = stored(n_out.join(n_in, "group"), "sizes")
 
     def packed(rows: DataFrame, blocks: str, number: str, content: str) -> DataFrame:
-        dealt = rows.join(sets, "node").withColumn(number, F.pmod(F.xxhash64("node"), F.col(blocks)))
+        dealt = rows.join(sizes, "group").withColumn(number, F.pmod(F.xxhash64("node"), F.col(blocks))).join(sets, "node")
         return dealt.groupBy("group", number).agg(F.collect_list(F.struct("node", "component", "shingles")).alias(content))
 
-    work = open_groups.select(
-        "group", F.explode(F.sequence(F.lit(0).cast("long"), F.col("out_blocks") - 1)).alias("out_block"), "blocks"
-    )
-    work = work.select(
-        "group", "out_block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block")
-    )
-    outside = packed(placed.where("component != largest"), "out_blocks", "out_block", "outside")
-    every = packed(placed, "blocks", "block", "every")
+    def numbers(blocks: str):
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1))
+
+    work = sizes.select("group", "blocks", numbers("out_blocks").alias("out_block"))
+    work = work.select("group", "out_block", numbers("blocks").alias("block"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -317,10 +308,19 @@ def links_inside_groups(groups: DataFrame, components: DataFrame, sets: DataFram
                     right.extend(nodes[found].tolist())
                 yield _batch({"a": (left, pa.int64()), "b": (right, pa.int64())})
 
-    blocks = work.join(outside, ["group", "out_block"]).join(every, ["group", "block"])
+    left = packed(outside, "out_blocks", "out_block", "outside")
+    right = packed(members, "blocks", "block", "every")
+    blocks = work.join(left, ["group", "out_block"]).join(right, ["group", "block"])
     return blocks.select("outside", "every").mapInArrow(compare, "a long, b long")
 
 
+def outside_largest(members: DataFrame) -> DataFrame:
+    """The members of each group that its largest component does not hold."""
+    sizes = members.groupBy("group", "component").agg(F.count(F.lit(1)).alias("n"))
+    largest = sizes.groupBy("group").agg(F.max(F.struct("n", "component")).alias("largest"))
+    return members.join(largest, "group").where("component != largest.component").select("group", "node", "component")
+
+
 def leader_pairs(index: DataFrame) -> DataFrame:
     """For each set the one it shares most shingles with, among each shingle's first holder.
 
@@ -337,8 +337,8 @@ def leader_pairs(index: DataFrame) -> DataFrame:
     return shared.where(F.col("n") >= least_shared(F.col("size_a"), F.col("size_b"))).select("a", "b")
 
 
-def pairs_across_groups(index: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs of sets in different groups that may be similar by the shingles they share.
+def groups_to_open(index: DataFrame, groups: DataFrame) -> DataFrame:
+    """Each ``node`` with every ``other`` group that may hold a similar set, by the shingles they share.
 
     ``groups`` names the group of every set that has one; any other set is a
     group of its own.  Common shingles are matched only for sets whose common
@@ -367,32 +367,12 @@ def pairs_across_groups(index: DataFrame, groups: DataFrame) -> DataFrame:
     bound = F.least(least_shared(n, least), least_shared(n, most))
     by_common = F.col("n_common") >= bound
     met = rows.join(matrix, "shingle").where((F.col("group") != F.col("other")) & (least <= most) & (~F.col("is_common") | by_common))
-    opened = stored(
-        met.groupBy("node", "group", "other", "size", "n_common", "from", "to")
+    return (
+        met.groupBy("node", "other", "size", "n_common", "from", "to")
         .agg(F.count(F.lit(1)).alias("shared"))
         .where(F.col("shared") + F.when(by_common, 0).otherwise(F.col("n_common")) >= bound)
-        .select("node", "group", "other"),
-        "opened",
-    )
-    # A set without a group is named like its group, so both are known already.
-    alone = opened.join(groups.select(F.col("group").alias("other")).distinct(), "other", "left_anti").select(F.col("node").alias("a"), F.col("other").alias("b"))
-    members = rows.select(
-        "shingle", F.col("group").alias("other"), F.col("node").alias("b"), F.col("size").alias("size_b")
-    )
-    inside = (
-        rows.join(
-            opened.join(groups.select(F.col("group").alias("other")).distinct(), "other", "left_semi").select("node", "other"),
-            "node",
-        )
-        .join(members, ["shingle", "other"])
-        .where(_similar_size(n, F.col("size_b")))
-        .groupBy(F.col("node").alias("a"), "b", "size", "size_b")
-        .agg(F.count(F.lit(1)).alias("shared"))
-        .where(F.col("shared") >= least_shared(n, F.col("size_b")))
-        .select("a", "b")
+        .select("node", "other")
     )
-    both = alone.unionByName(inside)
-    return both.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -412,10 +392,21 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     candidates = stored(leader_pairs(index), "pairs")
     sets = sets_of(candidates, index, texts)
     links = stored(confirmed(candidates, sets), "links")
+    known = connected_components(links)
     groups = stored(connected_components(candidates).withColumnRenamed("component", "group"), "groups")
-    inside = links_inside_groups(groups, connected_components(links), sets)
-    across = stored(pairs_across_groups(index, groups), "pairs")
-    between = confirmed(across, sets_of(across, index, texts))
+    grouped = groups.join(known, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    grouped = stored(grouped.select("group", "node", "component"), "grouped")
+    inside = links_to_members(outside_largest(grouped), grouped, sets)
+
+    # A set without a group is its own group, so that opening it gives a pair.
+    opened = stored(groups_to_open(index, groups), "opened")
+    names = groups.select(F.col("group").alias("other")).distinct()
+    pairs = opened.join(names, "other", "left_anti").select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"))
+    visits = opened.join(names, "other", "left_semi").join(known, "node", "left")
+    visits = visits.select(F.col("other").alias("group"), "node", F.coalesce("component", "node").alias("component"))
+    new = opened.select(F.col("node").alias("a"), F.col("node").alias("b")).unionByName(pairs).distinct()
+    sets = sets.unionByName(sets_of(new, index.join(sets, "node", "left_anti"), texts))
+    between = confirmed(pairs.distinct(), sets).unionByName(links_to_members(visits, grouped, sets))
     components = stored(connected_components(links.unionByName(inside).unionByName(between)), "components")
 
     members = overview.where("node is not null").select("doc_id", "node", F.col("size").alias("n_shingles"))
