@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.series import decode_utf8, format_message, series_fields
 
-RECORD_COLUMNS = ["partition", "offset", "timestamp", "key", "value"]
 
 
 def decode_records(records: DataFrame) -> DataFrame:

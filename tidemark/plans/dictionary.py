@@ -16,7 +16,6 @@ POLL_INTERVAL_SECONDS = 10
 PAGE_SIZE = 10
 
 # DuckDB statements stating what each job returns.
-DELIVERED_SQL = "SELECT * FROM dict_versions WHERE update_time > 0"
 
 INCREMENTAL_SCAN_SQL = """
 SELECT seq, id, data_name, data_code, freq, create_time, update_time FROM dict_versions WHERE update_time > 0

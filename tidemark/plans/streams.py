@@ -38,7 +38,6 @@ from tidemark.streaming.runner import RunFolders, drain, new_run, read_output, s
 THRESHOLD = 10.0
 READING_SCHEMA = "seq BIGINT, id STRING, timestamp BIGINT, temperature DOUBLE"
 LATEST_COLUMNS = ["id", "data_code", "data_name", "create_time", "update_time"]
-LATEST_SCHEMA = "id BIGINT, data_code STRING, data_name STRING, create_time BIGINT, update_time BIGINT"
 ENRICHED_SCHEMA = "request_seq BIGINT, data_code STRING, id BIGINT, data_name STRING, update_time BIGINT"
 # Input files taken into one micro-batch, so that a backlog is worked off in parts.
 FILES_PER_BATCH = 1000
