@@ -37,6 +37,12 @@ def test_order_of_passages_matters():
     assert likeness(fingerprint(b""), fingerprint(b"")) == 1.0 and likeness(fingerprint(b""), fingerprint(b"a")) == 0.0
 
 
+def test_length_alone_changes_little():
+    text = make_text(random.Random(3), 800).encode()
+    for length in (64, 130, 1030, 4100):
+        assert likeness(fingerprint(text[:length]), fingerprint(text[: length - length // 20])) > 0.5
+
+
 def test_shortcut_gives_the_full_result(monkeypatch):
     import tidemark.llm.order_minhash as module
 

@@ -21,6 +21,8 @@ from tidemark.operators.scans import place_among
 
 COMPONENTS_LOG2 = 6
 KMER_BYTES = 8
+# Bits that hold a position beside a k-mer's hash.
+PLACE_BITS = np.uint64(24)
 # Numbered k-mers expected in each component before the two smallest are taken.
 KEPT = 12
 RANGES_PER_TASK = 6
@@ -31,15 +33,19 @@ def numbered_kmers(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     data = data.ljust(KMER_BYTES, b"\0")
     n = len(data) - KMER_BYTES + 1
     kmers = np.ndarray((n,), dtype="<u8", buffer=data, strides=(1,))
-    bits = np.uint64(n.bit_length())
     place = np.arange(n, dtype=np.uint64)
-    # Sorting hash and position as one number groups equal k-mers in text order.
-    order = np.sort(((mixed(kmers) >> bits) << bits) | place)
-    kmer = order >> bits
+    hashed = mixed(kmers) >> PLACE_BITS
+    if n < 1 << int(PLACE_BITS):
+        # Sorting hash and position as one number groups equal k-mers in text order.
+        order = np.sort((hashed << PLACE_BITS) | place)
+        kmer, places = order >> PLACE_BITS, order & ((np.uint64(1) << PLACE_BITS) - np.uint64(1))
+    else:
+        places = np.argsort(hashed, kind="stable").astype(np.uint64)
+        kmer = hashed[places]
     first = np.ones(n, dtype=bool)
     first[1:] = kmer[1:] != kmer[:-1]
     occurrence = place - np.maximum.accumulate(np.where(first, place, np.uint64(0)))
-    return mixed(kmer + occurrence * ODD_B), order & ((np.uint64(1) << bits) - np.uint64(1))
+    return mixed(kmer + occurrence * ODD_B), places
 
 
 def fingerprint(data: bytes) -> np.ndarray:
