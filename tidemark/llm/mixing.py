@@ -17,7 +17,7 @@ from tidemark.session import stored
 WEIGHTS = (5, 2, 1)
 MOST_REPEATS = 3
 # Seeds tried per source; the one whose total comes closest to the target is used.
-SEEDS = 16
+SEEDS = 64
 
 
 def word_count(text: str):
