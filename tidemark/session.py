@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import os
 import tempfile
 import uuid
@@ -69,3 +70,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = f"{new_run_dir(df.sparkSession, name)}/rows"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files behind results that are stored by now.
+
+    It does so only once the driver has collected the objects that refer to
+    them, which a job of many steps may not see before its disks are full.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
