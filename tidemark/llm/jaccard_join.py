@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
 from tidemark.llm.corpus import ODD_A, mixed, read_corpus
-from tidemark.session import stored
+from tidemark.session import release_shuffles, stored
 
 SHINGLE_WORDS = 5
 # Similarity as a ratio of whole numbers: 3/4.
@@ -383,23 +383,29 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     others.  A text that is null or has no words links with nothing.  Rows
     repeated with one id are documents with the same id and link like any.
     """
+    spark = docs.sparkSession
     texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     overview = stored(set_overview(texts), "overview")
     common = overview.where("shingle is not null").groupBy("shingle").agg(F.sum("seen").alias("seen")).orderBy(F.desc("seen"), "shingle").limit(MOST_COMMON)
     rarest_first = common.toPandas()["shingle"].to_numpy(dtype=np.int64)[::-1].view(np.uint64)
     index = stored(leading_shingles(texts, rarest_first), "index")
+    release_shuffles(spark)
 
     candidates = stored(leader_pairs(index), "pairs")
+    release_shuffles(spark)
     sets = sets_of(candidates, index, texts)
     links = stored(confirmed(candidates, sets), "links")
+    release_shuffles(spark)
     known = connected_components(links)
     groups = stored(connected_components(candidates).withColumnRenamed("component", "group"), "groups")
     grouped = groups.join(known, "node", "left").withColumn("component", F.coalesce("component", "node"))
     grouped = stored(grouped.select("group", "node", "component"), "grouped")
-    inside = links_to_members(outside_largest(grouped), grouped, sets)
+    inside = stored(links_to_members(outside_largest(grouped), grouped, sets), "inside")
+    release_shuffles(spark)
 
     # A set without a group is its own group, so that opening it gives a pair.
     opened = stored(groups_to_open(index, groups), "opened")
+    release_shuffles(spark)
     names = groups.select(F.col("group").alias("other")).distinct()
     pairs = opened.join(names, "other", "left_anti").select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"))
     visits = opened.join(names, "other", "left_semi").join(known, "node", "left")
@@ -407,6 +413,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     new = opened.select(F.col("node").alias("a"), F.col("node").alias("b")).unionByName(pairs).distinct()
     sets = sets.unionByName(sets_of(new, index.join(sets, "node", "left_anti"), texts))
     between = confirmed(pairs.distinct(), sets).unionByName(links_to_members(visits, grouped, sets))
+    between = stored(between, "between")
+    release_shuffles(spark)
     components = stored(connected_components(links.unionByName(inside).unionByName(between)), "components")
 
     members = overview.where("node is not null").select("doc_id", "node", F.col("size").alias("n_shingles"))
