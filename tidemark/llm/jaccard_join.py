@@ -403,18 +403,21 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     inside = stored(links_to_members(outside_largest(grouped), grouped, sets), "inside")
     release_shuffles(spark)
 
-    # A set without a group is its own group, so that opening it gives a pair.
+    # A set without a group is its own group, so that opening it gives a pair.  Whatever is similar opens each
+    # other, so pairs cover those sets, and of two groups only one side has to visit the other.
     opened = stored(groups_to_open(index, groups), "opened")
     release_shuffles(spark)
     names = groups.select(F.col("group").alias("other")).distinct()
-    pairs = opened.join(names, "other", "left_anti").select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"))
-    visits = opened.join(names, "other", "left_semi").join(known, "node", "left")
-    visits = visits.select(F.col("other").alias("group"), "node", F.coalesce("component", "node").alias("component"))
-    new = opened.select(F.col("node").alias("a"), F.col("node").alias("b")).unionByName(pairs).distinct()
-    sets = sets.unionByName(sets_of(new, index.join(sets, "node", "left_anti"), texts))
-    between = confirmed(pairs.distinct(), sets).unionByName(links_to_members(visits, grouped, sets))
-    between = stored(between, "between")
+    pairs = opened.join(names, "other", "left_anti")
+    pairs = stored(pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct(), "pairs")
+    unread = sets_of(pairs, index.join(sets, "node", "left_anti"), texts)
+    between = stored(confirmed(pairs, sets.unionByName(unread)), "between")
     release_shuffles(spark)
+    visits = opened.join(names, "other", "left_semi").join(grouped, "node").where(F.col("group") > F.col("other"))
+    visits = visits.select(F.col("other").alias("group"), "node", "component")
+    visited = stored(links_to_members(visits, grouped, sets), "visited")
+    release_shuffles(spark)
+    between = between.unionByName(visited)
     components = stored(connected_components(links.unionByName(inside).unionByName(between)), "components")
 
     members = overview.where("node is not null").select("doc_id", "node", F.col("size").alias("n_shingles"))
