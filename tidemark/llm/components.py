@@ -26,6 +26,14 @@ def _to_least(links: DataFrame, upward: bool) -> DataFrame:
     return moved.where("a > b").distinct()
 
 
+def _only_stars(links: DataFrame) -> bool:
+    """Whether every node is either linked to one smaller node or to larger ones only."""
+    upper = links.select(F.col("a").alias("node"), F.lit(1).alias("smaller"), F.lit(0).alias("larger"))
+    lower = links.select(F.col("b").alias("node"), F.lit(0).alias("smaller"), F.lit(1).alias("larger"))
+    ends = upper.unionByName(lower).groupBy("node").agg(F.sum("smaller").alias("smaller"), F.max("larger").alias("larger"))
+    return ends.where("smaller + larger > 1").count() == 0
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, the least node it is connected to, for every node in columns ``a`` and ``b``.
 
@@ -37,12 +45,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(),
         "links",
     )
-    seen = None
-    while True:
+    while not _only_stars(links):
         links = stored(_to_least(_to_least(links, upward=True), upward=False), "links")
-        state = tuple(links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
-        if state == seen:
-            break
-        seen = state
     stars = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
     return stars.unionByName(links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
