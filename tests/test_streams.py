@@ -219,6 +219,22 @@ def test_series_stream_drops_redelivery_in_later_batch(spark, sf_small, tmp_path
     assert rows_of_spark(rejects) == rows_of_spark(topic.series_rejects(spark, sf_small))
 
 
+def test_series_jobs_read_low_offsets_that_land_late(spark, sf_small, tmp_path):
+    offsets = sorted(pq.read_table(table_path(sf_small, "series_topic"), columns=["offset"]).column("offset").to_pylist())
+    folder = str(tmp_path / "topic")
+    land_parts(sf_small, "series_topic", folder, [offsets[len(offsets) // 3], offsets[len(offsets) // 2]], order="offset")
+    # The file with the lowest offsets comes after the others, and then once more.
+    first, again = (os.path.join(folder, name) for name in ("part-0000.parquet", "part-0003.parquet"))
+    pq.write_table(pq.read_table(first), again)
+    os.utime(first, (2_000_000, 2_000_000))
+    os.utime(again, (3_000_000, 3_000_000))
+    series, rejects = streams.run_series_parse(stream_of(spark, sf_small, "series_topic", folder), new_run(spark, "s"))
+    assert rows_of_spark(series) == rows_of_spark(topic.series_parse(spark, sf_small))
+    assert rows_of_spark(rejects) == rows_of_spark(topic.series_rejects(spark, sf_small))
+    days = streams.run_series_days(stream_of(spark, sf_small, "series_topic", folder), new_run(spark, "d"))
+    assert rows_of_spark(days) == rows_of_duckdb(topic.SERIES_DAYS_SQL, sf_small)
+
+
 def test_alert_job_quarantine_holds_every_malformed_line(spark, sf_small):
     folders = new_run(spark, "alert-job-test")
     lines = stream_table(spark, sf_small, "sensor_lines")

@@ -38,6 +38,7 @@ PERIOD = (
 DAY = "code STRING, day DATE, value INT, latest STRUCT<timestamp: TIMESTAMP, partition: INT, offset: BIGINT>, messages BIGINT"
 SERIES = "partition INT, offset BIGINT, code STRING, day DATE, value INT"
 REJECTED_RECORD = "partition INT, offset BIGINT, value STRING"
+POSITION = "partition INT, offset BIGINT"
 
 
 def alert_step(threshold: float, first: str, first_seq: int | None, quarantine: bool) -> Step:
@@ -94,37 +95,35 @@ def history_step(versions: DataFrame, tables: BatchTables) -> None:
     tables.replace("periods", ["id"], validity_periods(new.unionByName(known)))
 
 
-def unread_records(records: DataFrame, tables: BatchTables) -> DataFrame:
-    """Records behind their partition's position, and note the new positions.
+def unread_records(records: DataFrame, read: DataFrame) -> DataFrame:
+    """The records that are not among those ``read`` before, by partition and offset.
 
-    Offsets rise within a partition, so a record at or before the position was
-    read before.  There is one position per partition.
+    Files may arrive in any order, so a low offset does not mean that a record
+    was read.  Only the read offsets within the new ones' range are looked at.
     """
-    positions = tables.notes.get("positions", {})
-    if positions:
-        known = F.create_map(*(F.lit(v) for partition, at in positions.items() for v in (int(partition), at)))
-        records = records.where(F.col("offset") > F.coalesce(known[F.col("partition")].cast("bigint"), F.lit(-1)))
-    reached = {str(r[0]): r[1] for r in records.groupBy("partition").agg(F.max("offset")).collect()}
-    tables.note(positions=positions | reached)
-    return records
+    least, most = records.agg(F.min("offset"), F.max("offset")).first()
+    near = read.select("partition", "offset").where(F.col("offset").between(least, most))
+    return records.join(near, ["partition", "offset"], "left_anti")
 
 
 def series_step(records: DataFrame, tables: BatchTables) -> None:
-    """Series rows of the new messages, and a quarantine of the bad ones."""
-    fresh = unread_records(records, tables)
+    """Series rows of the new messages, and a quarantine of the bad ones; each record is in one of the two."""
+    series, rejects = tables.appended("series", SERIES), tables.appended("rejects", REJECTED_RECORD)
+    fresh = unread_records(records, series.select("partition", "offset").unionByName(rejects.select("partition", "offset")))
     tables.append("series", topic.parse_series(fresh))
     tables.append("rejects", topic.series_rejects(fresh))
 
 
 def daily_step(records: DataFrame, tables: BatchTables) -> None:
     """Add new messages to their series' days; the latest one gives the value."""
-    fresh = unread_records(records, tables)
+    fresh = unread_records(records, tables.appended("read", POSITION))
     latest = F.struct("timestamp", "partition", "offset").alias("latest")
     rows = topic.parse_series_with_time(fresh).select("code", "day", "value", latest, F.lit(1).cast("bigint").alias("messages"))
     both = tables.near("days", DAY, ["code", "day"], rows).unionByName(rows)
     days = both.groupBy("code", "day").agg(F.max_by("value", "latest").alias("value"), F.max("latest").alias("latest"), F.sum("messages").alias("messages"))
     tables.replace("days", ["code", "day"], days)
     tables.append("rejects", topic.series_rejects(fresh))
+    tables.append("read", fresh.select("partition", "offset"))
 
 
 # ------------------------------------------------- requests against versions
