@@ -8,7 +8,7 @@ import re
 import pytest
 
 import tidemark.llm.jaccard_join as jaccard_join
-from tidemark.llm.jaccard_join import drop_near_duplicates, near_duplicates
+from tidemark.llm.jaccard_join import drop_near_duplicates, groups_to_open, near_duplicates
 
 
 def plain_set(text: str | None) -> frozenset:
@@ -68,6 +68,18 @@ def test_components_match_all_pairs(make_docs, monkeypatch, seed, share):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(make_docs(rows)).collect()} == want
 
 
+def test_group_opens_for_a_member_between_its_smallest_and_largest(spark):
+    """Sets of 10 and 11 may be similar with one first shingle in common; with 10 or 12 it takes two."""
+    sizes = {1: 10, 2: 11, 3: 12, 4: 10, 5: 10}
+    held = [(100, 2), (100, 4), *((200 + node, node) for node in sizes)]
+    index = spark.createDataFrame(
+        [(shingle, node, node, sizes[node], 0, False) for shingle, node in held],
+        "shingle long, node long, doc_id long, size long, n_common long, is_common boolean",
+    )
+    groups = spark.createDataFrame([(1, 1), (2, 1), (3, 1), (4, 4), (5, 4)], "node long, group long")
+    assert {(r.node, r.other) for r in groups_to_open(index, groups).collect()} == {(2, 4), (4, 1)}
+
+
 def test_stage_keeps_one_of_each_component(make_docs):
     base = [f"w{i}" for i in range(60)]
     rows = [(i, " ".join([*base[:i], "x", *base[i:]]), None, None, "kept") for i in range(5, 30)]

@@ -364,7 +364,8 @@ def groups_to_open(index: DataFrame, groups: DataFrame) -> DataFrame:
     matrix = rows.select("shingle", F.col("group").alias("other"), F.col("low").alias("from"), F.col("high").alias("to")).distinct()
     n = F.col("size")
     least, most = F.greatest(F.col("from"), F.ceil(n * SHARED / OF - 1e-9)), F.least(F.col("to"), F.floor(n * OF / SHARED + 1e-9))
-    bound = F.least(least_shared(n, least), least_shared(n, most))
+    # From the set's own size on the bound falls, but by rounding it can be one less just before the largest size.
+    bound = F.least(*(least_shared(n, m) for m in (least, F.greatest(least, most - 1), most)))
     by_common = F.col("n_common") >= bound
     met = rows.join(matrix, "shingle").where((F.col("group") != F.col("other")) & (least <= most) & (~F.col("is_common") | by_common))
     return (
