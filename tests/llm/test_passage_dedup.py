@@ -71,5 +71,20 @@ def test_short_sentences_stay(make_docs):
     assert repeated_passages(make_docs([(i, "Yes. No. " * 40) for i in range(3)])).count() == 0
 
 
+def test_verse_is_found_where_its_order_repeats(make_docs):
+    lines = ["moon on water", "cold wind", "a white bird", "no one", "calls my name", "salt and stone", "slow boats", "turn for home", "lamps go out"]
+    verse = "\n".join(lines)
+    rows = [(1, f"First of all some words.\n{verse}\nend"), (2, f"slow boats\n\nHere they come again!\n{verse}\nno more"), (3, "\n".join(lines[::-1]))]
+    found = [(r.doc_id, rows[r.doc_id - 1][1][r.start : r.end], r.words, r.first_doc_id) for r in repeated_passages(make_docs(rows)).collect()]
+    assert found == [(2, verse, len(verse.split()), 1)]
+
+
+def test_length_counts_in_scripts_without_spaces(make_docs):
+    copied = "春天的早晨河边的柳树刚刚发芽，孩子们沿着小路跑向学校。老人坐在门前看着远处的山，心里想着很久以前的事情。"
+    rows = [(1, f"这是第一篇。{copied}"), (2, f"另外一篇文章！{copied}完"), (3, "心里想着很久以前的事情。")]
+    found = [(r.doc_id, rows[r.doc_id - 1][1][r.start : r.end]) for r in repeated_passages(make_docs(rows)).collect()]
+    assert found == [(2, copied)]
+
+
 def test_empty_table(make_docs):
     assert repeated_passages(make_docs([])).count() == 0
