@@ -121,7 +121,8 @@ def randomness(value: Column, symbols: str) -> Column:
     low, high = _count(halves, "L"), _count(halves, "H")
     runs = 1 + _count(halves, "LH") + _count(halves, "HL")
     expected = 1 + 2 * low * high / n
-    runs_off = F.abs(runs - expected) / F.sqrt((expected - 1) * (expected - 2) / (n - 1))
+    # A string of this length with symbols from one half only is in no random order.
+    runs_off = F.coalesce(F.try_divide(F.abs(runs - expected), F.sqrt((expected - 1) * (expected - 2) / (n - 1))), F.lit(float("inf")))
 
     codes = F.transform(F.split(value, ""), lambda s: F.instr(F.lit(symbols), s) - (size + 1) / 2)
     pairs = F.zip_with(codes, F.slice(codes, 2, F.length(value)), lambda a, b: a * F.coalesce(b, F.lit(0.0)))
@@ -130,8 +131,8 @@ def randomness(value: Column, symbols: str) -> Column:
 
 
 def _tested(value: Column) -> Column:
-    """The battery for the narrowest encoding that can hold ``value``; null for strings without a digit."""
-    tests = F.when(~value.rlike("[0-9]") | value.rlike("^[0-9_/+-]+$"), None)
+    """The battery for the narrowest encoding that can hold ``value``; null for strings without a letter."""
+    tests = F.when(value.rlike("^[0-9_/+-]+$"), None)
     for name, pattern, symbols in ENCODINGS:
         spelled = F.translate(value, "-_", "+/") if name == "base64" else F.lower(value)
         tests = tests.when(value.rlike(pattern), randomness(spelled, symbols))
