@@ -9,9 +9,11 @@ term by term.
 from __future__ import annotations
 
 import string
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,8 +21,8 @@ from pyspark.sql import functions as F
 from tidemark.llm.corpus import read_corpus
 from tidemark.session import stored
 
-# What lies between terms: every ASCII character that is not a letter.
-BETWEEN_TERMS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
+# For each byte of UTF-8 what a term holds in its place.  ASCII characters that are not letters lie between terms.
+LETTERS = bytes(byte if byte > 127 else ord(chr(byte).lower() if chr(byte).isalpha() else " ") for byte in range(256))
 MIN_DOCUMENTS = 30
 # Added to every count, so that no term has a share of nothing.
 SMOOTHING = 5
@@ -29,6 +31,8 @@ SHARE = 1_000_000_000
 LISTED_TERMS = 50
 # Terms compared at once; a task holds their shares for every source of one language.
 BLOCK_TERMS = 4096
+# Sums that a task holds before it passes them on.
+MOST_HELD = 4_000_000
 
 # DuckDB statement stating what document_divergence returns.
 DIVERGENCE_SQL = rf"""
@@ -68,30 +72,74 @@ QUALIFY part = 'pair' OR rank <= {LISTED_TERMS}
 """
 
 
-def terms_of(text: Column) -> Column:
-    """The terms of a text in order, with only A to Z lower-cased."""
-    # Lower-casing as a whole is the same for pure ASCII, and much faster.
-    plain = F.octet_length(text) == F.char_length(text)
-    lowered = F.when(plain, F.lower(text)).otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
-    return F.array_remove(F.split(lowered, BETWEEN_TERMS), "")
+def terms_of(text: str, lang: str, once: bool = False) -> Column:
+    """The terms of a text, with only A to Z lower-cased and the language in front of each.
+
+    With ``once``, a repeated term is listed once.  The language is written in
+    hex digits, which no term holds.  A text without terms gives one empty word.
+    """
+
+    @F.pandas_udf("string")
+    def marked(texts: pd.Series, langs: pd.Series) -> pd.Series:
+        def convert(value: str, name: str) -> str:
+            mark = name.encode().hex().upper().encode()
+            terms = value.encode().translate(LETTERS).split()
+            return b" ".join([mark + term for term in (set(terms) if once else terms)]).decode()
+
+        return pd.Series([convert(*pair) for pair in zip(texts, langs, strict=True)], dtype=object)
+
+    return F.split(marked(text, lang), " ")
 
 
 def fit_terms(docs: DataFrame, min_documents: int) -> CountVectorizerModel:
     """The terms in at least ``min_documents`` documents of their language, for all languages in one pass.
 
-    Words in ``docs`` carry their language in front, so a document counts only
-    for its own.  The empty word is added to keep the vocabulary from being empty.
+    Words carry their language, so a document counts only for its own.  The
+    empty word is added to keep the vocabulary from being empty.
     """
+    words = docs.select(terms_of("text", "lang", once=True).alias("words"))
     filler = docs.sparkSession.range(min_documents).select(F.array(F.lit("")).alias("words"))
-    counter = CountVectorizer(inputCol="words", outputCol="counts", minDF=min_documents, vocabSize=2**31 - 1)
-    return counter.fit(docs.select("words").unionByName(filler))
+    return CountVectorizer(inputCol="words", outputCol="counts", minDF=min_documents, vocabSize=2**31 - 1).fit(words.unionByName(filler))
 
 
 def vocabulary_table(spark: SparkSession, model: CountVectorizerModel) -> DataFrame:
     """``place, lang, term`` of every term of the model."""
-    words = [(place, *word.rpartition("\0")[::2]) for place, word in enumerate(model.vocabulary) if word]
-    table = pd.DataFrame(words, columns=["place", "lang", "term"])
-    return spark.createDataFrame(table, "place int, lang string, term string")
+    words = ((place, word, word.lstrip(string.hexdigits.upper())) for place, word in enumerate(model.vocabulary))
+    rows = [(place, bytes.fromhex(word[: len(word) - len(term)]).decode(), term) for place, word, term in words if term]
+    return spark.createDataFrame(pd.DataFrame(rows, columns=["place", "lang", "term"]), "place int, lang string, term string")
+
+
+def group_sums(vectors: DataFrame) -> DataFrame:
+    """The count vectors of each language and source added up: ``lang, source, place, n`` for all counts above 0.
+
+    Every task adds up its own documents before the shuffle.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        groups: dict[tuple, int] = {}
+        held = pa.table({"key": pa.array([], pa.int64()), "n": pa.array([], pa.float64())})
+
+        def cells() -> pa.RecordBatch:
+            key = held["key"].to_numpy()
+            lang, source = (pa.array(names, pa.string()).take(pa.array(key >> 32)) for names in zip(*groups, strict=True))
+            columns = [lang, source, pa.array(key & 0xFFFFFFFF), pa.array(held["n"].to_numpy().astype(np.int64))]
+            return pa.RecordBatch.from_arrays(columns, names=["lang", "source", "place", "n"])
+
+        for batch in batches:
+            lang, source, places, counts = batch.columns
+            group = [groups.setdefault(key, len(groups)) for key in zip(lang.to_pylist(), source.to_pylist(), strict=True)]
+            key = (np.repeat(np.array(group, dtype=np.int64), places.value_lengths()) << 32) + places.flatten().to_numpy()
+            both = pa.concat_tables([held, pa.table({"key": key, "n": counts.flatten()})])
+            held = both.group_by("key", use_threads=False).aggregate([("n", "sum")]).rename_columns(["key", "n"])
+            if len(held) > MOST_HELD:
+                yield cells()
+                held = held[:0]
+        if len(held):
+            yield cells()
+
+    columns = vectors.select("lang", "source", "v.indices", "v.values")
+    partial = columns.mapInArrow(run, "lang string, source string, place long, n long")
+    return partial.groupBy("lang", "source", F.col("place").cast("int").alias("place")).agg(F.sum("n").alias("n"))
 
 
 def share(count: Column, total: Column, terms: Column) -> Column:
@@ -136,13 +184,12 @@ def source_divergence(
     """
     spark = docs.sparkSession
     named = docs.select(*(F.coalesce(F.col(c), F.lit("")).alias(n) for c, n in ((lang, "lang"), (source, "source"), (text, "text"))))
-    worded = named.select("lang", "source", F.transform(terms_of(F.col("text")), lambda t: F.concat("lang", F.lit("\0"), t)).alias("words"))
-    model = fit_terms(worded, min_documents)
+    model = fit_terms(named, min_documents)
     vocabulary = vocabulary_table(spark, model)
-
+    worded = named.select("lang", "source", terms_of("text", "lang").alias("words"))
     vectors = model.transform(worded).select("lang", "source", F.unwrap_udt("counts").alias("v"))
-    entries = vectors.select("lang", "source", F.inline(F.arrays_zip("v.indices", "v.values")).alias("place", "n"))
-    cells = stored(entries.groupBy("lang", "source", "place").agg(F.sum(F.col("n").cast("long")).alias("n")), "term-counts")
+    # Words without a term have no row in the vocabulary.
+    cells = stored(group_sums(vectors).join(vocabulary.select("place"), "place", "left_semi"), "term-counts")
 
     # Sizes of every group and language, those without terms included.
     sizes = vocabulary.groupBy("lang").agg(F.count(F.lit(1)).alias("terms"))
