@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import threading
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -13,12 +15,10 @@ from pyspark.sql import functions as F
 from tests.conftest import rows_of_duckdb, rows_of_spark
 from tidemark.operators import changelog
 from tidemark.operators.readings import jump_alerts, parse_readings
-from tidemark.operators.scans import _segments
+from tidemark.operators.scans import _ranges
 from tidemark.plans import dictionary, lookups, sensors, streams, topic
 from tidemark.sources.tables import stream_folder, stream_table, table_path
-from tidemark.streaming import steps
-from tidemark.streaming.batches import BatchTables
-from tidemark.streaming.runner import new_run
+from tidemark.streaming.runner import new_run, run_together, start_append
 
 
 def land_parts(data_dir, name, folder, cuts, order="seq"):
@@ -95,6 +95,7 @@ def folder_tables(sf_small, tmp_path):
         (streams.series_daily_job, topic.SERIES_DAYS_SQL),
         (streams.dict_history_job, dictionary.DICT_HISTORY_SQL),
         (streams.asof_lookup_job, lookups.LOOKUP_AT_REQUEST_SQL),
+        (streams.netted_join_stream, lookups.CHANGELOG_MATERIALIZE_SQL),
     ],
     ids=lambda f: getattr(f, "__name__", "sql"),
 )
@@ -119,90 +120,141 @@ def test_dict_latest_job_nets_to_view(spark, sf_small):
     assert rows_of_spark(spark.table("dict")) == rows_of_spark(want)
 
 
-@pytest.mark.parametrize("parts", [2, 7])
-def test_alerts_any_split_and_restart(spark, sf_small, tmp_path, parts):
-    folder = str(tmp_path / "lines")
-    cuts = seq_cuts(sf_small, "sensor_lines", parts)
-    land_parts(sf_small, "sensor_lines", folder, cuts)
-    folders = new_run(spark, "alerts-test")
-    first_seq = streams.first_reading_seq(spark.read.parquet(table_path(sf_small, "sensor_lines")))
-    # First run sees only the first half of the files, the restart the rest.
-    staging = str(tmp_path / "staging")
-    os.makedirs(staging)
-    files = sorted(os.listdir(folder))
-    half = files[: len(files) // 2 or 1]
-    for f in half:
-        os.link(os.path.join(folder, f), os.path.join(staging, f))
-    streams.run_jump_alerts(stream_of(spark, sf_small, "sensor_lines", staging), folders, "global", first_seq)
-    for f in files:
-        if f not in half:
-            os.link(os.path.join(folder, f), os.path.join(staging, f))
-    out = streams.run_jump_alerts(stream_of(spark, sf_small, "sensor_lines", staging), folders, "global", first_seq)
-    assert rows_of_spark(out) == rows_of_spark(sensors.jump_alerts(spark, sf_small))
-
-
-@pytest.mark.parametrize("parts", [3])
-def test_changelogs_split_into_batches(spark, sf_small, tmp_path, parts):
-    cuts = seq_cuts(sf_small, "dict_versions", parts)
-    vfolder, rfolder = str(tmp_path / "v"), str(tmp_path / "r")
-    land_parts(sf_small, "dict_versions", vfolder, cuts)
-    land_parts(sf_small, "code_requests", rfolder, cuts)
-    latest = streams.run_latest_changelog(
-        stream_of(spark, sf_small, "dict_versions", vfolder), new_run(spark, "latest-test")
-    )
-    assert rows_of_spark(latest) == rows_of_spark(dictionary.latest_changelog(spark, sf_small))
-    upserted = streams.run_latest_upsert(
-        stream_of(spark, sf_small, "dict_versions", vfolder), new_run(spark, "upsert-test")
-    )
-    assert rows_of_spark(upserted) == rows_of_spark(dictionary.latest_per_key(spark, sf_small))
-    join = streams.run_left_join_changelog(
-        stream_of(spark, sf_small, "code_requests", rfolder),
-        stream_of(spark, sf_small, "dict_versions", vfolder),
-        new_run(spark, "join-test"),
-    )
-    assert rows_of_spark(join) == rows_of_spark(lookups.left_join_changelog(spark, sf_small))
+def test_retractions_come_first_within_a_seq(spark, sf_small):
+    rows = [(r.seq, r.is_add) for r in streams.left_join_changelog_stream(spark, sf_small).select("seq", "is_add").collect()]
+    assert rows == sorted(rows) and not all(is_add for _, is_add in rows)
 
 
-def test_join_changelog_of_low_seqs(spark):
-    """Requests landed before and after the versions that answer them, with seqs from 1 on."""
-    requests = [(1, "a"), (3, "b"), (5, "a"), (8, "c"), (9, None), (12, "d")]
-    versions = [(2, 7, "a", 10), (4, 8, "b", 0), (6, 8, "b", 11), (7, 9, "a", 12), (10, 9, "c", 5)]
-    req = spark.createDataFrame([(s, c) for s, c in requests], "seq LONG, line STRING")
-    ver = spark.createDataFrame(versions, "seq LONG, id LONG, data_code STRING, update_time LONG").withColumn("data_name", F.lit("n"))
+def test_dict_view_follows_the_running_job(spark, folder_tables):
+    folders, (data_dir, land_rest) = new_run(spark, "dict-live"), folder_tables
+    job = threading.Thread(target=streams.dict_latest_job, args=(spark, data_dir, folders, "200 milliseconds"))
+    spark.catalog.dropTempView("dict")
+    job.start()
+    try:
+        assert wait_for(lambda: spark.table("dict").count() > 0)
+        before = spark.table("dict").agg(F.max("update_time")).first()[0]
+        land_rest()
+        assert wait_for(lambda: spark.table("dict").agg(F.max("update_time")).first()[0] > before)
+    finally:
+        for query in spark.streams.active:
+            query.stop()
+        job.join(60)
+
+
+@pytest.mark.parametrize(
+    "landed",
+    [
+        [("requests", 0, 20), ("versions", 0, 20)],
+        [("versions", 0, 20), ("requests", 0, 20)],
+        [("requests", 0, 6), ("versions", 0, 3), ("requests", 6, 20), ("versions", 3, 20)],
+    ],
+)
+def test_one_input_runs_ahead_of_the_other(spark, landed):
+    """Requests landed before and after the versions that answer them, with a restart after each file."""
+    requests = spark.createDataFrame([(1, "a"), (3, "b"), (5, "a"), (8, "c"), (9, None), (12, "d"), (13, "=")], "seq LONG, line STRING")
+    versions = spark.createDataFrame(
+        [(2, 7, "a", 10), (4, 8, "b", 0), (6, 8, "b", 11), (7, 9, "a", 12), (10, 9, "c", 5), (11, 9, None, 5)], "seq LONG, id LONG, data_code STRING, update_time LONG"
+    ).withColumns({"data_name": F.lit("n"), "create_time": F.lit(None).cast("long")})
     want = rows_of_spark(
         changelog.left_join_changelog(
-            req.select(F.col("seq").alias("request_seq"), F.col("line").alias("data_code")),
-            ver.where("update_time > 0").select(F.col("seq").alias("version_seq"), "data_code", "data_name", "update_time"),
+            requests.select(F.col("seq").alias("request_seq"), F.col("line").alias("data_code")),
+            versions.where("update_time > 0").select(F.col("seq").alias("version_seq"), "data_code", "data_name", "update_time"),
         )
     )
-    for split in ([(0, 20, "r"), (0, 20, "v")], [(0, 20, "v"), (0, 20, "r")], [(0, 6, "r"), (0, 3, "v"), (6, 20, "r"), (3, 20, "v")]):
-        tables = BatchTables(spark, new_run(spark, "low").tables("join"))
-        for low, high, side in split:
-            part = F.col("seq").between(low, high - 1)
-            batch = steps.both_inputs(req.where(part & F.lit(side == "r")), ver.where(part & F.lit(side == "v")))
-            steps.join_changelog_step(batch, tables)
-            tables.commit()
-        assert rows_of_spark(steps.join_changelog(tables)) == want, split
+    found = {1: None, 3: None, 5: 2, 8: None, 9: None, 12: None, 13: None}
+    source, job, lookup = (new_run(spark, name) for name in ("low", "low-join", "low-lookup"))
+    tables = {"requests": requests, "versions": versions}
+    for name, table in tables.items():
+        table.limit(0).write.parquet(source.output(name))
+    for side, low, high in landed:
+        tables[side].where(F.col("seq").between(low, high - 1)).coalesce(1).write.mode("append").parquet(source.output(side))
+        read = [spark.readStream.schema(t.schema).parquet(source.output(n)) for n, t in tables.items()]
+        joined = streams.run_left_join_changelog(*read, job)
+        looked_up = streams.run_lookup_at_request(*read, lookup)
+    assert rows_of_spark(joined) == want
+    assert {r.request_seq: r.version_seq for r in looked_up.collect()} == found
+
+
+def test_long_numbers_next_to_nulls_keep_their_digits(spark):
+    big = (1 << 62) + 1
+    rows = [(big + i, big + i, "a", None if i % 2 else big, f'say "{i}"\n', big + i) for i in range(4)]
+    source = new_run(spark, "digits")
+    spark.createDataFrame(rows, "seq LONG, id LONG, data_code STRING, create_time LONG, data_name STRING, update_time LONG").write.parquet(source.output("v"))
+    stream = spark.readStream.schema(spark.read.parquet(source.output("v")).schema).parquet(source.output("v"))
+    added = streams.run_latest_changelog(stream, new_run(spark, "digits-job")).where("is_add")
+    assert sorted((r.seq, r.id, r.data_code, r.create_time, r.data_name, r.update_time) for r in added.collect()) == rows
 
 
 def test_lookup_job_fills_all_outputs(spark, sf_small):
     folders = new_run(spark, "lookup-test")
     streams.dict_lookup_job(spark, sf_small, folders)
-    changes = BatchTables(spark, folders.tables("data_dict")).appended("changes", steps.LATEST_CHANGE)
-    assert rows_of_spark(changes) == rows_of_spark(dictionary.latest_changelog(spark, sf_small))
+    assert rows_of_spark(streams.latest_changes(spark, folders)) == rows_of_spark(dictionary.latest_changelog(spark, sf_small))
     tagged = spark.read.parquet(folders.output("tb_data"))
     lines = spark.read.parquet(table_path(sf_small, "code_requests"))
     assert rows_of_spark(tagged.select("seq", "data_code")) == rows_of_spark(lines.select("seq", "line"))
     assert tagged.where("label != 'tb_data' or id not between 0 and 99").count() == 0
 
 
+def wait_for(condition, seconds=90):
+    end = time.monotonic() + seconds
+    while time.monotonic() < end:
+        try:
+            if condition():
+                return True
+        except Exception:  # an output may not exist yet
+            pass
+        time.sleep(0.5)
+    return False
+
+
+def test_lookup_job_grows_all_outputs_until_stopped(spark, folder_tables):
+    folders, (data_dir, land_rest) = new_run(spark, "lookup-live"), folder_tables
+    outputs = ("data_dict", "tb_data", "join")
+    job = threading.Thread(target=streams.dict_lookup_job, args=(spark, data_dir, folders, "200 milliseconds"))
+    job.start()
+
+    def sizes():
+        return [spark.read.parquet(folders.output(name)).count() for name in outputs]
+
+    try:
+        assert wait_for(lambda: min(sizes()) > 0)
+        before = sizes()
+        land_rest()
+        assert wait_for(lambda: all(now > then for now, then in zip(sizes(), before, strict=True)))
+    finally:
+        mine = [q for q in spark.streams.active if q.name.endswith(folders.root.rsplit("-", 1)[-1])]
+        for query in mine:
+            query.stop()
+        job.join(60)
+    assert len(mine) == 3 and not job.is_alive()
+
+
+def test_a_failing_query_stops_the_others(spark, sf_small):
+    folders = new_run(spark, "failing")
+    lines = stream_table(spark, sf_small, "sensor_lines").select("seq", "line")
+    broken = lines.where(F.raise_error(F.lit("made to fail")).isNull())
+    with pytest.raises(Exception, match="made to fail"):
+        run_together("1 second", [lambda: start_append(lines, folders, "good", every="1 second"), lambda: start_append(broken, folders, "bad", every="1 second")])
+    assert not [q for q in spark.streams.active if q.name.endswith(folders.root.rsplit("-", 1)[-1])]
+
+
+def test_state_does_not_grow_with_the_number_of_batches(spark, tmp_path):
+    """Ten micro-batches leave as many values in the state as one: the last of each sensor."""
+    folder = str(tmp_path / "lines")
+    for i in range(10):
+        spark.range(20).select((F.col("id") + 20 * i).alias("seq"), F.concat(F.lit("s"), F.col("id"), F.lit(f",{i},{i}.5")).alias("line")).coalesce(1).write.mode("append").parquet(folder)
+    folders = new_run(spark, "state-size")
+    lines = stream_folder(spark, folder, spark.read.parquet(folder).schema, max_files_per_trigger=1)
+    assert streams.run_jump_alerts(lines, folders).count() == 0
+    assert spark.read.format("statestore").load(folders.checkpoint("alerts")).count() == 20
+
+
 def test_hot_sensor_is_cut(spark):
-    """A sensor with most of the lines is scanned in slices and still alerts as one."""
+    """A sensor with most of the lines is scanned in several ranges and still alerts as one."""
     temperatures = [(i, f"hot,{i},{(i * 37) % 23}") for i in range(4000)] + [(10_000 + i, f"s{i},1,5") for i in range(300)]
     lines = spark.createDataFrame(temperatures, "seq LONG, line STRING")
     readings = parse_readings(lines)
-    _, cut = _segments(readings, ["id"], ["seq"])
-    assert cut
+    assert _ranges(readings, ["id"], ["seq"]).where("id = 'hot'").select("_segment").distinct().count() > 4
     got = {r.seq for r in jump_alerts(readings, 10.0, "per_key").collect()}
     values = [(i * 37) % 23 for i in range(4000)]
     assert got == {i for i in range(1, 4000) if abs(values[i] - values[i - 1]) > 10}
@@ -237,9 +289,6 @@ def test_series_jobs_read_low_offsets_that_land_late(spark, sf_small, tmp_path):
 
 def test_alert_job_quarantine_holds_every_malformed_line(spark, sf_small):
     folders = new_run(spark, "alert-job-test")
-    lines = stream_table(spark, sf_small, "sensor_lines")
-    first_seq = streams.first_reading_seq(spark.read.parquet(table_path(sf_small, "sensor_lines")))
-    alerts = streams.run_jump_alerts(lines, folders, "global", first_seq, quarantine=True)
+    alerts = streams.jump_alert_job(spark, sf_small, folders)
     assert rows_of_spark(alerts) == rows_of_spark(sensors.jump_alerts(spark, sf_small))
-    rejects = streams.rejected_lines(spark, folders)
-    assert rows_of_spark(rejects) == rows_of_spark(sensors.reading_rejects(spark, sf_small))
+    assert rows_of_spark(streams.rejected_lines(spark, folders)) == rows_of_spark(sensors.reading_rejects(spark, sf_small))

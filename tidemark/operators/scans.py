@@ -1,22 +1,19 @@
 """Ordered scans per key that stay balanced when one key holds a large share of rows.
 
 A plain ``Window.partitionBy(key).orderBy(seq)`` sends every row of a key to a
-single task.  That is the right plan for all keys but the hot ones, those that
-alone hold more than one task's share of the rows.  There can be at most as
-many of them as there are tasks, so they are looked up first:
-
-1. A hot key's rows are cut into slices of about equal size, at quantiles of
-   the first order column.  All other keys stay whole.
-2. The scan runs inside each (key, slice) group with a window, in parallel.
-3. One summary row per slice of a hot key supplies the value carried in from
-   the key's earlier slices.  Their number is bounded by that of the tasks.
+single task.  Here rows are sorted into ranges of (key, seq) of about equal
+size, so a hot key covers several of them:
+
+1. The scan runs inside each (key, range) group with a window, in parallel.
+2. A key that crosses the border between two ranges carries one value over it.
+   Their number is bounded by that of the ranges.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tidemark.session import stored
@@ -45,28 +42,27 @@ def place_among(value: Column, bounds: Column, longest: int) -> Column:
     return F.aggregate(widths, F.lit(0), step)
 
 
-def _segments(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, bool]:
-    """``df`` with its key and slice (0 for keys that stay whole), and whether any key is cut."""
+def _order(order: Sequence[str]) -> list[Column]:
+    return [F.col(c).asc_nulls_first() for c in order]
+
+
+def _ranges(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """``df`` with its key, stored in ranges of key and order that hold about as many rows each, numbered by ``SEGMENT``."""
     tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     keyed = df.withColumn(KEY, F.struct(*keys) if keys else F.struct(F.lit(0)))
-    counts = keyed.groupBy(KEY).agg(F.count(F.lit(1)).alias("_n"))
-    hot = counts.where(F.col("_n") * tasks > max(df.count(), 4 * tasks)).select(KEY)
-    n_hot = hot.count()
-    if not n_hot:
-        return keyed.withColumn(SEGMENT, F.lit(0)), False
-    slices = max(2, 2 * tasks // n_hot)
-    first = F.col(order[0])
-    cuts = F.percentile_approx(first, [i / slices for i in range(1, slices)], 10 * slices)
-    bounds = stored(
-        keyed.join(F.broadcast(hot), KEY, "left_semi").groupBy(KEY).agg(F.array_distinct(cuts).alias("_cuts")),
-        "slices",
-    )
-    place = F.when(F.col("_cuts").isNull() | first.isNull(), 0).otherwise(place_among(first, F.col("_cuts"), slices) + 1)
-    return keyed.join(F.broadcast(bounds), KEY, "left").withColumn(SEGMENT, place).drop("_cuts"), True
+    return stored(keyed.repartitionByRange(tasks, F.col(KEY), *_order(order)).withColumn(SEGMENT, F.spark_partition_id()), "ranges")
 
 
-def _order(order: Sequence[str]) -> list[Column]:
-    return [F.col(c).asc_nulls_first() for c in order]
+def _carried(ranges: DataFrame, summary: Column, carry: Callable[[str, WindowSpec], Column]) -> DataFrame:
+    """What the keys that cross a border between ranges carry into each range, as ``_carry``.
+
+    ``summary`` is taken of a key's rows in one range, and ``carry`` of its
+    summaries in earlier ranges.  Only a range's last key can cross its border,
+    so there are at most two rows per range.
+    """
+    last_keys = ranges.groupBy(SEGMENT).agg(F.max(KEY).alias(KEY)).select(KEY).distinct()
+    parts = ranges.join(F.broadcast(last_keys), KEY, "left_semi").groupBy(KEY, SEGMENT).agg(summary.alias("_summary"))
+    return parts.select(KEY, SEGMENT, carry("_summary", Window.partitionBy(KEY).orderBy(SEGMENT)).alias("_carry"))
 
 
 def lag_by_key(
@@ -76,34 +72,26 @@ def lag_by_key(
 
     NULL keys form one group (the key is compared as a struct, so NULL equals NULL).
     """
-    seg, cut = _segments(df, keys, order)
+    ranges = _ranges(df, keys, order)
     within = Window.partitionBy(KEY, SEGMENT).orderBy(*_order(order))
-    inner = seg.select(
-        "*", F.row_number().over(within).alias("_place"), *[F.lag(v).over(within).alias(prefix + v) for v in values]
-    )
-    if not cut:
-        return inner.drop(KEY, SEGMENT, "_place")
-    last = F.max_by(F.struct(*values), F.struct(*order)).alias("_last")
-    lasts = seg.where(F.col(SEGMENT) > 0).groupBy(KEY, SEGMENT).agg(last)
-    carry = lasts.select(KEY, SEGMENT, F.lag("_last").over(Window.partitionBy(KEY).orderBy(SEGMENT)).alias("_carry"))
-    out = inner.join(F.broadcast(carry), [KEY, SEGMENT], "left")
-    for v in values:
-        out = out.withColumn(prefix + v, F.when(F.col("_place") == 1, F.col("_carry")[v]).otherwise(F.col(prefix + v)))
-    return out.drop(KEY, SEGMENT, "_place", "_carry")
+    previous = F.lag(F.struct(*values)).over(within)
+    last = F.max_by(F.struct(*values), F.struct(*order))
+    carry = _carried(ranges, last, lambda summary, earlier: F.lag(summary).over(earlier))
+    out = ranges.withColumn("_previous", previous).join(F.broadcast(carry), [KEY, SEGMENT], "left")
+    found = F.coalesce("_previous", F.when(F.row_number().over(within) == 1, F.col("_carry")))
+    out = out.withColumn("_previous", found)
+    return out.select(*df.columns, *(F.col("_previous")[v].alias(prefix + v) for v in values))
 
 
 def running_max_before(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, out: str) -> DataFrame:
     """Add ``out``: the greatest ``value`` among earlier rows of the same key (NULL if none)."""
-    seg, cut = _segments(df, keys, order)
-    earlier_rows = Window.partitionBy(KEY, SEGMENT).orderBy(*_order(order)).rowsBetween(Window.unboundedPreceding, -1)
-    inner = seg.withColumn(out, F.max(value).over(earlier_rows))
-    if not cut:
-        return inner.drop(KEY, SEGMENT)
-    greatest = seg.where(F.col(SEGMENT) > 0).groupBy(KEY, SEGMENT).agg(F.max(value).alias("_greatest"))
-    earlier = Window.partitionBy(KEY).orderBy(SEGMENT).rowsBetween(Window.unboundedPreceding, -1)
-    carry = greatest.select(KEY, SEGMENT, F.max("_greatest").over(earlier).alias("_carry"))
-    joined = inner.join(F.broadcast(carry), [KEY, SEGMENT], "left")
-    return joined.withColumn(out, F.greatest(F.col(out), F.col("_carry"))).drop(KEY, SEGMENT, "_carry")
+    ranges = _ranges(df, keys, order)
+    within = Window.partitionBy(KEY, SEGMENT).orderBy(*_order(order)).rowsBetween(Window.unboundedPreceding, -1)
+    carry = _carried(
+        ranges, F.max(value), lambda summary, earlier: F.max(summary).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    )
+    inner = ranges.withColumn(out, F.max(value).over(within)).join(F.broadcast(carry), [KEY, SEGMENT], "left")
+    return inner.withColumn(out, F.greatest(F.col(out), F.col("_carry"))).select(*df.columns, out)
 
 
 def global_row_number(df: DataFrame, order: Sequence[str], out: str) -> DataFrame:

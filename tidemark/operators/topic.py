@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tidemark.functions.series import decode_utf8, format_message, series_fields
 
 
-
 def decode_records(records: DataFrame) -> DataFrame:
     """Records as delivered with key and value decoded from UTF-8; copies are kept."""
     return records.select(
@@ -53,6 +52,19 @@ def series_rejects(records: DataFrame) -> DataFrame:
     return _parsed(records).where(~F.coalesce(F.col("_valid"), F.lit(False))).select("partition", "offset", "value")
 
 
+def series_or_rejects(records: DataFrame) -> DataFrame:
+    """Every record once, with its time, as ``kind`` series (code, day, number) or reject (value)."""
+    valid = F.coalesce("_valid", F.lit(False))
+    return _parsed(records).select(
+        "partition",
+        "offset",
+        "timestamp",
+        *(F.when(valid, F.col(c)).alias(n) for c, n in (("code", "code"), ("day", "day"), ("_number", "number"))),
+        F.when(~valid, F.col("value")).alias("value"),
+        F.when(valid, F.lit("series")).otherwise(F.lit("reject")).alias("kind"),
+    )
+
+
 def series_messages(series: DataFrame) -> DataFrame:
     """Keyless messages for the topic: ``partition, offset, key, value`` of each series row."""
     return series.select(

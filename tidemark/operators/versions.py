@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.scans import global_row_number
@@ -43,28 +43,16 @@ def left_join_versions(requests: DataFrame, versions: DataFrame, key: str = "dat
     return requests.join(versions, key, "left")
 
 
-def version_at_request(requests: DataFrame, versions: DataFrame) -> DataFrame:
-    """Each request with the version that was its code's latest when it arrived; NULLs if there was none.
-
-    Of the code's versions with a smaller seq, that is the one with the
-    greatest ``update_time``; ties go to the lowest seq.
-    """
-    earlier = (requests["data_code"] == versions["data_code"]) & (versions["version_seq"] < requests["request_seq"])
-    found = F.struct("version_seq", "id", "data_name", "update_time")
-    rank = F.struct("update_time", -F.col("version_seq"))
-    joined = requests.join(versions, earlier, "left").select("request_seq", requests["data_code"], found.alias("found"), rank.alias("rank"))
-    return joined.groupBy("request_seq", "data_code").agg(F.max_by("found", "rank").alias("found")).select("request_seq", "data_code", "found.*")
+def newest_first(version: str = "update_time", seq: str = "seq") -> Column:
+    """What is greatest for the latest version: the greatest ``version``, of equals the lowest ``seq``."""
+    return F.struct(version, -F.col(seq))
 
 
-def validity_periods(versions: DataFrame) -> DataFrame:
-    """Per ``id``, what it held from when to when: ``valid_to`` is its next later ``committed_at``.
-
-    Of versions equal in both id and commit time, the one with the greatest
-    seq counts.
-    """
-    kept = versions.groupBy("id", "committed_at").agg(F.max_by(F.struct(*[c for c in versions.columns if c not in ("id", "committed_at")]), "seq").alias("v"))
-    following = F.lead("committed_at").over(Window.partitionBy("id").orderBy("committed_at"))
-    return kept.select("id", F.col("committed_at").alias("valid_from"), following.alias("valid_to"), "v.*")
+def with_valid_to(held: DataFrame) -> DataFrame:
+    """Rows that their ``id`` held from ``committed_at`` on, as periods that end at the id's next one."""
+    following = F.lead("committed_at").over(Window.partitionBy("id").orderBy("committed_at")).alias("valid_to")
+    content = [c for c in held.columns if c not in ("id", "committed_at")]
+    return held.select("id", F.col("committed_at").alias("valid_from"), following, *content)
 
 
 def keyset_page(df: DataFrame, after: int, n: int = 10, key: str = "id", tiebreak: str = "seq") -> DataFrame:

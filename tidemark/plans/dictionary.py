@@ -7,9 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import changelog, ingest, versions
 from tidemark.session import new_run_dir
-from tidemark.sources.tables import DICT_VERSIONS, read_table
-from tidemark.streaming import steps
-from tidemark.streaming.batches import BatchTables
+from tidemark.sources.tables import DICT_VERSIONS, path_exists, read_table
 
 VERSION_COLUMNS = versions.VERSION_COLUMNS
 POLL_INTERVAL_SECONDS = 10
@@ -249,16 +247,29 @@ def dict_view_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.sql("SELECT * FROM dict")
 
 
+def merge_into_mirror(rows: DataFrame, mirror_dir: str) -> DataFrame:
+    """Add the versions that are newer than what the mirror holds of their id, and return the mirror.
+
+    The mirror is a folder that only grows: of each id, its newest version
+    counts.  Merging the same versions again adds nothing.
+    """
+    spark = rows.sparkSession
+    newest = versions.latest_per_key(versions.delivered_versions(rows).select(*VERSION_COLUMNS), "id")
+    if path_exists(spark, f"{mirror_dir}/_SUCCESS"):
+        rank = versions.newest_first()
+        held = spark.read.parquet(mirror_dir).groupBy("id").agg(F.max(rank).alias("held"))
+        newest = newest.join(held, "id", "left").where(F.col("held").isNull() | (rank > F.col("held"))).select(*VERSION_COLUMNS)
+    newest.write.mode("append").parquet(mirror_dir)
+    return versions.latest_per_key(spark.read.parquet(mirror_dir), "id").drop("seq")
+
+
 def dict_mirror_upsert(spark: SparkSession, data_dir: str, mirror_dir: str | None = None) -> DataFrame:
     """Merge the landed versions into a mirror table keyed by row id, keeping each id's newest version.
 
-    Only the buckets that hold merged ids are written again.  Without
-    ``mirror_dir`` a fresh mirror under the checkpoint root is used.
+    Without ``mirror_dir`` a fresh mirror under the checkpoint root is used.
     """
-    mirror = BatchTables(spark, mirror_dir or f"{new_run_dir(spark, 'mirror')}/tables")
-    steps.mirror_step(dict_versions(spark, data_dir), mirror)
-    mirror.commit()
-    return mirror.keyed("mirror", steps.MIRROR).select("id", "data_name", "data_code", "freq", "create_time", "update_time")
+    mirror = merge_into_mirror(dict_versions(spark, data_dir), mirror_dir or f"{new_run_dir(spark, 'mirror')}/rows")
+    return mirror.select("id", "data_name", "data_code", "freq", "create_time", "update_time")
 
 
 SHARED_CODES_SQL = """

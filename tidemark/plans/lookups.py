@@ -9,7 +9,6 @@ from tidemark.functions.tags import random_tag
 from tidemark.operators import changelog, versions
 from tidemark.session import new_run_dir
 from tidemark.sources.tables import CODE_REQUESTS, DICT_VERSIONS, read_table
-from tidemark.streaming.batches import BatchTables
 
 _REQ = "SELECT seq AS request_seq, line AS data_code FROM code_requests"
 _VER = "SELECT seq AS version_seq, data_code, data_name, update_time FROM dict_versions WHERE update_time > 0"
@@ -106,19 +105,13 @@ def unmatched_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return reqs.join(codes, "line", "left_anti").select("seq", "line")
 
 
-TAGGED_REQUEST = "seq BIGINT, label STRING, id INT, data_code STRING"
-
-
 def tagged_requests(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Append the raw request lines, each with a random tag in [0, 100), to the output ``tb_data`` and read it back.
 
     ``folder`` holds the output; another run with the same one adds to it.
     Without it a fresh folder under the checkpoint root is used.
     """
-    output = BatchTables(spark, folder or f"{new_run_dir(spark, 'tagged')}/tables")
+    output = f"{folder or new_run_dir(spark, 'tagged')}/tb_data"
     tagged = random_tag(read_table(spark, data_dir, CODE_REQUESTS), 100)
-    output.append(
-        "tb_data", tagged.select("seq", F.lit("tb_data").alias("label"), "id", F.col("line").alias("data_code"))
-    )
-    output.commit()
-    return output.appended("tb_data", TAGGED_REQUEST)
+    tagged.select("seq", F.lit("tb_data").alias("label"), "id", F.col("line").alias("data_code")).write.mode("append").parquet(output)
+    return spark.read.parquet(output)

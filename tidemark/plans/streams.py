@@ -1,85 +1,116 @@
 """Streaming jobs over landed input files.
 
-Every job takes streaming DataFrames and a :class:`RunFolders` (outputs, tables
-and checkpoints).  Running a job again with the same folders resumes where it
+Every job takes streaming DataFrames and a :class:`RunFolders` (outputs and
+checkpoints).  Running a job again with the same folders resumes where it
 stopped: input already processed is skipped, state carries over, and no output
 row is lost or repeated.
 
 The ``(spark, data_dir)`` functions read the input tables as file streams.  By
 default they run in a fresh folder under the session's checkpoint root, process
 what has landed and stop.  Pass ``folders`` to resume, and ``every`` (such as
-``"10 seconds"``) to keep running until the query is stopped.
+``"10 seconds"``) to keep running until the queries are stopped.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions.readings import READING_COLUMNS, with_reading_fields
 from tidemark.functions.tags import random_tag
 from tidemark.operators import changelog as changelog_ops
 from tidemark.operators import topic as topic_ops
-from tidemark.operators.readings import HOURLY_SUMS
-from tidemark.operators.versions import delivered_versions
+from tidemark.operators.readings import hourly_sums, parse_readings, reading_rejects
+from tidemark.operators.versions import delivered_versions, newest_first, with_valid_to
 from tidemark.operators.versions import latest_per_key as latest_per_key_batch
 from tidemark.sources.tables import (
     CODE_REQUESTS,
     DICT_VERSIONS,
     SENSOR_LINES,
     SERIES_TOPIC,
+    path_exists,
     read_table,
     stream_table,
 )
-from tidemark.streaming import steps
-from tidemark.streaming.batches import BatchTables, run_batches
-from tidemark.streaming.runner import RunFolders, drain, new_run, read_output, start_append
+from tidemark.streaming.runner import (
+    RunFolders,
+    buffered_rows,
+    new_run,
+    read_latest,
+    read_output,
+    run_together,
+    start_append,
+    start_updates,
+    stream_output,
+)
+from tidemark.streaming.state import ALERT, alerts_by_key, winners_by_key
 
 THRESHOLD = 10.0
+LINE = "seq BIGINT, line STRING"
 READING_SCHEMA = "seq BIGINT, id STRING, timestamp BIGINT, temperature DOUBLE"
 LATEST_COLUMNS = ["id", "data_code", "data_name", "create_time", "update_time"]
+LATEST_CHANGE = (
+    "seq BIGINT, is_add BOOLEAN, since BIGINT, data_code STRING, update_time BIGINT, id BIGINT, data_name STRING, create_time BIGINT"
+)
+JOIN_CHANGE = "seq BIGINT, is_add BOOLEAN, request_seq BIGINT, version_seq BIGINT, data_code STRING, data_name STRING, update_time BIGINT"
+FOUND = "request_seq BIGINT, data_code STRING, version_seq BIGINT, id BIGINT, data_name STRING, update_time BIGINT"
 ENRICHED_SCHEMA = "request_seq BIGINT, data_code STRING, id BIGINT, data_name STRING, update_time BIGINT"
+SERIES_RECORD = "partition INT, offset BIGINT, timestamp TIMESTAMP, code STRING, day DATE, number INT, value STRING, kind STRING"
 # Input files taken into one micro-batch, so that a backlog is worked off in parts.
 FILES_PER_BATCH = 1000
+# Tasks over which the requests of one code are spread when they meet its versions.
+CODE_PARTS = 8
 
 
 def _input(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
     return stream_table(spark, data_dir, name, files_per_batch)
 
 
-def _run(stream: DataFrame, folders: RunFolders, name: str, step: steps.Step, every: str | None) -> BatchTables:
-    return run_batches(stream, folders.tables(name), folders.checkpoint(name), step, every)
-
-
 # ---------------------------------------------------------------- sensor lines
 
 
 def run_line_stream(lines: DataFrame, folders: RunFolders, every: str | None = None) -> DataFrame:
     """Land every line with its arrival number, byte for byte."""
-    drain(start_append(lines.select("seq", "line"), folders, "lines", every=every))
-    return read_output(lines.sparkSession, folders, "lines", steps.LINE)
+    run_together(every, [lambda: start_append(lines.select("seq", "line"), folders, "lines", every=every)])
+    return read_output(lines.sparkSession, folders, "lines", LINE)
 
 
 def run_parse_readings(lines: DataFrame, folders: RunFolders, every: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Parse a line stream: readings and a quarantine of malformed lines, one sink split by kind."""
     parsed = with_reading_fields(lines.select("seq", "line"))
     kind = F.when(F.col("_ok"), F.lit("reading")).otherwise(F.lit("reject")).alias("kind")
-    drain(
-        start_append(parsed.select(*READING_COLUMNS, "line", kind), folders, "parsed", partition_by=["kind"], every=every),
-    )
+    both = parsed.select(*READING_COLUMNS, "line", kind)
+    run_together(every, [lambda: start_append(both, folders, "parsed", ["kind"], every)])
     out = read_output(lines.sparkSession, folders, "parsed", f"{READING_SCHEMA}, line STRING, kind STRING")
     return out.where("kind = 'reading'").select(*READING_COLUMNS), out.where("kind = 'reject'").select("seq", "line")
 
 
-def first_reading_seq(lines: DataFrame) -> int | None:
-    """The seq of the first well-formed reading among ``lines`` (a batch frame); one value reaches the driver."""
-    return with_reading_fields(lines.select("seq", "line")).where("_ok").agg(F.min("seq")).first()[0]
+def _quarantine(lines: DataFrame, folders: RunFolders, every: str | None) -> Callable[[], StreamingQuery]:
+    return lambda: start_append(reading_rejects(lines), folders, "rejects", every=every)
+
+
+def rejected_lines(spark: SparkSession, folders: RunFolders) -> DataFrame:
+    """The quarantine of malformed lines that a sensor job has filled."""
+    return read_output(spark, folders, "rejects", LINE)
+
+
+def first_reading_seq(lines: DataFrame, folders: RunFolders) -> int:
+    """The seq of the first well-formed reading among ``lines`` (a batch frame), as it was when the job first started."""
+    spark, path = lines.sparkSession, folders.output("first_reading")
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        first = parse_readings(lines).agg(F.min("seq").alias("seq")).first()["seq"]
+        if first is None:
+            raise ValueError("no well-formed reading has landed yet: start the job once one has")
+        spark.createDataFrame([(first,)], "seq BIGINT").write.mode("append").parquet(path)
+    return spark.read.parquet(path).first()["seq"]
 
 
 def run_jump_alerts(
     lines: DataFrame,
     folders: RunFolders,
-    first: str = "global",
     first_seq: int | None = None,
     threshold: float = THRESHOLD,
     quarantine: bool = False,
@@ -87,31 +118,22 @@ def run_jump_alerts(
 ) -> DataFrame:
     """Alerts over a stream of sensor lines, appended once.
 
-    With ``first="global"``, ``first_seq`` names the job's first reading; it is
-    kept with the tables, so a resumed job need not pass it again.
+    With ``first_seq``, the number of the job's first reading, new sensors are
+    compared with 0.0 and only that reading is exempt; without it, each
+    sensor's first reading only sets its state.
     """
-    tables = BatchTables(lines.sparkSession, folders.tables("alerts"))
-    first_seq = tables.notes.get("first_seq", first_seq)
-    if first == "global" and first_seq is None:
-        raise ValueError("no well-formed reading has landed yet: start the job once one has, or pass first_seq")
-    alerts = steps.alert_step(threshold, first, first_seq, quarantine)
-
-    def step(batch: DataFrame, tables: BatchTables) -> None:
-        alerts(batch, tables)
-        tables.note(first_seq=first_seq)
-
-    return _run(lines, folders, "alerts", step, every).appended("alerts", steps.ALERT)
-
-
-def rejected_lines(spark: SparkSession, folders: RunFolders, job: str = "alerts") -> DataFrame:
-    """The quarantine of malformed lines that a sensor job has filled."""
-    return BatchTables(spark, folders.tables(job)).appended("rejects", steps.LINE)
+    readings = parse_readings(lines).where(F.length("id") > 0).select("seq", "id", "temperature")
+    alerts = alerts_by_key(readings, threshold, first_seq)
+    starts = [lambda: start_append(alerts, folders, "alerts", every=every)]
+    run_together(every, starts + ([_quarantine(lines, folders, every)] if quarantine else []))
+    return read_output(lines.sparkSession, folders, "alerts", ALERT)
 
 
 def run_sensor_hours(lines: DataFrame, folders: RunFolders, every: str | None = None) -> DataFrame:
     """Readings per sensor and hour of measurement, kept current as lines arrive."""
-    hours = _run(lines, folders, "hours", steps.hourly_step, every).keyed("hours", HOURLY_SUMS)
-    return hours.select(
+    sums = hourly_sums(parse_readings(lines).where(F.length("id") > 0))
+    run_together(every, [lambda: start_updates(sums, folders, "hours", every), _quarantine(lines, folders, every)])
+    return read_latest(lines.sparkSession, folders, "hours", ["id", "hour"]).select(
         "id", "hour", "readings", F.col("least").alias("min_temperature"), F.col("greatest").alias("max_temperature"),
         (F.col("total") / F.when(F.col("finite") > 0, F.col("finite"))).alias("mean_temperature"),
     )
@@ -125,9 +147,7 @@ def line_stream(
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Sensor lines read as a file stream and landed with their arrival numbers."""
-    return run_line_stream(
-        _input(spark, data_dir, SENSOR_LINES, files_per_batch), folders or new_run(spark, "line_stream"), every
-    )
+    return run_line_stream(_input(spark, data_dir, SENSOR_LINES, files_per_batch), folders or new_run(spark, "line_stream"), every)
 
 
 def parse_readings_stream(
@@ -141,40 +161,19 @@ def parse_readings_stream(
     return run_parse_readings(_input(spark, data_dir, SENSOR_LINES, files_per_batch), folders or new_run(spark, "parse_readings"), every)[0]
 
 
-def _sensor_alerts(
-    spark: SparkSession,
-    data_dir: str,
-    first: str,
-    quarantine: bool,
-    folders: RunFolders,
-    every: str | None,
-    files_per_batch: int,
-) -> DataFrame:
-    first_seq = None
-    if first == "global" and "first_seq" not in BatchTables(spark, folders.tables("alerts")).notes:
-        first_seq = first_reading_seq(read_table(spark, data_dir, SENSOR_LINES))
-    return run_jump_alerts(
-        _input(spark, data_dir, SENSOR_LINES, files_per_batch),
-        folders,
-        first,
-        first_seq,
-        THRESHOLD,
-        quarantine,
-        every,
-    )
-
-
 def jump_alerts_stream(
     spark: SparkSession,
     data_dir: str,
     folders: RunFolders | None = None,
     every: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    quarantine: bool = False,
 ) -> DataFrame:
     """Jump alerts (job-wide first exemption) computed continuously over the sensor line stream."""
-    return _sensor_alerts(
-        spark, data_dir, "global", False, folders or new_run(spark, "jump_alerts"), every, files_per_batch
-    )
+    folders = folders or new_run(spark, "jump_alerts")
+    first_seq = first_reading_seq(read_table(spark, data_dir, SENSOR_LINES), folders)
+    lines = _input(spark, data_dir, SENSOR_LINES, files_per_batch)
+    return run_jump_alerts(lines, folders, first_seq, quarantine=quarantine, every=every)
 
 
 def jump_alerts_per_key_stream(
@@ -185,9 +184,8 @@ def jump_alerts_per_key_stream(
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Per-sensor jump alerts computed continuously over the sensor line stream."""
-    return _sensor_alerts(
-        spark, data_dir, "per_key", False, folders or new_run(spark, "jump_alerts_per_key"), every, files_per_batch
-    )
+    lines = _input(spark, data_dir, SENSOR_LINES, files_per_batch)
+    return run_jump_alerts(lines, folders or new_run(spark, "jump_alerts_per_key"), every=every)
 
 
 def jump_alert_job(
@@ -198,9 +196,7 @@ def jump_alert_job(
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Whole alert job: line stream, parse with quarantine, append alerts, resume after a stop."""
-    return _sensor_alerts(
-        spark, data_dir, "global", True, folders or new_run(spark, "jump_alert_job"), every, files_per_batch
-    )
+    return jump_alerts_stream(spark, data_dir, folders or new_run(spark, "jump_alert_job"), every, files_per_batch, quarantine=True)
 
 
 def sensor_hourly_job(
@@ -211,38 +207,77 @@ def sensor_hourly_job(
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Hourly minimum, maximum and mean temperature of every sensor, however late its readings arrive."""
-    return run_sensor_hours(
-        _input(spark, data_dir, SENSOR_LINES, files_per_batch), folders or new_run(spark, "sensor_hours"), every
-    )
+    return run_sensor_hours(_input(spark, data_dir, SENSOR_LINES, files_per_batch), folders or new_run(spark, "sensor_hours"), every)
 
 
 # ---------------------------------------------------------- dictionary streams
 
 
-def run_latest_changelog(
-    versions: DataFrame, folders: RunFolders, name: str = "data_dict", every: str | None = None
-) -> DataFrame:
+def _data_dict(versions: DataFrame, folders: RunFolders, every: str | None) -> Callable[[], StreamingQuery]:
+    """Start the latest-version-per-code changelog as output ``data_dict``."""
+    changes = winners_by_key(delivered_versions(versions), columns=("id", "data_name", "create_time"))
+    return lambda: start_append(changes, folders, "data_dict", every=every)
+
+
+def latest_changes(spark: SparkSession, folders: RunFolders) -> DataFrame:
+    """The changelog that output ``data_dict`` holds."""
+    return read_output(spark, folders, "data_dict", LATEST_CHANGE).select("seq", "is_add", *LATEST_COLUMNS)
+
+
+def run_latest_changelog(versions: DataFrame, folders: RunFolders, every: str | None = None) -> DataFrame:
     """Latest-version-per-code changelog over a version stream."""
-    return _run(versions, folders, name, steps.latest_changelog_step, every).appended("changes", steps.LATEST_CHANGE)
+    run_together(every, [_data_dict(versions, folders, every)])
+    return latest_changes(versions.sparkSession, folders)
 
 
 def run_latest_upsert(versions: DataFrame, folders: RunFolders, every: str | None = None) -> DataFrame:
     """A table of the latest version per code, kept by upserts without retractions."""
-    return _run(versions, folders, "latest", steps.latest_upsert_step, every).keyed("winners", steps.WINNER).select(*LATEST_COLUMNS)
+    content = F.struct(*[c for c in LATEST_COLUMNS if c != "data_code"])
+    latest = delivered_versions(versions).groupBy("data_code").agg(F.max_by(content, newest_first()).alias("latest"))
+    run_together(every, [lambda: start_updates(latest, folders, "latest", every)])
+    return read_latest(versions.sparkSession, folders, "latest", ["data_code"]).select("data_code", "latest.*").select(*LATEST_COLUMNS)
+
+
+# The rows that the changelog at ``path`` has added more often than retracted.  As a view's
+# text it is worked out anew for every query, so it shows what has been written by then.
+DICT_VIEW_SQL = """
+CREATE OR REPLACE TEMPORARY VIEW dict AS
+SELECT data_code, data_name, create_time, update_time FROM parquet.`{path}`
+GROUP BY id, data_code, data_name, create_time, update_time
+HAVING sum(CASE WHEN is_add THEN 1 ELSE -1 END) > 0
+"""
 
 
 def run_dict_latest(versions: DataFrame, folders: RunFolders, every: str | None = None) -> DataFrame:
-    """The latest-row job: views ``tb_data_dict`` (version stream) and ``dict`` (netted latest rows)."""
+    """The latest-row job: views ``tb_data_dict`` (version stream) and ``dict`` (netted latest rows).
+
+    View ``dict`` can be queried while the job runs, once a version has come.
+    """
+    spark = versions.sparkSession
     versions.createOrReplaceTempView("tb_data_dict")
-    changes = run_latest_changelog(versions.sparkSession.table("tb_data_dict"), folders, "data_dict", every)
-    netted = changelog_ops.materialize(changes, LATEST_COLUMNS)
-    netted.select("data_code", "data_name", "create_time", "update_time").createOrReplaceTempView("dict")
-    return changes.select("seq", "is_add", "data_code", "data_name", "create_time", "update_time")
+    start = _data_dict(spark.table("tb_data_dict"), folders, every)
+
+    def start_with_view() -> StreamingQuery:
+        query = start()
+        while query.isActive and latest_changes(spark, folders).isEmpty():
+            query.awaitTermination(1)
+        if latest_changes(spark, folders).isEmpty():
+            latest_changes(spark, folders).select("data_code", "data_name", "create_time", "update_time").createOrReplaceTempView("dict")
+        else:
+            spark.sql(DICT_VIEW_SQL.format(path=folders.output("data_dict")))
+        return query
+
+    run_together(every, [start_with_view])
+    return latest_changes(spark, folders).drop("id")
 
 
 def run_dict_history(versions: DataFrame, folders: RunFolders, every: str | None = None) -> DataFrame:
     """What every dictionary row held from when to when."""
-    return _run(versions, folders, "history", steps.history_step, every).keyed("periods", steps.PERIOD).drop("seq")
+    content = ["data_name", "data_code", "freq", "create_time", "update_time"]
+    held = versions.groupBy("id", "committed_at").agg(F.max_by(F.struct(*content), "seq").alias("held"))
+    run_together(every, [lambda: start_updates(held, folders, "history", every)])
+    history = read_latest(versions.sparkSession, folders, "history", ["id", "committed_at"])
+    return with_valid_to(history.select("id", "committed_at", "held.*"))
 
 
 def latest_changelog_stream(
@@ -253,11 +288,7 @@ def latest_changelog_stream(
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Continuous latest-version-per-code changelog over the version log read as a stream."""
-    return run_latest_changelog(
-        _input(spark, data_dir, DICT_VERSIONS, files_per_batch),
-        folders or new_run(spark, "latest_changelog"),
-        every=every,
-    )
+    return run_latest_changelog(_input(spark, data_dir, DICT_VERSIONS, files_per_batch), folders or new_run(spark, "latest_changelog"), every)
 
 
 def latest_upsert_stream(
@@ -268,9 +299,7 @@ def latest_upsert_stream(
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """A table of the latest version per code maintained by upserts from the version stream."""
-    return run_latest_upsert(
-        _input(spark, data_dir, DICT_VERSIONS, files_per_batch), folders or new_run(spark, "latest_upsert"), every
-    )
+    return run_latest_upsert(_input(spark, data_dir, DICT_VERSIONS, files_per_batch), folders or new_run(spark, "latest_upsert"), every)
 
 
 def dict_latest_job(
@@ -281,9 +310,7 @@ def dict_latest_job(
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Whole latest-row job: version stream to a retracting changelog of the ``dict`` view."""
-    return run_dict_latest(
-        _input(spark, data_dir, DICT_VERSIONS, files_per_batch), folders or new_run(spark, "dict_latest"), every
-    )
+    return run_dict_latest(_input(spark, data_dir, DICT_VERSIONS, files_per_batch), folders or new_run(spark, "dict_latest"), every)
 
 
 def dict_history_job(
@@ -294,67 +321,161 @@ def dict_history_job(
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """A history of the dictionary: one period per row id and commit, corrected when a commit arrives late."""
-    return run_dict_history(
-        _input(spark, data_dir, DICT_VERSIONS, files_per_batch), folders or new_run(spark, "dict_history"), every
-    )
+    return run_dict_history(_input(spark, data_dir, DICT_VERSIONS, files_per_batch), folders or new_run(spark, "dict_history"), every)
 
 
 # ------------------------------------------------------------- lookup streams
+#
+# Requests and versions may run ahead of each other.  What can no longer change
+# is appended; what a request finds if no more versions come is worked out from
+# the join's state when the result is read.
 
 
-def run_left_join_changelog(
-    requests: DataFrame, versions: DataFrame, folders: RunFolders, every: str | None = None
-) -> DataFrame:
-    """Request-to-versions left-join changelog over two streams sharing one seq scale.
+def _key(code: Column) -> Column:
+    """A join key that is never null, so that requests without a code stay in the join's state."""
+    return F.coalesce(F.concat(F.lit("="), code), F.lit("-"))
 
-    Requests that the versions have not passed yet are returned as if no more
-    versions came, but stay undecided in the tables, so a later run with more
-    input gives the right changes.
-    """
-    return steps.join_changelog(
-        _run(steps.both_inputs(requests, versions), folders, "join", steps.join_changelog_step, every)
+
+def _code_of(key: str) -> Column:
+    return F.when(F.col(key) != "-", F.expr(f"substring({key}, 2)"))
+
+
+def _asked(requests: DataFrame) -> DataFrame:
+    """Requests with their join key and the part of their code they belong to, which spreads a hot code."""
+    part = F.pmod("seq", F.lit(CODE_PARTS)).cast("int").alias("part")
+    return requests.select(F.col("seq").alias("request_seq"), _key(F.col("line")).alias("key"), part)
+
+
+def _offered(rows: DataFrame) -> DataFrame:
+    """Rows of a code, for every part of its requests; those without a code answer none."""
+    parts = F.explode(F.array(*(F.lit(i) for i in range(CODE_PARTS))))
+    return rows.where(F.col("data_code").isNotNull()).withColumn("key", _key(F.col("data_code"))).withColumn("part", parts)
+
+
+def _start_join_changes(requests: DataFrame, versions: DataFrame, folders: RunFolders, every: str | None) -> StreamingQuery:
+    """Start output ``join``; it reads the first version of each code from output ``data_dict``."""
+    changes = stream_output(requests.sparkSession, folders, "data_dict", LATEST_CHANGE)
+    first = changes.where("is_add and since is null").select(F.col("seq").alias("version_seq"), "data_code", F.lit(True).alias("first"))
+    every_version = delivered_versions(versions).select(
+        F.col("seq").alias("version_seq"), "data_code", "data_name", "update_time", F.lit(False).alias("first")
     )
+    offered = _offered(every_version.unionByName(first, allowMissingColumns=True))
+    pairs = _asked(requests).join(offered, ["key", "part"]).where("not first or version_seq > request_seq")
+
+    def change(seq: Column, is_add: bool, version_seq: Column) -> Column:
+        fields = {"seq": seq, "is_add": F.lit(is_add), "request_seq": F.col("request_seq"), "version_seq": version_seq}
+        return F.struct(*(v.alias(n) for n, v in fields.items()), "data_code", "data_name", "update_time")
+
+    none = F.lit(None).cast("bigint")
+    matched = F.array(change(F.greatest("request_seq", "version_seq"), True, F.col("version_seq")))
+    padded = F.array(change(F.col("request_seq"), True, none), change(F.col("version_seq"), False, none))
+    return start_append(pairs.select(F.inline(F.when(F.col("first"), padded).otherwise(matched))), folders, "join", every=every)
+
+
+def join_changes(spark: SparkSession, folders: RunFolders) -> DataFrame:
+    """The changes of output ``join``, and the NULL-padded rows of requests whose code has no version so far."""
+    known = latest_changes(spark, folders).select(_key(F.col("data_code")).alias("key")).where("data_code is not null").distinct()
+    waiting = buffered_rows(spark, folders, "join").join(known, "key", "left_anti")
+    padded = waiting.select(
+        F.col("request_seq").alias("seq"), F.lit(True).alias("is_add"), "request_seq", F.lit(None).cast("bigint").alias("version_seq"),
+        _code_of("key").alias("data_code"), F.lit(None).cast("string").alias("data_name"), F.lit(None).cast("bigint").alias("update_time"),
+    )
+    return read_output(spark, folders, "join", JOIN_CHANGE).unionByName(padded)
 
 
-def run_lookup_at_request(
-    requests: DataFrame, versions: DataFrame, folders: RunFolders, every: str | None = None
-) -> DataFrame:
+def run_left_join_changelog(requests: DataFrame, versions: DataFrame, folders: RunFolders, every: str | None = None) -> DataFrame:
+    """Request-to-versions left-join changelog over two streams sharing one seq scale, in ``seq`` order.
+
+    Within one seq, retractions come first.
+    """
+    run_together(every, [_data_dict(versions, folders, every)], [lambda: _start_join_changes(requests, versions, folders, every)])
+    return join_changes(requests.sparkSession, folders).orderBy("seq", "is_add")
+
+
+def _start_lookups(requests: DataFrame, folders: RunFolders, every: str | None) -> StreamingQuery:
+    """Start output ``found``: requests that fall between two winning versions of their code, or before the first."""
+    changes = stream_output(requests.sparkSession, folders, "data_dict", LATEST_CHANGE).where("not is_add or since is null")
+    # A retraction closes the time of the winner before; a first winner closes the time without one.
+    was = [F.when(~F.col("is_add"), F.col(c)).alias(c) for c in ("id", "data_name", "update_time")]
+    closed = _offered(changes.select(F.col("since").alias("version_seq"), F.col("seq").alias("until"), "data_code", *was))
+    during = "request_seq < until and (version_seq is null or version_seq < request_seq)"
+    found = _asked(requests).join(closed, ["key", "part"]).where(during)
+    return start_append(found.select("request_seq", "data_code", "version_seq", "id", "data_name", "update_time"), folders, "found", every=every)
+
+
+def lookups_at_request(spark: SparkSession, folders: RunFolders) -> DataFrame:
+    """The lookups of output ``found``, and those that are right unless an older version still comes."""
+    winners = read_output(spark, folders, "data_dict", LATEST_CHANGE).where("is_add and data_code is not null")
+    fields = F.struct(F.col("seq").alias("version_seq"), "id", "data_name", "update_time")
+    latest = winners.groupBy(_key(F.col("data_code")).alias("key")).agg(F.max_by(fields, "seq").alias("latest"))
+    waiting = buffered_rows(spark, folders, "found").join(latest, "key", "left").where("latest is null or latest.version_seq < request_seq")
+    open_ended = waiting.select("request_seq", _code_of("key").alias("data_code"), "latest.*")
+    return read_output(spark, folders, "found", FOUND).unionByName(open_ended)
+
+
+def run_lookup_at_request(requests: DataFrame, versions: DataFrame, folders: RunFolders, every: str | None = None) -> DataFrame:
     """Each request with the version that was its code's latest when it arrived."""
-    return steps.lookups_at_request(
-        _run(steps.both_inputs(requests, versions), folders, "asof", steps.lookup_at_request_step, every)
-    )
+    run_together(every, [_data_dict(versions, folders, every)], [lambda: _start_lookups(requests, folders, every)])
+    return lookups_at_request(requests.sparkSession, folders)
 
 
-def run_latest_lookup(
-    requests: DataFrame, latest: DataFrame, folders: RunFolders, every: str | None = None
-) -> DataFrame:
+def run_latest_lookup(requests: DataFrame, latest: DataFrame, folders: RunFolders, every: str | None = None) -> DataFrame:
     """Enrich a request stream from a fixed table of the latest versions (stream-static left join).
 
     The table is written to the job's folder at its first start and read from
     there ever after.
     """
-    spark = requests.sparkSession
-    snapshot = BatchTables(spark, folders.tables("snapshot"))
-    if snapshot.number < 0:
-        snapshot.append("latest", latest.select("id", "data_code", "data_name", "update_time"))
-        snapshot.commit()
-    fixed = snapshot.appended("latest", "id BIGINT, data_code STRING, data_name STRING, update_time BIGINT")
+    spark, snapshot = requests.sparkSession, folders.output("snapshot")
+    if not path_exists(spark, f"{snapshot}/_SUCCESS"):
+        latest.select("id", "data_code", "data_name", "update_time").write.mode("append").parquet(snapshot)
+    fixed = spark.read.parquet(snapshot).dropDuplicates(["data_code"])
     lines = requests.select(F.col("seq").alias("request_seq"), F.col("line").alias("data_code"))
     out = lines.join(fixed, "data_code", "left").select("request_seq", "data_code", "id", "data_name", "update_time")
-    drain(start_append(out, folders, "enriched", every=every))
+    run_together(every, [lambda: start_append(out, folders, "enriched", every=every)])
     return read_output(spark, folders, "enriched", ENRICHED_SCHEMA)
 
 
-def run_dict_lookup(
-    versions: DataFrame, requests: DataFrame, folders: RunFolders, every: str | None = None
-) -> DataFrame:
-    """Three outputs from two streams, one checkpoint each: data_dict, tb_data and join."""
+def run_dict_lookup(versions: DataFrame, requests: DataFrame, folders: RunFolders, every: str | None = None) -> DataFrame:
+    """Three outputs from two streams, one checkpoint each: data_dict, tb_data and join.
+
+    With ``every``, all three grow side by side; if one fails, the others stop.
+    """
     tagged = random_tag(requests, 100).select("seq", F.lit("tb_data").alias("label"), "id", F.col("line").alias("data_code"))
-    tb_data = start_append(tagged, folders, "tb_data", every=every)
-    run_latest_changelog(versions, folders, "data_dict", every)
-    joined = run_left_join_changelog(requests, versions, folders, every)
-    drain(tb_data)
-    return joined
+    run_together(
+        every,
+        [_data_dict(versions, folders, every), lambda: start_append(tagged, folders, "tb_data", every=every)],
+        [lambda: _start_join_changes(requests, versions, folders, every)],
+    )
+    return join_changes(requests.sparkSession, folders).orderBy("seq", "is_add")
+
+
+NETTED = ["data_code", "data_name", "update_time"]
+
+
+def run_netted_join(requests: DataFrame, versions: DataFrame, folders: RunFolders, every: str | None = None) -> DataFrame:
+    """The left join's current rows with their number of copies, kept by adding up its changelog as it grows."""
+    spark = requests.sparkSession
+
+    def start_copies() -> StreamingQuery:
+        changes = stream_output(spark, folders, "join", JOIN_CHANGE)
+        copies = changes.groupBy(*NETTED).agg(F.sum(F.when(F.col("is_add"), 1).otherwise(-1)).alias("copies"))
+        return start_updates(copies, folders, "copies", every)
+
+    run_together(
+        every, [_data_dict(versions, folders, every)], [lambda: _start_join_changes(requests, versions, folders, every)], [start_copies]
+    )
+    return netted_join(spark, folders)
+
+
+def netted_join(spark: SparkSession, folders: RunFolders) -> DataFrame:
+    """The table that :func:`run_netted_join` keeps; requests that found nothing so far count as well."""
+    unmatched = join_changes(spark, folders).where("version_seq is null")
+    copies = read_latest(spark, folders, "copies", NETTED).where("copies > 0")
+    return copies.unionByName(changelog_ops.materialize(unmatched, NETTED))
+
+
+def _requests_and_versions(spark: SparkSession, data_dir: str, files_per_batch: int) -> tuple[DataFrame, DataFrame]:
+    return _input(spark, data_dir, CODE_REQUESTS, files_per_batch), _input(spark, data_dir, DICT_VERSIONS, files_per_batch)
 
 
 def left_join_changelog_stream(
@@ -365,8 +486,20 @@ def left_join_changelog_stream(
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Continuous left-join changelog of the request stream against the version stream."""
-    requests, versions = (_input(spark, data_dir, name, files_per_batch) for name in (CODE_REQUESTS, DICT_VERSIONS))
-    return run_left_join_changelog(requests, versions, folders or new_run(spark, "left_join_changelog"), every)
+    streams = _requests_and_versions(spark, data_dir, files_per_batch)
+    return run_left_join_changelog(*streams, folders or new_run(spark, "left_join_changelog"), every)
+
+
+def netted_join_stream(
+    spark: SparkSession,
+    data_dir: str,
+    folders: RunFolders | None = None,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
+    """The left join of requests to versions as a table of distinct rows and copies, current after every micro-batch."""
+    streams = _requests_and_versions(spark, data_dir, files_per_batch)
+    return run_netted_join(*streams, folders or new_run(spark, "netted_join"), every)
 
 
 def latest_lookup_join_stream(
@@ -378,12 +511,8 @@ def latest_lookup_join_stream(
 ) -> DataFrame:
     """Requests streamed against a snapshot of the latest version per code, one row per request."""
     latest = latest_per_key_batch(delivered_versions(read_table(spark, data_dir, DICT_VERSIONS)))
-    return run_latest_lookup(
-        _input(spark, data_dir, CODE_REQUESTS, files_per_batch),
-        latest,
-        folders or new_run(spark, "latest_lookup"),
-        every,
-    )
+    requests = _input(spark, data_dir, CODE_REQUESTS, files_per_batch)
+    return run_latest_lookup(requests, latest, folders or new_run(spark, "latest_lookup"), every)
 
 
 def asof_lookup_job(
@@ -394,8 +523,8 @@ def asof_lookup_job(
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Lookup requests enriched with what the dictionary said when they arrived."""
-    requests, versions = (_input(spark, data_dir, name, files_per_batch) for name in (CODE_REQUESTS, DICT_VERSIONS))
-    return run_lookup_at_request(requests, versions, folders or new_run(spark, "asof_lookup"), every)
+    streams = _requests_and_versions(spark, data_dir, files_per_batch)
+    return run_lookup_at_request(*streams, folders or new_run(spark, "asof_lookup"), every)
 
 
 def dict_lookup_job(
@@ -406,7 +535,7 @@ def dict_lookup_job(
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Whole lookup job: latest changelog, tagged requests and the join changelog from two streams."""
-    versions, requests = (_input(spark, data_dir, name, files_per_batch) for name in (DICT_VERSIONS, CODE_REQUESTS))
+    requests, versions = _requests_and_versions(spark, data_dir, files_per_batch)
     return run_dict_lookup(versions, requests, folders or new_run(spark, "dict_lookup"), every)
 
 
@@ -415,7 +544,7 @@ def dict_lookup_job(
 
 def run_topic_dump(records: DataFrame, folders: RunFolders, every: str | None = None) -> DataFrame:
     """Record every message as delivered (offset, key, value decoded); offsets live in the checkpoint."""
-    drain(start_append(topic_ops.decode_records(records), folders, "records", every=every))
+    run_together(every, [lambda: start_append(topic_ops.decode_records(records), folders, "records", every=every)])
     return read_output(
         records.sparkSession,
         folders,
@@ -424,15 +553,33 @@ def run_topic_dump(records: DataFrame, folders: RunFolders, every: str | None =
     )
 
 
+def _series(records: DataFrame, folders: RunFolders, every: str | None) -> Callable[[], StreamingQuery]:
+    """Start output ``series``: every record once, by position, as a series row or as a reject."""
+    return lambda: start_append(topic_ops.series_or_rejects(records), folders, "series", ["kind"], every)
+
+
+def _series_records(frame: DataFrame) -> DataFrame:
+    return frame.where("kind = 'series'").select("partition", "offset", "timestamp", "code", "day", F.col("number").alias("value"))
+
+
 def run_series_parse(records: DataFrame, folders: RunFolders, every: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Parse a topic stream into series rows and a quarantine; re-deliveries are dropped by position."""
-    tables = _run(records, folders, "series", steps.series_step, every)
-    return tables.appended("series", steps.SERIES), tables.appended("rejects", steps.REJECTED_RECORD)
+    run_together(every, [_series(records, folders, every)])
+    out = read_output(records.sparkSession, folders, "series", SERIES_RECORD)
+    return _series_records(out).drop("timestamp"), out.where("kind = 'reject'").select("partition", "offset", "value")
 
 
 def run_series_days(records: DataFrame, folders: RunFolders, every: str | None = None) -> DataFrame:
     """The latest value and number of messages of every series and day, days without messages included."""
-    return topic_ops.every_day(_run(records, folders, "days", steps.daily_step, every).keyed("days", steps.DAY))
+    spark = records.sparkSession
+
+    def start_days() -> StreamingQuery:
+        rows = _series_records(stream_output(spark, folders, "series", SERIES_RECORD))
+        latest = F.max_by("value", F.struct("timestamp", "partition", "offset")).alias("value")
+        return start_updates(rows.groupBy("code", "day").agg(latest, F.count(F.lit(1)).alias("messages")), folders, "days", every)
+
+    run_together(every, [_series(records, folders, every)], [start_days])
+    return topic_ops.every_day(read_latest(spark, folders, "days", ["code", "day"]))
 
 
 def topic_source(

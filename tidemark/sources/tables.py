@@ -45,6 +45,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return files.getFileStatus(target).isDirectory()
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is anything at ``path``, on whatever file system Spark reads it from."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
 def stream_folder(
     spark: SparkSession, folder: str, schema: StructType, max_files_per_trigger: int | None = None
 ) -> DataFrame:

@@ -1 +1 @@
-"""Streaming jobs built from batch operators, and the tables that carry their state between micro-batches."""
+"""What streaming jobs are built from: sinks with checkpoints, and state that Spark keeps per key."""
