@@ -38,6 +38,9 @@ MOST_COMMON = 1 << 20
 SHINGLES_AT_ONCE = 1 << 20
 # Sets compared with as many others in one step.
 BLOCK = 400
+# Counters of how many sets hold a shingle, shared by those with the same first bits, and the parts they travel in.
+COUNTER_BITS = 22
+COUNTER_PARTS = 64
 
 
 @lru_cache(maxsize=1)
@@ -87,20 +90,24 @@ def _batch(columns: dict[str, tuple]) -> pa.RecordBatch:
 
 
 def set_overview(docs: DataFrame) -> DataFrame:
-    """One row per document with its set's name and size, and rows with the shingles common in each task."""
+    """One row per document with its set's name and size, and rows with the common shingles and counters of each task."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, names, sizes, waiting = [], [], [], []
+        counters = np.zeros(1 << COUNTER_BITS, dtype=np.uint32)
 
         def packed() -> Iterator[pa.RecordBatch]:
             every = np.concatenate([*waiting, np.zeros(0, dtype=np.uint64)])
+            np.add(counters, np.bincount(_counter(every), minlength=len(counters)), out=counters, casting="unsafe")
             shingles, starts = distinct(every)
             seen = np.diff(np.append(starts, len(every)))
             common = seen >= max(4, COMMON_SHARE * len(ids))
             shingles, seen = shingles[common].view(np.int64), seen[common].astype(np.int64)
             none, no = [None] * len(ids), [None] * len(shingles)
             columns = {"doc_id": ids + no, "node": names + no, "size": sizes + no, "shingle": none + shingles.tolist(), "seen": none + seen.tolist()}
-            yield _batch({name: (values, pa.int64()) for name, values in columns.items()})
+            rows = len(ids) + len(shingles)
+            columns = {name: (values, pa.int64()) for name, values in columns.items()}
+            yield _batch(columns | {"part": ([None] * rows, pa.int64()), "counters": ([None] * rows, pa.binary())})
 
         total = 0
         for batch in batches:
@@ -115,12 +122,36 @@ def set_overview(docs: DataFrame) -> DataFrame:
                     yield from packed()
                     ids, names, sizes, waiting, total = [], [], [], [], 0
         yield from packed()
+        if counters.any():
+            none = {name: ([None] * COUNTER_PARTS, pa.int64()) for name in ("doc_id", "node", "size", "shingle", "seen")}
+            parts = [part.tobytes() for part in np.split(counters, COUNTER_PARTS)]
+            yield _batch(none | {"part": (range(COUNTER_PARTS), pa.int64()), "counters": (parts, pa.binary())})
 
-    return docs.mapInArrow(run, "doc_id long, node long, size long, shingle long, seen long")
+    return docs.mapInArrow(run, "doc_id long, node long, size long, shingle long, seen long, part long, counters binary")
 
 
-def leading_shingles(docs: DataFrame, common: np.ndarray) -> DataFrame:
-    """The index: shingles among the first of at least two different sets.
+def _counter(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
+
+
+def frequency_levels(overview: DataFrame) -> np.ndarray:
+    """How frequent the shingles of each counter are over all tasks, on a logarithmic scale from 0 to 255."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, counters in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                sums[part] = sums.get(part, 0) + np.frombuffer(counters.as_py(), dtype=np.uint32).astype(np.int64)
+        levels = [np.minimum(8 * np.log2(total + 1), 255).astype(np.uint8).tobytes() for total in sums.values()]
+        yield _batch({"part": (list(sums), pa.int64()), "levels": (levels, pa.binary())})
+
+    counted = overview.where("part is not null").select("part", "counters").repartition("part")
+    parts = dict(counted.mapInArrow(add_up, "part long, levels binary").collect())
+    return np.concatenate([np.frombuffer(parts[part], dtype=np.uint8) for part in sorted(parts)] or [np.zeros(1 << COUNTER_BITS, dtype=np.uint8)])
+
+
+def leading_shingles(docs: DataFrame, common: np.ndarray, levels: np.ndarray) -> DataFrame:
+    """The index: shingles among the first of at least two different sets, where those of a low level come first.
 
     Columns: ``shingle, node, doc_id, size``, whether it ``is_common`` and the
     number ``n_common`` of common ones among the set's first.  ``common`` lists
@@ -128,14 +159,14 @@ def leading_shingles(docs: DataFrame, common: np.ndarray) -> DataFrame:
     shingles dealt to it; common ones need no such search and stay spread out.
     """
     order = np.argsort(common)
-    shared = docs.sparkSession.sparkContext.broadcast((common[order], order.astype(np.uint64)))
+    shared = docs.sparkSession.sparkContext.broadcast((common[order], order.astype(np.uint64), levels))
     parts = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     fields = [("shingle", "<u8"), ("node", "<i8"), ("doc_id", "<i8"), ("size", "<i4"), ("n_common", "<i4")]
 
     def first_of(doc_id: int, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        known, rank = shared.value
+        known, rank, level = shared.value
         is_common = np.zeros(len(shingles), dtype=bool)
-        keys = shingles >> np.uint64(1)
+        keys = (level[_counter(shingles)].astype(np.uint64) << np.uint64(55)) | (shingles >> np.uint64(9))
         if len(known):
             place = np.minimum(np.searchsorted(known, shingles), len(known) - 1)
             is_common = known[place] == shingles
@@ -361,13 +392,28 @@ def groups_to_open(index: DataFrame, groups: DataFrame) -> DataFrame:
     several = rows.groupBy("shingle").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least < most").select("shingle")
     rows = stored(rows.join(several, "shingle", "left_semi"), "several")
 
-    matrix = rows.select("shingle", F.col("group").alias("other"), F.col("low").alias("from"), F.col("high").alias("to")).distinct()
+    # Groups meet groups first, so that a group with many members counts once for each shingle.
+    matrix = rows.select("shingle", "group", "low", "high", "is_common").distinct()
+    most_common = rows.groupBy("group").agg(F.max("n_common").alias("most_common"))
+    matrix = stored(matrix.join(most_common, "group"), "matrix")
+    others = matrix.select("shingle", F.col("group").alias("other"), F.col("low").alias("from"), F.col("high").alias("to"))
+    smaller = F.greatest("from", F.ceil(F.col("high") * SHARED / OF - 1e-9)), F.greatest("low", F.ceil(F.col("to") * SHARED / OF - 1e-9))
+    # The bound is least where sizes differ most; one less covers its rounding.
+    bound = F.greatest(F.least(least_shared(F.col("high"), smaller[0]), least_shared(F.col("to"), smaller[1])) - 1, F.lit(1))
+    near = (F.col("low") * SHARED <= F.col("to") * OF) & (F.col("from") * SHARED <= F.col("high") * OF)
+    by_common = F.col("most_common") >= bound
+    met = matrix.join(others, "shingle").where((F.col("group") != F.col("other")) & near & (~F.col("is_common") | by_common))
+    met = stored(met, "groups-met")
+    shared = met.groupBy("group", "other", "most_common", "low", "high", "from", "to").agg(F.count(F.lit(1)).alias("shared"))
+    enough = F.col("shared") + F.when(by_common, 0).otherwise(F.col("most_common")) >= bound
+    meeting = met.join(shared.where(enough), ["group", "other"], "left_semi").select("group", "other", "from", "to", "shingle")
+
     n = F.col("size")
     least, most = F.greatest(F.col("from"), F.ceil(n * SHARED / OF - 1e-9)), F.least(F.col("to"), F.floor(n * OF / SHARED + 1e-9))
     # From the set's own size on the bound falls, but by rounding it can be one less just before the largest size.
     bound = F.least(*(least_shared(n, m) for m in (least, F.greatest(least, most - 1), most)))
     by_common = F.col("n_common") >= bound
-    met = rows.join(matrix, "shingle").where((F.col("group") != F.col("other")) & (least <= most) & (~F.col("is_common") | by_common))
+    met = rows.drop("low", "high").join(meeting, ["group", "shingle"]).where((least <= most) & (~F.col("is_common") | by_common))
     return (
         met.groupBy("node", "other", "size", "n_common", "from", "to")
         .agg(F.count(F.lit(1)).alias("shared"))
@@ -389,7 +435,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     overview = stored(set_overview(texts), "overview")
     common = overview.where("shingle is not null").groupBy("shingle").agg(F.sum("seen").alias("seen")).orderBy(F.desc("seen"), "shingle").limit(MOST_COMMON)
     rarest_first = common.toPandas()["shingle"].to_numpy(dtype=np.int64)[::-1].view(np.uint64)
-    index = stored(leading_shingles(texts, rarest_first), "index")
+    index = stored(leading_shingles(texts, rarest_first, frequency_levels(overview)), "index")
     release_shuffles(spark)
 
     candidates = stored(leader_pairs(index), "pairs")
