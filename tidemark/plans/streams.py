@@ -35,6 +35,7 @@ from tidemark.sources.tables import (
     read_table,
     stream_table,
 )
+from tidemark.sources.text import NUMBERED, with_arrival, with_line_numbers
 from tidemark.streaming.runner import (
     RunFolders,
     buffered_rows,
@@ -210,6 +211,12 @@ def sensor_hourly_job(
     return run_sensor_hours(_input(spark, data_dir, SENSOR_LINES, files_per_batch), folders or new_run(spark, "sensor_hours"), every)
 
 
+def run_text_ingest(lines: DataFrame, folders: RunFolders, every: str | None = None) -> DataFrame:
+    """Land the lines of text files (see :mod:`tidemark.sources.text`) with arrival numbers that never change."""
+    run_together(every, [lambda: start_append(with_arrival(lines), folders, "numbered", every=every)])
+    return with_line_numbers(read_output(lines.sparkSession, folders, "numbered", NUMBERED))
+
+
 # ---------------------------------------------------------- dictionary streams
 
 
@@ -271,6 +278,39 @@ def run_dict_latest(versions: DataFrame, folders: RunFolders, every: str | None
     return latest_changes(spark, folders).drop("id")
 
 
+# Of each code, the row of its last update.  Like the view above, it shows what has been written by then.
+SOURCE_VIEW_SQL = """
+CREATE OR REPLACE TEMPORARY VIEW dict AS
+SELECT data_code, latest.id, latest.data_name, latest.create_time, latest.update_time, rows_read
+FROM (SELECT data_code, max_by(latest, batch_number) AS latest, max(rows_read) AS rows_read FROM parquet.`{path}` GROUP BY data_code)
+"""
+
+
+def run_dict_source(rows: DataFrame, folders: RunFolders, every: str | None = None) -> DataFrame:
+    """The latest row per code among the changed rows of a database table, and how many were read.
+
+    View ``dict`` can be queried while the job runs, once rows have come.
+    """
+    spark, path = rows.sparkSession, folders.output("latest")
+    content = F.struct("id", "data_name", "create_time", "update_time")
+    latest = F.max_by(content, newest_first(seq="id")).alias("latest")
+
+    def start_with_view() -> StreamingQuery:
+        totals = rows.groupBy("data_code").agg(latest, F.count(F.lit(1)).alias("rows_read"))
+        query = start_updates(totals, folders, "latest", every)
+        while query.isActive and not path_exists(spark, f"{path}/_SUCCESS"):
+            query.awaitTermination(1)
+        if path_exists(spark, f"{path}/_SUCCESS"):
+            spark.sql(SOURCE_VIEW_SQL.format(path=path))
+        else:  # there was nothing to read
+            totals = spark.createDataFrame([], rows.schema).groupBy("data_code").agg(latest, F.count(F.lit(1)).alias("rows_read"))
+            totals.select("data_code", "latest.*", "rows_read").createOrReplaceTempView("dict")
+        return query
+
+    run_together(every, [start_with_view])
+    return spark.table("dict")
+
+
 def run_dict_history(versions: DataFrame, folders: RunFolders, every: str | None = None) -> DataFrame:
     """What every dictionary row held from when to when."""
     content = ["data_name", "data_code", "freq", "create_time", "update_time"]
