@@ -372,11 +372,11 @@ def groups_to_open(index: DataFrame, groups: DataFrame) -> DataFrame:
     """Each ``node`` with every ``other`` group that may hold a similar set, by the shingles they share.
 
     ``groups`` names the group of every set that has one; any other set is a
-    group of its own.  Common shingles are matched only for sets whose common
+    group of its own.  Of two groups, the sets of the smaller one open the other.  Common shingles are matched only for sets whose common
     shingles alone could reach the bound; for others they count as shared.
     """
     sized = groups.join(index.select("node", "size").distinct(), "node")
-    ranges = sized.groupBy("group").agg(F.min("size").alias("low"), F.max("size").alias("high"))
+    ranges = sized.groupBy("group").agg(F.min("size").alias("low"), F.max("size").alias("high"), F.count(F.lit(1)).alias("members"))
     rows = index.join(groups.join(ranges, "group"), "node", "left")
     rows = rows.select(
         "shingle",
@@ -387,22 +387,26 @@ def groups_to_open(index: DataFrame, groups: DataFrame) -> DataFrame:
         F.coalesce("group", "node").alias("group"),
         F.coalesce("low", "size").alias("low"),
         F.coalesce("high", "size").alias("high"),
+        F.coalesce("members", F.lit(1)).alias("members"),
     )
     rows = stored(rows, "grouped")
     several = rows.groupBy("shingle").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least < most").select("shingle")
     rows = stored(rows.join(several, "shingle", "left_semi"), "several")
 
     # Groups meet groups first, so that a group with many members counts once for each shingle.
-    matrix = rows.select("shingle", "group", "low", "high", "is_common").distinct()
+    matrix = rows.select("shingle", "group", "low", "high", "members", "is_common").distinct()
     most_common = rows.groupBy("group").agg(F.max("n_common").alias("most_common"))
     matrix = stored(matrix.join(most_common, "group"), "matrix")
-    others = matrix.select("shingle", F.col("group").alias("other"), F.col("low").alias("from"), F.col("high").alias("to"))
+    others = matrix.select(
+        "shingle", F.col("group").alias("other"), F.col("low").alias("from"), F.col("high").alias("to"), F.col("members").alias("of_other")
+    )
     smaller = F.greatest("from", F.ceil(F.col("high") * SHARED / OF - 1e-9)), F.greatest("low", F.ceil(F.col("to") * SHARED / OF - 1e-9))
     # The bound is least where sizes differ most; one less covers its rounding.
     bound = F.greatest(F.least(least_shared(F.col("high"), smaller[0]), least_shared(F.col("to"), smaller[1])) - 1, F.lit(1))
     near = (F.col("low") * SHARED <= F.col("to") * OF) & (F.col("from") * SHARED <= F.col("high") * OF)
     by_common = F.col("most_common") >= bound
-    met = matrix.join(others, "shingle").where((F.col("group") != F.col("other")) & near & (~F.col("is_common") | by_common))
+    smaller_side = F.struct("members", "group") < F.struct("of_other", "other")
+    met = matrix.join(others, "shingle").where(smaller_side & near & (~F.col("is_common") | by_common))
     met = stored(met, "groups-met")
     shared = met.groupBy("group", "other", "most_common", "low", "high", "from", "to").agg(F.count(F.lit(1)).alias("shared"))
     enough = F.col("shared") + F.when(by_common, 0).otherwise(F.col("most_common")) >= bound
@@ -413,7 +417,7 @@ def groups_to_open(index: DataFrame, groups: DataFrame) -> DataFrame:
     # From the set's own size on the bound falls, but by rounding it can be one less just before the largest size.
     bound = F.least(*(least_shared(n, m) for m in (least, F.greatest(least, most - 1), most)))
     by_common = F.col("n_common") >= bound
-    met = rows.drop("low", "high").join(meeting, ["group", "shingle"]).where((least <= most) & (~F.col("is_common") | by_common))
+    met = rows.drop("low", "high", "members").join(meeting, ["group", "shingle"]).where((least <= most) & (~F.col("is_common") | by_common))
     return (
         met.groupBy("node", "other", "size", "n_common", "from", "to")
         .agg(F.count(F.lit(1)).alias("shared"))
@@ -450,19 +454,18 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     inside = stored(links_to_members(outside_largest(grouped), grouped, sets), "inside")
     release_shuffles(spark)
 
-    # A set without a group is its own group, so that opening it gives a pair.  Whatever is similar opens each
-    # other, so pairs cover those sets, and of two groups only one side has to visit the other.
+    # A set without a group is its own group, so that opening it gives a pair.
     opened = stored(groups_to_open(index, groups), "opened")
     release_shuffles(spark)
     names = groups.select(F.col("group").alias("other")).distinct()
-    pairs = opened.join(names, "other", "left_anti")
-    pairs = stored(pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct(), "pairs")
-    unread = sets_of(pairs, index.join(sets, "node", "left_anti"), texts)
-    between = stored(confirmed(pairs, sets.unionByName(unread)), "between")
+    pairs = stored(opened.join(names, "other", "left_anti").select(F.col("node").alias("a"), F.col("other").alias("b")), "pairs")
+    visits = opened.join(names, "other", "left_semi").join(grouped.select("node", "component"), "node", "left")
+    visits = stored(visits.select(F.col("other").alias("group"), "node", F.coalesce("component", "node").alias("component")), "visits")
+    read_now = pairs.unionByName(visits.select(F.col("node").alias("a"), F.col("node").alias("b")))
+    every_set = sets.unionByName(sets_of(read_now, index.join(sets, "node", "left_anti"), texts))
+    between = stored(confirmed(pairs, every_set), "between")
     release_shuffles(spark)
-    visits = opened.join(names, "other", "left_semi").join(grouped, "node").where(F.col("group") > F.col("other"))
-    visits = visits.select(F.col("other").alias("group"), "node", "component")
-    visited = stored(links_to_members(visits, grouped, sets), "visited")
+    visited = stored(links_to_members(visits, grouped, every_set), "visited")
     release_shuffles(spark)
     between = between.unionByName(visited)
     components = stored(connected_components(links.unionByName(inside).unionByName(between)), "components")
