@@ -42,3 +42,14 @@ def test_odd_rows(make_docs):
 def test_no_labels(make_docs):
     assert {r.lang_pred for r in language_report(make_docs([(1, "abc"), (2, "def")])).collect()} == {"und"}
     assert language_report(make_docs([])).count() == 0
+
+
+def test_filter_keeps_texts_with_letters_and_fills_in_languages(make_docs):
+    unlabelled = make_docs([(1, "plain words"), (2, "12 34"), (3, None), (4, "")])
+    assert [(r.doc_id, r.lang) for r in keep_identified(unlabelled).collect()] == [(1, None)]
+    rows = [(i, "the cat and the dog " * 5, "en") for i in range(40)] + [(100 + i, "der Hund und die Katze " * 5, "de") for i in range(40)]
+    docs = make_docs([*rows, (200, "die Katze und der Hund", None), (201, "the dog and the cat", None), (202, "the cat", "xx")])
+    kept = keep_identified(docs)
+    languages = {r.doc_id: r.lang for r in kept.collect()}
+    assert kept.columns == docs.columns and len(languages) == 83
+    assert (languages[200], languages[201], languages[202]) == ("de", "en", "xx")

@@ -35,7 +35,7 @@ SHARED, OF = 3, 4
 # A shingle is common if this share of a task's documents holds it.  This only changes the order of shingles.
 COMMON_SHARE = 1 / 500
 MOST_COMMON = 1 << 20
-SHINGLES_AT_ONCE = 1 << 20
+SHINGLES_AT_ONCE = 1 << 19
 # Sets compared with as many others in one step.
 BLOCK = 400
 # Counters of how many sets hold a shingle, shared by those with the same first bits, and the parts they travel in.
@@ -98,9 +98,9 @@ def set_overview(docs: DataFrame) -> DataFrame:
 
         def packed() -> Iterator[pa.RecordBatch]:
             every = np.concatenate([*waiting, np.zeros(0, dtype=np.uint64)])
-            np.add(counters, np.bincount(_counter(every), minlength=len(counters)), out=counters, casting="unsafe")
             shingles, starts = distinct(every)
             seen = np.diff(np.append(starts, len(every)))
+            np.add.at(counters, _counter(shingles), seen.astype(np.uint32))
             common = seen >= max(4, COMMON_SHARE * len(ids))
             shingles, seen = shingles[common].view(np.int64), seen[common].astype(np.int64)
             none, no = [None] * len(ids), [None] * len(shingles)

@@ -184,9 +184,14 @@ def language_report(docs: DataFrame) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame) -> DataFrame:
-    """The documents whose text is in some language that the labelled ones teach; the others have no letter."""
-    model = fit_language_model(docs)
-    return predict_language(docs.select(F.struct("*").alias("row"), "text"), model).where(F.col("lang_pred") != UNKNOWN).select("row.*")
+    """The documents whose text has a letter; where ``lang`` is null, it becomes the predicted language.
+
+    Without any labelled document there is nothing to predict, and ``lang`` stays null.
+    """
+    kept = docs.where(F.col("text").rlike(LETTER))
+    predicted = predict_language(kept.select(F.struct("*").alias("row"), "text"), fit_language_model(docs))
+    known = F.coalesce("row.lang", F.when(F.col("lang_pred") != UNKNOWN, F.col("lang_pred")))
+    return predicted.select(*(known.alias(c) if c == "lang" else F.col("row")[c].alias(c) for c in docs.columns))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
