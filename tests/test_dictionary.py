@@ -7,6 +7,7 @@ import pytest
 from tests.conftest import assert_same_rows
 from tidemark.plans import dictionary as d
 from tidemark.plans import lookups as lk
+from tidemark.plans import streams
 
 CASES = [
     (d.incremental_scan, d.INCREMENTAL_SCAN_SQL),
@@ -28,6 +29,8 @@ CASES = [
     (lk.changelog_materialize, lk.CHANGELOG_MATERIALIZE_SQL),
     (lk.latest_lookup_join, lk.LATEST_LOOKUP_JOIN_SQL),
     (lk.unmatched_requests, lk.UNMATCHED_REQUESTS_SQL),
+    (lk.request_repair_job, lk.REQUEST_REPAIRS_SQL),
+    (streams.demand_daily_job, lk.DEMAND_DAYS_SQL),
     (d.shared_codes, d.SHARED_CODES_SQL),
 ]
 

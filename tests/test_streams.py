@@ -93,6 +93,9 @@ def folder_tables(sf_small, tmp_path):
         (streams.series_parse_stream, topic.series_parse),
         (streams.sensor_hourly_job, sensors.SENSOR_HOURS_SQL),
         (streams.series_daily_job, topic.SERIES_DAYS_SQL),
+        (streams.sensor_outage_job, sensors.SENSOR_OUTAGES_SQL),
+        (streams.demand_daily_job, lookups.DEMAND_DAYS_SQL),
+        (streams.series_period_job, topic.SERIES_PERIODS_SQL),
         (streams.dict_history_job, dictionary.DICT_HISTORY_SQL),
         (streams.asof_lookup_job, lookups.LOOKUP_AT_REQUEST_SQL),
         (streams.netted_join_stream, lookups.CHANGELOG_MATERIALIZE_SQL),

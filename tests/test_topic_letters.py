@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from tests.conftest import assert_same_rows, rows_of_spark
 from tidemark.functions.series import series_fields
 from tidemark.operators import topic as topic_ops
-from tidemark.plans import letters, topic
+from tidemark.plans import letters, streams, topic
 
 CASES = [
     (topic.series_parse, topic.SERIES_PARSE_SQL),
     (topic.series_messages, topic.SERIES_MESSAGES_SQL),
     (topic.series_latest_per_code, topic.SERIES_LATEST_PER_CODE_SQL),
     (topic.topic_positions, topic.TOPIC_POSITIONS_SQL),
+    (streams.series_period_job, topic.SERIES_PERIODS_SQL),
     (letters.letter_parse, letters.LETTER_PARSE_SQL),
     (letters.letter_rejects, letters.LETTER_REJECTS_SQL),
     (letters.letter_file_write, letters.LETTER_FILE_WRITE_SQL),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -36,3 +37,14 @@ def to_int(c: Column) -> Column:
 def split_literal(c: Column, sep: str) -> Column:
     """Split at every occurrence of ``sep`` taken literally, keeping empty trailing fields."""
     return F.split(c, re.escape(sep), -1)
+
+
+# Full-width forms of the printable ASCII characters, from U+FF01 on.
+FULL_WIDTH = "".join(chr(0xFF01 + i) for i in range(94))
+HALF_WIDTH = "".join(chr(0x21 + i) for i in range(94))
+
+
+def typed_alike(c: Column) -> Column:
+    """The same for texts that differ only in width, in a-z against A-Z, or in blanks and line breaks around them."""
+    narrow = F.btrim(F.translate(c, FULL_WIDTH, HALF_WIDTH), F.lit(" \t\r\n"))
+    return F.translate(narrow, ascii_lowercase, ascii_uppercase)

@@ -103,3 +103,34 @@ def every_day(days: DataFrame) -> DataFrame:
     calendar = spans.select("code", F.explode(F.sequence("first", "last")).alias("day"))
     filled = calendar.join(days, ["code", "day"], "left")
     return filled.select("code", "day", "value", F.coalesce("messages", F.lit(0)).cast("bigint").alias("messages"))
+
+
+# Calendar periods by their letter: the unit to cut a day to, and the months or days from one period to the next.
+PERIODS = {"W": ("week", "7 days"), "M": ("month", "1 month"), "Q": ("quarter", "3 months"), "Y": ("year", "1 year")}
+
+
+def by_period(days: DataFrame) -> DataFrame:
+    """Weekly, monthly, quarterly and yearly series from ``code, day, value`` with one row per code and day.
+
+    ``change`` compares the last value with that of the calendar period just
+    before; it is NULL if that one has no day with a value.
+    """
+    periods = F.array(
+        *(
+            F.struct(F.lit(freq).alias("freq"), F.trunc("day", unit).alias("period_start"))
+            for freq, (unit, _) in PERIODS.items()
+        )
+    )
+    sums = days.select("code", "day", "value", F.explode(periods).alias("period")).groupBy("code", "period").agg(
+        F.count(F.lit(1)).alias("days"), F.max_by("value", "day").alias("last_value"), F.avg("value").alias("mean_value")
+    )
+    named = sums.select("code", "period.*", "days", "last_value", "mean_value")
+    before = F.lag(F.struct("period_start", "last_value")).over(Window.partitionBy("code", "freq").orderBy("period_start"))
+    following = F.coalesce(
+        *(
+            F.when(F.col("freq") == freq, (F.col("before.period_start") + F.expr(f"INTERVAL {step}")).cast("date"))
+            for freq, (_, step) in PERIODS.items()
+        )
+    )
+    change = F.when(following == F.col("period_start"), F.col("last_value").cast("long") - F.col("before.last_value"))
+    return named.withColumn("before", before).withColumn("change", change).drop("before")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.tags import random_tag
+from tidemark.functions.text import FULL_WIDTH, HALF_WIDTH, typed_alike
 from tidemark.operators import changelog, versions
 from tidemark.session import new_run_dir
 from tidemark.sources.tables import CODE_REQUESTS, DICT_VERSIONS, read_table
@@ -55,6 +56,28 @@ UNMATCHED_REQUESTS_SQL = f"""
 SELECT seq, line FROM code_requests r WHERE NOT EXISTS (SELECT 1 FROM ({_VER}) v WHERE v.data_code = r.line)
 """
 
+_NARROWED = f"translate(text, '{FULL_WIDTH}', '{HALF_WIDTH.replace("'", "''")}')"
+
+REQUEST_REPAIRS_SQL = f"""
+WITH u AS (SELECT line, count(*) AS requests FROM ({UNMATCHED_REQUESTS_SQL}) r GROUP BY line),
+l AS (SELECT * FROM dict_versions WHERE update_time > 0 AND data_code IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY data_code ORDER BY update_time DESC, seq) = 1),
+texts AS (SELECT line AS text FROM u UNION SELECT data_code FROM l),
+alike AS (SELECT text, translate(trim({_NARROWED}, chr(32) || chr(9) || chr(13) || chr(10)),
+                                 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS form FROM texts),
+s AS (SELECT form, data_code, data_name FROM l JOIN alike ON text = data_code
+      QUALIFY row_number() OVER (PARTITION BY form ORDER BY update_time DESC, seq) = 1)
+SELECT line, requests, data_code, data_name FROM u JOIN alike ON text = line LEFT JOIN s USING (form)
+"""
+
+DEMAND_DAYS_SQL = """
+WITH l AS (SELECT data_code, freq FROM dict_versions WHERE update_time > 0 AND data_code IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY data_code ORDER BY update_time DESC, seq) = 1)
+SELECT CAST(received_at AT TIME ZONE 'UTC' AS DATE) AS day, data_code IS NOT NULL AS known, freq,
+       count(*) AS requests, count(DISTINCT line) AS codes
+FROM code_requests LEFT JOIN l ON line = data_code GROUP BY ALL
+"""
+
 
 def requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lookup requests: the whole raw line is the requested code, untrimmed."""
@@ -105,6 +128,18 @@ def unmatched_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return reqs.join(codes, "line", "left_anti").select("seq", "line")
 
 
+def request_repair_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requested codes that the dictionary lacks, each with its number of requests and the code it probably meant.
+
+    That is the code that differs only in how it was typed; of several, the one updated last.
+    """
+    asked = unmatched_requests(spark, data_dir).groupBy("line").agg(F.count(F.lit(1)).alias("requests"))
+    latest = versions.latest_per_key(delivered_versions(spark, data_dir).where(F.col("data_code").isNotNull()))
+    meant = versions.latest_per_key(latest.withColumn("alike", typed_alike(F.col("data_code"))), "alike")
+    joined = asked.withColumn("alike", typed_alike(F.col("line"))).join(meant, "alike", "left")
+    return joined.select("line", "requests", "data_code", "data_name")
+
+
 def tagged_requests(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Append the raw request lines, each with a random tag in [0, 100), to the output ``tb_data`` and read it back.
 

@@ -23,7 +23,7 @@ from tidemark.functions.readings import READING_COLUMNS, with_reading_fields
 from tidemark.functions.tags import random_tag
 from tidemark.operators import changelog as changelog_ops
 from tidemark.operators import topic as topic_ops
-from tidemark.operators.readings import hourly_sums, parse_readings, reading_rejects
+from tidemark.operators.readings import hourly_sums, parse_readings, reading_rejects, reading_spans, reporting_periods
 from tidemark.operators.versions import delivered_versions, newest_first, with_valid_to
 from tidemark.operators.versions import latest_per_key as latest_per_key_batch
 from tidemark.sources.tables import (
@@ -50,6 +50,8 @@ from tidemark.streaming.runner import (
 from tidemark.streaming.state import ALERT, alerts_by_key, winners_by_key
 
 THRESHOLD = 10.0
+# Seconds without a reading after which a sensor counts as silent.
+SILENCE = 86400
 LINE = "seq BIGINT, line STRING"
 READING_SCHEMA = "seq BIGINT, id STRING, timestamp BIGINT, temperature DOUBLE"
 LATEST_COLUMNS = ["id", "data_code", "data_name", "create_time", "update_time"]
@@ -140,6 +142,16 @@ def run_sensor_hours(lines: DataFrame, folders: RunFolders, every: str | None =
     )
 
 
+def run_sensor_outages(lines: DataFrame, folders: RunFolders, every: str | None = None, silence: int = SILENCE) -> DataFrame:
+    """When each sensor was reporting, kept current as lines arrive: a late one may extend, join or add periods.
+
+    A job must be resumed with the ``silence`` it was started with.
+    """
+    spans = reading_spans(parse_readings(lines).where(F.length("id") > 0), silence)
+    run_together(every, [lambda: start_updates(spans, folders, "spans", every), _quarantine(lines, folders, every)])
+    return reporting_periods(read_latest(lines.sparkSession, folders, "spans", ["id", "slot"]), silence)
+
+
 def line_stream(
     spark: SparkSession,
     data_dir: str,
@@ -211,6 +223,17 @@ def sensor_hourly_job(
     return run_sensor_hours(_input(spark, data_dir, SENSOR_LINES, files_per_batch), folders or new_run(spark, "sensor_hours"), every)
 
 
+def sensor_outage_job(
+    spark: SparkSession,
+    data_dir: str,
+    folders: RunFolders | None = None,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
+    """When every sensor was reporting and when it fell silent for more than a day, late readings included."""
+    return run_sensor_outages(_input(spark, data_dir, SENSOR_LINES, files_per_batch), folders or new_run(spark, "sensor_outages"), every)
+
+
 def run_text_ingest(lines: DataFrame, folders: RunFolders, every: str | None = None) -> DataFrame:
     """Land the lines of text files (see :mod:`tidemark.sources.text`) with arrival numbers that never change."""
     run_together(every, [lambda: start_append(with_arrival(lines), folders, "numbered", every=every)])
@@ -514,6 +537,27 @@ def netted_join(spark: SparkSession, folders: RunFolders) -> DataFrame:
     return copies.unionByName(changelog_ops.materialize(unmatched, NETTED))
 
 
+def run_demand_days(requests: DataFrame, versions: DataFrame, folders: RunFolders, every: str | None = None) -> DataFrame:
+    """Requests and distinct codes per day and frequency of the requested code's latest version."""
+    # Days since 1970 in UTC, whatever the session's time zone.
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("received_at") / 86400).cast("int")).alias("day")
+    asked = requests.groupBy(F.col("line").alias("data_code"), day).agg(F.count(F.lit(1)).alias("requests"))
+    latest = delivered_versions(versions).where(F.col("data_code").isNotNull()).groupBy("data_code")
+    winners = latest.agg(F.max_by(F.struct("freq"), newest_first()).alias("latest"))
+    run_together(every, [lambda: start_updates(asked, folders, "asked", every), lambda: start_updates(winners, folders, "frequencies", every)])
+    return demand_days(requests.sparkSession, folders)
+
+
+def demand_days(spark: SparkSession, folders: RunFolders) -> DataFrame:
+    """The daily table as of the micro-batches done so far; a code's requests move with its latest version."""
+    asked = read_latest(spark, folders, "asked", ["data_code", "day"])
+    latest = read_latest(spark, folders, "frequencies", ["data_code"])
+    joined = asked.join(latest, "data_code", "left")
+    return joined.groupBy("day", F.col("latest").isNotNull().alias("known"), F.col("latest.freq").alias("freq")).agg(
+        F.sum("requests").alias("requests"), F.count(F.lit(1)).alias("codes")
+    )
+
+
 def _requests_and_versions(spark: SparkSession, data_dir: str, files_per_batch: int) -> tuple[DataFrame, DataFrame]:
     return _input(spark, data_dir, CODE_REQUESTS, files_per_batch), _input(spark, data_dir, DICT_VERSIONS, files_per_batch)
 
@@ -542,6 +586,18 @@ def netted_join_stream(
     return run_netted_join(*streams, folders or new_run(spark, "netted_join"), every)
 
 
+def demand_daily_job(
+    spark: SparkSession,
+    data_dir: str,
+    folders: RunFolders | None = None,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
+    """A daily table of lookup requests by the frequency of the requested code, corrected when its latest version changes."""
+    streams = _requests_and_versions(spark, data_dir, files_per_batch)
+    return run_demand_days(*streams, folders or new_run(spark, "demand_days"), every)
+
+
 def latest_lookup_join_stream(
     spark: SparkSession,
     data_dir: str,
@@ -609,8 +665,8 @@ def run_series_parse(records: DataFrame, folders: RunFolders, every: str | None
     return _series_records(out).drop("timestamp"), out.where("kind = 'reject'").select("partition", "offset", "value")
 
 
-def run_series_days(records: DataFrame, folders: RunFolders, every: str | None = None) -> DataFrame:
-    """The latest value and number of messages of every series and day, days without messages included."""
+def run_valued_days(records: DataFrame, folders: RunFolders, every: str | None = None) -> DataFrame:
+    """The latest value and number of messages of every series and day that has any."""
     spark = records.sparkSession
 
     def start_days() -> StreamingQuery:
@@ -619,7 +675,12 @@ def run_series_days(records: DataFrame, folders: RunFolders, every: str | None =
         return start_updates(rows.groupBy("code", "day").agg(latest, F.count(F.lit(1)).alias("messages")), folders, "days", every)
 
     run_together(every, [_series(records, folders, every)], [start_days])
-    return topic_ops.every_day(read_latest(spark, folders, "days", ["code", "day"]))
+    return read_latest(spark, folders, "days", ["code", "day"])
+
+
+def run_series_days(records: DataFrame, folders: RunFolders, every: str | None = None) -> DataFrame:
+    """The latest value and number of messages of every series and day, days without messages included."""
+    return topic_ops.every_day(run_valued_days(records, folders, every))
 
 
 def topic_source(
@@ -658,3 +719,10 @@ def series_daily_job(
 ) -> DataFrame:
     """One daily table of all series, later messages correcting earlier ones."""
     return run_series_days(topic_source(spark, data_dir, **source), folders or new_run(spark, "series_days"), every)
+
+
+def series_period_job(
+    spark: SparkSession, data_dir: str, folders: RunFolders | None = None, every: str | None = None, **source
+) -> DataFrame:
+    """Weekly, monthly, quarterly and yearly series from the topic's daily ones, with the change from period to period."""
+    return topic_ops.by_period(run_valued_days(topic_source(spark, data_dir, **source), folders or new_run(spark, "series_periods"), every))

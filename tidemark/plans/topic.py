@@ -53,6 +53,15 @@ SELECT partition, min("offset") AS first_offset, max("offset") AS last_offset, c
 FROM series_topic GROUP BY partition
 """
 
+SERIES_PERIODS_SQL = f"""
+WITH d AS (SELECT code, day, value, unnest(['W', 'M', 'Q', 'Y']) AS freq FROM ({SERIES_DAYS_SQL}) s WHERE value IS NOT NULL),
+p AS (SELECT code, freq, CAST(date_trunc(CASE freq WHEN 'W' THEN 'week' WHEN 'M' THEN 'month' WHEN 'Q' THEN 'quarter' ELSE 'year' END, day) AS DATE) AS period_start,
+             count(*) AS days, arg_max(value, day) AS last_value, avg(value) AS mean_value FROM d GROUP BY ALL)
+SELECT p.*, CAST(p.last_value AS BIGINT) - b.last_value AS change
+FROM p LEFT JOIN p b ON b.code = p.code AND b.freq = p.freq AND p.period_start = b.period_start
+  + CASE p.freq WHEN 'W' THEN INTERVAL 7 DAY WHEN 'M' THEN INTERVAL 1 MONTH WHEN 'Q' THEN INTERVAL 3 MONTH ELSE INTERVAL 1 YEAR END
+"""
+
 
 def topic_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, SERIES_TOPIC)
