@@ -57,6 +57,18 @@ def test_word_probabilities_sum_to_one(make_docs):
     assert model.class_tokens.sum() == model.tokens
 
 
+def test_words_beyond_the_exchange_join_their_neighbours(make_docs):
+    """Two made-up languages whose words look alike, so that only neighbours tell them apart."""
+    rng = random.Random(7)
+    rows = [(i, " ".join(f"w{2 * rng.randrange(400) + i % 2}" for _ in range(80))) for i in range(400)]
+    model, _ = class_lm.fit_class_model(make_docs(rows))
+    language = [int(w[1:]) % 2 if w != b"\n" else -1 for w in model.words]
+    own = Counter(zip(model.word_classes[: class_lm.OWN_UNITS], language, strict=False))
+    later = range(class_lm.OWN_UNITS, len(model.words))
+    right = sum(own[model.word_classes[i], language[i]] > own[model.word_classes[i], 1 - language[i]] for i in later)
+    assert len(later) > 250 and right > 0.95 * len(later)
+
+
 def test_exchange_finds_planted_classes():
     rng = np.random.default_rng(1)
     planted = np.arange(60) % 3

@@ -4,17 +4,19 @@ The exchange algorithm puts words into classes so that neighbouring classes
 tell as much about each other as possible.  A text's probability is that of its
 class sequence times that of each word within its class.
 
-The most frequent words are clustered one by one; all others move together with
-the words that share their ending, so the clustering works on a matrix of fixed
-size however many words the corpus has.  Word counts stay a distributed table:
-only words with at least a fixed share of all tokens, whose number that share
-bounds, are broadcast, and the rest are joined.
+The exchange works on a matrix of fixed size: the most frequent words move one by
+one, all others together with the words that share their ending.  Spark then
+counts which classes stand next to each further frequent word, and the word joins
+the class that fits them best.  Word counts stay a distributed table: only words
+with at least a fixed share of all tokens, whose number that share bounds, are
+broadcast, and the rest are joined.  Those rarer words, like unseen ones, have the
+class of their ending.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from itertools import repeat
 from zlib import crc32
@@ -42,6 +44,8 @@ ADDED = 0.5
 SMOOTHING = 0.02
 COUNTER_WORDS = 300_000
 PAIRS_AT_ONCE = 1 << 20
+# Words whose neighbours are summed up together.
+BLOCK_WORDS = 512
 
 
 def tokens_of(text: str | None) -> list[bytes]:
@@ -51,13 +55,14 @@ def tokens_of(text: str | None) -> list[bytes]:
 
 @dataclass
 class ClassModel:
-    """Frequent words with their counts, the class of every unit and the class statistics."""
+    """Frequent words with their counts and classes, the class of every unit and the class statistics."""
 
     words: list[bytes]
     counts: np.ndarray
     tokens: int
     types: int
     classes: np.ndarray = field(default_factory=lambda: np.zeros(UNITS, dtype=np.int64))
+    word_classes: np.ndarray = field(default_factory=lambda: np.zeros(0, dtype=np.int64))
     transitions: np.ndarray = field(default_factory=lambda: np.zeros((CLASSES, CLASSES)))
     class_tokens: np.ndarray = field(default_factory=lambda: np.zeros(CLASSES))
     class_types: np.ndarray = field(default_factory=lambda: np.zeros(CLASSES))
@@ -75,12 +80,22 @@ class ClassModel:
         """The clustered unit of each token: its own, that of its ending, or the end's."""
         units = np.where(places >= 0, places, UNITS)
         others = np.flatnonzero((places < 0) | (places >= OWN_UNITS))
-        units[others] = np.fromiter(
-            (OWN_UNITS + crc32(tokens[i][-3:]) % ENDING_UNITS for i in others), dtype=np.int64, count=len(others)
-        )
+        units[others] = _ending_units(tokens, others)
         units[-1] = UNITS - 1
         return units
 
+    def classes_of(self, tokens: list[bytes], places: np.ndarray) -> np.ndarray:
+        """The class of each token; the last one is the end."""
+        classes = self.word_classes[places] if len(self.words) else np.zeros(len(places), dtype=np.int64)
+        others = np.flatnonzero(places < 0)
+        classes[others] = self.classes[_ending_units(tokens, others)]
+        classes[-1] = self.classes[UNITS - 1]
+        return classes
+
+
+def _ending_units(tokens: list[bytes], which: np.ndarray) -> np.ndarray:
+    return np.fromiter((OWN_UNITS + crc32(tokens[i][-3:]) % ENDING_UNITS for i in which), dtype=np.int64, count=len(which))
+
 
 def word_counts(docs: DataFrame, text: str) -> DataFrame:
     """``word`` and ``n`` for every token of the corpus; each task sums before the shuffle."""
@@ -103,42 +118,103 @@ def word_counts(docs: DataFrame, text: str) -> DataFrame:
     return docs.select(text).mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def unit_pairs(docs: DataFrame, text: str, model: ClassModel) -> np.ndarray:
-    """How often each unit follows each other one: a matrix of fixed size, summed row by row in Spark."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+ROWS = "number long, row binary"
+
+
+def _rows(rows: dict[int, np.ndarray]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pydict(
+        {"number": pa.array(rows.keys(), pa.int64()), "row": pa.array([r.astype(np.int64).tobytes() for r in rows.values()], pa.binary())}
+    )
+
+
+def _summed(rows: DataFrame, finish: Callable[[np.ndarray], np.ndarray] = lambda row: row) -> Iterator[tuple[int, np.ndarray]]:
+    """Add up the rows of each number in Spark and apply ``finish`` to the sums; what is left of them reaches the driver."""
+
+    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for number, row in zip(*batch.columns, strict=True):
+                sums[number.as_py()] = sums.get(number.as_py(), 0) + np.frombuffer(row.as_py(), dtype=np.int64)
+        yield _rows({number: finish(row) for number, row in sums.items()})
+
+    for number, row in rows.repartition("number").mapInArrow(total, ROWS).toLocalIterator():
+        yield number, np.frombuffer(row, dtype=np.int64)
+
+
+def _pair_counts(docs: DataFrame, text: str, size: int, numbers: Callable[[list[bytes]], np.ndarray]) -> np.ndarray:
+    """How often each number follows each other one in the texts, of ``size`` numbers that ``numbers`` gives the tokens."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs, waiting, size = np.zeros(UNITS * UNITS, dtype=np.int64), [], 0
+        pairs, waiting, waits = np.zeros(size * size, dtype=np.int64), [], 0
         for batch in batches:
             for value in batch.column(0):
-                tokens = tokens_of(value.as_py())
-                units = shared.value.units_of(tokens, shared.value.places_of(tokens))
-                waiting.append(np.roll(units, 1) * UNITS + units)
-                size += len(units)
-                if size > PAIRS_AT_ONCE:
+                found = numbers(tokens_of(value.as_py()))
+                waiting.append(np.roll(found, 1) * size + found)
+                waits += len(found)
+                if waits > PAIRS_AT_ONCE:
                     pairs += np.bincount(np.concatenate(waiting), minlength=len(pairs))
-                    waiting, size = [], 0
+                    waiting, waits = [], 0
         if waiting:
             pairs += np.bincount(np.concatenate(waiting), minlength=len(pairs))
-        yield from packed({unit: row for unit, row in enumerate(pairs.reshape(UNITS, UNITS)) if row.any()})
+        yield _rows({number: row for number, row in enumerate(pairs.reshape(size, size)) if row.any()})
 
-    def packed(rows: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
-        yield pa.RecordBatch.from_pydict(
-            {"unit": pa.array(rows.keys(), pa.int64()), "row": pa.array([r.tobytes() for r in rows.values()], pa.binary())},
-        )
+    matrix = np.zeros((size, size), dtype=np.int64)
+    for number, row in _summed(docs.select(text).mapInArrow(count, ROWS)):
+        matrix[number] = row
+    return matrix
 
-    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows: dict[int, np.ndarray] = {}
+
+def unit_pairs(docs: DataFrame, text: str, model: ClassModel) -> np.ndarray:
+    """How often each unit follows each other one: a matrix of fixed size."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    return _pair_counts(docs, text, UNITS, lambda tokens: shared.value.units_of(tokens, shared.value.places_of(tokens)))
+
+
+def class_pairs(docs: DataFrame, text: str, model: ClassModel) -> np.ndarray:
+    """How often each class follows each other one."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    return _pair_counts(docs, text, CLASSES, lambda tokens: shared.value.classes_of(tokens, shared.value.places_of(tokens)))
+
+
+def fitting_classes(docs: DataFrame, text: str, model: ClassModel, between: np.ndarray) -> np.ndarray:
+    """Class of every frequent word: for those without a unit of their own, the one that best fits their neighbours' classes.
+
+    ``between`` counts the pairs of classes.  A task counts neighbours in a table
+    of ``2 * CLASSES`` small numbers per frequent word.
+    """
+    classes = model.word_classes.copy()
+    if len(classes) <= OWN_UNITS:
+        return classes
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    width, n_blocks = 2 * CLASSES, -(-len(classes) // BLOCK_WORDS)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model, counts = shared.value, np.zeros(n_blocks * BLOCK_WORDS * width, dtype=np.int32)
         for batch in batches:
-            for unit, row in zip(*batch.columns, strict=True):
-                rows[unit.as_py()] = rows.get(unit.as_py(), 0) + np.frombuffer(row.as_py(), dtype=np.int64)
-        yield from packed(rows)
-
-    schema = "unit long, row binary"
-    matrix = np.zeros((UNITS, UNITS), dtype=np.int64)
-    for unit, row in docs.select(text).mapInArrow(count, schema).repartition("unit").mapInArrow(total, schema).toLocalIterator():
-        matrix[unit] = np.frombuffer(row, dtype=np.int64)
-    return matrix
+            for value in batch.column(0):
+                tokens = tokens_of(value.as_py())
+                places = model.places_of(tokens)
+                near = model.classes_of(tokens, places)
+                which = places >= OWN_UNITS
+                at = places[which] * width
+                np.add.at(counts, at + np.roll(near, 1)[which], 1)
+                np.add.at(counts, at + CLASSES + np.roll(near, -1)[which], 1)
+        for number, block in enumerate(counts.reshape(n_blocks, -1)):
+            if block.any():
+                yield _rows({number: block})
+
+    tokens = np.log(between.sum(0) + 1)
+    follows = np.log(between + ADDED)
+
+    def best(block: np.ndarray) -> np.ndarray:
+        before, after = np.split(block.reshape(-1, width), 2, axis=1)
+        return np.argmax(before @ follows + after @ follows.T - 2 * before.sum(1, keepdims=True) * tokens, axis=1)
+
+    for number, found in _summed(docs.select(text).mapInArrow(count, ROWS), best):
+        start = max(number * BLOCK_WORDS, OWN_UNITS)
+        end = min((number + 1) * BLOCK_WORDS, len(classes))
+        classes[start:end] = found[start - number * BLOCK_WORDS : end - number * BLOCK_WORDS]
+    return classes
 
 
 def _x_log_x(x: np.ndarray) -> np.ndarray:
@@ -197,8 +273,13 @@ def fit_class_model(docs: DataFrame, text: str = "text") -> tuple[ClassModel, Da
         return model, counts
     pairs = unit_pairs(docs, text, model)
     model.classes = exchange(pairs)
-    between = np.zeros((CLASSES, CLASSES))
+    between = np.zeros((CLASSES, CLASSES), dtype=np.int64)
     np.add.at(between, (model.classes[:, None], model.classes[None, :]), pairs)
+    model.word_classes = model.classes[model.units_of([*model.words, END], np.arange(len(model.words) + 1))[:-1]]
+    model.word_classes[[w == END for w in model.words]] = model.classes[UNITS - 1]
+    if len(model.words) > OWN_UNITS:
+        model.word_classes = fitting_classes(docs, text, model, between)
+        between = class_pairs(docs, text, model)
     model.class_tokens = between.sum(0)
     follows = between / np.maximum(between.sum(1, keepdims=True), 1)
     overall = (model.class_tokens + 1) / (model.class_tokens.sum() + CLASSES)
@@ -209,9 +290,9 @@ def fit_class_model(docs: DataFrame, text: str = "text") -> tuple[ClassModel, Da
         types = np.zeros(CLASSES, dtype=np.int64)
         for batch in batches:
             words = batch.column(0).to_pylist()
-            units = shared.value.units_of([*words, END], shared.value.places_of([*words, END]))[:-1]
-            units = np.where([w == END for w in words], UNITS - 1, units) if words else units
-            types += np.bincount(shared.value.classes[units], minlength=CLASSES)
+            classes = shared.value.classes_of([*words, END], shared.value.places_of([*words, END]))
+            classes = np.where([w == END for w in [*words, b""]], classes[-1], classes)[:-1]
+            types += np.bincount(classes, minlength=CLASSES)
         yield pa.RecordBatch.from_pydict({"class": np.arange(CLASSES), "n": types})
 
     for number, n in counts.select("word").mapInArrow(classed, "class long, n long").groupBy("class").agg(F.sum("n")).collect():
@@ -242,7 +323,7 @@ def _parts(docs: DataFrame, model: ClassModel) -> DataFrame:
             for doc_id, text_key, text in zip(*batch.columns, strict=True):
                 doc_id, text_key, tokens = doc_id.as_py(), text_key.as_py(), tokens_of(text.as_py())
                 places = model.places_of(tokens)
-                classes = model.classes[model.units_of(tokens, places)]
+                classes = model.classes_of(tokens, places)
                 frequent = places[places >= 0]
                 score = model.transitions[np.roll(classes, 1), classes].sum() - within[classes].sum() + log_added[frequent].sum()
                 base = log_one[frequent].sum() - len(tokens) * np.log10(model.tokens + model.types + 1)
