@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import random
 import re
+from hashlib import sha256
 
-from tidemark.llm.passage_dedup import LEAST_WORDS, LONGEST_UNIT_WORDS, repeated_passages, without_passages
+from tidemark.llm.passage_dedup import LEAST_WORDS, LONGEST_UNIT_WORDS, removal_report, repeated_passages, without_passages
 
 
 def sentence(rng: random.Random) -> str:
@@ -67,6 +68,22 @@ def test_passages_are_cut_out(make_docs):
     assert without_passages(docs, passages).columns == docs.columns
 
 
+def test_report_tells_what_is_left(make_docs):
+    rng = random.Random(12)
+    # The last document is very long and repeats what the first ones say, with new sentences between.
+    rows = make_rows()
+    rows.append((600, "".join(sentence(rng) * 2 + text for _, text in rows[:100] if text) + "x" * 500_000))
+    want = expected(rows)
+    texts = dict(rows)
+    for doc_id, start, end, *_ in sorted(want, reverse=True):
+        texts[doc_id] = texts[doc_id][:start] + texts[doc_id][end:]
+    report = removal_report(make_docs(rows)).collect()
+    assert {tuple(r)[:5] for r in report} == want and len(report) == len(want)
+    assert sum(r.doc_id == 600 for r in report) > 10
+    assert all((r.left_chars, r.left_sha256) == (len(texts[r.doc_id]), sha256(texts[r.doc_id].encode()).hexdigest()) for r in report)
+    assert removal_report(make_docs([])).count() == 0
+
+
 def test_short_sentences_stay(make_docs):
     assert repeated_passages(make_docs([(i, "Yes. No. " * 40) for i in range(3)])).count() == 0
 

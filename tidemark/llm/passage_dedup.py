@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
 from tidemark.llm.corpus import read_corpus
-from tidemark.session import stored
+from tidemark.session import release_shuffles, stored
 
 UNIT = re.compile(r"[^\n.!?。！？]+[.!?。！？]*")
 # Scripts without spaces: about as many characters as a word has in Chinese and Japanese, and in those of South East Asia.
@@ -163,9 +163,11 @@ def repeated_passages(
     )
 
 
-def without_passages(docs: DataFrame, passages: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents with the given passages cut out of their texts; all columns and rows are kept."""
-    spans = passages.groupBy(F.col("doc_id").alias("cut_id")).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("cuts"))
+def _cut(docs: DataFrame, passages: DataFrame, doc_id: str, text: str, how: str) -> DataFrame:
+    """Each ``row`` of the documents with its ``cuts`` in order and the ``rest`` of its text."""
+    spans = passages.groupBy(F.col("doc_id").alias("cut_id")).agg(
+        F.sort_array(F.collect_list(F.struct("start", "end", "words", "first_doc_id"))).alias("cuts")
+    )
     keyed = docs.select(
         F.col(doc_id).cast("long").alias("cut_id"), F.col(text).alias("whole"), F.struct("*").alias("row")
     )
@@ -181,10 +183,32 @@ def without_passages(docs: DataFrame, passages: DataFrame, doc_id: str = "doc_id
         cut,
         lambda done: F.concat(done["kept"], F.substring("whole", done["at"] + 1, F.length("whole"))),
     )
-    joined = keyed.join(spans, "cut_id", "left").withColumn("rest", F.when(F.col("cuts").isNull(), F.col("whole")).otherwise(rest))
-    return joined.select(*(F.col("rest").alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.columns))
+    joined = keyed.join(spans, "cut_id", how)
+    return joined.withColumn("rest", F.when(F.col("cuts").isNull(), F.col("whole")).otherwise(rest))
+
+
+def without_passages(docs: DataFrame, passages: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """The documents with the given passages cut out of their texts; all columns and rows are kept."""
+    cut = _cut(docs, passages, doc_id, text, "left")
+    return cut.select(*(F.col("rest").alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.columns))
+
+
+def removal_report(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Remove the repeated passages and list them, each with what is left of its document.
+
+    The columns are those of :func:`repeated_passages`, then ``left_chars`` and
+    ``left_sha256`` (lowercase hex, UTF-8) of the document's remaining text.
+    Documents without repeated passages stay as they are and have no row.
+    """
+    passages = stored(repeated_passages(docs, doc_id, text), "passages")
+    release_shuffles(docs.sparkSession)
+    cut = _cut(docs.select(doc_id, text), passages, doc_id, text, "inner")
+    left = cut.select(
+        F.col("cut_id").alias("doc_id"), "cuts", F.length("rest").cast("long").alias("left_chars"), F.sha2(F.encode("rest", "UTF-8"), 256).alias("left_sha256")
+    )
+    return left.select("doc_id", F.inline("cuts"), "left_chars", "left_sha256")
 
 
 def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repeated passages in all documents."""
-    return repeated_passages(read_corpus(spark, data_dir))
+    """Remove repeated passages from all documents and report them."""
+    return removal_report(read_corpus(spark, data_dir))
