@@ -127,14 +127,14 @@ def _rows(rows: dict[int, np.ndarray]) -> pa.RecordBatch:
     )
 
 
-def _summed(rows: DataFrame, finish: Callable[[np.ndarray], np.ndarray] = lambda row: row) -> Iterator[tuple[int, np.ndarray]]:
-    """Add up the rows of each number in Spark and apply ``finish`` to the sums; what is left of them reaches the driver."""
+def _summed(rows: DataFrame, finish: Callable = lambda row: row, unpack: Callable = lambda row: row) -> Iterator[tuple[int, np.ndarray]]:
+    """Add up the rows of each number in Spark, unpacked, and apply ``finish`` to the sums; what is left reaches the driver."""
 
     def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for number, row in zip(*batch.columns, strict=True):
-                sums[number.as_py()] = sums.get(number.as_py(), 0) + np.frombuffer(row.as_py(), dtype=np.int64)
+                sums[number.as_py()] = sums.get(number.as_py(), 0) + unpack(np.frombuffer(row.as_py(), dtype=np.int64))
         yield _rows({number: finish(row) for number, row in sums.items()})
 
     for number, row in rows.repartition("number").mapInArrow(total, ROWS).toLocalIterator():
@@ -200,8 +200,15 @@ def fitting_classes(docs: DataFrame, text: str, model: ClassModel, between: np.n
                 np.add.at(counts, at + np.roll(near, 1)[which], 1)
                 np.add.at(counts, at + CLASSES + np.roll(near, -1)[which], 1)
         for number, block in enumerate(counts.reshape(n_blocks, -1)):
-            if block.any():
-                yield _rows({number: block})
+            # Only what is there, so that a task writes no more than its tokens ask for.
+            at = np.flatnonzero(block)
+            if len(at):
+                yield _rows({number: at << 32 | block[at]})
+
+    def unpack(packed: np.ndarray) -> np.ndarray:
+        block = np.zeros(BLOCK_WORDS * width, dtype=np.int64)
+        block[packed >> 32] = packed & 0xFFFFFFFF
+        return block
 
     tokens = np.log(between.sum(0) + 1)
     follows = np.log(between + ADDED)
@@ -210,7 +217,7 @@ def fitting_classes(docs: DataFrame, text: str, model: ClassModel, between: np.n
         before, after = np.split(block.reshape(-1, width), 2, axis=1)
         return np.argmax(before @ follows + after @ follows.T - 2 * before.sum(1, keepdims=True) * tokens, axis=1)
 
-    for number, found in _summed(docs.select(text).mapInArrow(count, ROWS), best):
+    for number, found in _summed(docs.select(text).mapInArrow(count, ROWS), best, unpack):
         start = max(number * BLOCK_WORDS, OWN_UNITS)
         end = min((number + 1) * BLOCK_WORDS, len(classes))
         classes[start:end] = found[start - number * BLOCK_WORDS : end - number * BLOCK_WORDS]
