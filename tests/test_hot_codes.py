@@ -8,7 +8,7 @@ from tests.conftest import rows_of_spark
 from tidemark.operators import changelog
 from tidemark.plans import streams
 from tidemark.streaming import state
-from tidemark.streaming.runner import new_run
+from tidemark.streaming.runner import buffered_rows, new_run
 
 VERSION = "seq LONG, id LONG, data_code STRING, data_name STRING, create_time LONG, update_time LONG"
 
@@ -29,3 +29,25 @@ def test_codes_share_states(spark, monkeypatch):
     got = streams.run_latest_changelog(landed(spark, "many-codes", *parts), folders)
     assert rows_of_spark(got) == rows_of_spark(changelog.latest_changelog(spark.createDataFrame(rows, VERSION)))
     assert spark.read.format("statestore").load(folders.checkpoint("data_dict")).count() == 4
+
+
+def hot_tables(spark):
+    """1,000 requests of one code and 300 versions of it, both sides early and late, and a few of other codes."""
+    requests = [(3 * i + 1000, "hot") for i in range(1000)] + [(5, "rare"), (6, "none"), (7, None)]
+    versions = [(3 * i + 2001, i, "hot", f"n{i}", None, 1 + i * 37 % 101) for i in range(300)] + [(8, 900, "rare", None, None, 4), (9, 901, None, "x", None, 4)]
+    return spark.createDataFrame(requests, "seq LONG, line STRING"), spark.createDataFrame(versions, VERSION)
+
+
+def join_changelog(requests, versions):
+    return changelog.left_join_changelog(
+        requests.select(F.col("seq").alias("request_seq"), F.col("line").alias("data_code")),
+        versions.select(F.col("seq").alias("version_seq"), "data_code", "data_name", "update_time"),
+    )
+
+
+def test_lookup_job_keeps_a_hot_code_in_packs(spark):
+    requests, versions = hot_tables(spark)
+    folders = new_run(spark, "hot-job")
+    got = streams.run_dict_lookup(landed(spark, "hot-versions", versions), landed(spark, "hot-requests", requests), folders)
+    assert rows_of_spark(got) == rows_of_spark(join_changelog(requests, versions))
+    assert buffered_rows(spark, folders, "join").count() < 10

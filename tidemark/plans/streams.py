@@ -36,6 +36,7 @@ from tidemark.sources.tables import (
     stream_table,
 )
 from tidemark.sources.text import NUMBERED, with_arrival, with_line_numbers
+from tidemark.streaming.packs import join_packed
 from tidemark.streaming.runner import (
     RunFolders,
     buffered_rows,
@@ -64,8 +65,6 @@ ENRICHED_SCHEMA = "request_seq BIGINT, data_code STRING, id BIGINT, data_name ST
 SERIES_RECORD = "partition INT, offset BIGINT, timestamp TIMESTAMP, code STRING, day DATE, number INT, value STRING, kind STRING"
 # Input files taken into one micro-batch, so that a backlog is worked off in parts.
 FILES_PER_BATCH = 1000
-# Tasks over which the requests of one code are spread when they meet its versions.
-CODE_PARTS = 8
 
 
 def _input(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
@@ -404,41 +403,43 @@ def _code_of(key: str) -> Column:
 
 
 def _asked(requests: DataFrame) -> DataFrame:
-    """Requests with their join key and the part of their code they belong to, which spreads a hot code."""
-    part = F.pmod("seq", F.lit(CODE_PARTS)).cast("int").alias("part")
-    return requests.select(F.col("seq").alias("request_seq"), _key(F.col("line")).alias("key"), part)
+    return requests.select(_key(F.col("line")).alias("key"), F.col("seq").alias("request_seq"))
 
 
 def _offered(rows: DataFrame) -> DataFrame:
-    """Rows of a code, for every part of its requests; those without a code answer none."""
-    parts = F.explode(F.array(*(F.lit(i) for i in range(CODE_PARTS))))
-    return rows.where(F.col("data_code").isNotNull()).withColumn("key", _key(F.col("data_code"))).withColumn("part", parts)
+    """Rows of a code by their join key; those without a code answer no request."""
+    return rows.where(F.col("data_code").isNotNull()).withColumn("key", _key(F.col("data_code"))).drop("data_code")
+
+
+def _waiting(spark: SparkSession, folders: RunFolders, name: str) -> DataFrame:
+    """``key, request_seq`` of every request in the state of the lookup ``name``."""
+    return buffered_rows(spark, folders, name).select("key", F.inline("left"))
 
 
 def _start_join_changes(requests: DataFrame, versions: DataFrame, folders: RunFolders, every: str | None) -> StreamingQuery:
     """Start output ``join``; it reads the first version of each code from output ``data_dict``."""
     changes = stream_output(requests.sparkSession, folders, "data_dict", LATEST_CHANGE)
-    first = changes.where("is_add and since is null").select(F.col("seq").alias("version_seq"), "data_code", F.lit(True).alias("first"))
+    # A code's first version withdraws the NULL-padded rows of earlier requests, which are added here as well.
+    first = changes.where("is_add and since is null").select(
+        F.col("seq").alias("version_seq"), "data_code", F.explode(F.array(F.lit("padded"), F.lit("withdrawn"))).alias("kind")
+    )
     every_version = delivered_versions(versions).select(
-        F.col("seq").alias("version_seq"), "data_code", "data_name", "update_time", F.lit(False).alias("first")
+        F.col("seq").alias("version_seq"), "data_code", "data_name", "update_time", F.lit("matched").alias("kind")
     )
     offered = _offered(every_version.unionByName(first, allowMissingColumns=True))
-    pairs = _asked(requests).join(offered, ["key", "part"]).where("not first or version_seq > request_seq")
-
-    def change(seq: Column, is_add: bool, version_seq: Column) -> Column:
-        fields = {"seq": seq, "is_add": F.lit(is_add), "request_seq": F.col("request_seq"), "version_seq": version_seq}
-        return F.struct(*(v.alias(n) for n, v in fields.items()), "data_code", "data_name", "update_time")
-
-    none = F.lit(None).cast("bigint")
-    matched = F.array(change(F.greatest("request_seq", "version_seq"), True, F.col("version_seq")))
-    padded = F.array(change(F.col("request_seq"), True, none), change(F.col("version_seq"), False, none))
-    return start_append(pairs.select(F.inline(F.when(F.col("first"), padded).otherwise(matched))), folders, "join", every=every)
+    pairs = join_packed(_asked(requests), offered).where("kind = 'matched' or version_seq > request_seq")
+    joined = pairs.select(
+        F.when(F.col("kind") == "padded", F.col("request_seq")).otherwise(F.greatest("request_seq", "version_seq")).alias("seq"),
+        (F.col("kind") != "withdrawn").alias("is_add"), "request_seq", F.when(F.col("kind") == "matched", F.col("version_seq")).alias("version_seq"),
+        _code_of("key").alias("data_code"), "data_name", "update_time",
+    )
+    return start_append(joined, folders, "join", every=every)
 
 
 def join_changes(spark: SparkSession, folders: RunFolders) -> DataFrame:
     """The changes of output ``join``, and the NULL-padded rows of requests whose code has no version so far."""
     known = latest_changes(spark, folders).select(_key(F.col("data_code")).alias("key")).where("data_code is not null").distinct()
-    waiting = buffered_rows(spark, folders, "join").join(known, "key", "left_anti")
+    waiting = _waiting(spark, folders, "join").join(known, "key", "left_anti")
     padded = waiting.select(
         F.col("request_seq").alias("seq"), F.lit(True).alias("is_add"), "request_seq", F.lit(None).cast("bigint").alias("version_seq"),
         _code_of("key").alias("data_code"), F.lit(None).cast("string").alias("data_name"), F.lit(None).cast("bigint").alias("update_time"),
@@ -462,8 +463,8 @@ def _start_lookups(requests: DataFrame, folders: RunFolders, every: str | None)
     was = [F.when(~F.col("is_add"), F.col(c)).alias(c) for c in ("id", "data_name", "update_time")]
     closed = _offered(changes.select(F.col("since").alias("version_seq"), F.col("seq").alias("until"), "data_code", *was))
     during = "request_seq < until and (version_seq is null or version_seq < request_seq)"
-    found = _asked(requests).join(closed, ["key", "part"]).where(during)
-    return start_append(found.select("request_seq", "data_code", "version_seq", "id", "data_name", "update_time"), folders, "found", every=every)
+    found = join_packed(_asked(requests), closed).where(during)
+    return start_append(found.select("request_seq", _code_of("key").alias("data_code"), "version_seq", "id", "data_name", "update_time"), folders, "found", every=every)
 
 
 def lookups_at_request(spark: SparkSession, folders: RunFolders) -> DataFrame:
@@ -471,7 +472,7 @@ def lookups_at_request(spark: SparkSession, folders: RunFolders) -> DataFrame:
     winners = read_output(spark, folders, "data_dict", LATEST_CHANGE).where("is_add and data_code is not null")
     fields = F.struct(F.col("seq").alias("version_seq"), "id", "data_name", "update_time")
     latest = winners.groupBy(_key(F.col("data_code")).alias("key")).agg(F.max_by(fields, "seq").alias("latest"))
-    waiting = buffered_rows(spark, folders, "found").join(latest, "key", "left").where("latest is null or latest.version_seq < request_seq")
+    waiting = _waiting(spark, folders, "found").join(latest, "key", "left").where("latest is null or latest.version_seq < request_seq")
     open_ended = waiting.select("request_seq", _code_of("key").alias("data_code"), "latest.*")
     return read_output(spark, folders, "found", FOUND).unionByName(open_ended)
 
