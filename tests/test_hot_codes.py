@@ -51,3 +51,12 @@ def test_lookup_job_keeps_a_hot_code_in_packs(spark):
     got = streams.run_dict_lookup(landed(spark, "hot-versions", versions), landed(spark, "hot-requests", requests), folders)
     assert rows_of_spark(got) == rows_of_spark(join_changelog(requests, versions))
     assert buffered_rows(spark, folders, "join").count() < 10
+
+
+def test_join_stream_keeps_a_hot_code_in_packs(spark):
+    requests, versions = hot_tables(spark)
+    parts = [requests.where("seq < 2500"), requests.where("seq >= 2500")]
+    folders = new_run(spark, "hot-stream")
+    got = streams.run_left_join_changelog(landed(spark, "hot-requests", *parts), landed(spark, "hot-versions", versions), folders)
+    assert rows_of_spark(got) == rows_of_spark(join_changelog(requests, versions))
+    assert buffered_rows(spark, folders, "join").count() < 12
