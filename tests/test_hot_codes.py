@@ -60,3 +60,11 @@ def test_join_stream_keeps_a_hot_code_in_packs(spark):
     got = streams.run_left_join_changelog(landed(spark, "hot-requests", *parts), landed(spark, "hot-versions", versions), folders)
     assert rows_of_spark(got) == rows_of_spark(join_changelog(requests, versions))
     assert buffered_rows(spark, folders, "join").count() < 12
+
+
+def test_netted_join_keeps_a_hot_code_in_packs(spark):
+    requests, versions = hot_tables(spark)
+    folders = new_run(spark, "hot-netted")
+    got = streams.run_netted_join(landed(spark, "hot-requests", requests), landed(spark, "hot-versions", versions), folders)
+    assert rows_of_spark(got) == rows_of_spark(changelog.materialize(join_changelog(requests, versions), streams.NETTED))
+    assert buffered_rows(spark, folders, "join").count() < 10
