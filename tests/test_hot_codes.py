@@ -68,3 +68,16 @@ def test_netted_join_keeps_a_hot_code_in_packs(spark):
     got = streams.run_netted_join(landed(spark, "hot-requests", requests), landed(spark, "hot-versions", versions), folders)
     assert rows_of_spark(got) == rows_of_spark(changelog.materialize(join_changelog(requests, versions), streams.NETTED))
     assert buffered_rows(spark, folders, "join").count() < 10
+
+
+def test_lookup_at_request_keeps_a_hot_code_in_packs(spark):
+    requests, versions = hot_tables(spark)
+    folders = new_run(spark, "hot-lookup")
+    got = streams.run_lookup_at_request(landed(spark, "hot-requests", requests), landed(spark, "hot-versions", versions), folders)
+    known = [v for v in versions.collect() if v.data_code is not None]
+    want = {}
+    for r in requests.collect():
+        earlier = [v for v in known if v.data_code == r.line and v.seq < r.seq]
+        want[r.seq] = max(earlier, key=lambda v: (v.update_time, -v.seq)).seq if earlier else None
+    assert sorted((r.request_seq, r.version_seq) for r in got.collect()) == sorted(want.items())
+    assert buffered_rows(spark, folders, "found").count() < 10
