@@ -81,3 +81,12 @@ def test_lookup_at_request_keeps_a_hot_code_in_packs(spark):
         want[r.seq] = max(earlier, key=lambda v: (v.update_time, -v.seq)).seq if earlier else None
     assert sorted((r.request_seq, r.version_seq) for r in got.collect()) == sorted(want.items())
     assert buffered_rows(spark, folders, "found").count() < 10
+
+
+def test_latest_job_shares_states(spark, monkeypatch):
+    monkeypatch.setattr(state, "KEY_GROUPS", 4)
+    versions = spark.createDataFrame([(i, i, f"c{i % 60}", "n", None, 1 + i * 37 % 101) for i in range(300)], VERSION)
+    folders = new_run(spark, "latest-job")
+    got = streams.run_dict_latest(landed(spark, "job-versions", versions), folders)
+    assert rows_of_spark(got) == rows_of_spark(changelog.latest_changelog(versions).drop("id"))
+    assert spark.read.format("statestore").load(folders.checkpoint("data_dict")).count() == 4
