@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import rows_of_spark
 from tidemark.operators import changelog
+from tidemark.operators import versions as versions_module
 from tidemark.plans import streams
 from tidemark.streaming import state
 from tidemark.streaming.runner import buffered_rows, new_run
@@ -90,3 +92,29 @@ def test_latest_job_shares_states(spark, monkeypatch):
     got = streams.run_dict_latest(landed(spark, "job-versions", versions), folders)
     assert rows_of_spark(got) == rows_of_spark(changelog.latest_changelog(versions).drop("id"))
     assert spark.read.format("statestore").load(folders.checkpoint("data_dict")).count() == 4
+
+
+def most_rows_of_a_task(joined):
+    """The greatest number of rows of the hot code that come out of one partition."""
+    return joined.where("data_code = 'hot'").groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
+@pytest.fixture
+def plain_shuffles(spark, monkeypatch):
+    """Joins that shuffle even small tables, with one task for each partition."""
+    monkeypatch.setattr(versions_module, "PAIRS_PER_PART", 5000)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+def test_left_join_spreads_a_hot_code(spark, plain_shuffles):
+    requests, versions = hot_tables(spark)
+    asked = requests.select(F.col("seq").alias("request_seq"), F.col("line").alias("data_code"))
+    joined = versions_module.left_join_versions(asked, versions)
+    assert rows_of_spark(joined) == rows_of_spark(asked.join(versions, "data_code", "left"))
+    assert most_rows_of_a_task(joined) < 150_000

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.scans import global_row_number
 
+# About as many pairs of one key as a task lists in a join.
+PAIRS_PER_PART = 1 << 20
 VERSION_COLUMNS = ["seq", "id", "data_name", "data_code", "freq", "create_time", "update_time"]
 
 
@@ -34,13 +36,26 @@ def latest_per_key(
     return versions.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
-def left_join_versions(requests: DataFrame, versions: DataFrame, key: str = "data_code") -> DataFrame:
-    """Every request joined to every version of its key; unmatched requests keep NULLs.
+def join_spread(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """An inner or left join on ``key`` in which no task has to list all pairs of a hot key.
 
-    A plain equi-join: NULL keys never match, and adaptive execution splits a
-    hot key's partition on the request side (skew join).
+    Keys with very many pairs are cut into parts: each row of ``left`` belongs to
+    one part and meets a copy of every row of ``right``.  Adaptive execution does
+    not split them, as it judges a task by the rows it reads, not by its pairs.
     """
-    return requests.join(versions, key, "left")
+    counts = left.groupBy(key).agg(F.count(F.lit(1)).alias("_left")).join(right.groupBy(key).agg(F.count(F.lit(1)).alias("_right")), key)
+    parts = F.least(F.ceil(F.col("_left") * F.col("_right") / PAIRS_PER_PART), F.col("_left"))
+    hot = F.broadcast(counts.select(key, parts.alias("_parts")).where("_parts > 1"))
+    part = F.pmod(F.xxhash64(*left.columns), F.coalesce("_parts", F.lit(1)))
+    one_part = left.join(hot, key, "left").withColumn("_part", part).drop("_parts")
+    every_part = F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("_parts", F.lit(1)) - 1))
+    copies = right.join(hot, key, "left").withColumn("_part", every_part).drop("_parts")
+    return one_part.join(copies, [key, "_part"], how).drop("_part")
+
+
+def left_join_versions(requests: DataFrame, versions: DataFrame, key: str = "data_code") -> DataFrame:
+    """Every request joined to every version of its key; unmatched requests keep NULLs, and NULL keys never match."""
+    return join_spread(requests, versions, key, "left")
 
 
 def newest_first(version: str = "update_time", seq: str = "seq") -> Column:
