@@ -118,3 +118,13 @@ def test_left_join_spreads_a_hot_code(spark, plain_shuffles):
     joined = versions_module.left_join_versions(asked, versions)
     assert rows_of_spark(joined) == rows_of_spark(asked.join(versions, "data_code", "left"))
     assert most_rows_of_a_task(joined) < 150_000
+
+
+def test_join_changelog_spreads_a_hot_code(spark, plain_shuffles):
+    requests, versions = hot_tables(spark)
+    changes = join_changelog(requests, versions)
+    pairs = changes.where("version_seq is not null")
+    asked = requests.withColumnsRenamed({"seq": "request_seq", "line": "data_code"})
+    plain = asked.join(versions.withColumnRenamed("seq", "version_seq"), "data_code")
+    assert rows_of_spark(pairs.select("request_seq", "version_seq")) == rows_of_spark(plain.select("request_seq", "version_seq"))
+    assert most_rows_of_a_task(pairs) < 150_000

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.scans import lag_by_key, running_max_before
+from tidemark.operators.versions import join_spread
 
 
 def latest_changelog(
@@ -52,7 +53,7 @@ def matched_pairs(
     columns: Sequence[str] = ("data_name", "update_time"),
 ) -> DataFrame:
     """The addition of every matching (request, version) pair, at the later of their two seqs."""
-    return requests.join(versions, key, "inner").select(
+    return join_spread(requests, versions, key).select(
         F.greatest("request_seq", "version_seq").alias("seq"), F.lit(True).alias("is_add"), "request_seq", "version_seq", key, *columns
     )
 
