@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 
 from tidemark.session import build_session
 
-TABLES = ["sensor_lines", "dict_versions", "code_requests", "series_topic", "letter_lines"]
+TABLES = ["sensor_lines", "dict_versions", "code_requests", "series_topic", "letter_lines", "documents"]
 
 
 def data_root() -> str:
