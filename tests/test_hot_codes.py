@@ -10,7 +10,7 @@ from tidemark.operators import changelog
 from tidemark.operators import versions as versions_module
 from tidemark.plans import streams
 from tidemark.streaming import state
-from tidemark.streaming.runner import buffered_rows, new_run
+from tidemark.streaming.runner import buffered_rows, new_run, read_output
 
 VERSION = "seq LONG, id LONG, data_code STRING, data_name STRING, create_time LONG, update_time LONG"
 
@@ -72,6 +72,16 @@ def test_netted_join_keeps_a_hot_code_in_packs(spark):
     assert buffered_rows(spark, folders, "join").count() < 10
 
 
+def test_netted_join_counts_changes_of_a_hot_code(spark):
+    requests, versions = hot_tables(spark)
+    parts = [requests.where("seq < 2500"), requests.where("seq >= 2500")]
+    folders = new_run(spark, "hot-counts")
+    got = streams.run_netted_join(landed(spark, "hot-requests", *parts), landed(spark, "hot-versions", versions), folders)
+    assert rows_of_spark(got) == rows_of_spark(changelog.materialize(join_changelog(requests, versions), streams.NETTED))
+    # 300,000 pairs, but only a row for each version and pack of requests.
+    assert read_output(spark, folders, "join", streams.COUNTED_CHANGE).count() < 5000
+
+
 def test_lookup_at_request_keeps_a_hot_code_in_packs(spark):
     requests, versions = hot_tables(spark)
     folders = new_run(spark, "hot-lookup")

@@ -36,7 +36,7 @@ from tidemark.sources.tables import (
     stream_table,
 )
 from tidemark.sources.text import NUMBERED, with_arrival, with_line_numbers
-from tidemark.streaming.packs import join_packed
+from tidemark.streaming.packs import join_packed, join_packs
 from tidemark.streaming.runner import (
     RunFolders,
     buffered_rows,
@@ -416,9 +416,9 @@ def _waiting(spark: SparkSession, folders: RunFolders, name: str) -> DataFrame:
     return buffered_rows(spark, folders, name).select("key", F.inline("left"))
 
 
-def _start_join_changes(requests: DataFrame, versions: DataFrame, folders: RunFolders, every: str | None) -> StreamingQuery:
-    """Start output ``join``; it reads the first version of each code from output ``data_dict``."""
-    changes = stream_output(requests.sparkSession, folders, "data_dict", LATEST_CHANGE)
+def _answers(versions: DataFrame, folders: RunFolders) -> DataFrame:
+    """What versions change in the join with requests of their ``key``, by ``kind``; output ``data_dict`` tells the first of each code."""
+    changes = stream_output(versions.sparkSession, folders, "data_dict", LATEST_CHANGE)
     # A code's first version withdraws the NULL-padded rows of earlier requests, which are added here as well.
     first = changes.where("is_add and since is null").select(
         F.col("seq").alias("version_seq"), "data_code", F.explode(F.array(F.lit("padded"), F.lit("withdrawn"))).alias("kind")
@@ -426,8 +426,12 @@ def _start_join_changes(requests: DataFrame, versions: DataFrame, folders: RunFo
     every_version = delivered_versions(versions).select(
         F.col("seq").alias("version_seq"), "data_code", "data_name", "update_time", F.lit("matched").alias("kind")
     )
-    offered = _offered(every_version.unionByName(first, allowMissingColumns=True))
-    pairs = join_packed(_asked(requests), offered).where("kind = 'matched' or version_seq > request_seq")
+    return _offered(every_version.unionByName(first, allowMissingColumns=True))
+
+
+def _start_join_changes(requests: DataFrame, versions: DataFrame, folders: RunFolders, every: str | None) -> StreamingQuery:
+    """Start output ``join``; it needs output ``data_dict``."""
+    pairs = join_packed(_asked(requests), _answers(versions, folders)).where("kind = 'matched' or version_seq > request_seq")
     joined = pairs.select(
         F.when(F.col("kind") == "padded", F.col("request_seq")).otherwise(F.greatest("request_seq", "version_seq")).alias("seq"),
         (F.col("kind") != "withdrawn").alias("is_add"), "request_seq", F.when(F.col("kind") == "matched", F.col("version_seq")).alias("version_seq"),
@@ -436,15 +440,19 @@ def _start_join_changes(requests: DataFrame, versions: DataFrame, folders: RunFo
     return start_append(joined, folders, "join", every=every)
 
 
-def join_changes(spark: SparkSession, folders: RunFolders) -> DataFrame:
-    """The changes of output ``join``, and the NULL-padded rows of requests whose code has no version so far."""
+def unanswered(spark: SparkSession, folders: RunFolders) -> DataFrame:
+    """The NULL-padded rows of requests in the state of ``join`` whose code has no version so far."""
     known = latest_changes(spark, folders).select(_key(F.col("data_code")).alias("key")).where("data_code is not null").distinct()
     waiting = _waiting(spark, folders, "join").join(known, "key", "left_anti")
-    padded = waiting.select(
+    return waiting.select(
         F.col("request_seq").alias("seq"), F.lit(True).alias("is_add"), "request_seq", F.lit(None).cast("bigint").alias("version_seq"),
         _code_of("key").alias("data_code"), F.lit(None).cast("string").alias("data_name"), F.lit(None).cast("bigint").alias("update_time"),
     )
-    return read_output(spark, folders, "join", JOIN_CHANGE).unionByName(padded)
+
+
+def join_changes(spark: SparkSession, folders: RunFolders) -> DataFrame:
+    """The changes of output ``join``, and the NULL-padded rows of requests whose code has no version so far."""
+    return read_output(spark, folders, "join", JOIN_CHANGE).unionByName(unanswered(spark, folders))
 
 
 def run_left_join_changelog(requests: DataFrame, versions: DataFrame, folders: RunFolders, every: str | None = None) -> DataFrame:
@@ -514,6 +522,18 @@ def run_dict_lookup(versions: DataFrame, requests: DataFrame, folders: RunFolder
 
 
 NETTED = ["data_code", "data_name", "update_time"]
+COUNTED_CHANGE = "is_add BOOLEAN, data_code STRING, data_name STRING, update_time BIGINT, copies BIGINT"
+
+
+def _start_counted_changes(requests: DataFrame, versions: DataFrame, folders: RunFolders, every: str | None) -> StreamingQuery:
+    """Start output ``join`` with equal changes counted: one row for a version and a pack of requests, not for every pair."""
+    met = join_packs(_asked(requests), _answers(versions, folders)).select("key", "left", F.inline("right"))
+    earlier = F.filter("left", lambda request: request["request_seq"] < F.col("version_seq"))
+    copies = F.when(F.col("kind") == "matched", F.size("left")).otherwise(F.size(earlier)).cast("long")
+    changes = met.select(
+        (F.col("kind") != "withdrawn").alias("is_add"), _code_of("key").alias("data_code"), "data_name", "update_time", copies.alias("copies")
+    )
+    return start_append(changes.where("copies > 0"), folders, "join", every=every)
 
 
 def run_netted_join(requests: DataFrame, versions: DataFrame, folders: RunFolders, every: str | None = None) -> DataFrame:
@@ -521,21 +541,20 @@ def run_netted_join(requests: DataFrame, versions: DataFrame, folders: RunFolder
     spark = requests.sparkSession
 
     def start_copies() -> StreamingQuery:
-        changes = stream_output(spark, folders, "join", JOIN_CHANGE)
-        copies = changes.groupBy(*NETTED).agg(F.sum(F.when(F.col("is_add"), 1).otherwise(-1)).alias("copies"))
+        changes = stream_output(spark, folders, "join", COUNTED_CHANGE)
+        copies = changes.groupBy(*NETTED).agg(F.sum(F.when(F.col("is_add"), F.col("copies")).otherwise(-F.col("copies"))).alias("copies"))
         return start_updates(copies, folders, "copies", every)
 
     run_together(
-        every, [_data_dict(versions, folders, every)], [lambda: _start_join_changes(requests, versions, folders, every)], [start_copies]
+        every, [_data_dict(versions, folders, every)], [lambda: _start_counted_changes(requests, versions, folders, every)], [start_copies]
     )
     return netted_join(spark, folders)
 
 
 def netted_join(spark: SparkSession, folders: RunFolders) -> DataFrame:
     """The table that :func:`run_netted_join` keeps; requests that found nothing so far count as well."""
-    unmatched = join_changes(spark, folders).where("version_seq is null")
     copies = read_latest(spark, folders, "copies", NETTED).where("copies > 0")
-    return copies.unionByName(changelog_ops.materialize(unmatched, NETTED))
+    return copies.unionByName(changelog_ops.materialize(unanswered(spark, folders), NETTED))
 
 
 def run_demand_days(requests: DataFrame, versions: DataFrame, folders: RunFolders, every: str | None = None) -> DataFrame:

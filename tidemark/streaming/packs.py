@@ -52,7 +52,11 @@ def packed(rows: DataFrame, name: str) -> DataFrame:
     return content.repartition("key").mapInArrow(run, schema)
 
 
+def join_packs(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Every pair of packs of the same ``key`` from two streams, as arrays ``left`` and ``right``; the state holds them by these names."""
+    return packed(left, "left").join(packed(right, "right"), "key").repartition("left", "right")
+
+
 def join_packed(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Every pair of rows with the same ``key`` from two streams; the state holds packs named ``left`` and ``right``."""
-    met = packed(left, "left").join(packed(right, "right"), "key").repartition("left", "right")
-    return met.select("key", "left", F.inline("right")).select("*", F.inline("left")).drop("left")
+    """Every pair of rows with the same ``key`` from two streams."""
+    return join_packs(left, right).select("key", "left", F.inline("right")).select("*", F.inline("left")).drop("left")
