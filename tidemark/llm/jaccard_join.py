@@ -368,12 +368,14 @@ def leader_pairs(index: DataFrame) -> DataFrame:
     return shared.where(F.col("n") >= least_shared(F.col("size_a"), F.col("size_b"))).select("a", "b")
 
 
-def groups_to_open(index: DataFrame, groups: DataFrame) -> DataFrame:
+def groups_to_open(index: DataFrame, groups: DataFrame, one_way: bool = False) -> DataFrame:
     """Each ``node`` with every ``other`` group that may hold a similar set, by the shingles they share.
 
     ``groups`` names the group of every set that has one; any other set is a
-    group of its own.  Of two groups, the sets of the smaller one open the other.  Common shingles are matched only for sets whose common
-    shingles alone could reach the bound; for others they count as shared.
+    group of its own.  With ``one_way``, only the sets of the smaller of two
+    groups open the other, which is enough to find their links.  Common shingles
+    are matched only for sets whose common shingles alone could reach the bound;
+    for others they count as shared.
     """
     sized = groups.join(index.select("node", "size").distinct(), "node")
     ranges = sized.groupBy("group").agg(F.min("size").alias("low"), F.max("size").alias("high"), F.count(F.lit(1)).alias("members"))
@@ -405,8 +407,8 @@ def groups_to_open(index: DataFrame, groups: DataFrame) -> DataFrame:
     bound = F.greatest(F.least(least_shared(F.col("high"), smaller[0]), least_shared(F.col("to"), smaller[1])) - 1, F.lit(1))
     near = (F.col("low") * SHARED <= F.col("to") * OF) & (F.col("from") * SHARED <= F.col("high") * OF)
     by_common = F.col("most_common") >= bound
-    smaller_side = F.struct("members", "group") < F.struct("of_other", "other")
-    met = matrix.join(others, "shingle").where(smaller_side & near & (~F.col("is_common") | by_common))
+    opens = F.struct("members", "group") < F.struct("of_other", "other") if one_way else F.col("group") != F.col("other")
+    met = matrix.join(others, "shingle").where(opens & near & (~F.col("is_common") | by_common))
     met = stored(met, "groups-met")
     shared = met.groupBy("group", "other", "most_common", "low", "high", "from", "to").agg(F.count(F.lit(1)).alias("shared"))
     enough = F.col("shared") + F.when(by_common, 0).otherwise(F.col("most_common")) >= bound
@@ -455,7 +457,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     release_shuffles(spark)
 
     # A set without a group is its own group, so that opening it gives a pair.
-    opened = stored(groups_to_open(index, groups), "opened")
+    opened = stored(groups_to_open(index, groups, one_way=True), "opened")
     release_shuffles(spark)
     names = groups.select(F.col("group").alias("other")).distinct()
     pairs = stored(opened.join(names, "other", "left_anti").select(F.col("node").alias("a"), F.col("other").alias("b")), "pairs")
